@@ -1,18 +1,25 @@
 """The SQL that states, independently of Spark, what a job must return.
 
 Each file is named after its job, lies in the ``sql`` folder beside it, and is written for DuckDB
-over views named after the input tables.
+over views named after the input tables. ``$name`` stands for the statement of another job.
 """
 
 from importlib.resources import files
+from string import Template
 
 
 def load() -> dict[str, str]:
     """Every statement, by the name of its job."""
     folders = (files("rimcast") / package / "sql" for package in ("jobs", "streaming"))
-    return {
+    texts = {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for folder in folders
         for file in folder.iterdir()
         if file.name.endswith(".sql")
     }
+
+    def expanded(name: str) -> str:
+        template = Template(texts[name])
+        return template.substitute({other: expanded(other) for other in template.get_identifiers()})
+
+    return {name: expanded(name) for name in sorted(texts)}
