@@ -1,14 +1,10 @@
-"""Typed values from the text of table cells. Text that cannot be read gives null, never an error.
-
-A pattern decides what counts as a number or a date before Spark casts it, because Spark's casts
-also accept forms such as "1e3", "NaN" and "7d" that mean nothing in a box score.
-"""
+"""Typed values from the text of table cells. Unreadable text gives null, never an error."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"\A *[+-]?[0-9]+ *\z"
-_NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+) *\z"
+# Spark's own cast would also accept "1e3", "NaN" and "7d", which mean nothing in a box score.
+_NUMBER = r"\A\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*\z"
 _YEAR = r"(?!0000)[0-9]{4}"
 _SHORT_DATE = rf"\A(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), ([A-Za-z]{{3}} [0-9]{{1,2}}, {_YEAR})\z"
 _LONG_DATE = rf"\A([A-Za-z]+ [0-9]{{1,2}}, {_YEAR})\z"
@@ -22,7 +18,7 @@ KG_PER_POUND = "0.453592"
 
 def integer(text: Column) -> Column:
     """Digits with an optional sign that fit 32 bits, such as "+7" or "00"."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+    return text.try_cast("int")
 
 
 def number(text: Column) -> Column:

@@ -10,6 +10,7 @@ was cut off in transit and does not count.
 
 import re
 from collections.abc import Callable
+from functools import cache
 from html import unescape
 from html.entities import html5
 
@@ -25,21 +26,30 @@ HEADING_ROW_CLASSES = {"over_header", "thead"}
 MAX_COLSPAN = 1000
 
 _FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
-_QUOTED = r"""=\s*+(?:"[^"]*+"|'[^']*+')"""
 _NOT_MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|(script|style)[\s/>].*?(?:</\1[^>]*>|\Z)|"
-    rf"""(?P<tag>[a-z](?=(?:[^=>]*+=)+?\s*+(?:"[^"<>]*+|'[^'<>]*+)[<>])(?:{_QUOTED}|[^>])*+)>)""",
-    _FLAGS,
+    r"""<(?:
+        !-- .*? (?:-->|\Z)
+        | (script|style)[\s/>] .*? (?:</\1[^<>]*>|\Z)
+        | (?P<tag>                    # only a tag with an angle bracket in a quoted value
+            [a-z] (?= (?:[^=<>]*+=)+? \s*+ (?:"[^"<>]*+|'[^'<>]*+) [<>] )
+            (?: =\s*+(?:"[^"]*+"?|'[^']*+'?) | [^>] )*+
+        )
+    )""",
+    _FLAGS | re.VERBOSE,
 )
-_TAG = re.compile(r"</?[a-z][^>]*>", _FLAGS)
-_START_TAG = re.compile(r"<([a-z][^\s/>]*)([^>]*)>", _FLAGS)
+_TAG = re.compile(r"</?[a-z][^<>]*>", _FLAGS)
+_START_TAG = re.compile(r"<([a-z][^\s/<>]*+)([^<>]*)>", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
-_ENTITY = re.compile(r"&(#\w+;?|\w+;|\w++(?!=))", _FLAGS)
-_ANCHOR = re.compile(r"<a[\s/]([^>]*)>", _FLAGS)
-_TABLE_EDGE = re.compile(r"<(/?)table(?=[\s/>])([^>]*)>", _FLAGS)
-_ROW_EDGE = re.compile(r"<(/?t(?:r|head|body|foot))(?=[\s/>])([^>]*)>", _FLAGS)
-_CELL_EDGE = re.compile(r"<(/?t(?:[dhr]|head|body|foot|able))(?=[\s/>])([^>]*)>", _FLAGS)
-_CELL = re.compile(r"<t[dh](?=[\s/>])([^>]*)>([^<]*+(?:<(?!/?t[dh][\s/>])[^<]*+)*+)", _FLAGS)
+_ENTITY = re.compile(r"&(#\w{1,9};?|\w+;|\w++(?!=))", _FLAGS)
+_ANCHOR = re.compile(r"<a[\s/]([^<>]*)>", _FLAGS)
+_TABLE_EDGE = re.compile(r"<(/?)table(?=[\s/>])([^<>]*)>", _FLAGS)
+_ROW_EDGE = re.compile(r"<(/?t(?:r|head|body|foot))(?=[\s/>])([^<>]*)>", _FLAGS)
+_CELL_EDGE = re.compile(r"<(/?t(?:[dhr]|head|body|foot|able))(?=[\s/>])([^<>]*)>", _FLAGS)
+_CELL = re.compile(r"<t[dh](?=[\s/>])([^<>]*)>([^<]*+(?:<(?!/?t[dh][\s/>])[^<]*+)*+)", _FLAGS)
+
+# Most cells follow each other with just these tags between them. Marking such seams with a single
+# character lets a whole run of cells be read at once, which is several times faster.
+_SEAM, _SEAM_MARK = "</td><td>", "\0"
 
 _TEXTS = ArrayType(StringType())
 
@@ -69,7 +79,7 @@ def cells_of_class(html: Column, name: str) -> Column:
 
 def section(html: Column, selector: str) -> Column:
     """The markup inside the element that a chain such as "#content .filter" leads to, or null."""
-    return _per_page(lambda page: _section(page, selector.split()), StringType(), html)
+    return _per_page(lambda page: _section(_markup(page), selector.split()), StringType(), html)
 
 
 def has_content(html: Column) -> Column:
@@ -82,7 +92,7 @@ def _per_page(scan: Callable[[str], object], returns: DataType, html: Column) ->
 
     @F.arrow_udf(returns)
     def scan_markup(pages: pa.Array) -> pa.Array:
-        return pa.array([scan(_markup(page.as_py() or "")) for page in pages], arrow_type)
+        return pa.array([scan(page.as_py() or "") for page in pages], arrow_type)
 
     return scan_markup(html)
 
@@ -92,32 +102,38 @@ def _markup(page: str) -> str:
 
     def replacement(match: re.Match) -> str:
         tag = match["tag"]
-        return f"<{tag.replace('<', '&lt;').replace('>', '&gt;')}>" if tag else ""
+        return "<" + tag.replace("<", "&lt;").replace(">", "&gt;") if tag else ""
 
     return _NOT_MARKUP.sub(replacement, page)
 
 
-def _attribute(attributes: str, wanted: str) -> str:
-    """An attribute's value, "" if absent. As in browsers, "&copy=1" in an address is no entity."""
+def _decoded(text: str) -> str:
+    """Replace entities by their characters. The "&copy=1" of an address is no entity."""
+    return _ENTITY.sub(_character, text) if "&" in text else text
+
 
-    def decoded(match: re.Match) -> str:
-        return unescape(match[0]) if match[1][0] == "#" else html5.get(match[1], match[0])
+def _character(entity: re.Match) -> str:
+    return unescape(entity[0]) if entity[1][0] == "#" else html5.get(entity[1], entity[0])
 
+
+def _attribute(attributes: str, wanted: str) -> str:
+    """An attribute's value, "" if it is absent."""
     if wanted in attributes.lower():
         for name, *value in _ATTRIBUTE.findall(attributes):
             if name.lower() == wanted:
-                return _ENTITY.sub(decoded, "".join(value))
+                return _decoded("".join(value))
     return ""
 
 
-def _text(content: str) -> str | None:
+def _text(content: str) -> str:
     if "<" in content:
         content = _TAG.sub("", content)
-    return " ".join(unescape(content).split()) or None
+    return " ".join(_decoded(content).split())
 
 
 def _links(page: str) -> list[str]:
-    return [href for anchor in _ANCHOR.findall(page) if (href := _attribute(anchor, "href"))]
+    anchors = _ANCHOR.findall(_markup(page))
+    return [href for anchor in anchors if (href := _attribute(anchor, "href"))]
 
 
 def _edges(pattern: re.Pattern, markup: str) -> zip:
@@ -127,6 +143,7 @@ def _edges(pattern: re.Pattern, markup: str) -> zip:
 
 
 def _tables(page: str, wanted: re.Pattern) -> list[tuple[str, dict]]:
+    page = _markup(page.replace(_SEAM_MARK, "").replace(_SEAM, _SEAM_MARK))
     closed, still_open = [], []
     for place, (closing, attributes, following) in enumerate(_edges(_TABLE_EDGE, page)):
         if not closing:
@@ -134,7 +151,8 @@ def _tables(page: str, wanted: re.Pattern) -> list[tuple[str, dict]]:
         elif still_open:
             closed.append(still_open.pop())
             if still_open:
-                still_open[-1][2].extend([_TAG.sub("", "".join(closed[-1][2])), following])
+                inner_text = _TAG.sub("", "".join(closed[-1][2])).replace(_SEAM_MARK, "")
+                still_open[-1][2].extend([inner_text, following])
     found = {}
     for _, table_id, content in sorted(closed):
         if table_id not in found and wanted.fullmatch(table_id):
@@ -157,10 +175,11 @@ def _table(content: str) -> dict:
 def _row(content: str) -> list[str | None]:
     values = []
     for attributes, inner in _CELL.findall(content):
-        values.append(inner if inner.isalnum() else _text(inner))
+        run = _text(inner).split(_SEAM_MARK)
         if attributes and (span := _attribute(attributes, "colspan").strip()).isdecimal():
-            values.extend(values[-1:] * (int(min(float(span), MAX_COLSPAN)) - 1))
-    return values
+            values += run[:1] * (int(min(float(span), MAX_COLSPAN)) - 1)
+        values += run
+    return [value.strip() or None for value in values]
 
 
 def _classes(attributes: str) -> list[str]:
@@ -168,19 +187,18 @@ def _classes(attributes: str) -> list[str]:
 
 
 def _cells_of_class(page: str, name: str) -> dict:
-    closed, still_open, depth = [], [], 0
-    for place, (tag, attributes, following) in enumerate(_edges(_CELL_EDGE, page)):
+    has_class = cache(lambda attributes: name in _classes(attributes))
+    closed, still_open, texts, depth = [], [], [], 0
+    for place, (tag, attributes, following) in enumerate(_edges(_CELL_EDGE, _markup(page))):
         if tag != "table" and still_open and still_open[-1][1] == depth:
-            closed.append(still_open.pop())
+            start, _, kind = still_open.pop()
+            closed.append((start, kind, _text("".join(texts[start:])) or None))
         depth += (tag == "table") - (tag == "/table")
-        if tag in ("th", "td") and name in _classes(attributes):
-            still_open.append((place, depth, tag, []))
-        for *_, content in still_open:
-            content.append(following)
-    found = {"th": [], "td": []}
-    for _, _, tag, content in sorted(closed):
-        found[tag].append(_text("".join(content)))
-    return found
+        if tag in ("th", "td") and has_class(attributes):
+            still_open.append((place, depth, tag))
+        texts.append(following)
+    closed.sort()
+    return {tag: [value for _, kind, value in closed if kind == tag] for tag in ("th", "td")}
 
 
 def _section(page: str, steps: list[str]) -> str | None:

@@ -54,7 +54,8 @@ def _ascii_form(character: str) -> str:
         return "".join(map(_ascii_form, character.lower())).capitalize()
     if character in _FORMS:
         return _FORMS[character]
-    if unicodedata.decomposition(character) and not "가" <= character <= "힣":
+    is_syllable = unicodedata.name(character, "").startswith(_SYLLABARIES)
+    if unicodedata.decomposition(character) and not is_syllable:
         return "".join(map(_ascii_form, unicodedata.normalize("NFKD", character)))
     category = unicodedata.category(character)
     if category == "Nd":

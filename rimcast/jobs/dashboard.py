@@ -51,5 +51,5 @@ def _control_totals(name: str, rows: DataFrame) -> DataFrame:
 def game_log_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the game log as a text sheet in place of the last one, and return it as read back."""
     sheet = Sheet(spark, Warehouse(spark, output_dir).path("sheets/player_games"))
-    exported = sheet.replace(Inputs(spark, data_dir).table("player_games"))
+    exported = sheet.replace(Inputs(spark, data_dir).spread("player_games"))
     return exported.withColumn("row_id", F.col("row_id").cast("long"))

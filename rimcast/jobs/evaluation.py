@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rimcast.operators.ranking import last_rows
 from rimcast.plans import backtest, form
-from rimcast.sources.inputs import Inputs
+from rimcast.plans.game_log import played
+from rimcast.sources.inputs import Inputs, spread
 from rimcast.sources.scratch import materialize
 from rimcast.sources.tables import Warehouse
 
@@ -71,17 +72,15 @@ def last_game_holdout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each player's last game apart from the history before it, for testing any model."""
-    games = materialize(backtest.with_roles(Inputs(spark, data_dir).table("player_games")))
-    history, last_games = (
-        Warehouse(spark, output_dir)
-        .replace_together(
-            {
-                "holdout/history": games.where("role = 'history'"),
-                "holdout/last_games": games.where("role != 'history'"),
-            }
-        )
-        .values()
+    games = Inputs(spark, data_dir).table("player_games")
+    roles = materialize(backtest.last_game_roles(games))
+    history = played(spread(games)).join(roles, "row_id", "left_anti")
+    stored = Warehouse(spark, output_dir).replace_together(
+        {
+            "holdout/history": history.withColumn("role", F.lit("history")),
+            "holdout/last_games": games.join(roles, "row_id"),
+        }
     )
-    return history.union(last_games).select(
+    return DataFrame.union(*stored.values()).select(
         "row_id", "player_name", "game_date", "opponent", "fantasy", "role"
     )

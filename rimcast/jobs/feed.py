@@ -6,6 +6,7 @@ from rimcast.functions.scoring import CURRENT_SEASON
 from rimcast.plans import feed, spellings
 from rimcast.plans.game_log import clean_lines
 from rimcast.sources.inputs import Inputs
+from rimcast.sources.scratch import materialize
 from rimcast.sources.tables import Warehouse
 
 
@@ -16,14 +17,14 @@ def feed_game_results(
     *,
     season: int = CURRENT_SEASON,
 ) -> DataFrame:
-    """One row per game with its sides, scores, date and season.
+    """Store one row per game with its sides, scores, date and season.
 
     The rows of games that lack a side or a date, or whose rows disagree, go to a quarantine.
     """
     line_scores = Inputs(spark, data_dir).table("line_scores")
-    results = feed.game_results(line_scores, season)
-    quarantine = Warehouse(spark, output_dir).quarantine("line_scores")
-    quarantine.replace(feed.without_result(line_scores, results))
+    warehouse = Warehouse(spark, output_dir)
+    results = warehouse.table("feed_game_results").replace(feed.game_results(line_scores, season))
+    warehouse.quarantine("line_scores").replace(feed.without_result(line_scores, results))
     return results
 
 
@@ -34,13 +35,17 @@ def feed_game_log(
     *,
     season: int = CURRENT_SEASON,
 ) -> DataFrame:
-    """Game log rows from the feed. Box score rows of games without a result go to a quarantine."""
-    inputs = Inputs(spark, data_dir)
+    """Store the feed's game log rows. Box score rows without a result go to a quarantine."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     box_lines = inputs.table("box_lines")
-    results = feed.game_results(inputs.table("line_scores"), season)
-    quarantine = Warehouse(spark, output_dir).quarantine("box_lines")
-    quarantine.replace(feed.without_result(box_lines, results))
-    return feed.game_log(clean_lines(box_lines), results, season)
+    results = materialize(feed.game_results(inputs.table("line_scores"), season))
+    stored = warehouse.replace_together(
+        {
+            "feed_game_log": feed.game_log(clean_lines(box_lines), results, season),
+            "quarantine/box_lines": feed.without_result(box_lines, results),
+        }
+    )
+    return stored["feed_game_log"]
 
 
 def player_absences(spark: SparkSession, data_dir: str) -> DataFrame:

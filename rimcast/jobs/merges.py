@@ -14,6 +14,7 @@ from rimcast.jobs.feed import feed_game_log
 from rimcast.operators.joins import lookup
 from rimcast.plans import injuries, projections, rosters
 from rimcast.plans.game_log import played
+from rimcast.session import concurrently
 from rimcast.sources.inputs import Inputs
 from rimcast.sources.scratch import materialize
 from rimcast.sources.tables import Table, Warehouse
@@ -32,9 +33,14 @@ def game_log_upsert(
     """
     warehouse = Warehouse(spark, output_dir)
     log = warehouse.table("merged_game_log")
-    if not log.exists():
-        log.replace(Inputs(spark, data_dir).table("player_games"))
-    batch = feed_game_log(spark, data_dir, warehouse.root, season=season)
+
+    def start_from_input() -> None:
+        if not log.exists():
+            log.replace(Inputs(spark, data_dir).spread("player_games"))
+
+    _, batch = concurrently(
+        spark, start_from_input, lambda: feed_game_log(spark, data_dir, warehouse.root, season=season)
+    )
     log.upsert(batch.select(F.lit(None).cast("long").alias("row_id"), "*"))
     return log.read()
 
@@ -109,7 +115,8 @@ def projections_incremental(
     stored = table.read()
     is_known = F.col("game_date") <= stored.select(F.max("as_of")).scalar()
     active = played(games).where(~F.coalesce(is_known, F.lit(False))).select("player_name")
-    their_games = lookup(projections.model_inputs(games), active.distinct(), "player_name")
+    active = materialize(active.distinct())
+    their_games = lookup(projections.model_inputs(games), active, "player_name", "left_semi")
     refit = fitted(materialize(their_games)).join(
         stored.select("roster_id", F.lit("updated").alias("action")), "roster_id", "left"
     )

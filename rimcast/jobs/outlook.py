@@ -9,7 +9,7 @@ from rimcast.sources.inputs import Inputs
 
 
 def _coming_games(inputs: Inputs, games: DataFrame, season: int) -> DataFrame:
-    calendar = schedules.calendar(schedules.audit(inputs.pages("schedule_pages"), season))
+    calendar = schedules.calendar(schedules.audit(inputs.spread("schedule_pages"), season))
     return schedules.coming_games(calendar, inputs.table("teams"), games)
 
 

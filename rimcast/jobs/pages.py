@@ -55,7 +55,7 @@ def build_game_log(
 
 def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of every table with an id on the game pages, also those the game log leaves out."""
-    return game_pages.table_rows(Inputs(spark, data_dir).pages("game_pages"))
+    return game_pages.table_rows(Inputs(spark, data_dir).spread("game_pages"))
 
 
 def build_calendar(
@@ -67,7 +67,7 @@ def build_calendar(
 ) -> DataFrame:
     """Rebuild a season's ``calendar`` of played and coming games from its schedule pages."""
     warehouse = Warehouse(spark, output_dir)
-    audited = schedules.audit(Inputs(spark, data_dir).pages("schedule_pages"), season)
+    audited = schedules.audit(Inputs(spark, data_dir).spread("schedule_pages"), season)
     calendar = schedules.calendar(_screened(audited, warehouse, "schedule_pages"))
     return warehouse.table("calendar").replace(calendar)
 

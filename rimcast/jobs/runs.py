@@ -11,6 +11,7 @@ from rimcast.functions.scoring import CURRENT_SEASON
 from rimcast.jobs import dashboard, downloads, evaluation, pages
 from rimcast.plans.fetch_lists import BASE_URL
 from rimcast.plans.rosters import for_listed
+from rimcast.session import concurrently
 from rimcast.sources.files import Location
 from rimcast.sources.tables import Warehouse
 
@@ -28,12 +29,16 @@ class _Run:
     def _marker(self, name: str) -> Location:
         return Location(self._warehouse.spark, self._warehouse.path(f"runs/{self.id}/{name}"))
 
-    def once(self, job: Callable[..., DataFrame], data_dir: str, **options: object) -> None:
-        """Run a job into the output folder, unless this run has got past it before."""
-        done = self._marker(job.__name__)
-        if not done.exists():
-            job(self._warehouse.spark, data_dir, self._warehouse.root, **options)
-            done.touch()
+    def stage(self, job: Callable[..., DataFrame], data_dir: str, **options) -> Callable[[], None]:
+        """An action that runs a job into the output folder, unless this run has done so before."""
+
+        def once() -> None:
+            done = self._marker(job.__name__)
+            if not done.exists():
+                job(self._warehouse.spark, data_dir, self._warehouse.root, **options)
+                done.touch()
+
+        return once
 
     def finish(self) -> None:
         self._marker("finished").touch()
@@ -53,12 +58,18 @@ def full_refresh(
     """
     warehouse = Warehouse(spark, output_dir)
     run = _Run(warehouse, "full_refresh")
-    run.once(pages.build_game_log, data_dir, season=season)
-    run.once(pages.build_calendar, data_dir, season=season)
-    run.once(pages.build_roster, data_dir)
-    run.once(pages.build_injuries, data_dir)
-    run.once(dashboard.kpi_refresh, warehouse.root)
-    run.once(evaluation.backtest_mae, warehouse.root, run_id=run.id)
+    concurrently(
+        spark,
+        run.stage(pages.build_game_log, data_dir, season=season),
+        run.stage(pages.build_calendar, data_dir, season=season),
+        run.stage(pages.build_roster, data_dir),
+        run.stage(pages.build_injuries, data_dir),
+    )
+    concurrently(
+        spark,
+        run.stage(dashboard.kpi_refresh, warehouse.root),
+        run.stage(evaluation.backtest_mae, warehouse.root, run_id=run.id),
+    )
     figures = _player_figures(warehouse)
     run.finish()
     return figures

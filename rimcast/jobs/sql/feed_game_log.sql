@@ -9,13 +9,13 @@ typed AS (
         team,
         game_id,
         try_cast(
-            regexp_extract(COLUMNS('^mp|_pct'), '^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *\z') AS DOUBLE
+            regexp_extract(COLUMNS('^mp|_pct'), '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*\z') AS DOUBLE
         ),
         coalesce(
             try_cast(
                 regexp_extract(
                     COLUMNS('^(fg3?a?|fta?|[odt]rb|ast|stl|blk|tov|pf|pts|plus_minus)\z'),
-                    '^ *[+-]?[0-9]+ *\z'
+                    '^\s*[+-]?[0-9]+\s*\z'
                 ) AS INTEGER
             ),
             0

@@ -3,7 +3,7 @@ SELECT
     plain_name AS player,
     count(DISTINCT game_id) AS n_listed,
     count(DISTINCT game_id) FILTER (
-        regexp_full_match(mp, ' *[+-]?([0-9]+[.:]?[0-9]*|[.:][0-9]+) *')
+        regexp_full_match(mp, '\s*[+-]?([0-9]+[.:]?[0-9]*|[.:][0-9]+)\s*')
     ) AS n_played,
     count(DISTINCT game_id) FILTER (mp = 'Did Not Play') AS n_did_not_play,
     count(DISTINCT game_id) FILTER (contains(mp, 'Did Not Dress')) AS n_did_not_dress,

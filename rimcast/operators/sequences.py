@@ -7,14 +7,17 @@ The sample only balances the work: results are exact wherever the cuts fall.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rimcast.operators.ranking import top_k
 
-# Keys with more rows than this are cut, into pieces of about this size or more.
-PIECE_ROWS = 4096
+# Keys with more rows than this are cut. The number of cuts starts at MIN_CUTS and grows with the
+# square root of the rows, so that neither the pieces nor the list of them gets large.
+FREQUENT_ROWS = 2**15
+MIN_CUTS = 12
 # Bounds on what is collected and broadcast. A key that misses the first bound runs uncut, and
 # then holds less than 1/MAX_CUT_KEYS of the rows.
 MAX_CUT_KEYS = 10_000
@@ -32,9 +35,12 @@ class Sequences:
 
     def __init__(self, rows: DataFrame, key: str, order: Sequence[str]):
         self.rows, self.key, self.order = rows, key, list(order)
-        counts = rows.groupBy(key).count().where(F.col("count") > PIECE_ROWS)
+        counts = rows.groupBy(key).count().where(F.col("count") > FREQUENT_ROWS)
         largest = counts.orderBy(F.desc("count")).limit(MAX_CUT_KEYS)
         self.frequent: dict[object, int] = dict(largest.collect())
+        self._is_frequent = F.col(key).isin(list(self.frequent))
+        growth = isqrt(sum(self.frequent.values()) // FREQUENT_ROWS)
+        self._max_cuts = min(2 * MIN_CUTS * growth, MAX_CUTS)
 
     def numbered(
         self, totals: Sequence[str] = (), trailing: TrailingColumns | None = None, reach: int = 0
@@ -43,7 +49,7 @@ class Sequences:
 
         Each column ``c`` of ``totals`` gains ``c_total``, its sum up to and including the row.
         ``trailing`` receives the ordered window and returns more columns by name; their frames
-        may start up to ``reach`` rows back.
+        may start up to ``reach`` rows back. The column ``piece`` is there for ``join``.
         """
         amounts = {f"{name}_total": F.coalesce(name, F.lit(0)) for name in totals}
         amounts["_place"] = F.lit(1)
@@ -51,16 +57,26 @@ class Sequences:
             rows = self._by_piece(amounts, trailing, reach)
         else:
             window = Window.partitionBy(self.key).orderBy(*self.order)
-            rows = _windowed(self.rows, window, amounts, trailing)
+            rows = _windowed(self.rows, window, amounts, trailing).withColumn("piece", F.lit(0))
         return rows.withColumn("idx", F.col("_place") - 1).drop("_place")
 
+    def join(self, numbered: DataFrame, table: DataFrame) -> DataFrame:
+        """Inner-join numbered rows to a table with a few rows per key, keeping the pieces apart.
+
+        The table's rows are copied to each piece of their key, so the numbered rows need not move.
+        """
+        if not self.frequent:
+            return numbered.join(table, self.key)
+        last_piece = F.when(self._is_frequent, self._max_cuts).otherwise(0)
+        copies = table.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
+        return numbered.join(copies, [self.key, "piece"])
+
     def _by_piece(
         self, amounts: Mapping[str, Column], trailing: TrailingColumns | None, reach: int
     ) -> DataFrame:
-        piece = [self.key, "_piece"]
-        is_frequent = F.col(self.key).isin(list(self.frequent))
-        rows = self._with_pieces(is_frequent).withColumn("_own", F.lit(True))
-        cut_rows = rows.where(is_frequent)
+        piece = [self.key, "piece"]
+        rows = self._with_pieces().withColumn("_own", F.lit(True))
+        cut_rows = rows.where(self._is_frequent)
         if reach:
             rows = rows.unionByName(self._lead_in(cut_rows, reach))
 
@@ -71,7 +87,7 @@ class Sequences:
         pieces = cut_rows.groupBy(*piece).agg(
             *(F.sum(amount).alias(name) for name, amount in amounts.items())
         )
-        in_order = Window.partitionBy(self.key).orderBy("_piece")
+        in_order = Window.partitionBy(self.key).orderBy("piece")
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         carried = F.struct(
             F.sum("_place").over(_whole(in_order)).alias("n"),
@@ -83,28 +99,26 @@ class Sequences:
         return (
             within_piece.join(carry, piece, "left")
             .withColumns({**whole, "n": F.coalesce("_carry.n", "n")})
-            .drop("_piece", "_own", "_carry")
+            .drop("_own", "_carry")
         )
 
-    def _with_pieces(self, is_frequent: Column) -> DataFrame:
-        """Add ``_piece``: how many of its key's cuts lie at or before the row."""
-        n_rows = sum(self.frequent.values())
-        expected_cuts = min(n_rows // PIECE_ROWS, MAX_CUTS // 2)
-        max_cuts = 2 * expected_cuts
+    def _with_pieces(self) -> DataFrame:
+        """Add ``piece``: how many of its key's cuts lie at or before the row."""
+        rows_per_cut = 2 * sum(self.frequent.values()) // self._max_cuts
         position, draw = F.struct(*self.order), F.xxhash64(self.key, *self.order)
         cuts = (
-            self.rows.where(is_frequent & (draw % (n_rows // expected_cuts) == 0))
+            self.rows.where(self._is_frequent & (draw % rows_per_cut == 0))
             .orderBy(draw, self.key, *self.order)
-            .limit(max_cuts)
+            .limit(self._max_cuts)
             .groupBy(self.key)
             .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
         )
-        rows = self.rows.join(F.broadcast(cuts), self.key, "left").withColumn("_piece", F.lit(0))
+        rows = self.rows.join(F.broadcast(cuts), self.key, "left").withColumn("piece", F.lit(0))
         # A binary search, one projection per bit, so that it stays in generated code.
-        for bit in reversed(range(max_cuts.bit_length())):
-            further = F.col("_piece") + 2**bit
+        for bit in reversed(range(self._max_cuts.bit_length())):
+            further = F.col("piece") + 2**bit
             reached = F.try_element_at("_cuts", further) <= position
-            rows = rows.withColumn("_piece", F.when(reached, further).otherwise(F.col("_piece")))
+            rows = rows.withColumn("piece", F.when(reached, further).otherwise(F.col("piece")))
         return rows.drop("_cuts")
 
     def _lead_in(self, cut_rows: DataFrame, reach: int) -> DataFrame:
@@ -113,10 +127,10 @@ class Sequences:
         No piece after the first is empty, so these are the next ``reach`` pieces at most.
         """
         newest_first = [F.desc(column) for column in self.order]
-        tails = top_k(cut_rows, [self.key, "_piece"], newest_first, reach, "_age")
-        receivers = F.sequence(F.col("_piece") + 1, F.col("_piece") + reach + 1 - F.col("_age"))
+        tails = top_k(cut_rows, [self.key, "piece"], newest_first, reach, "_age")
+        receivers = F.sequence(F.col("piece") + 1, F.col("piece") + reach + 1 - F.col("_age"))
         return (
-            tails.withColumn("_piece", F.explode(receivers))
+            tails.withColumn("piece", F.explode(receivers))
             .withColumn("_own", F.lit(False))
             .drop("_age")
         )

@@ -24,7 +24,7 @@ from rimcast.sources.scratch import materialize
 # History is shorter than the log, so less of it is held out than for the dashboard.
 HELD_OUT_SHARE = Fraction("0.15")
 
-_CANDIDATE = ["eval_date", "player_name"]
+_CANDIDATE = ["player_name", "eval_date"]
 
 
 def last_date(games: DataFrame) -> date | None:
@@ -38,17 +38,12 @@ def month_ends(games: DataFrame) -> list[date]:
     return sorted(end for _, end in months.collect())
 
 
-def with_roles(games: DataFrame) -> DataFrame:
-    """The games played, each with its ``role``.
-
-    A player's last game is "test" if it is on the log's latest date and "stale" otherwise; all
-    other games are "history".
-    """
+def last_game_roles(games: DataFrame) -> DataFrame:
+    """The ``row_id`` of each player's last game: "test" if on the latest date, else "stale"."""
     games = played(games)
     last = games.groupBy("player_name").agg(F.max(F.struct(*GAME_ORDER)).alias("game"))
     role = F.when(F.col("game.game_date") == latest_date(games), "test").otherwise("stale")
-    roles = last.select("game.row_id", role.alias("role"))
-    return games.join(roles, "row_id", "left").fillna({"role": "history"})
+    return last.select("game.row_id", role.alias("role"))
 
 
 class Replay:
@@ -82,8 +77,8 @@ class Replay:
         """The set-aside games on the evaluation dates, with projections if there is history."""
         targets = self._last_games.where("game_date = eval_date")
         sizes = targets.select(*_CANDIDATE, "n")
-        numbered = careers(self._games).numbered().drop("n")
-        history = lookup(numbered, sizes, "player_name").where("idx < n")
+        sequences = careers(self._games)
+        history = sequences.join(sequences.numbered().drop("n"), sizes).where("idx < n")
         projected = project(
             history, _CANDIDATE, measures, share=HELD_OUT_SHARE, lengths=long_lengths(sizes)
         )

@@ -22,6 +22,8 @@ ROWS_PER_DATE = 45
 # A team's current defence is rated from this many games.
 CURRENT_GAMES = 12
 ADJUSTMENT_PASSES = 10
+# Passes in one plan share their shuffles of the totals; storing the effects keeps the plan short.
+PASSES_PER_PLAN = 5
 # Distinct counts keep the 2**14 smallest hashes: exact up to that many, within about 1% beyond.
 SKETCH_BITS = 14
 
@@ -128,10 +130,12 @@ def opponent_effects(games: DataFrame, passes: int = ADJUSTMENT_PASSES) -> DataF
         return F.expr(f"sum(total - n * {estimate}) / sum(n)")
 
     with_effects = meetings.withColumn("effect", F.lit(0.0))
-    for _ in range(passes):
+    for done in range(1, passes + 1):
         levels = with_effects.groupBy("player_name").agg(left_by("effect").alias("level"))
         with_levels = lookup(meetings, levels, "player_name")
-        effects = materialize(with_levels.groupBy("opponent").agg(left_by("level").alias("effect")))
+        effects = with_levels.groupBy("opponent").agg(left_by("level").alias("effect"))
+        if done % PASSES_PER_PLAN == 0:
+            effects = materialize(effects)
         with_effects = lookup(meetings, effects, "opponent")
     return with_effects.groupBy("opponent").agg(
         F.sum("n").alias("n_rows"),

@@ -2,7 +2,7 @@
 
 The per-player projections explain a game by that same game's statistics. This model uses earlier
 games only: the player's form and minutes, how much of it has been seen, home advantage, and what
-the opponent has conceded above expectation so far.
+the opponent has conceded above expectation in earlier months.
 """
 
 from pyspark.ml.feature import VectorAssembler
@@ -23,7 +23,7 @@ FEATURES = {
     "novelty": "1 / (idx + 1)",
     "novel_score": "fantasy_all / (idx + 1)",
     "novel_minutes": "mp_all / (idx + 1)",
-    "at_home": "double(team = home)",
+    "at_home": "team = home",
 }
 # An opponent's record is shrunk towards 0 as if it had this many more average rows.
 OPPONENT_PRIOR_ROWS = 50
@@ -42,33 +42,33 @@ def examples(games: DataFrame) -> DataFrame:
             "player_name",
             "row_id",
             "opponent",
-            "game_date",
+            "trunc(game_date, 'month') AS month",
             "fantasy AS actual",
             "fantasy_all AS baseline",
             "fantasy - fantasy_all AS surprise",
             "idx = n - 1 AS is_target",
             f"least(1d, {MAX_CAREER_WEIGHT} / n) AS weight",
-            *(f"{formula} AS {name}" for name, formula in FEATURES.items()),
+            *(f"float({formula}) AS {name}" for name, formula in FEATURES.items()),
         )
     )
+    rated = lookup(rows, materialize(_opponent_records(rows)), ["opponent", "month"])
+    return VectorAssembler(inputCols=[*FEATURES, "concedes"], outputCol="features").transform(rated)
+
+
+def _opponent_records(rows: DataFrame) -> DataFrame:
     known = F.when(~F.col("is_target"), F.col("surprise"))
-    days = rows.groupBy("opponent", "game_date").agg(
+    months = rows.groupBy("opponent", "month").agg(
         F.sum(known).alias("total"), F.count(known).alias("n")
     )
-    earlier = (
-        Window.partitionBy("opponent")
-        .orderBy("game_date")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_time = Window.partitionBy("opponent").orderBy("month")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
     record = F.sum("total").over(earlier) / (F.sum("n").over(earlier) + OPPONENT_PRIOR_ROWS)
-    records = days.select("opponent", "game_date", F.coalesce(record, F.lit(0.0)).alias("concedes"))
-    assembler = VectorAssembler(inputCols=[*FEATURES, "concedes"], outputCol="features")
-    return assembler.transform(lookup(rows, records, ["opponent", "game_date"]))
+    return months.select("opponent", "month", F.coalesce(record, F.lit(0.0)).alias("concedes"))
 
 
 def train(examples: DataFrame) -> LinearRegressionModel | None:
     """Fit on the examples that are history. None if there are none."""
-    history = materialize(examples.where("NOT is_target").select("features", "surprise", "weight"))
+    history = examples.where("NOT is_target").select("features", "surprise", "weight")
     if history.isEmpty():
         return None
     return LinearRegression(

@@ -8,7 +8,7 @@ from rimcast.operators.joins import lookup
 from rimcast.operators.ranking import first_rows, top_k
 from rimcast.plans.game_log import MEASURES
 from rimcast.plans.schedules import FIXTURE_ORDER
-from rimcast.sources.scratch import materialize
+from rimcast.sources.scratch import materialize_all
 
 PICKS_PER_DATE = 10
 # Projections that agree to this many decimals are tied, and the lower roster id wins.
@@ -45,13 +45,12 @@ def top_picks(
     blends: DataFrame, coming: DataFrame, impact: DataFrame, k: int = PICKS_PER_DATE
 ) -> DataFrame:
     """The ``k`` best projected players of each coming date, each name once, from fantasy blends."""
-    players = materialize(
-        blends.select(
-            "roster_id", "player", "team", position_group(F.col("pos")).alias("pos_group"), "blend"
-        )
-    )
+    pos_group = position_group(F.col("pos")).alias("pos_group")
     rated = impact.select("pos_group", "opponent", "fantasy_impact").dropna()
-    matchups = materialize(lookup(coming, rated, "opponent"))
+    players, matchups = materialize_all(
+        blends.select("roster_id", "player", "team", pos_group, "blend"),
+        lookup(coming, rated, "opponent"),
+    )
     pairs = _contending_pairs(players, matchups, k).select(
         "game_date",
         "roster_id",

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rimcast.functions.scoring import position_group
 from rimcast.operators.holdout import mark_held_out
-from rimcast.operators.joins import lookup
 from rimcast.operators.least_squares import with_training_terms
+from rimcast.operators.sequences import Sequences
 from rimcast.plans.game_log import careers, played
 from rimcast.plans.projections import HELD_OUT_SHARE, POINTS
 from rimcast.plans.rosters import first_positions
@@ -18,7 +18,10 @@ NEGLIGIBLE = 1e-7
 
 def split_games(games: DataFrame) -> DataFrame:
     """The games played, with their place ``idx`` in the career and whether they are ``held_out``."""
-    sequences = careers(played(games))
+    return _split(careers(played(games)))
+
+
+def _split(sequences: Sequences) -> DataFrame:
     return mark_held_out(sequences.numbered(), HELD_OUT_SHARE, sequences.frequent.values())
 
 
@@ -51,8 +54,10 @@ def player_coefficients(games: DataFrame) -> DataFrame:
 
 def holdout_errors(games: DataFrame) -> DataFrame:
     """Each model's mean absolute error on its held-out games, beside that of the training mean."""
-    split = materialize(split_games(games).select("player_name", "held_out", *POINTS.columns))
-    tested = lookup(split.where("held_out"), _player_fits(split), "player_name")
+    sequences = careers(played(games))
+    columns = ("player_name", "piece", "held_out", *POINTS.columns)
+    split = materialize(_split(sequences).select(*columns))
+    tested = sequences.join(split.where("held_out"), _player_fits(split))
 
     def error_of(prediction: Column) -> Column:
         return _without_noise(F.avg(F.abs(prediction - F.col("pts"))))

@@ -1,9 +1,14 @@
-"""The Spark session that the command line starts."""
+"""Starting a Spark session, and keeping its cluster busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
@@ -20,3 +25,13 @@ def build_session(
     """Start a session. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("rimcast").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Submit independent Spark actions together, so that one fills the cores another leaves idle.
+
+    All of them run to their end before the first error, if any, is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]

@@ -47,8 +47,8 @@ class Inputs:
         except FileNotFoundError:
             return self.spark.createDataFrame([], INPUTS[name]).limit(0)
 
-    def pages(self, name: str) -> DataFrame:
-        """A table of web pages, ready to be parsed on all cores."""
+    def spread(self, name: str) -> DataFrame:
+        """A table for work that is heavy per row, such as parsing or rewriting it."""
         return spread(self.table(name))
 
 
@@ -59,16 +59,14 @@ def _require(rows: DataFrame, name: str) -> DataFrame:
     return rows
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Deal pages out to all cores if they come in fewer than half as many partitions.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal freshly read rows out to all cores if they would keep no more than half of them busy.
 
-    HTML compresses so well that a small file holds a lot of parsing. A large table has
-    partitions enough, and is not shuffled.
+    Pages and box scores compress so well that one small file holds a lot of work. A large table
+    has partitions enough, and is not shuffled.
     """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if 2 * pages.rdd.getNumPartitions() > cores:
-        return pages
-    return pages.repartition(cores, "page_id")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rimcast.session import concurrently
+
 
 def new_folder(spark: SparkSession) -> str:
     """An unused path below ``spark.checkpoint.dir``, in one folder per Spark application."""
@@ -30,3 +32,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent results side by side."""
+    return concurrently(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))

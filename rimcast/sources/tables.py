@@ -6,7 +6,9 @@ and a job may read the table that it is rewriting. A write that carries a tag ha
 which is what lets jobs resume. Nothing is ever deleted, and a table has one writer at a time.
 """
 
+import re
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rimcast.operators.joins import lookup
+from rimcast.session import concurrently
 from rimcast.sources.files import Location
 from rimcast.sources.scratch import new_folder
 
@@ -86,6 +89,8 @@ class Versioned:
 
     def begin(self, kind: str = "snapshot", tag: str | None = None) -> Commit:
         """Name the next commit, passing over any folders that stopped jobs left unfinished."""
+        if tag and not re.fullmatch(r"[\w.-]+", tag):
+            raise ValueError(f"A tag may hold only letters, digits, dots and dashes: {tag!r}")
         number = 1 + max((commit.number for commit in self.begun()), default=0)
         return Commit.at(f"{self.path}/{number:06d}.{kind}" + (f".{tag}" if tag else ""))
 
@@ -125,21 +130,30 @@ class Table(Versioned):
         if clear is not None:
             cleared = clear.select(*self.key, F.lit(True).alias("_cleared"))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        stored = self._scan([self._commit(changes, "upsert", tag)], with_change_columns=True)
+        stored = self._scan([self._commit(changes, "upsert", tag)])
         return stored.where("NOT _cleared").select(*rows.columns)
 
-    def read(self) -> DataFrame:
-        """The table as it stands. The result is not affected by later writes."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as it stands, or ``only`` the keys of some rows. Later writes do not show."""
+
+        def scan(commits: Sequence[Commit]) -> DataFrame:
+            rows = self._scan(commits)
+            if only is None:
+                return rows
+            return lookup(rows, only.select(*self.key).distinct(), self.key, "left_semi")
+
         commits = self.current()
         upserts = [commit for commit in commits if commit.kind == "upsert"]
         plain = [commit for commit in commits if commit.kind != "upsert"]
         if not upserts:
-            return self._scan(plain)
-        changes = self._scan(upserts, with_change_columns=True)
+            return scan(plain)
+        changes = scan(upserts)
         newest = changes.groupBy(*self.key).agg(F.max("_commit").alias("_commit"))
-        rows = lookup(changes.where("NOT _cleared"), newest, [*self.key, "_commit"], "left_semi")
+        rows = changes.where("NOT _cleared")
+        if len(upserts) > 1:
+            rows = lookup(rows, newest, [*self.key, "_commit"], "left_semi")
         if plain:
-            untouched = lookup(self._scan(plain), newest, self.key, "left_anti")
+            untouched = lookup(scan(plain), newest, self.key, "left_anti")
             rows = rows.drop("_commit", "_cleared").unionByName(untouched)
         return rows.select(*self._schema.names)
 
@@ -168,12 +182,12 @@ class Table(Versioned):
         base, *changes = (Location(self.spark, commit.folder).size() for commit in commits)
         return sum(changes) > base
 
-    def _scan(self, commits: Sequence[Commit], with_change_columns: bool = False) -> DataFrame:
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         folders = [commit.folder for commit in commits]
         if self._schema is None:
             self._schema = self.spark.read.parquet(folders[-1]).drop("_commit", "_cleared").schema
         schema = StructType(list(self._schema))
-        if with_change_columns:
+        if commits[0].kind == "upsert":
             schema.add("_cleared", "boolean").add("_commit", "integer")
         return self.spark.read.schema(schema).parquet(*folders)
 
@@ -197,7 +211,7 @@ class Warehouse:
     def replace_together(self, results: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables, none of them before all are written; return them as stored."""
         tables = {name: self.table(name) for name in results}
-        commits = {name: tables[name].prepare(rows) for name, rows in results.items()}
-        for name, commit in commits.items():
-            tables[name].finish(commit)
+        writes = (partial(tables[name].prepare, rows) for name, rows in results.items())
+        for table, commit in zip(tables.values(), concurrently(self.spark, *writes)):
+            table.finish(commit)
         return {name: table.read() for name, table in tables.items()}

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimcast.operators.joins import lookup
 from rimcast.plans import defence, player_stats, projections
-from rimcast.plans.game_log import GAME_ORDER, played, recent_games
+from rimcast.plans.game_log import GAME_ORDER, MEASURES, played, recent_games
 from rimcast.sources.tables import Table
 from rimcast.streaming.runner import LiveTable
 
@@ -14,8 +13,7 @@ def _with_stored(batch: DataFrame, table: Table) -> DataFrame:
     """The batch together with the stored rows of the keys that it touches."""
     if not table.exists():
         return batch
-    stored = lookup(table.read(), batch.select(*table.key).distinct(), table.key, "left_semi")
-    return batch.unionByName(stored.select(*batch.columns))
+    return batch.unionByName(table.read(only=batch).select(*batch.columns))
 
 
 def stream_deviations(
@@ -23,7 +21,8 @@ def stream_deviations(
 ) -> DataFrame:
     """Keep every player's variation figures current. The state is a few sums per player."""
     live = LiveTable(spark, data_dir, output_dir, "deviations")
-    return live.upsert_changes(player_stats.deviations(live.source("player_games")))
+    games = live.source("player_games", "player_name", *MEASURES)
+    return live.upsert_changes(player_stats.deviations(games))
 
 
 def stream_team_impact(
@@ -43,7 +42,7 @@ def stream_team_impact(
             conceded = defence.added_up(conceded.unionByName(totals.read()))
         live.table.replace(defence.ratings(totals.replace(conceded, tag)), tag)
 
-    return live.run(defence.long_outings(live.source("player_games")), refresh)
+    return live.run(live.source("player_games", "player_name", "opponent", "mp", *MEASURES), refresh)
 
 
 def stream_recent_projections(
@@ -61,7 +60,7 @@ def stream_recent_projections(
         changed = windows.upsert(recent_games(_with_stored(games, windows), 10), tag)
         live.table.upsert(projections.recent_points(changed), tag)
 
-    return live.run(played(live.source("player_games")).select(*columns), refit)
+    return live.run(played(live.source("player_games", *columns)), refit)
 
 
 def stream_daily_leaders(
@@ -76,4 +75,4 @@ def stream_daily_leaders(
     def update(scores: DataFrame, tag: str) -> None:
         live.table.upsert(player_stats.daily_leaders(_with_stored(scores, live.table), 10), tag)
 
-    return live.run(live.source("player_games").select("game_date", "player_name", "fantasy"), update)
+    return live.run(live.source("player_games", "game_date", "player_name", "fantasy"), update)

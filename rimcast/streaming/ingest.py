@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rimcast.functions.cells import leading_date
 from rimcast.functions.paths import stem
 from rimcast.functions.scoring import CURRENT_SEASON
 from rimcast.operators.joins import lookup
 from rimcast.plans import feed, fetch_lists, game_pages, injuries
 from rimcast.plans.fetch_lists import BASE_URL
 from rimcast.plans.game_log import clean_lines
+from rimcast.session import concurrently
 from rimcast.sources.inputs import spread
 from rimcast.sources.scratch import materialize
 from rimcast.streaming.runner import LiveTable
@@ -48,19 +50,23 @@ def stream_game_log(
     def merge(pages: DataFrame, tag: str) -> None:
         if standing.tagged(tag):
             return
-        contenders = game_pages.contenders(pages)
-        earlier = standing.read() if standing.exists() else contenders.limit(0)
-        rivals = earlier.join(contenders.select("file_name").distinct(), "file_name")
-        repeats = materialize(game_pages.repeats(contenders.unionByName(rivals)))
+        contenders = materialize(game_pages.contenders(pages))
+        if standing.exists():
+            contenders = contenders.unionByName(standing.read(only=contenders))
+        repeats = materialize(game_pages.repeats(contenders))
         audited = materialize(game_pages.audit(spread(pages), repeats))
         displaced = repeats.join(audited, "page_id", "left_anti")
 
         withdrawn = displaced.select(stem(F.col("file_name")).alias("game_id"))
-        live.table.upsert(game_pages.game_log(audited, season), tag, clear=withdrawn)
         rejected = game_pages.rejected(audited).unionByName(
             displaced.withColumn("status", F.lit("repeat")), allowMissingColumns=True
         )
-        quarantine.append(rejected, tag)
+        concurrently(
+            pages.sparkSession,
+            lambda: live.table.upsert(game_pages.game_log(audited, season), tag, clear=withdrawn),
+            lambda: quarantine.append(rejected, tag),
+        )
+        # Last, so that a batch that is stopped halfway finds the same rivals when it is replayed.
         standing.upsert(game_pages.standing(audited), tag)
 
     return live.run(live.source("game_pages"), merge)
@@ -84,9 +90,13 @@ def stream_feed_game_log(
     line_scores = live.source("line_scores").withColumn("is_score", F.lit(True))
 
     def rebuild_games(rows: DataFrame, tag: str) -> None:
-        touched = received.append(rows, tag).select("game_id").distinct()
-        known = lookup(received.read(), touched, "game_id", "left_semi")
-        results = feed.game_results(known.where("is_score"), season)
+        arrived = received.append(rows.withColumn("day", leading_date(F.col("game_id"))), tag)
+        touched = arrived.select("game_id").distinct()
+        # Naming the batch's few dates lets Parquet skip the files of most earlier batches.
+        days = [row.day for row in arrived.select("day").dropna().distinct().collect()]
+        nearby = received.read().where(F.col("day").isin(days))
+        known = lookup(nearby, touched, "game_id", "left_semi")
+        results = materialize(feed.game_results(known.where("is_score"), season))
         log = feed.game_log(clean_lines(known.where("NOT is_score")), results, season)
         live.table.upsert(log, tag, clear=touched)
 

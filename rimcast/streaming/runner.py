@@ -5,13 +5,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rimcast.schemas import INPUTS
 from rimcast.sources.files import Location
-from rimcast.sources.inputs import Inputs
+from rimcast.sources.inputs import Inputs, spread
 from rimcast.sources.tables import Table, Versioned, Warehouse
 
-# A backlog is worked off in at least this many batches, so that a stop loses little.
-MIN_BATCHES = 3
+# A backlog is worked off in about this many batches, or more if they would be too large.
+BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 
@@ -27,22 +26,24 @@ class LiveTable:
         """A table in which the stream remembers something from batch to batch."""
         return self.warehouse.table(f"streams/{self.name}/{name}")
 
-    def source(self, name: str) -> DataFrame:
-        """An input table as a stream of its files."""
+    def source(self, name: str, *columns: str) -> DataFrame:
+        """An input table, or some of its columns, as a stream of files with the declared schema."""
         table, folder = self.inputs.table(name), self.inputs.parquet_path(name)
+        table = table.select(*columns) if columns else table
         if not Location(self.spark, folder).is_folder():
             folder = self._as_deliveries(table, name)
-            table = self.spark.read.schema(INPUTS[name]).parquet(folder)
-        per_batch = min(max(len(table.inputFiles()) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-        reader = self.spark.readStream.schema(INPUTS[name]).option("maxFilesPerTrigger", per_batch)
+            table = self.spark.read.schema(table.schema).parquet(folder)
+        per_batch = min(math.ceil(len(table.inputFiles()) / BATCHES), MAX_FILES_PER_BATCH)
+        reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
         return reader.parquet(folder)
 
     def _as_deliveries(self, table: DataFrame, name: str) -> str:
-        """A stream reads folders, so any other table is copied into one, in several files, once."""
+        """A stream reads folders, so any other table is copied into one, in many files, once."""
         inbox = Versioned(self.spark, self.warehouse.path(f"streams/{self.name}/inbox/{name}"))
         if not inbox.exists():
-            commit, per_file = inbox.begin(), math.ceil(table.count() / MIN_BATCHES)
-            table.write.option("maxRecordsPerFile", per_file).parquet(commit.folder)
+            n_files = BATCHES * self.spark.sparkContext.defaultParallelism
+            commit, per_file = inbox.begin(), math.ceil(table.count() / n_files)
+            spread(table).write.option("maxRecordsPerFile", per_file).parquet(commit.folder)
             inbox.finish(commit)
         return inbox.current()[0].folder
 
@@ -63,9 +64,11 @@ class LiveTable:
     def upsert_changes(self, aggregate: DataFrame) -> DataFrame:
         """Keep the table equal to a streaming aggregate, writing only the rows that changed."""
 
-        def upsert(changed: DataFrame, _tag: str) -> None:
-            # A replayed batch must be evaluated again for Spark to commit its state, so the write
-            # is not skipped. It carries whole rows, which makes repeating it harmless.
-            self.table.upsert(changed)
+        def upsert(changed: DataFrame, tag: str) -> None:
+            if self.table.tagged(tag):
+                # Spark commits a batch's state only when the batch is evaluated.
+                changed.write.format("noop").mode("append").save()
+            else:
+                self.table.upsert(changed, tag)
 
         return self.run(aggregate, upsert, mode="update")

@@ -1,13 +1,21 @@
 import os
+import re
+from contextlib import contextmanager
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from rimcast.operators import sequences
 from rimcast.session import build_session
+from rimcast.sources.tables import Versioned
 from tests.support import awkward
 from tests.support.data import write_tables
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--data",
@@ -48,7 +56,7 @@ def empty_dir(tmp_path_factory):
 def data_dir(request, monkeypatch):
     """Each data set in turn. On the awkward one, longer careers are cut as huge ones would be."""
     if request.param == "awkward":
-        monkeypatch.setattr(sequences, "PIECE_ROWS", 16)
+        monkeypatch.setattr(sequences, "FREQUENT_ROWS", 16)
     if request.param in ("awkward", "empty"):
         return request.getfixturevalue(f"{request.param}_dir")
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
@@ -57,3 +65,39 @@ def data_dir(request, monkeypatch):
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stopped_at(monkeypatch):
+    """Expect a job to be stopped just before it finishes the commit whose folder matches."""
+
+    @contextmanager
+    def stop(pattern):
+        finish = Versioned.finish
+
+        def finish_or_stop(store, commit):
+            if re.search(pattern, commit.folder):
+                raise Stop(commit.folder)
+            finish(store, commit)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Versioned, "finish", finish_or_stop)
+            with pytest.raises((Stop, StreamingQueryException), match=pattern):
+                yield
+
+    return stop

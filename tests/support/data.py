@@ -1,14 +1,14 @@
 """Reading and writing folders of input tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rimcast import statements
@@ -44,6 +44,16 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def frame(spark: SparkSession, rows: Sequence[Mapping]) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows)))
+
+
+def applied(spark: SparkSession, function: Callable[[Column], Column], values: list) -> list:
+    """What a column expression makes of each value."""
+    rows = frame(spark, [{"value": value} for value in values])
+    return [row[0] for row in rows.select(function(rows.value)).collect()]
+
+
 def _sort_key(row: Mapping) -> tuple:
     exact = [repr(value) for value in row.values() if not isinstance(value, float)]
     return exact, [round(value, 6) for value in row.values() if isinstance(value, float)]

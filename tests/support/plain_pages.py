@@ -74,13 +74,13 @@ class Page(HTMLParser):
 
 
 def integer(text):
-    if text and re.fullmatch(r"[+-]?[0-9]+", text.strip(" ")) and -(2**31) <= int(text) < 2**31:
+    if text and re.fullmatch(r"[+-]?[0-9]+", text.strip()) and -(2**31) <= int(text) < 2**31:
         return int(text)
     return None
 
 
 def number(text):
-    digits = re.sub(r"^[+-]", "", (text or "").strip(" ")).replace(".", "", 1)
+    digits = re.sub(r"^[+-]", "", (text or "").strip()).replace(".", "", 1)
     return float(text) if digits.isascii() and digits.isdigit() else None
 
 
