@@ -16,6 +16,10 @@ CURRENT_SEASON = 2024
 # Guards, forwards and centers, in the order in which a mixed position such as "F-C" is resolved.
 POSITION_GROUPS = ("G", "F", "C")
 
+PICKS_PER_DATE = 10
+# When players are ranked, projections that agree to this many decimals are tied.
+RANK_DECIMALS = 6
+
 
 def missed_shots() -> dict[str, Column]:
     """Missed field goals, three-pointers and free throws, by column name."""

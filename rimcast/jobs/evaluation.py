@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rimcast.functions.scoring import PICKS_PER_DATE
 from rimcast.operators.ranking import last_rows
 from rimcast.plans import backtest, form
 from rimcast.plans.game_log import played
@@ -68,6 +69,13 @@ def backtest_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return form.baseline_errors(Inputs(spark, data_dir).table("player_games"))
 
 
+def backtest_top_picks(
+    spark: SparkSession, data_dir: str, *, picks_per_date: int = PICKS_PER_DATE
+) -> DataFrame:
+    """Pick by blended form on every past date, and count how many picks were among the best."""
+    return form.pick_results(Inputs(spark, data_dir).table("player_games"), picks_per_date)
+
+
 def last_game_holdout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

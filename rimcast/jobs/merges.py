@@ -1,19 +1,21 @@
 """Bringing stored tables up to date without rebuilding them.
 
-Each job creates its table on first use and afterwards writes only what changed. Running one
-again with the same input leaves its table as it is.
+A merge creates its table on first use and afterwards writes only what changed. Running any of
+these jobs again with the same input leaves its table as it is.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimcast.functions.scoring import CURRENT_SEASON
 from rimcast.jobs.feed import feed_game_log
+from rimcast.jobs.pages import build_game_log
 from rimcast.operators.joins import lookup
 from rimcast.plans import injuries, projections, rosters
-from rimcast.plans.game_log import played
+from rimcast.plans.game_log import consolidated, played
 from rimcast.session import concurrently
 from rimcast.sources.inputs import Inputs
 from rimcast.sources.scratch import materialize
@@ -45,6 +47,27 @@ def game_log_upsert(
     return log.read()
 
 
+def consolidated_game_log(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    season: int = CURRENT_SEASON,
+) -> DataFrame:
+    """Combine the stored log, the feed and the saved pages into one log that has every game once.
+
+    It is stored as ``player_games`` with an id on every row, so the models can be run on all that
+    is known. ``source`` tells whether a game came from the "pages", the "feed" or the "log".
+    """
+    warehouse = Warehouse(spark, output_dir)
+    routes = (
+        partial(job, spark, data_dir, warehouse.path("routes"), season=season)
+        for job in (feed_game_log, build_game_log)
+    )
+    log = consolidated(Inputs(spark, data_dir).spread("player_games"), *concurrently(spark, *routes))
+    return warehouse.table("player_games").replace(log).drop("row_id")
+
+
 def roster_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the team pages into the stored player list; report who joined, left or changed."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)

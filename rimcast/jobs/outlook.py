@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rimcast.functions.scoring import CURRENT_SEASON
+from rimcast.functions.scoring import CURRENT_SEASON, PICKS_PER_DATE
 from rimcast.plans import defence, injuries, picks, projections, schedules
 from rimcast.plans.game_log import MEASURES
 from rimcast.sources.inputs import Inputs
@@ -21,6 +21,16 @@ def team_next_games(
     return schedules.numbered_fixtures(_coming_games(inputs, inputs.table("player_games"), season))
 
 
+def schedule_strength(
+    spark: SparkSession, data_dir: str, *, season: int = CURRENT_SEASON
+) -> DataFrame:
+    """Which teams' guards, forwards and centers have soft defences ahead, to plan picks by."""
+    inputs = Inputs(spark, data_dir)
+    games = inputs.table("player_games")
+    impact = defence.impact(games, inputs.table("rosters"))
+    return picks.schedule_outlook(_coming_games(inputs, games, season), impact)
+
+
 def roster_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster with each player's latest injury report, to show who is out."""
     inputs = Inputs(spark, data_dir)
@@ -45,7 +55,7 @@ def daily_top_picks(
     data_dir: str,
     *,
     season: int = CURRENT_SEASON,
-    picks_per_date: int = picks.PICKS_PER_DATE,
+    picks_per_date: int = PICKS_PER_DATE,
 ) -> DataFrame:
     """The players with the best fantasy projections on each coming date, leaving out who is out."""
     inputs = Inputs(spark, data_dir)

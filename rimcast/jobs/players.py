@@ -36,3 +36,8 @@ def last_ten_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's fantasy averages and recent variation as they stood after every game."""
     return form.after_each_game(Inputs(spark, data_dir).table("player_games"))
+
+
+def venue_and_rest_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each player does at home and away, rested and on the second day of a back-to-back."""
+    return player_stats.situation_splits(Inputs(spark, data_dir).table("player_games"))

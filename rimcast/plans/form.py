@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from rimcast.functions.scoring import backtest_blend, dashboard_blend
+from rimcast.functions.scoring import RANK_DECIMALS, backtest_blend, dashboard_blend
 from rimcast.operators.least_squares import LinearModel, with_training_terms
+from rimcast.operators.ranking import top_k
 from rimcast.plans.game_log import careers
 from rimcast.plans.player_stats import variation
 from rimcast.sources.scratch import materialize
@@ -39,15 +40,17 @@ def before_each_game(games: DataFrame, *columns: str) -> DataFrame:
     """Every game but a player's first, with the means of the games before it.
 
     For each of ``columns``, which are never null, these are ``<column>_all``, ``<column>_last10``
-    and ``<column>_last5``. ``idx`` is the number of games before.
+    and ``<column>_last5``. ``idx`` is the number of games before, and ``previous_date`` the date
+    of the last of them.
     """
 
     def trailing(window: WindowSpec) -> dict[str, Column]:
-        return {
+        means = {
             f"{column}_last{k}": F.avg(column).over(window.rowsBetween(-k, -1))
             for column in columns
             for k in RECENT
         }
+        return {**means, "previous_date": F.lag("game_date").over(window)}
 
     numbered = careers(games).numbered(columns, trailing, reach=max(RECENT))
     overall = {f"{c}_all": F.expr(f"try_divide({c}_total - {c}, idx)") for c in columns}
@@ -78,6 +81,36 @@ def baseline_errors(games: DataFrame) -> DataFrame:
     return seasons.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
 
 
+def pick_results(games: DataFrame, k: int) -> DataFrame:
+    """For each date, how the ``k`` players in best form did, beside the ``k`` who really did best.
+
+    Players without an earlier game cannot be picked. Of a name's rows on one date the first
+    counts, so its form holds nothing of that date.
+    """
+    expected = F.round(dashboard_blend(*map(F.col, BLEND.features)), RANK_DECIMALS)
+    options = materialize(
+        before_each_game(games, "fantasy")
+        .where("previous_date < game_date")
+        .select("game_date", "player_name", "fantasy", expected.alias("expected"))
+    )
+    picked, best = (
+        top_k(options, ["game_date"], [F.desc(score), "player_name"], k, "place").select(
+            "game_date", "player_name", F.col("fantasy").alias(name)
+        )
+        for name, score in (("picked", "expected"), ("best", "fantasy"))
+    )
+    return (
+        picked.join(best, ["game_date", "player_name"], "full")
+        .groupBy("game_date")
+        .agg(
+            F.count("picked").alias("n_picks"),
+            F.count_if(F.col("picked") == F.col("best")).alias("n_hits"),
+            F.avg("picked").alias("picked_mean"),
+            F.avg("best").alias("best_mean"),
+        )
+    )
+
+
 def fitted_blend(games: DataFrame) -> DataFrame:
     """Blend weights learned on earlier seasons, tested against the fixed ones on the latest.
 

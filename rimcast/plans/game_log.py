@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from rimcast.functions import cells
 from rimcast.functions.names import plain_spelling
 from rimcast.functions.scoring import by_side, fantasy_scores, season_of
-from rimcast.operators.ranking import top_k
+from rimcast.operators.joins import lookup
+from rimcast.operators.ranking import top_k, with_ordered_ids
 from rimcast.operators.sequences import Sequences
 from rimcast.schemas import BOX_CELLS, GAME_LOG, RATE_CELLS
+from rimcast.sources.scratch import materialize
 
 # A player's games in time. The row id settles games on one date.
 GAME_ORDER = ("game_date", "row_id")
@@ -69,3 +71,23 @@ def careers(games: DataFrame) -> Sequences:
 def recent_games(games: DataFrame, k: int) -> DataFrame:
     """Each player's last ``k`` games, with ``recency`` 1 for the newest."""
     return top_k(games, ["player_name"], [F.desc(column) for column in GAME_ORDER], k, "recency")
+
+
+def consolidated(stored: DataFrame, from_feed: DataFrame, from_pages: DataFrame) -> DataFrame:
+    """One log in which each game comes whole from the latest ``source`` that has it.
+
+    Pages go before the feed, and the feed before the stored log. Stored rows keep their ids and
+    the others are numbered after them.
+    """
+
+    def except_games(rows: DataFrame, others: DataFrame) -> DataFrame:
+        return lookup(rows, materialize(others.select("game_id").distinct()), "game_id", "left_anti")
+
+    fresh = from_pages.withColumn("source", F.lit("pages")).unionByName(
+        except_games(from_feed, from_pages).withColumn("source", F.lit("feed"))
+    )
+    first_free = stored.select(F.coalesce(F.max("row_id") + 1, F.lit(0))).scalar()
+    numbered = with_ordered_ids(fresh, ["game_id", "team"], "row_id")
+    return numbered.withColumn("row_id", F.col("row_id") + first_free).unionByName(
+        except_games(stored, fresh).withColumn("source", F.lit("log"))
+    )

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimcast.functions.scoring import against_defence, position_group
+from rimcast.functions.scoring import (
+    POSITION_GROUPS,
+    RANK_DECIMALS,
+    against_defence,
+    position_group,
+)
 from rimcast.operators.joins import lookup
 from rimcast.operators.ranking import first_rows, top_k
 from rimcast.plans.game_log import MEASURES
 from rimcast.plans.schedules import FIXTURE_ORDER
 from rimcast.sources.scratch import materialize_all
 
-PICKS_PER_DATE = 10
-# Projections that agree to this many decimals are tied, and the lower roster id wins.
-RANK_DECIMALS = 6
 # Blends lie at least 0.0025 apart, so a factor of this size or more keeps them from being tied.
 SEPARATING_FACTOR = 0.001
 
@@ -41,9 +43,19 @@ def next_games(blends: DataFrame, coming: DataFrame, impact: DataFrame) -> DataF
     )
 
 
-def top_picks(
-    blends: DataFrame, coming: DataFrame, impact: DataFrame, k: int = PICKS_PER_DATE
-) -> DataFrame:
+def schedule_outlook(coming: DataFrame, impact: DataFrame) -> DataFrame:
+    """For each team and position, how soft the defences of its coming games are on average."""
+    groups = F.explode(F.array(*map(F.lit, POSITION_GROUPS)))
+    games = lookup(coming.withColumn("pos_group", groups), impact, ["pos_group", "opponent"], "left")
+    return games.groupBy(*_SQUAD).agg(
+        F.count("*").alias("n_games"),
+        F.count("fantasy_impact").alias("n_rated"),
+        F.count_if(F.col("fantasy_impact") > 0).alias("n_soft"),
+        *(F.avg(f"{name}_impact").alias(f"{name}_impact") for name in MEASURES),
+    )
+
+
+def top_picks(blends: DataFrame, coming: DataFrame, impact: DataFrame, k: int) -> DataFrame:
     """The ``k`` best projected players of each coming date, each name once, from fantasy blends."""
     pos_group = position_group(F.col("pos")).alias("pos_group")
     rated = impact.select("pos_group", "opponent", "fantasy_impact").dropna()

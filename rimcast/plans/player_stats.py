@@ -1,11 +1,11 @@
 """Per-player aggregates: how good a player is, and how steady."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rimcast.functions.cells import real_minutes
 from rimcast.operators.ranking import top_k
-from rimcast.plans.game_log import GAME_ORDER
+from rimcast.plans.game_log import GAME_ORDER, MEASURES
 from rimcast.plans.rosters import for_listed
 
 # With fewer games than this, a player's spread says nothing.
@@ -74,3 +74,23 @@ def daily_leaders(games: DataFrame, k: int) -> DataFrame:
     best = games.groupBy("game_date", "player_name").agg(F.max("fantasy").alias("fantasy"))
     leaders = top_k(best, ["game_date"], [F.desc("fantasy"), "player_name"], k, "place")
     return leaders.select("game_date", "place", "player_name", "fantasy")
+
+
+def situation_splits(games: DataFrame) -> DataFrame:
+    """Each player's averages at home and away, with and without a game on the day before.
+
+    Games are totalled per date first, so the window holds two rows per calendar day at most.
+    """
+    days = games.groupBy("player_name", "game_date", F.expr("team = home AS at_home")).agg(
+        F.count("*").alias("n"), *(F.sum(name).alias(name) for name in MEASURES)
+    )
+    by_date = Window.partitionBy("player_name").orderBy(F.unix_date("game_date"))
+    played_the_day_before = F.count("*").over(by_date.rangeBetween(-1, -1)) > 0
+    return (
+        days.withColumn("back_to_back", played_the_day_before)
+        .groupBy("player_name", "at_home", "back_to_back")
+        .agg(
+            F.sum("n").alias("n_games"),
+            *((F.sum(name) / F.sum("n")).alias(f"{name}_mean") for name in MEASURES),
+        )
+    )

@@ -32,6 +32,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     All of them run to their end before the first error, if any, is raised.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in started]

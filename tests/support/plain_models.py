@@ -409,3 +409,36 @@ def blend_weight_fit(data_dir):
         | dict(mae_fitted=mean_or_none(np.abs(test @ [*weights, -1])))
         | dict(mae_fixed=mean_or_none(np.abs(test @ [0.25, 0.25, 0.5, -1])))
     ]
+
+
+def schedule_strength(data_dir):
+    ratings = stated(data_dir, "team_impact").to_pylist()
+    impacts = {(row["pos_group"], row["opponent"]): row for row in ratings}
+    for team, games in grouped(plain_pages.team_next_games(data_dir), "team").items():
+        for group in "GFC":
+            met = [impacts.get((group, game["opponent"]), {}) for game in games]
+            rated = {
+                column: [row[column] for row in met if row.get(column) is not None]
+                for column in (f"{measure}_impact" for measure in ("fantasy", *STATS))
+            }
+            fantasy = rated["fantasy_impact"]
+            yield (
+                dict(team=team, pos_group=group, n_games=len(games), n_rated=len(fantasy))
+                | dict(n_soft=sum(impact > 0 for impact in fantasy))
+                | {column: mean_or_none(values) for column, values in rated.items()}
+            )
+
+
+def consolidated_game_log(data_dir):
+    routes = {
+        "log": rows_of(data_dir, "player_games"),
+        "feed": stated(data_dir, "feed_game_log").to_pylist(),
+        "pages": plain_pages.build_game_log(data_dir),
+    }
+    last_route = {row["game_id"]: source for source, rows in routes.items() for row in rows}
+    return [
+        {name: value for name, value in row.items() if name != "row_id"} | {"source": source}
+        for source, rows in routes.items()
+        for row in rows
+        if last_route[row["game_id"]] == source
+    ]

@@ -7,12 +7,11 @@ import pytest
 
 from rimcast.jobs import dashboard, downloads, evaluation, feed, merges, pages, quality, runs
 from rimcast.schemas import INPUTS
+from rimcast.sources.inputs import Inputs
 from rimcast.sources.tables import Warehouse
 from tests.support import awkward, plain_models, plain_pages
 from tests.support.data import assert_same_rows, records, stated, write_tables
 
-DASHBOARD_TABLES = ("player_deviations", "fantasy_projections", "stat_projections", "team_impact")
-
 
 @pytest.fixture
 def warehouse(spark, output_dir):
@@ -133,7 +132,7 @@ def test_the_dashboard_refresh_writes_nothing_without_its_inputs(spark, tmp_path
     Path(data_dir, "rosters.parquet").write_bytes(Path(data_dir, "teams.parquet").read_bytes())
     with pytest.raises(ValueError, match="roster_id"):
         dashboard.kpi_refresh(spark, data_dir, warehouse.root)
-    assert not any(warehouse.table(name).begun() for name in DASHBOARD_TABLES)
+    assert not any(warehouse.table(name).begun() for name in dashboard.KPI_TABLES)
 
 
 def test_a_stopped_full_refresh_redoes_only_what_is_left(spark, awkward_dir, warehouse, stopped_at):
@@ -144,7 +143,7 @@ def test_a_stopped_full_refresh_redoes_only_what_is_left(spark, awkward_dir, war
 
     for name in ("player_games", "calendar", "rosters", "injuries", "evaluation_log"):
         assert len(warehouse.table(name).commits()) == 1
-    assert all(warehouse.table(name).read().count() for name in DASHBOARD_TABLES)
+    assert all(warehouse.table(name).read().count() for name in dashboard.KPI_TABLES)
     log = plain_models.numbered(plain_pages.build_game_log(awkward_dir), ["game_id", "team"], "row_id")
     roster = plain_models.numbered(plain_pages.build_roster(awkward_dir), ["team", "pos"], "roster_id")
     assert_same_rows(warehouse.table("evaluation_log").read(), [plain_models.backtest_score(log, roster)])
@@ -175,3 +174,27 @@ def test_the_daily_run_goes_on_past_a_failure_and_logs_once(spark, tmp_path, war
     assert warehouse.table("evaluation_log").read().count() == 1
     runs.daily_run(spark, data_dir, warehouse.root)
     assert warehouse.table("evaluation_log").read().count() == 2
+
+
+def test_the_consolidated_log_can_be_read_by_the_other_jobs(spark, awkward_dir, output_dir):
+    merges.consolidated_game_log(spark, awkward_dir, output_dir)
+    ids = [row["row_id"] for row in records(Inputs(spark, output_dir).table("player_games"))]
+    assert len(set(ids) - {None}) == len(plain_models.consolidated_game_log(awkward_dir))
+
+
+def test_the_dashboard_gets_every_table_under_its_own_headings(spark, awkward_dir, output_dir):
+    listed = dashboard.dashboard_sheets(spark, awkward_dir, output_dir).collect()
+    tables = {
+        "player_games": awkward.tables()["player_games"],
+        "calendar": plain_pages.build_calendar(awkward_dir),
+        "rosters": plain_pages.build_roster(awkward_dir),
+        "injuries": plain_pages.build_injuries(awkward_dir),
+        "player_deviations": stated(awkward_dir, "player_deviations").to_pylist(),
+        "fantasy_projections": plain_models.fantasy_projections(awkward_dir),
+        "stat_projections": plain_models.stat_projections(awkward_dir),
+        "team_impact": stated(awkward_dir, "team_impact").to_pylist(),
+        "evaluation_log": plain_models.backtest_mae(awkward_dir),
+    }
+    assert {row.sheet: row.n_rows for row in listed} == {n: len([*t]) for n, t in tables.items()}
+    [file] = Path(output_dir).glob("sheets/dashboard/evaluation_log/*/*.csv")
+    assert file.read_text().startswith('"Date","MAE"\n"2023-10-06",')
