@@ -79,7 +79,7 @@ def cells_of_class(html: Column, name: str) -> Column:
 
 def section(html: Column, selector: str) -> Column:
     """The markup inside the element that a chain such as "#content .filter" leads to, or null."""
-    return _per_page(lambda page: _section(_markup(page), selector.split()), StringType(), html)
+    return _per_page(lambda page: _section(page, selector.split()), StringType(), html)
 
 
 def has_content(html: Column) -> Column:
@@ -202,14 +202,21 @@ def _cells_of_class(page: str, name: str) -> dict:
 
 
 def _section(page: str, steps: list[str]) -> str | None:
+    """Elements are looked for in a copy with comments and scripts blanked, to keep the positions."""
     if not steps:
         return page
+    blanked = _NOT_MARKUP.sub(_blanks, page)
     attribute = {"#": "id", ".": "class"}[steps[0][0]]
-    for start in _START_TAG.finditer(page):
+    for start in _START_TAG.finditer(blanked):
         if steps[0][1:] in _attribute(start[2], attribute).split():
-            inner, depth = page[start.end() :], 1
-            for edge in re.finditer(rf"<(/?){re.escape(start[1])}[\s/>]", inner, _FLAGS):
+            edges, depth = re.compile(rf"<(/?){re.escape(start[1])}[\s/>]", _FLAGS), 1
+            for edge in edges.finditer(blanked, start.end()):
                 depth += -1 if edge[1] else 1
                 if depth == 0:
-                    return _section(inner[: edge.start()], steps[1:])
+                    return _section(page[start.end() : edge.start()], steps[1:])
+            break
     return None
+
+
+def _blanks(match: re.Match) -> str:
+    return "<" + re.sub("[<>]", " ", match["tag"]) if match["tag"] else " " * len(match[0])

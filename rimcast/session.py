@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 SETTINGS = {
+    # Recording the call site of every column expression costs more than planning a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
