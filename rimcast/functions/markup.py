@@ -137,7 +137,7 @@ def _links(page: str) -> list[str]:
 
 
 def _edges(pattern: re.Pattern, markup: str) -> zip:
-    """Each tag that ``pattern`` finds, as its name, its attributes and the markup up to the next."""
+    """Each tag that ``pattern`` finds: its name, its attributes and the markup up to the next."""
     parts = pattern.split(markup)
     return zip(map(str.lower, parts[1::3]), parts[2::3], parts[3::3])
 
@@ -202,7 +202,7 @@ def _cells_of_class(page: str, name: str) -> dict:
 
 
 def _section(page: str, steps: list[str]) -> str | None:
-    """Elements are looked for in a copy with comments and scripts blanked, to keep the positions."""
+    """Search a copy with comments and scripts blanked, and cut from the page itself."""
     if not steps:
         return page
     blanked = _NOT_MARKUP.sub(_blanks, page)

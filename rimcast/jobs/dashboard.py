@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rimcast.jobs import evaluation, pages
 from rimcast.plans import defence, player_stats, projections
 from rimcast.plans.game_log import MEASURES
+from rimcast.plans.headings import HEADINGS, under_headings
 from rimcast.session import concurrently
 from rimcast.sources.inputs import Inputs
 from rimcast.sources.scratch import materialize
@@ -16,42 +17,6 @@ from rimcast.sources.tables import Warehouse
 
 KPI_TABLES = ("player_deviations", "fantasy_projections", "stat_projections", "team_impact")
 
-# For each table, the columns that the dashboard reads and the headings that it knows them by.
-HEADINGS = {
-    "player_games": (
-        "player_name=player_name, mp=MP, fg=FG, fga=FGA, fg_pct=FG_per, fg3=_3P, fg3a=_3PA, "
-        "fg3_pct=_3P_per, ft=FT, fta=FTA, ft_pct=FT_per, orb=ORB, drb=DRB, trb=TRB, ast=AST, "
-        "stl=STL, blk=BLK, tov=TOV, pf=PF, pts=PTS, plus_minus=plus_minus, team=team, "
-        "game_id=game_ID, away=Away, home=Home, away_score=A_score, home_score=H_score, "
-        "game_date=date, opponent=Against, season=Season, fantasy_plus=Fantasy_pts_+, "
-        "fantasy_minus=Fantasy_pts_-, fantasy=Fantasy_ttfl"
-    ),
-    "calendar": "game_date=Date, away=Away, home=Home, arena=Arena",
-    "rosters": (
-        "shirt_number=Number, player=Player, pos=Pos, height_cm=Ht, weight_kg=Wt, "
-        "birth_date=Birth Date, country=From, college=College, years_exp=Exp, team=team"
-    ),
-    "injuries": (
-        "player=Player, team_name=Team, update_date=Update, team_code=team_code, "
-        "injury_type=Type, details=Details"
-    ),
-    "player_deviations": "player=Players, fantasy_dev=fantasy_dev, stats_dev=stats_dev",
-    "fantasy_projections": (
-        "player=Players, proj_full=Projections_full, proj_last10=Projections_last_10_games"
-    ),
-    "stat_projections": (
-        "player=Players, pts_full=pts_FS, trb_full=rbs_FS, ast_full=assists_FS, "
-        "pts_last10=pts_last_10, trb_last10=rbs_last_10, ast_last10=assists_last_10"
-    ),
-    "team_impact": (
-        "pos_group=Position, opponent=Against, fantasy_mean=Fantasy_ttfl_mean, "
-        "pts_mean=points_mean, trb_mean=rbds_mean, ast_mean=assists_mean, "
-        "fantasy_impact=fantasy_impact, pts_impact=pts_impact, trb_impact=rbds_impact, "
-        "ast_impact=assists_impact"
-    ),
-    "evaluation_log": "eval_date=Date, mae=MAE",
-}
-
 
 def kpi_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the four dashboard tables together, and return control totals of what was written.
@@ -95,7 +60,9 @@ def game_log_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     return exported.withColumn("row_id", F.col("row_id").cast("long"))
 
 
-def dashboard_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_sheets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export all the dashboard's tables as text under its own headings, and list what was written.
 
     The tables are taken from the output folder, after running the jobs for any that it lacks. If
@@ -115,12 +82,11 @@ def dashboard_sheets(spark: SparkSession, data_dir: str, output_dir: str | None
     def export(name: str) -> DataFrame:
         table = warehouse.table(name)
         rows = table.read() if table.exists() else Inputs(spark, data_dir).spread(name)
-        columns, headings = zip(*(pair.split("=") for pair in HEADINGS[name].split(", ")))
         sheet = Sheet(spark, warehouse.path(f"sheets/dashboard/{name}"))
-        return sheet.replace(rows.select(*columns).toDF(*headings)).agg(
+        return sheet.replace(under_headings(rows, name)).agg(
             F.lit(name).alias("sheet"),
             F.count("*").alias("n_rows"),
-            F.lit(",".join(headings)).alias("headings"),
+            F.lit(",".join(HEADINGS[name])).alias("headings"),
         )
 
     return reduce(DataFrame.union, concurrently(spark, *(partial(export, n) for n in HEADINGS)))

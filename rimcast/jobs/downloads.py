@@ -31,7 +31,7 @@ def schedule_fetch_list(
     season: int = CURRENT_SEASON,
     base_url: str = BASE_URL,
 ) -> DataFrame:
-    """List the month schedule pages that a season's league pages link to, replacing the last list."""
+    """List the month pages that a season's league pages link to, replacing the last list."""
     pages = Inputs(spark, data_dir).table("season_pages")
     downloads = fetch_lists.schedule_downloads(pages, season, base_url)
     return Warehouse(spark, output_dir).table("schedule_fetch_list").replace(downloads)

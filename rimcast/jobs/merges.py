@@ -40,9 +40,8 @@ def game_log_upsert(
         if not log.exists():
             log.replace(Inputs(spark, data_dir).spread("player_games"))
 
-    _, batch = concurrently(
-        spark, start_from_input, lambda: feed_game_log(spark, data_dir, warehouse.root, season=season)
-    )
+    clean_feed = partial(feed_game_log, spark, data_dir, warehouse.root, season=season)
+    _, batch = concurrently(spark, start_from_input, clean_feed)
     log.upsert(batch.select(F.lit(None).cast("long").alias("row_id"), "*"))
     return log.read()
 
@@ -64,7 +63,8 @@ def consolidated_game_log(
         partial(job, spark, data_dir, warehouse.path("routes"), season=season)
         for job in (feed_game_log, build_game_log)
     )
-    log = consolidated(Inputs(spark, data_dir).spread("player_games"), *concurrently(spark, *routes))
+    from_feed, from_pages = concurrently(spark, *routes)
+    log = consolidated(Inputs(spark, data_dir).spread("player_games"), from_feed, from_pages)
     return warehouse.table("player_games").replace(log).drop("row_id")
 
 

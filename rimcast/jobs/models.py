@@ -41,7 +41,8 @@ def stat_projections(
 def blended_projections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's projections: all, the last ten and the last five games, weighted 1:1:2."""
     inputs = Inputs(spark, data_dir)
-    return projections.blends(inputs.table("player_games"), inputs.table("rosters"), MEASURES).select(
+    games, rosters = inputs.table("player_games"), inputs.table("rosters")
+    return projections.blends(games, rosters, MEASURES).select(
         "roster_id", "measure", "player", "proj_full", "proj_last10", "proj_last5", "blend"
     )
 
@@ -49,7 +50,7 @@ def blended_projections(spark: SparkSession, data_dir: str) -> DataFrame:
 def points_model_coefficients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every player's points model, so that it can be inspected and applied without a refit."""
+    """Store every player's points model, to be inspected and applied without a refit."""
     models = points_models.player_coefficients(Inputs(spark, data_dir).table("player_games"))
     return Warehouse(spark, output_dir).table("points_models").replace(models)
 
@@ -62,7 +63,8 @@ def model_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_points_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One points model per position, as a fallback for players with too few games of their own."""
     inputs = Inputs(spark, data_dir)
-    return points_models.position_coefficients(inputs.table("player_games"), inputs.table("rosters"))
+    games, rosters = inputs.table("player_games"), inputs.table("rosters")
+    return points_models.position_coefficients(games, rosters)
 
 
 def blend_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:

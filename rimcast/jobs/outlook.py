@@ -34,7 +34,8 @@ def schedule_strength(
 def roster_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster with each player's latest injury report, to show who is out."""
     inputs = Inputs(spark, data_dir)
-    return injuries.availability(inputs.table("rosters"), inputs.table("injury_reports")).drop("pos")
+    listed = injuries.availability(inputs.table("rosters"), inputs.table("injury_reports"))
+    return listed.drop("pos")
 
 
 def next_game_projections(

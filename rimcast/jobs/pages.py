@@ -14,24 +14,27 @@ from rimcast.sources.scratch import materialize
 from rimcast.sources.tables import Warehouse
 
 
-def _screened(audited: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
-    """Parse pages once, and quarantine those that are rejected."""
-    audited = materialize(audited)
-    warehouse.quarantine(name).replace(game_pages.rejected(audited))
-    return audited
+def _store(
+    warehouse: Warehouse, name: str, rows: DataFrame, source: str, audited: DataFrame
+) -> DataFrame:
+    """Replace a table together with the quarantine of the pages that it was built from."""
+    results = {name: rows, f"quarantine/{source}": game_pages.rejected(audited)}
+    return warehouse.replace_together(results)[name]
 
 
-def _screened_game_pages(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+def _audited_game_pages(inputs: Inputs) -> DataFrame:
     pages = inputs.table("game_pages")
-    # Storing the few repeats first lets Spark broadcast them, so that no page is shuffled.
+    # Storing the repeats first lets Spark broadcast them if they are few, so no page is shuffled.
     repeats = materialize(game_pages.repeats(game_pages.contenders(pages)))
-    return _screened(game_pages.audit(spread(pages), repeats), warehouse, "game_pages")
+    return game_pages.audit(spread(pages), repeats)
 
 
 def game_page_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Say of every saved game page whether it can enter the game log, and if not, why."""
-    audited = _screened_game_pages(Inputs(spark, data_dir), Warehouse(spark, output_dir))
-    return audited.select("page_id", "file_name", "status")
+    """Store for every saved game page whether it can enter the game log, and if not, why."""
+    audited = _audited_game_pages(Inputs(spark, data_dir))
+    audited = materialize(audited.drop("away_rows", "home_rows"))
+    verdicts = audited.select("page_id", "file_name", "status")
+    return _store(Warehouse(spark, output_dir), "game_page_audit", verdicts, "game_pages", audited)
 
 
 def build_game_log(
@@ -47,10 +50,10 @@ def build_game_log(
     It is stored as ``player_games`` with row ids in game order, ready for the jobs that read it.
     """
     warehouse = Warehouse(spark, output_dir)
-    audited = _screened_game_pages(Inputs(spark, data_dir), warehouse)
+    audited = materialize(_audited_game_pages(Inputs(spark, data_dir)))
     log = game_pages.game_log(audited, season, footer_rows)
     numbered = with_ordered_ids(log, ["game_id", "team"], "row_id")
-    return warehouse.table("player_games").replace(numbered).drop("row_id")
+    return _store(warehouse, "player_games", numbered, "game_pages", audited).drop("row_id")
 
 
 def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +69,9 @@ def build_calendar(
     season: int = CURRENT_SEASON,
 ) -> DataFrame:
     """Rebuild a season's ``calendar`` of played and coming games from its schedule pages."""
-    warehouse = Warehouse(spark, output_dir)
-    audited = schedules.audit(Inputs(spark, data_dir).spread("schedule_pages"), season)
-    calendar = schedules.calendar(_screened(audited, warehouse, "schedule_pages"))
-    return warehouse.table("calendar").replace(calendar)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    audited = materialize(schedules.audit(inputs.spread("schedule_pages"), season))
+    return _store(warehouse, "calendar", schedules.calendar(audited), "schedule_pages", audited)
 
 
 def build_roster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,10 +80,10 @@ def build_roster(spark: SparkSession, data_dir: str, output_dir: str | None = No
     It is stored as ``rosters`` with ids in team order, ready for the jobs that read it.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    audited = _screened(rosters.audit(inputs.table("team_pages")), warehouse, "team_pages")
+    audited = materialize(rosters.audit(inputs.table("team_pages")))
     roster = rosters.roster(audited, inputs.table("name_aliases"))
     numbered = with_ordered_ids(roster, ["team", "pos"], "roster_id")
-    return warehouse.table("rosters").replace(numbered).drop("roster_id")
+    return _store(warehouse, "rosters", numbered, "team_pages", audited).drop("roster_id")
 
 
 def build_injuries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from rimcast.sources.tables import Warehouse
 
 
 def game_log_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the game log rows that would mislead the models, and quarantine them with their rules."""
+    """List and quarantine the game log rows that would mislead the models, with their rules."""
     games = Inputs(spark, data_dir).table("player_games")
     broken = materialize(quality.broken_rules(games))
     quarantine = Warehouse(spark, output_dir).quarantine("player_games")

@@ -17,6 +17,11 @@ from rimcast.sources.tables import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_RUN_LOG_ENTRY = """
+    SELECT :run_id AS run_id, :stage_no AS stage_no, :stage AS stage, :status AS status,
+        CAST(:n_items AS BIGINT) AS n_items, CAST(:error AS STRING) AS error
+"""
+
 
 class _Run:
     """The unfinished run of a job in an output folder or, if there is none, the next one."""
@@ -24,7 +29,8 @@ class _Run:
     def __init__(self, warehouse: Warehouse, job: str):
         self._warehouse = warehouse
         finished = Location(warehouse.spark, warehouse.path(f"runs/{job}-*/finished")).matches()
-        self.id = f"{job}-{len(finished) + 1}"
+        numbers = (int(path.split("/")[-2].removeprefix(f"{job}-")) for path in finished)
+        self.id = f"{job}-{max(numbers, default=0) + 1}"
 
     def _marker(self, name: str) -> Location:
         return Location(self._warehouse.spark, self._warehouse.path(f"runs/{self.id}/{name}"))
@@ -111,7 +117,8 @@ def daily_run(
         return job(spark, data_dir, warehouse.root, season=season, base_url=base_url).count()
 
     def scored() -> int:
-        return evaluation.backtest_mae(spark, data_dir, warehouse.root, run_id=run.id).first().n_scored
+        logged = evaluation.backtest_mae(spark, data_dir, warehouse.root, run_id=run.id)
+        return logged.first().n_scored
 
     stages = {
         "schedule_fetch_list": partial(listed, downloads.schedule_fetch_list),
@@ -121,19 +128,13 @@ def daily_run(
     for stage_no, (stage, work) in enumerate(stages.items(), start=1):
         tag = f"{run.id}-{stage}"
         if not run_log.tagged(tag):
-            entry = {"run_id": run.id, "stage_no": stage_no, "stage": stage, **_attempt(stage, work)}
-            run_log.append(spark.sql(_RUN_LOG_ENTRY, entry), tag)
+            entry = {"run_id": run.id, "stage_no": stage_no, "stage": stage}
+            run_log.append(spark.sql(_RUN_LOG_ENTRY, entry | _attempt(stage, work)), tag)
     entries = run_log.read().where(F.col("run_id") == run.id)
     run.finish()
     return entries.select("stage_no", "stage", "status", "n_items")
 
 
-_RUN_LOG_ENTRY = """
-    SELECT :run_id AS run_id, :stage_no AS stage_no, :stage AS stage, :status AS status,
-        CAST(:n_items AS BIGINT) AS n_items, CAST(:error AS STRING) AS error
-"""
-
-
 def _attempt(stage: str, work: Callable[[], int]) -> dict[str, object]:
     try:
         return {"status": "ok", "n_items": work(), "error": None}

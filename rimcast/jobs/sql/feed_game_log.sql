@@ -9,7 +9,8 @@ typed AS (
         team,
         game_id,
         try_cast(
-            regexp_extract(COLUMNS('^mp|_pct'), '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*\z') AS DOUBLE
+            regexp_extract(COLUMNS('^mp|_pct'), '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*\z')
+                AS DOUBLE
         ),
         coalesce(
             try_cast(

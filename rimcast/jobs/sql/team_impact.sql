@@ -1,7 +1,9 @@
 WITH means AS (
     SELECT
         CASE
-            WHEN pos ILIKE '%g%' THEN 'G' WHEN pos ILIKE '%f%' THEN 'F' WHEN pos ILIKE '%c%' THEN 'C'
+            WHEN pos ILIKE '%g%' THEN 'G'
+            WHEN pos ILIKE '%f%' THEN 'F'
+            WHEN pos ILIKE '%c%' THEN 'C'
         END AS pos_group,
         opponent,
         avg(fantasy) AS fantasy_mean,

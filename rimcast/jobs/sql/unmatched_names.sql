@@ -6,7 +6,8 @@ WITH names AS (
 loosely AS (
     SELECT
         *,
-        translate(trim(name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS loose
+        translate(trim(name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS loose
     FROM names
 )
 SELECT

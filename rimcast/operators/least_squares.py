@@ -104,7 +104,7 @@ def _term(column: str) -> str:
 
 
 def _solve(moments: np.ndarray, intercept: bool) -> tuple[np.ndarray, ...]:
-    """Counts, intercepts, slopes and errors from stacked moment matrices of (1, features, target)."""
+    """Counts, intercepts, slopes and errors from moment matrices of (1, features, target)."""
     counts = moments[:, 0, 0]
     n = np.maximum(counts, 1)
     totals = moments[:, 0, 1:] * intercept

@@ -79,9 +79,8 @@ class Replay:
         sizes = targets.select(*_CANDIDATE, "n")
         sequences = careers(self._games)
         history = sequences.join(sequences.numbered().drop("n"), sizes).where("idx < n")
-        projected = project(
-            history, _CANDIDATE, measures, share=HELD_OUT_SHARE, lengths=long_lengths(sizes)
-        )
+        lengths = long_lengths(sizes) if sequences.frequent else []
+        projected = project(history, _CANDIDATE, measures, share=HELD_OUT_SHARE, lengths=lengths)
         return targets.join(projected, _CANDIDATE, "left")
 
     def impact(self, rosters: DataFrame) -> DataFrame:

@@ -110,7 +110,9 @@ def league_relative(games: DataFrame, rosters: DataFrame) -> DataFrame:
     )
     usual = means.groupBy("league", "pos_group").agg(F.avg("fantasy_mean").alias("league_mean"))
     return lookup(means, usual, ["league", "pos_group"]).selectExpr(
-        *means.columns, "league_mean", "try_divide(fantasy_mean - league_mean, league_mean) AS impact"
+        *means.columns,
+        "league_mean",
+        "try_divide(fantasy_mean - league_mean, league_mean) AS impact",
     )
 
 

@@ -81,7 +81,8 @@ def consolidated(stored: DataFrame, from_feed: DataFrame, from_pages: DataFrame)
     """
 
     def except_games(rows: DataFrame, others: DataFrame) -> DataFrame:
-        return lookup(rows, materialize(others.select("game_id").distinct()), "game_id", "left_anti")
+        game_ids = materialize(others.select("game_id").distinct())
+        return lookup(rows, game_ids, "game_id", "left_anti")
 
     fresh = from_pages.withColumn("source", F.lit("pages")).unionByName(
         except_games(from_feed, from_pages).withColumn("source", F.lit("feed"))

@@ -93,16 +93,14 @@ def standing(audited: DataFrame) -> DataFrame:
 
 def game_log(audited: DataFrame, season: int, footer_rows: int = FOOTER_ROWS) -> DataFrame:
     """The game log rows of the accepted pages."""
-    boxes = F.array(
-        *(F.struct(F.col(side).alias("team"), F.col(f"{side}_rows").alias("rows")) for side in SIDES)
-    )
+    boxes = F.expr("stack(2, away, away_rows, home, home_rows) AS (team, rows)")
     players = F.slice("rows", 1, F.greatest(F.size("rows") - footer_rows, F.lit(0)))
     by_position = (
         F.get("cells", place).alias(name) for place, name in enumerate(("player_name", *BOX_CELLS))
     )
     lines = (
         audited.where("status = 'ok'")
-        .select(*RESULT, F.inline(boxes))
+        .select(*RESULT, boxes)
         .select(*RESULT, "team", F.explode(players).alias("cells"))
         .select(*RESULT, "team", *by_position)
     )
@@ -115,6 +113,9 @@ def table_rows(pages: DataFrame) -> DataFrame:
         "page_id", F.explode(markup.tables(F.col("html"))).alias("table_id", "table")
     )
     rows = tables.select(
-        "page_id", "table_id", "table.headings", F.posexplode("table.rows").alias("row_idx", "cells")
+        "page_id",
+        "table_id",
+        "table.headings",
+        F.posexplode("table.rows").alias("row_idx", "cells"),
     )
     return rows.select("page_id", "table_id", "row_idx", "headings", "cells")

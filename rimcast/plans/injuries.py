@@ -84,13 +84,9 @@ def history(seen: DataFrame) -> DataFrame:
 def latest_reports(captures: DataFrame) -> DataFrame:
     """Each player's newest report by its own date, whenever it arrived. Works on streams too."""
     usable = _dated(captures).where("player IS NOT NULL AND update_date IS NOT NULL")
-    reports = usable.select(
-        "team_code",
-        plain_spelling("player").alias("player"),
-        "report_id",
-        "update_date",
-        "description",
-    )
+    # Showing that the name is never null saves a join on it from spelling it twice to find out.
+    player = F.coalesce(plain_spelling("player"), F.lit("")).alias("player")
+    reports = usable.select("team_code", player, "report_id", "update_date", "description")
     latest = last_rows(reports, ["team_code", "player"], ["update_date", "report_id"])
     return _described(latest).drop("description")
 

@@ -45,8 +45,8 @@ def next_games(blends: DataFrame, coming: DataFrame, impact: DataFrame) -> DataF
 
 def schedule_outlook(coming: DataFrame, impact: DataFrame) -> DataFrame:
     """For each team and position, how soft the defences of its coming games are on average."""
-    groups = F.explode(F.array(*map(F.lit, POSITION_GROUPS)))
-    games = lookup(coming.withColumn("pos_group", groups), impact, ["pos_group", "opponent"], "left")
+    by_group = coming.withColumn("pos_group", F.explode(F.lit(list(POSITION_GROUPS))))
+    games = lookup(by_group, impact, ["pos_group", "opponent"], "left")
     return games.groupBy(*_SQUAD).agg(
         F.count("*").alias("n_games"),
         F.count("fantasy_impact").alias("n_rated"),

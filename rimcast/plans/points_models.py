@@ -17,7 +17,7 @@ NEGLIGIBLE = 1e-7
 
 
 def split_games(games: DataFrame) -> DataFrame:
-    """The games played, with their place ``idx`` in the career and whether they are ``held_out``."""
+    """The games played, with their place ``idx`` in the career and the flag ``held_out``."""
     return _split(careers(played(games)))
 
 
@@ -80,9 +80,10 @@ def position_coefficients(games: DataFrame, rosters: DataFrame) -> DataFrame:
         .groupBy(F.col("player_name").alias("player"))
         .agg(POINTS.sums().alias("sums"))
     )
-    groups = first_positions(rosters, "player").withColumn("pos_group", position_group(F.col("pos")))
+    positions = first_positions(rosters, "player")
+    groups = positions.select("player", position_group(F.col("pos")).alias("pos_group")).dropna()
     per_group = (
-        per_player.join(groups.dropna(subset="pos_group"), "player")
+        per_player.join(groups, "player")
         .groupBy("pos_group")
         .agg(POINTS.pooled("sums").alias("sums"))
     )

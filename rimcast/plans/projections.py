@@ -83,7 +83,8 @@ def project(
 
 def _in_spans(games: DataFrame, recent: Sequence[int]) -> DataFrame:
     """A copy of each game for every ``span`` it is in, with ``idx`` and ``n`` of that span."""
-    spans = ["'full', idx, n", *(f"'last{k}', if(n > {k}, idx - n + {k}, -1), {k}L" for k in recent)]
+    spans = ["'full', idx, n"]
+    spans += [f"'last{k}', if(n > {k}, idx - n + {k}, -1), {k}L" for k in recent]
     others = [column for column in games.columns if column not in ("idx", "n")]
     copies = games.selectExpr(*others, f"stack({len(spans)}, {', '.join(spans)}) AS (span, idx, n)")
     return copies.where("idx >= 0")

@@ -30,7 +30,8 @@ def audit(team_pages: DataFrame) -> DataFrame:
 def team_table(audited: DataFrame, table_id: str) -> DataFrame:
     """The data rows of one table on every team page, as named text columns."""
     rows = F.try_element_at("tables", F.lit(table_id))["rows"]
-    return audited.select("page_id", "file_name", F.posexplode(rows).alias("place", "cells")).select(
+    placed = audited.select("page_id", "file_name", F.posexplode(rows).alias("place", "cells"))
+    return placed.select(
         "page_id",
         "file_name",
         "place",
@@ -63,7 +64,7 @@ def roster(audited: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def for_listed(rosters: DataFrame, figures: DataFrame, how: str = "inner") -> DataFrame:
-    """Put figures by ``player_name`` beside each roster row. A name listed twice gets them twice."""
+    """Put figures by ``player_name`` beside every roster row of that name."""
     return lookup(rosters, figures.withColumnRenamed("player_name", "player"), "player", how)
 
 
@@ -78,7 +79,7 @@ def changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     A player who is missing from the fresh roster is "removed" only if the team has any fresh row,
     and "kept" otherwise, because an unreadable page must not empty a team.
     """
-    old = stored.select("team", "player", F.col("pos").alias("old_pos"), F.lit(True).alias("is_old"))
+    old = stored.selectExpr("team", "player", "pos AS old_pos", "true AS is_old")
     new = fresh.groupBy("team", "player").agg(
         F.min("pos").alias("new_pos"), F.lit(True).alias("is_new")
     )

@@ -1,4 +1,4 @@
-"""How names are spelled across the tables. Players are known by name only, so this decides joins."""
+"""How names are spelled across the tables, which decides every join of players."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -65,7 +65,8 @@ class Versioned:
 
     def begun(self) -> list[Commit]:
         """All commits, finished or not."""
-        return list(map(Commit.at, Location(self.spark, f"{self.path}/{_COMMIT_FOLDERS}").matches()))
+        folders = Location(self.spark, f"{self.path}/{_COMMIT_FOLDERS}").matches()
+        return [Commit.at(folder) for folder in folders]
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""

@@ -1,7 +1,6 @@
 """Streams that keep player and team figures current as game log rows land."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rimcast.plans import defence, player_stats, projections
 from rimcast.plans.game_log import GAME_ORDER, MEASURES, played, recent_games
@@ -42,7 +41,8 @@ def stream_team_impact(
             conceded = defence.added_up(conceded.unionByName(totals.read()))
         live.table.replace(defence.ratings(totals.replace(conceded, tag)), tag)
 
-    return live.run(live.source("player_games", "player_name", "opponent", "mp", *MEASURES), refresh)
+    stream = live.source("player_games", "player_name", "opponent", "mp", *MEASURES)
+    return live.run(stream, refresh)
 
 
 def stream_recent_projections(

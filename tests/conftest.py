@@ -1,6 +1,6 @@
 import os
 import re
-from contextlib import contextmanager
+from contextlib import chdir, contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -26,7 +26,8 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("data").split(","), indirect=True)
+        data_sets = metafunc.config.getoption("data").split(",")
+        metafunc.parametrize("data_dir", data_sets, indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -37,7 +38,9 @@ def spark(tmp_path_factory):
         # Far from UTC, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", settings)
+    # Started from elsewhere, the Python workers cannot import the package, as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -33,7 +33,8 @@ def log_row(rng, player_name, day, team, opponent, **changes):
     row = {name: rng.randint(0, 5) for name in ("orb", "drb", "ast", "stl", "blk", "tov", "pf")}
     row |= dict(fg=fg, fga=fga, fg3=fg3, fg3a=fg3a, ft=ft, fta=fta, pts=2 * fg + fg3 + ft)
     row |= dict(trb=row["orb"] + row["drb"], plus_minus=rng.randint(-9, 9))
-    row |= dict(mp=float(f"{rng.randint(15, 40)}.{rng.randint(0, 59):02}"), fg_pct=round(fg / fga, 3))
+    row |= dict(fg_pct=round(fg / fga, 3))
+    row |= dict(mp=float(f"{rng.randint(15, 40)}.{rng.randint(0, 59):02}"))
     plus = sum(row[name] for name in ("pts", "trb", "ast", "stl", "blk", "fg", "fg3", "ft"))
     minus = row["tov"] + fga - fg + fg3a - fg3 + fta - ft
     away, home = sorted([team, opponent], reverse=day.day % 2 == 0)
@@ -80,6 +81,10 @@ def player_games(rng):
     rows += career('Émile "Ace", Jr.\r\n\\ ', 3)
     rows += career("ANT PLAYER1", 2) + career("Ant Player2 ", 1) + career("", 3)
     rows += career("Same Game", 1) * 7
+    rows += [
+        log_row(rng, "No Rest", LAST_DAY - timedelta(days=back), "ELK", "FOX")
+        for back in (1, 2, 2, 3, 6)
+    ]
     rows += [row | {"fantasy": score} for row, score in zip(career("Below Par", 3), (-9, 2, -4))]
     rows += [row | {"mp": None} for row in rng.sample(rows, 12)]
     rows += [row | {"fg": 30, "orb": 9} for row in rng.sample(rows, 4)]
@@ -99,7 +104,8 @@ def rosters(rng):
     others = ("Never Timed", "Always Zero", "Same Minutes", "Same Game", "Below Par", "Just Short")
     listed += [(name, "SF", "BEE") for name in others]
     listed += [("Guest Player", "SF", "ANT"), ("Guest Player", "C", "ELK"), ("", "C", "NIL")]
-    listed += [("Ant Player0", "PG", "ANT"), ("Ant Player0", None, "COD"), ("ant player1", "C", "FOX")]
+    listed += [("Ant Player0", "PG", "ANT"), ("Ant Player0", None, "COD")]
+    listed += [("ant player1", "C", "FOX")]
     listed += [("Soren Saric", "C", "ANT"), ("Soren Saric", "PF", "ANT"), ("Old Name", None, "BEE")]
     return with_ids(rng, [dict(zip(("player", "pos", "team"), row)) for row in listed], "roster_id")
 
@@ -154,7 +160,8 @@ def feed(rng, games):
     return rng.sample(line_scores, len(line_scores)), rng.sample(box_lines, len(box_lines))
 
 
-UPDATES = ["Tue, Oct 24, 2023", "Mon, Oct 24, 2023", "Sun, Oct 1, 2023", "Fri, Feb 30, 2024", "soon"]
+UPDATES = ["Tue, Oct 24, 2023", "Mon, Oct 24, 2023", "Sun, Oct 1, 2023"]
+UPDATES += ["Fri, Feb 30, 2024", "soon"]
 DESCRIPTIONS = ["Out (Knee) - sore - a week", "Out", "out - x", "Day To Day - x", "- only", "Out -"]
 
 
@@ -169,7 +176,8 @@ def injury_reports(rng):
         for _ in range(40)
     ]
     times = [datetime(2023, 11, 2), datetime(2023, 11, 30, 23, 59), datetime(2023, 12, 1), NOON]
-    return with_ids(rng, [row | {"received_at": rng.choice(times)} for row in rows * 3], "report_id")
+    captures = [row | {"received_at": rng.choice(times)} for row in rows * 3]
+    return with_ids(rng, captures, "report_id")
 
 
 def table(table_id, rows, heading="Heading"):
@@ -238,7 +246,9 @@ def game_pages(rng):
 
 
 def team_pages():
-    def player(name, shirt="7", pos="C", height="6-7", weight="220", born="December 5, 1999", exp="4"):
+    def player(
+        name, shirt="7", pos="C", height="6-7", weight="220", born="December 5, 1999", exp="4"
+    ):
         return [shirt, name, pos, height, weight, born, "<span>xa</span>", exp, "Elm A&amp;M"]
 
     ants = [
@@ -256,11 +266,12 @@ def team_pages():
         [name, "Alder Ants", update, description]
         for name, update, description in zip(cycle(NAMES), cycle(UPDATES), [*DESCRIPTIONS, ""])
     ]
+    second_copy = table("roster", ants[:2] + bees) + table("injuries", hurt[1::-1])
     return saved(
         [
             ("/teams/BEE.html", table("roster", bees) + table("injuries", hurt[2:4])),
             ("/teams/ANT.html", table("roster", ants) + table("injuries", hurt)),
-            ("D:\\old\\ANT.html", table("roster", ants[:2] + bees) + table("injuries", hurt[1::-1])),
+            ("D:\\old\\ANT.html", second_copy),
             ("/teams/COD.html", f"<!-- {table('roster', ants)} -->" + table("injuries", hurt[4:5])),
             ("/teams/DOE.html.bak", table("roster", ants) + table("injuries", hurt)),
             ("/teams/ELK.html", None),
@@ -304,7 +315,8 @@ def schedule_pages(games):
 
 LINKS = (
     '<A HREF="/b/one.html">1</A><a href=\'/a/one.html\'>2</a><a href=two.html>3</a><a href="">4</a>'
-    '<a name="x">5</a><abbr href="/no">6</abbr><a data-href="/no" title="a > b" href="/q?a=1&amp;b">'
+    '<a name="x">5</a><abbr href="/no">6</abbr>'
+    '<a data-href="/no" title="a > b" href="/q?a=1&amp;b">'
     '<!-- <a href="/no"> --><style><a href="/no"></style><script>"<a href=/no>"</script>'
     '<img alt="<a href=/no>"><a\nhref = " /dir/"><a href="//other.example/x"><a href="/dir/">'
     '<a href="https://other.example/y#z" href="/no"><a href="/cut'

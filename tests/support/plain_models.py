@@ -203,8 +203,8 @@ def _recent_fantasy_impact(history, rosters):
     for day in grouped(history, "game_date").values():
         for game in sorted(day, key=lambda g: (g["player_name"], g["row_id"]))[-45:]:
             for listed in listings.get(game["player_name"], []):
-                if game["mp"] >= 25 and position_group(listed["pos"]):
-                    conceded[position_group(listed["pos"]), game["opponent"]].append(game["fantasy"])
+                if game["mp"] >= 25 and (group := position_group(listed["pos"])):
+                    conceded[group, game["opponent"]].append(game["fantasy"])
     means = {matchup: fmean(scores) for matchup, scores in conceded.items()}
     usual = {g: mean_or_none(m for (group, _), m in means.items() if group == g) for g in "GFC"}
     return {matchup: (m - usual[matchup[0]]) / m for matchup, m in means.items() if m}
@@ -267,7 +267,7 @@ def backtest_stats_mae(data_dir):
     scored = [(_stats(earlier, 15), last) for _, earlier, last in candidates if earlier]
     for stat in STATS:
         for span in ("full", "last10"):
-            mae = mean_or_none(abs(fitted[f"{stat}_{span}"] - last[stat]) for fitted, last in scored)
+            mae = mean_or_none(abs(fits[f"{stat}_{span}"] - last[stat]) for fits, last in scored)
             yield dict(measure=stat, span=span, eval_date=latest, n_scored=len(scored), mae=mae)
 
 
@@ -285,7 +285,8 @@ def _variation(games, *columns):
     total = sum(game[column] for game in games for column in columns)
     if len(games) < 3 or total == 0:
         return None
-    return sum(stdev(game[column] for game in games) for column in columns) * len(games) / abs(total)
+    spread = sum(stdev(game[column] for game in games) for column in columns)
+    return spread * len(games) / abs(total)
 
 
 def numbered(rows, first, name):
@@ -300,7 +301,8 @@ def full_refresh(data_dir):
     for listed in plain_pages.build_roster(data_dir):
         games = by_name.get(listed["player"], [])
         yield (
-            dict(team=listed["team"], player=listed["player"], pos=listed["pos"], n_games=len(games))
+            dict(team=listed["team"], player=listed["player"], pos=listed["pos"])
+            | dict(n_games=len(games))
             | dict(fantasy_dev=_variation(games, "fantasy"), stats_dev=_variation(games, *STATS))
             | _fantasy(games)
         )
@@ -399,7 +401,7 @@ def blend_weight_fit(data_dir):
         scores = [game["fantasy"] for game in career]
         totals = np.cumsum(scores)
         for i in range(10, len(career)):
-            row = [totals[i - 1] / i, fmean(scores[i - 10 : i]), fmean(scores[i - 5 : i]), scores[i]]
+            row = [totals[i - 1] / i, *(fmean(scores[i - k : i]) for k in (10, 5)), scores[i]]
             (test if career[i]["season"] == last_season else training).append(row)
     training, test = np.reshape(training, (-1, 4)), np.reshape(test, (-1, 4))
     weights = np.linalg.lstsq(training[:, :3], training[:, 3], rcond=1e-11)[0]

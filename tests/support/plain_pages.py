@@ -140,7 +140,8 @@ def game_fetch_list(data_dir):
 
 
 def stream_game_links(data_dir):
-    urls, have = [BASE + href for href in _schedule_links(data_dir) if _is_box_score(href)], _have(data_dir)
+    have = _have(data_dir)
+    urls = [BASE + href for href in _schedule_links(data_dir) if _is_box_score(href)]
     queue = [{"url": url, "file_name": url.split("/")[-1]} for url in urls]
     return [row for row in queue if row["file_name"] not in have]
 
@@ -186,7 +187,8 @@ def html_table_rows(data_dir):
 
 
 def _game_date(name):
-    return parsed_date(f"{name[:4]} {name[4:6]} {name[6:8]}", "%Y %m %d") if name[:8].isdigit() else None
+    digits = re.match("([0-9]{4})([0-9]{2})([0-9]{2})", name)
+    return digits and parsed_date(" ".join(digits.groups()), "%Y %m %d")
 
 
 def _status(page, seen):

@@ -13,7 +13,8 @@ from tests.support.data import assert_same_rows, records, rows_of, stated, write
 
 def test_quantiles_are_within_one_percent_in_rank(spark, data_dir):
     careers = plain_models.careers(rows_of(data_dir, "player_games"))
-    found = {row["player_name"]: row for row in records(players.approx_fantasy_quantiles(spark, data_dir))}
+    estimates = records(players.approx_fantasy_quantiles(spark, data_dir))
+    found = {row["player_name"]: row for row in estimates}
     assert found.keys() == {name for name, games in careers.items() if len(games) >= 3}
     for name, row in found.items():
         scores = sorted(game["fantasy"] for game in careers[name])
@@ -72,7 +73,8 @@ def test_the_forecast_beats_the_plain_mean_on_held_out_games(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     found = records(models.next_game_forecast(spark, data_dir))
     forecast, baseline = (
-        fmean(abs(row[column] - row["actual"]) for row in found) for column in ("forecast", "baseline")
+        fmean(abs(row[column] - row["actual"]) for row in found)
+        for column in ("forecast", "baseline")
     )
     assert forecast < baseline
 

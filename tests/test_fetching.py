@@ -15,12 +15,13 @@ from tests.support.data import records, write_rows
 def site(tmp_path):
     months = '<a href="/leagues/AA_2024_games-may.html"><a href=".elsewhere.example/x">'
     games = "".join(f'<a href="/boxscores/2024050{day}0BEE.html">' for day in (1, 2, 3))
+    box_score = awkward.game_page(random.Random(1))
     files = {
         "leagues/AA_2024_games.html": (
             f'<a href="/about.html"><div id="content"><ul class="filter">{months}</ul></div>'
         ),
         "leagues/AA_2024_games-may.html": f'<div id="all_schedule">{games}</div>',
-        "boxscores/202405010BEE.html": f"<div id=content>{awkward.game_page(random.Random(1))}</div>",
+        "boxscores/202405010BEE.html": f"<div id=content>{box_score}</div>",
         "boxscores/202405020BEE.html": "<h1>Too many requests</h1>",
         "teams/ANT/2024.html": awkward.table("roster", [["7", "Søren Šarić"]]),
     }

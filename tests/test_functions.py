@@ -38,7 +38,12 @@ CASES = {
         **dict.fromkeys(["202302300ANT", "2023102", "000001010ANT", "+2023102400"]),
     },
     cells.first_integer: {"30, 12": 30, "7": 7, ",1": None},
-    cells.height_cm: {"6-7": 201, "6-3": 190, "2-1": 64, "6": None, "6-": None, "999999999-0": None},
+    cells.height_cm: {
+        "6-7": 201,
+        "6-3": 190,
+        "2-1": 64,
+        **dict.fromkeys(["6", "6-", "999999999-0"]),
+    },
     cells.weight_kg: {"220": 100, "219.5": 100, "heavy": None, "9" * 400: None},
     cells.before_dash: {"Out (Knee) - sore - a week": "Out (Knee) ", "Out": "Out", "-x": ""},
     cells.after_dash: {"Out (Knee) - sore - a week": " sore - a week", "Out": None, "Out-": ""},

@@ -41,7 +41,8 @@ def test_landing_resumes_and_keeps_the_html_unchanged(spark, awkward_dir, wareho
         landed = downloads.land_game_pages(spark, awkward_dir, warehouse.root)
         assert_same_rows(landed, stated(awkward_dir, "land_game_pages").to_pylist())
     fetched = {page["page_id"]: page["html"] for page in awkward.tables()["game_pages"]}
-    assert all(p["html"] == fetched[p["page_id"]] for p in records(warehouse.table("game_pages").read()))
+    stored = records(warehouse.table("game_pages").read())
+    assert all(page["html"] == fetched[page["page_id"]] for page in stored)
 
 
 def test_the_game_log_can_be_built_from_a_folder_of_files(spark, awkward_dir, tmp_path):
@@ -54,7 +55,8 @@ def test_the_game_log_can_be_built_from_a_folder_of_files(spark, awkward_dir, tm
 
 
 def test_feed_rows_without_a_sound_result_are_quarantined(spark, awkward_dir, warehouse):
-    sound = {row["game_id"] for row in records(feed.feed_game_results(spark, awkward_dir, warehouse.root))}
+    results = feed.feed_game_results(spark, awkward_dir, warehouse.root)
+    sound = {row["game_id"] for row in records(results)}
     feed.feed_game_log(spark, awkward_dir, warehouse.root)
     for name in ("line_scores", "box_lines"):
         held = records(warehouse.quarantine(name).read())
@@ -76,7 +78,7 @@ def test_checks_and_holdout_store_whole_log_rows(spark, awkward_dir, warehouse):
         assert (stored.columns[:-1], stored.count()) == (INPUTS["player_games"].names, size)
 
 
-def test_merging_games_again_or_after_a_stop_doubles_none(spark, awkward_dir, output_dir, stopped_at):
+def test_a_repeated_merge_doubles_no_game(spark, awkward_dir, output_dir, stopped_at):
     with stopped_at("merged_game_log/000002"):
         merges.game_log_upsert(spark, awkward_dir, output_dir)
     for _ in range(2):
@@ -85,9 +87,10 @@ def test_merging_games_again_or_after_a_stop_doubles_none(spark, awkward_dir, ou
 
 
 def test_the_roster_merge_is_applied_once(spark, awkward_dir, warehouse):
+    comparison = map(dict.values, plain_pages.roster_merge(awkward_dir))
     expected = [
         {"team": team, "player": player, "pos": old_pos if change == "kept" else new_pos}
-        for team, player, old_pos, new_pos, change in map(dict.values, plain_pages.roster_merge(awkward_dir))
+        for team, player, old_pos, new_pos, change in comparison
         if change != "removed"
     ]
     for kinds in ({"added", "changed", "removed", "same", "kept"}, {"same", "kept"}):
@@ -111,7 +114,8 @@ def test_a_delivery_of_injury_captures_counts_once(spark, awkward_dir, output_di
 def test_incremental_projections_write_only_who_played(spark, awkward_dir, warehouse):
     expected = list(plain_models.projections_incremental(awkward_dir))
     for _ in range(2):
-        assert_same_rows(merges.projections_incremental(spark, awkward_dir, warehouse.root), expected)
+        stored = merges.projections_incremental(spark, awkward_dir, warehouse.root)
+        assert_same_rows(stored, expected)
     _, *upserts = warehouse.table("incremental_projections").commits()
     written = [spark.read.parquet(commit.folder).count() for commit in upserts]
     assert written == [sum(row["action"] != "kept" for row in expected), 0]
@@ -144,9 +148,12 @@ def test_a_stopped_full_refresh_redoes_only_what_is_left(spark, awkward_dir, war
     for name in ("player_games", "calendar", "rosters", "injuries", "evaluation_log"):
         assert len(warehouse.table(name).commits()) == 1
     assert all(warehouse.table(name).read().count() for name in dashboard.KPI_TABLES)
-    log = plain_models.numbered(plain_pages.build_game_log(awkward_dir), ["game_id", "team"], "row_id")
-    roster = plain_models.numbered(plain_pages.build_roster(awkward_dir), ["team", "pos"], "roster_id")
-    assert_same_rows(warehouse.table("evaluation_log").read(), [plain_models.backtest_score(log, roster)])
+    log, roster = plain_pages.build_game_log(awkward_dir), plain_pages.build_roster(awkward_dir)
+    score = plain_models.backtest_score(
+        plain_models.numbered(log, ["game_id", "team"], "row_id"),
+        plain_models.numbered(roster, ["team", "pos"], "roster_id"),
+    )
+    assert_same_rows(warehouse.table("evaluation_log").read(), [score])
 
     audit = plain_pages.game_page_audit(awkward_dir)
     rejected = {
@@ -168,7 +175,8 @@ def test_the_daily_run_goes_on_past_a_failure_and_logs_once(spark, tmp_path, war
         runs.daily_run(spark, data_dir, warehouse.root)
     stages = runs.daily_run(spark, data_dir, warehouse.root).orderBy("stage_no").collect()
 
-    assert [(row.status, row.n_items is None) for row in stages] == [("failed", True), *[("ok", False)] * 2]
+    assert [row.status for row in stages] == ["failed", "ok", "ok"]
+    assert [row.n_items is None for row in stages] == [True, False, False]
     assert "season_pages" in warehouse.table("run_log").read().where("stage_no = 1").first().error
     assert len(warehouse.table("game_fetch_list").commits()) == 1
     assert warehouse.table("evaluation_log").read().count() == 1

@@ -62,13 +62,12 @@ def test_a_page_full_of_unfinished_tags_is_scanned_in_linear_time(spark, junk):
     assert time.monotonic() - started < 20
 
 
+CONTENTS = ["7", " ", "\n", "&nbsp;", "&lt;", "é", "<b>", '<a href="/p">', "<!--<td>-->"]
 CELLS = st.builds(
     "<{0}{1}>{2}{3}".format,
     st.sampled_from(["td", "td", "th", "TD"]),
     st.sampled_from(["", "", " colspan=2", " class='x left'", ' title="a>b" class="lefty"']),
-    st.lists(
-        st.sampled_from(["7", " ", "\n", "&nbsp;", "&lt;", "é", "<b>", '<a href="/p">', "<!--<td>-->"])
-    ).map("".join),
+    st.lists(st.sampled_from(CONTENTS)).map("".join),
     st.sampled_from(["</td>", "</td>", "", "</td> "]),
 )
 ROWS = st.builds(

@@ -85,7 +85,7 @@ def test_the_plain_draw_has_the_documented_values():
 
 
 @pytest.mark.parametrize("percent", [20, 15])
-@pytest.mark.parametrize("longest_in_task", [holdout.MAX_TASK_DRAW, 10], ids=["in task", "by joins"])
+@pytest.mark.parametrize("longest_in_task", [holdout.MAX_TASK_DRAW, 10], ids=["task", "joins"])
 def test_held_out_rows_follow_the_seeded_shuffle(spark, monkeypatch, percent, longest_in_task):
     monkeypatch.setattr(holdout, "MAX_TASK_DRAW", longest_in_task)
     monkeypatch.setattr(holdout, "BLOCK_SWAPS", 700)
@@ -102,11 +102,14 @@ def test_least_squares_gives_the_smallest_norm_fit(spark, intercept):
     groups["constant"] = groups["60 rows"] * [0, 1, 1, 1] + [35.12, 0, 0, 0]
     groups["collinear"] = groups["60 rows"][:, [0, 1, 1, 3]] * [1, 1, 2, 1]
     groups["copies"] = np.repeat(groups["1 rows"], 5000, axis=0)
-    groups["nearly singular"] = np.array([[30, 9, 4, 1], [20, 7, 3, 9], [10.01, 5, 2, 4], [7, 1, 8, 2]])
-    rows = [dict(zip("abcy", row), key=key) for key, data in groups.items() for row in data.tolist()]
+    groups["nearly singular"] = np.array(
+        [[30, 9, 4, 1], [20, 7, 3, 9], [10.01, 5, 2, 4], [7, 1, 8, 2]]
+    )
+    rows = [dict(zip("abcy", row), key=key) for key in groups for row in groups[key].tolist()]
 
     model = LinearModel("y", ("a", "b", "c", "c"), intercept)
-    sums = with_training_terms(frame(spark, rows), [model]).groupBy("key").agg(model.sums().alias("s"))
+    terms = with_training_terms(frame(spark, rows), [model])
+    sums = terms.groupBy("key").agg(model.sums().alias("s"))
     fits = dict(sums.select("key", model.fit("s")).collect())
     for key, data in groups.items():
         x, y = data[:, [0, 1, 2, 2]], data[:, 3]
@@ -115,7 +118,8 @@ def test_least_squares_gives_the_smallest_norm_fit(spark, intercept):
         offset = y.mean() * intercept - centre @ slopes
         rmse = np.sqrt(np.mean((offset + x @ slopes - y) ** 2))
         assert fits[key].n_train == len(data)
-        assert [fits[key].intercept, *fits[key].slopes] == pytest.approx([offset, *slopes], 1e-8, 1e-9)
+        assert fits[key].intercept == pytest.approx(offset, rel=1e-8, abs=1e-9)
+        assert fits[key].slopes == pytest.approx(slopes, rel=1e-8, abs=1e-9)
         assert fits[key].rmse == pytest.approx(rmse, abs=1e-4)
 
 

@@ -15,8 +15,8 @@ def test_picks_equal_those_from_all_pairs_whatever_the_impact(spark, seed):
     rng = random.Random(seed)
     impacts = dict(UP=0.2, DOWN=-0.3, REVERSED=-2.5, ZERO=-1.0, NEARLY_ZERO=-1 + 1e-8)
     blends = [
-        dict(roster_id=number, player=f"Player {rng.randrange(25)}", team=rng.choice("AB"), pos="PG")
-        | dict(blend=rng.randint(-6, 6) * 2.5)
+        dict(roster_id=number, player=f"Player {rng.randrange(25)}", team=rng.choice("AB"))
+        | dict(pos="PG", blend=rng.randint(-6, 6) * 2.5)
         for number in range(90)
     ]
     coming = [
