@@ -79,12 +79,13 @@ def next_game_forecast(
 
     The forecasts come from the model as loaded again, so they show what its users will get.
     """
+    warehouse = Warehouse(spark, output_dir)
     examples = forecast.examples(Inputs(spark, data_dir).table("player_games"))
     model = forecast.train(examples)
     if model:
-        store = Versioned(spark, Warehouse(spark, output_dir).path("forecast_model"))
+        store = Versioned(spark, warehouse.path("forecast_model"))
         commit = store.begin()
         model.save(commit.folder)
         store.finish(commit)
         model = LinearRegressionModel.load(commit.folder)
-    return forecast.forecasts(examples, model)
+    return warehouse.table("next_game_forecast").replace(forecast.forecasts(examples, model))

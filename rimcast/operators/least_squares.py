@@ -103,6 +103,14 @@ def _term(column: str) -> str:
     return f"_term_{column}"
 
 
+def _relative_error(moments: np.ndarray) -> np.ndarray:
+    """How far each group's sums may be off: hardly at all if they are whole and fit a double."""
+    sums = moments.astype(float)
+    exact = ((sums == np.rint(sums)) & (np.abs(sums) < 2**50)).all(axis=(1, 2))
+    accumulated = np.finfo(float).eps * np.clip(sums[:, 0, 0], 8, 1e6)
+    return np.where(exact, 4 * np.finfo(moments.dtype).eps, accumulated)
+
+
 def _solve(moments: np.ndarray, intercept: bool) -> tuple[np.ndarray, ...]:
     """Counts, intercepts, slopes and errors from moment matrices of (1, features, target)."""
     counts = moments[:, 0, 0]
@@ -113,15 +121,16 @@ def _solve(moments: np.ndarray, intercept: bool) -> tuple[np.ndarray, ...]:
     gram, cross = scatter[:, :-1, :-1], scatter[:, :-1, -1:]
 
     # Directions that vary less than the sums can be trusted count as not varying at all.
-    magnitude = np.trace(products[:, :-1, :-1], axis1=1, axis2=2)
-    noise = np.finfo(float).eps * np.clip(n, 8, 1e6) * magnitude
     spread, axes = np.linalg.eigh(gram.astype(float))
+    magnitude = np.trace(products[:, :-1, :-1], axis1=1, axis2=2)
+    noise = _relative_error(moments) * magnitude + 16 * np.finfo(float).eps * spread[:, -1]
     weights = np.divide(1, spread, out=np.zeros_like(spread), where=spread > noise[:, None])
 
     # Solving for the remaining error again wins back the digits that squaring the data costs.
     slopes = np.zeros_like(cross)
     for _ in range(3):
-        slopes += axes @ (weights[:, :, None] * (axes.swapaxes(1, 2) @ (cross - gram @ slopes)))
+        remaining = (cross - gram @ slopes).astype(float)
+        slopes += axes @ (weights[:, :, None] * (axes.swapaxes(1, 2) @ remaining))
     slopes, cross = slopes[:, :, 0], cross[:, :, 0]
 
     offset = (totals[:, -1] - (slopes * totals[:, :-1]).sum(axis=1)) / n

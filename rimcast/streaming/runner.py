@@ -12,6 +12,8 @@ from rimcast.sources.tables import Table, Versioned, Warehouse
 # A backlog is worked off in about this many batches, or more if they would be too large.
 BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+# By default Spark ignores a file that is a week older than the newest one it has seen.
+MAX_FILE_AGE = "36500d"
 
 
 class LiveTable:
@@ -28,17 +30,30 @@ class LiveTable:
 
     def source(self, name: str, *columns: str) -> DataFrame:
         """An input table, or some of its columns, as a stream of files with the declared schema."""
-        table, folder = self.inputs.table(name), self.inputs.parquet_path(name)
+        table = self.inputs.table(name)
         table = table.select(*columns) if columns else table
-        if not Location(self.spark, folder).is_folder():
-            folder = self._as_deliveries(table, name)
-            table = self.spark.read.schema(table.schema).parquet(folder)
-        per_batch = min(math.ceil(len(table.inputFiles()) / BATCHES), MAX_FILES_PER_BATCH)
-        reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
-        return reader.parquet(folder)
+        folders = self._landing_folders(name) or self._backfill_folder(table, name)
+        files = self.spark.read.schema(table.schema).parquet(folders).inputFiles()
+        return self.spark.readStream.load(
+            folders,
+            format="parquet",
+            schema=table.schema,
+            maxFilesPerTrigger=min(math.ceil(len(files) / BATCHES), MAX_FILES_PER_BATCH),
+            maxFileAge=MAX_FILE_AGE,
+        )
+
+    def _landing_folders(self, name: str) -> str | None:
+        """Where new files of a growing table turn up: its folder, or the commits that add to it."""
+        folder = self.inputs.parquet_path(name)
+        if Location(self.spark, folder).exists():
+            return folder if Location(self.spark, folder).is_folder() else None
+        written = Warehouse(self.spark, self.inputs.root).table(name)
+        additions = [commit.folder for commit in written.commits() if commit.kind != "snapshot"]
+        names = ",".join(folder.rpartition("/")[2] for folder in additions)
+        return f"{written.path}/{{{names}}}" if additions else None
 
-    def _as_deliveries(self, table: DataFrame, name: str) -> str:
-        """A stream reads folders, so any other table is copied into one, in many files, once."""
+    def _backfill_folder(self, table: DataFrame, name: str) -> str:
+        """A table that does not grow, such as a single file, is split into deliveries once."""
         inbox = Versioned(self.spark, self.warehouse.path(f"streams/{self.name}/inbox/{name}"))
         if not inbox.exists():
             n_files = BATCHES * self.spark.sparkContext.defaultParallelism

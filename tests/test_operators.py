@@ -123,6 +123,14 @@ def test_least_squares_gives_the_smallest_norm_fit(spark, intercept):
         assert fits[key].rmse == pytest.approx(rmse, abs=1e-4)
 
 
+def test_a_few_rows_still_decide_the_fit_among_millions_of_copies(spark):
+    rows = spark.range(5_000_000).selectExpr("if(id = 0, 35.13, 35.12) a", "if(id = 1, 3, 2) b")
+    model = LinearModel("y", ("a", "b"))
+    terms = with_training_terms(rows.selectExpr("*", "2 * a - 3 * b + 1 AS y"), [model])
+    fit = terms.agg(model.sums().alias("s")).select(model.fit("s")).first()[0]
+    assert [fit.intercept, *fit.slopes] == pytest.approx([1, 2, -3], rel=1e-3)
+
+
 def test_components_join_long_chains_and_large_hubs(spark):
     rng = random.Random(5)
     nodes = rng.sample(range(1000), 260)
