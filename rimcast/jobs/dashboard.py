@@ -83,10 +83,11 @@ def dashboard_sheets(
         table = warehouse.table(name)
         rows = table.read() if table.exists() else Inputs(spark, data_dir).spread(name)
         sheet = Sheet(spark, warehouse.path(f"sheets/dashboard/{name}"))
-        return sheet.replace(under_headings(rows, name)).agg(
+        exported = sheet.replace(under_headings(rows, name))
+        return exported.agg(
             F.lit(name).alias("sheet"),
             F.count("*").alias("n_rows"),
-            F.lit(",".join(HEADINGS[name])).alias("headings"),
+            F.lit(",".join(exported.columns)).alias("headings"),
         )
 
     return reduce(DataFrame.union, concurrently(spark, *(partial(export, n) for n in HEADINGS)))

@@ -24,9 +24,7 @@ def _store(
 
 def _audited_game_pages(inputs: Inputs) -> DataFrame:
     pages = inputs.table("game_pages")
-    # Storing the repeats first lets Spark broadcast them if they are few, so no page is shuffled.
-    repeats = materialize(game_pages.repeats(game_pages.contenders(pages)))
-    return game_pages.audit(spread(pages), repeats)
+    return game_pages.audit(spread(pages).join(game_pages.repeats(pages), "page_id", "left"))
 
 
 def game_page_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from rimcast.functions.paths import file_name, stem
 from rimcast.operators.ranking import later_copies
 from rimcast.plans.game_log import clean_lines, scored_log
 from rimcast.schemas import BOX_CELLS
+from rimcast.sources.scratch import materialize
 
 # Ids of the tables on a game page that the game log is built from.
 LINE_SCORE = "line_score"
@@ -15,28 +16,53 @@ BOX_SCORE = "box-%s-game-basic"
 # Rows of totals that close a box score.
 FOOTER_ROWS = 2
 
-FETCH = ("page_id", "path", "file_name", "fetched_at")
 SIDES = ("away", "home")
 RESULT = ("game_id", "game_date", "away", "home", "away_score", "home_score")
 
 
-def contenders(pages: DataFrame) -> DataFrame:
-    """The pages that could stand for their game, without their html."""
-    named = pages.withColumn("file_name", file_name(F.col("path")))
+def with_file_names(pages: DataFrame) -> DataFrame:
+    """The pages with the ``file_name`` of their path."""
+    return pages.withColumn("file_name", file_name(F.col("path")))
+
+
+def _contenders(pages: DataFrame) -> DataFrame:
+    """The pages that could stand for their game. Of each file name, the lowest page id does."""
     usable = F.col("file_name").endswith(".html") & markup.has_content(F.col("html"))
-    return named.where(usable).select(*FETCH)
+    return with_file_names(pages).where(usable)
+
 
+def repeats(pages: DataFrame) -> DataFrame:
+    """``(page_id, is_repeat)`` of the pages that lose to another fetch of the same file.
+
+    The pages are scanned once. The result is stored, so that Spark sees whether it is small enough
+    to broadcast, and then marks the pages without shuffling them.
+    """
+    names = materialize(_contenders(pages).select("page_id", "file_name"))
+    losers = later_copies(names, ["file_name"], "page_id")
+    return materialize(losers.select("page_id", F.lit(True).alias("is_repeat")))
 
-def repeats(contending: DataFrame) -> DataFrame:
-    """The contenders that lose to an earlier fetch of the same file."""
-    return later_copies(contending, ["file_name"], "page_id")
 
+def standing_pages(pages: DataFrame, stood: DataFrame | None) -> DataFrame:
+    """For each file name, the fetch that ``stands`` once ``pages`` are added to those that stood.
 
-def audit(pages: DataFrame, repeated: DataFrame) -> DataFrame:
+    ``displaced`` is the fetch that stood until now, if one of the new pages has taken over.
+    """
+    fetch = F.struct("page_id", "path", "fetched_at").alias("stands")
+    rivals = _contenders(pages).select("file_name", fetch, F.lit(False).alias("stood"))
+    if stood is not None:
+        rivals = rivals.union(stood.select("file_name", "stands", F.lit(True)))
+    first, before = F.min("stands"), F.min(F.when(F.col("stood"), F.col("stands")))
+    return rivals.groupBy("file_name").agg(
+        first.alias("stands"), F.when(before != first, before).alias("displaced")
+    )
+
+
+def audit(pages: DataFrame) -> DataFrame:
     """Give each page its ``status``, "ok" or the first thing that is wrong with it.
 
-    Accepted pages come with their game's result and both teams' box score rows; the others keep
-    their html for the quarantine. Only pages that pass the cheap checks are parsed.
+    The pages must carry ``is_repeat``. Only those that pass the cheap checks are parsed. Accepted
+    pages gain their game's result and both teams' box score rows; the others keep their html for
+    the quarantine.
     """
     name, html = F.col("file_name"), F.col("html")
     before_parsing = (
@@ -47,8 +73,7 @@ def audit(pages: DataFrame, repeated: DataFrame) -> DataFrame:
     )
     to_parse = F.when(F.col("status").isNull(), html)
     parsed = (
-        pages.join(repeated.select("page_id", F.lit(True).alias("is_repeat")), "page_id", "left")
-        .withColumn("file_name", file_name(F.col("path")))
+        with_file_names(pages)
         .withColumns({"game_id": stem(name), "game_date": cells.leading_date(name)})
         .withColumn("status", before_parsing)
         .withColumn("tables", markup.tables(to_parse, f"{LINE_SCORE}|{BOX_SCORE % '.+'}"))
@@ -83,12 +108,8 @@ def _any_null(*columns: str) -> Column:
 
 def rejected(audited: DataFrame) -> DataFrame:
     """Audited pages of any kind that were not accepted, as a quarantine keeps them."""
-    return audited.where("status != 'ok'").select(*FETCH, "status", "html")
-
-
-def standing(audited: DataFrame) -> DataFrame:
-    """The contenders that won their file name, whether or not they were then accepted."""
-    return audited.where("status NOT IN ('not_html', 'empty', 'repeat')").select(*FETCH)
+    columns = ("page_id", "path", "file_name", "fetched_at", "status", "html")
+    return audited.where("status != 'ok'").select(*columns)
 
 
 def game_log(audited: DataFrame, season: int, footer_rows: int = FOOTER_ROWS) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SETTINGS = {
     # Recording the call site of every column expression costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -26,7 +27,16 @@ def build_session(
 ) -> SparkSession:
     """Start a session. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("rimcast").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and not spark.sparkContext.getConf().contains(SHUFFLE_PARTITIONS):
+        # Spark's default of 200 gives a stream on one machine far more state files than it needs.
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

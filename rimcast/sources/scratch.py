@@ -6,14 +6,14 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rimcast.session import concurrently
+from rimcast.session import concurrently, is_local
 
 
 def new_folder(spark: SparkSession) -> str:
     """An unused path below ``spark.checkpoint.dir``, in one folder per Spark application."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root and context.master.partition("[")[0] != "local":
+    if not root and not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     return f"{root or _local_root()}/rimcast-{context.applicationId}/{uuid.uuid4().hex}"
 

@@ -48,26 +48,22 @@ def stream_game_log(
     standing, quarantine = live.state("standing_pages"), live.warehouse.quarantine("live_pages")
 
     def merge(pages: DataFrame, tag: str) -> None:
-        if standing.tagged(tag):
-            return
-        contenders = materialize(game_pages.contenders(pages))
-        if standing.exists():
-            contenders = contenders.unionByName(standing.read(only=contenders))
-        repeats = materialize(game_pages.repeats(contenders))
-        audited = materialize(game_pages.audit(spread(pages), repeats))
-        displaced = repeats.join(audited, "page_id", "left_anti")
-
-        withdrawn = displaced.select(stem(F.col("file_name")).alias("game_id"))
-        rejected = game_pages.rejected(audited).unionByName(
-            displaced.withColumn("status", F.lit("repeat")), allowMissingColumns=True
+        stood = standing.read(only=game_pages.with_file_names(pages)) if standing.exists() else None
+        stands = standing.upsert(game_pages.standing_pages(pages, stood), tag)
+        winners = stands.select("stands.page_id", F.lit(False).alias("is_repeat"))
+        marked = spread(pages).join(winners, "page_id", "left").fillna({"is_repeat": True})
+        audited = materialize(game_pages.audit(marked))
+
+        displaced = stands.where("displaced IS NOT NULL").select(
+            "file_name", "displaced.*", F.lit("repeat").alias("status")
         )
+        withdrawn = displaced.select(stem(F.col("file_name")).alias("game_id"))
+        rejected = game_pages.rejected(audited).unionByName(displaced, allowMissingColumns=True)
         concurrently(
             pages.sparkSession,
             lambda: live.table.upsert(game_pages.game_log(audited, season), tag, clear=withdrawn),
             lambda: quarantine.append(rejected, tag),
         )
-        # Last, so that a batch that is stopped halfway finds the same rivals when it is replayed.
-        standing.upsert(game_pages.standing(audited), tag)
 
     return live.run(live.source("game_pages"), merge)
 

@@ -204,5 +204,6 @@ def test_the_dashboard_gets_every_table_under_its_own_headings(spark, awkward_di
         "evaluation_log": plain_models.backtest_mae(awkward_dir),
     }
     assert {row.sheet: row.n_rows for row in listed} == {n: len([*t]) for n, t in tables.items()}
+    assert {row.sheet: row.headings for row in listed}["calendar"] == "Date,Away,Home,Arena"
     [file] = Path(output_dir).glob("sheets/dashboard/evaluation_log/*/*.csv")
     assert file.read_text().startswith('"Date","MAE"\n"2023-10-06",')
