@@ -105,14 +105,14 @@ def fetch_pages(
     base_url: str = BASE_URL,
     leagues: str = "",
     pause_seconds: float = Site.pause_seconds,
-    connections: int = 0,
+    connections: int = Site.connections,
 ) -> DataFrame:
     """Download a season's league, schedule, game and team pages, and report on each address.
 
-    Each page gets up to three tries with growing pauses, from ``connections`` tasks at once (by
-    default one per core). ``leagues`` is a comma-separated list of league codes; by default the
-    leagues of the saved season pages are followed. Game pages that ``data_dir`` or the output
-    already holds are skipped. Other pages replace their earlier copy, which stays if they fail.
+    Each page gets up to three tries with growing pauses, from ``connections`` tasks at once.
+    ``leagues`` is a comma-separated list of league codes; by default the leagues of the saved
+    season pages are followed. Game pages that ``data_dir`` or the output already holds are
+    skipped. Other pages replace their earlier copy, which stays if they fail.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     site = Site(base_url, pause_seconds=pause_seconds, connections=connections)

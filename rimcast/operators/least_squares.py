@@ -92,8 +92,9 @@ def with_training_terms(
 ) -> DataFrame:
     """Add the terms that ``LinearModel.sums`` adds up; they are 0 unless ``is_training`` holds."""
     # In binary floating point 35.12 * 100 falls just short of 3512; rint takes that error off.
+    # With nvl Spark knows that no term is null, and drops a hundred null checks for each row.
     terms = (
-        f"if({is_training}, rint({column} * {SCALE}e9) / 1e9, 0d) AS {_term(column)}"
+        f"if({is_training}, nvl(rint({column} * {SCALE}e9) / 1e9, 0d), 0d) AS {_term(column)}"
         for column in model_columns(models)
     )
     return rows.selectExpr("*", f"if({is_training}, 1d, 0d) AS _one", *terms)

@@ -30,14 +30,14 @@ class Site:
     """Where pages come from, and how gently to ask for them.
 
     Each try is preceded by a pause of ``pause_seconds`` times its number. ``connections`` is the
-    number of tasks that download at once, by default one per core of the cluster.
+    number of tasks that download at once. It is set by what the site allows, not by the cluster.
     """
 
     base_url: str
     tries: int = 3
     pause_seconds: float = 5.0
     timeout_seconds: float = 30.0
-    connections: int = 0
+    connections: int = 8
 
     def fetch(self, url: str) -> dict:
         """The page at ``url`` or the last error. Addresses that lead off the site are refused."""
@@ -65,6 +65,5 @@ class Site:
                     item["fetched_at"] = datetime.now(UTC).replace(tzinfo=None)
                     yield pa.RecordBatch.from_pylist([item], arrow_schema)
 
-        tasks = self.connections or fetch_list.sparkSession.sparkContext.defaultParallelism
-        dealt_out = fetch_list.select("url", "file_name").repartition(tasks, "url")
+        dealt_out = fetch_list.select("url", "file_name").repartition(self.connections, "url")
         return dealt_out.mapInArrow(fetch_all, DOWNLOADS)
