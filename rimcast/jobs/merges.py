@@ -119,8 +119,8 @@ def projections_incremental(
     """Refit only the players who have played since the stored fantasy projections were made.
 
     A new table is first filled from the games before the log's latest date. ``action`` tells
-    whether that date's games "inserted", "updated" or "kept" a row. Games that arrive late and
-    changes to the roster are picked up by the next ``fantasy_projections``, not here.
+    whether that date's games "inserted", "updated" or "kept" a row. A game that arrives late or a
+    new roster row counts from that player's next game on; ``fantasy_projections`` refits everyone.
     """
     inputs = Inputs(spark, data_dir)
     games, listed = inputs.table("player_games"), inputs.table("rosters")
