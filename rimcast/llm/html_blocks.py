@@ -5,7 +5,7 @@ A leaf block is a stretch of text and inline markup that no block-level tag inte
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # HTML elements: those that break the flow of text, those without content, those that show none.
@@ -15,7 +15,7 @@ BLOCK_TAGS = frozenset(
     menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN_TAGS = frozenset("iframe noscript script select style svg template textarea title".split())
+UNSEEN_TAGS = frozenset("iframe noscript select svg template".split())
 
 # The tag names, ARIA roles and words of classes and ids that say what an element is for.
 FURNITURE = {
@@ -38,6 +38,17 @@ _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # The open elements that a start tag ends. Any block-level tag also ends a paragraph.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": (*_CELLS, "tr")}
 _ENDS |= dict.fromkeys(_CELLS, _CELLS) | dict.fromkeys(_HEADINGS, _HEADINGS)
+# Whatever is left open runs to the end of the page, as in a browser, so one scan is enough.
+_MARKUP = re.compile(
+    r"""<(?:
+        !-- .*? (?:-->|\Z)
+        | (script|style|textarea|title)[\s/>] .*? (?:</\1[^>]*+>?|\Z)
+        | (/?) ([a-z][^\s/>]*+) ((?: [^>=]++ | =\s*+(?:"[^"]*+"?|'[^']*+'?)? )*+) >?
+        | [!?/] [^>]*+ >?
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -51,7 +62,7 @@ class Block(NamedTuple):
 
 
 class _Element:
-    def __init__(self, tag: str, parent: "_Element | None", attributes: dict[str, str | None]):
+    def __init__(self, tag: str, parent: "_Element | None", attributes: dict[str, str]):
         self.tag, self.parent, self.depth = tag, parent, parent.depth + 1 if parent else 0
         self.block = self if tag in BLOCK_TAGS else parent.block
         self.in_link = tag == "a" and "href" in attributes or bool(parent and parent.in_link)
@@ -63,64 +74,71 @@ class _Element:
         if attributes and tag not in ("html", "body"):
             self._read(attributes)
 
-    def _read(self, attributes: dict[str, str | None]) -> None:
-        if "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or ""):
+    def _read(self, attributes: dict[str, str]) -> None:
+        if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
             self.unseen = True
         for name in ("role", "itemprop", "id", "class"):
-            for word in map(str.lower, _NAME_WORD.findall(attributes.get(name) or "")):
+            for word in map(str.lower, _NAME_WORD.findall(attributes.get(name, ""))):
                 self.furniture = self.furniture or _FURNITURE_OF.get(word)
                 if word in ARTICLE_WORDS:
                     self.landmark = self.landmark or "named"
 
 
-class _Reader(HTMLParser):
+class _Reader:
     """Gathers the text of each block, closing the elements whose end tags may be left out."""
 
-    def __init__(self):
-        super().__init__()
+    def __init__(self, html: str):
         self.elements = [_Element("html", None, {})]
         self.blocks: list[tuple[str, int, _Element]] = []
-        self._current, self._open = self.elements[0], Counter()
+        self._current, self._n_open = self.elements[0], Counter()
         self._pieces: list[str] = []
         self._link_chars, self._holder = 0, None
 
-    def handle_starttag(self, tag: str, attributes: list) -> None:
+        parts = _MARKUP.split(html)
+        self._add_text(parts[0])
+        for closing, tag, attributes, text in zip(*(parts[at::5] for at in range(2, 6))):
+            if closing:
+                self._close(tag.lower())
+            elif tag:
+                self._open(tag.lower(), attributes)
+            if text:
+                self._add_text(text)
+        self._end_block()
+
+    def _open(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
-            self.end_block()
+            self._end_block()
             while (open_tag := self._current.block.tag) == "p" or open_tag in _ENDS.get(tag, ()):
-                self.handle_endtag(open_tag)
+                self._close(open_tag)
         if tag == "br":
             self._pieces.append(" ")
-        elif tag not in VOID_TAGS:
-            self._current = _Element(tag, self._current, dict(attributes))
+        elif tag not in VOID_TAGS and not (tag in UNSEEN_TAGS and attributes.endswith("/")):
+            named = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+            self._current = _Element(tag, self._current, named)
             self.elements.append(self._current)
-            self._open[tag] += 1
+            self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
-            self.end_block()
-        still_open = self._open[tag] - 1
-        while 0 <= still_open < self._open[tag]:
+            self._end_block()
+        still_open = self._n_open[tag] - 1
+        while 0 <= still_open < self._n_open[tag]:
             if self._current.block is self._current:
-                self.end_block()
-            self._open[self._current.tag] -= 1
+                self._end_block()
+            self._n_open[self._current.tag] -= 1
             self._current = self._current.parent
 
-    def handle_data(self, text: str) -> None:
+    def _add_text(self, text: str) -> None:
         element = self._current
         if element.unseen:
             return
-        self._pieces.append(text)
-        if text.strip():
-            self._link_chars += len(text.strip()) * element.in_link
+        self._pieces.append(unescape(text))
+        if visible := self._pieces[-1].strip():
+            self._link_chars += len(visible) * element.in_link
             if self._holder is None or element.depth < self._holder.depth:
                 self._holder = element
 
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        # The base class raises an error at a "<![" that it does not know; browsers see a comment.
-        return self.parse_bogus_comment(start, report)
-
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if self._holder is not None:
             text = " ".join("".join(self._pieces).split())
             self.blocks.append((text, self._link_chars, self._holder))
@@ -130,10 +148,7 @@ class _Reader(HTMLParser):
 
 def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order, references decoded and white space made one blank."""
-    reader = _Reader()
-    reader.feed(html)
-    reader.close()
-    reader.end_block()
+    reader = _Reader(html)
     _inherit(reader.elements)
 
     prose = Counter()
