@@ -10,7 +10,7 @@ that lost their capitals.
 import re
 import unicodedata
 from array import array
-from collections import Counter
+from collections import ChainMap, Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -37,6 +37,8 @@ from rimcast.operators.joins import lookup
 # A token is the 64-bit hash of its text, with its kind in the two lowest bits.
 PLAIN, NUMBER, UNIT, NAME = range(4)
 _KIND = 3
+# Stands for punctuation that ends a word. It keeps two slots apart and is then dropped.
+_PAUSE, _PAUSE_MARKS = 0, ".,;:!?)]\"”"
 
 # English words for numbers, for units, and for what opens a sentence without being a name.
 NUMBER_WORDS = frozenset(
@@ -69,8 +71,8 @@ _WINDOW_FIELDS = f"{KEY_FIELD}, place int, n_tokens int, template long, tokens a
 class Rules(NamedTuple):
     """When an occurrence of an item contaminates a document.
 
-    Its consistent windows of ``window`` tokens must cover ``min_coverage`` of the item and
-    ``min_words`` of the item's words outside slots, or else ``passage_words`` such words.
+    Its consistent windows of ``window`` tokens must cover ``passage_words`` of the item's words
+    outside slots. If it mixes up no names, ``min_coverage`` of the item with ``min_words`` will do.
     """
 
     window: int = 6
@@ -199,6 +201,8 @@ def _tokens(word: str) -> bytes:
         else:
             kind = PLAIN
         tokens.append(xxhash.xxh3_64_intdigest(folded.encode()) & ~_KIND | kind)
+    if tokens and tokens[-1] & _KIND and word.rstrip()[-1] in _PAUSE_MARKS:
+        tokens.append(_PAUSE)
     return tokens.tobytes()
 
 
@@ -234,10 +238,12 @@ def _readings(memo: Memo, texts: pa.Array) -> Iterator[_Reading]:
     words = Words(texts)
     tokens, bounds = memo(words.array(), words.bounds)
     kinds = tokens & _KIND
-    values = tokens ^ kinds
-    yield _Reading(False, values, values, bounds)
+    values, is_token = tokens ^ kinds, tokens != _PAUSE
+    literal = values[is_token]
+    pauses_before = np.searchsorted(np.flatnonzero(~is_token), bounds)
+    yield _Reading(False, literal, literal, bounds - pauses_before)
     # Neighbours of one kind, as in "Mary Ann" or "twenty five", fill one slot.
-    firsts = np.flatnonzero(run_starts(kinds, owners(bounds)) | (kinds == PLAIN))
+    firsts = np.flatnonzero((run_starts(kinds, owners(bounds)) | (kinds == PLAIN)) & is_token)
     kinds = kinds[firsts]
     tokens = np.add.reduceat(values, firsts) | kinds
     template = np.where(kinds == PLAIN, tokens, kinds)
@@ -248,14 +254,16 @@ def _best_occurrence(windows: Sequence[dict], n_tokens: int, rules: Rules) -> tu
     """The best coverage of an occurrence that meets the rules, or 0, and whether it is verbatim."""
     best = (0.0, False)
     for occurrence in _occurrences(windows, rules.window):
-        matched = {
-            window["item_place"] + step: pair
-            for window in _consistent(occurrence)
-            for step, pair in enumerate(zip(window["item_tokens"], window["tokens"]))
-        }
+        aligned = [
+            dict(enumerate(zip(window["item_tokens"], window["tokens"]), window["item_place"]))
+            for window in occurrence
+        ]
+        conflicts = _conflicts(aligned)
+        matched = dict(ChainMap(*(one for one in aligned if conflicts.isdisjoint(one.values()))))
         coverage = len(matched) / n_tokens
         n_words = sum(original & _KIND == PLAIN for original, _ in matched.values())
-        whole = coverage >= rules.min_coverage and n_words >= rules.min_words
+        same_cast = not any(slot & _KIND == NAME for slot, _ in conflicts)
+        whole = same_cast and coverage >= rules.min_coverage and n_words >= rules.min_words
         if whole or n_words >= rules.passage_words:
             best = max(best, (coverage, all(ours == theirs for ours, theirs in matched.values())))
     return best
@@ -270,18 +278,17 @@ def _occurrences(windows: Sequence[dict], tolerance: int) -> Iterator[Sequence[d
             start = end
 
 
-def _consistent(windows: Sequence[dict]) -> list[dict]:
-    """The windows that agree with the best supported way of filling the item's slots.
+def _conflicts(aligned: Sequence[dict[int, tuple[int, int]]]) -> set[tuple[int, int]]:
+    """The ``(slot, value)`` that go against the best supported way of filling the item's slots.
 
     A value of the item is replaced by one value throughout, and two names never by the same one.
+    A slot that opens the item has no say, since it may have absorbed the words before it.
     """
-    fillings = [
-        {pair for pair in zip(window["item_tokens"], window["tokens"]) if pair[0] & _KIND}
-        for window in windows
-    ]
-    support = Counter(pair for filling in fillings for pair in sorted(filling))
+    support = Counter(
+        pair for window in aligned for place, pair in window.items() if place and pair[0] & _KIND
+    )
     chosen: dict[int, int] = {}
     for (slot, value), _ in support.most_common():
         if slot & _KIND != NAME or value not in chosen.values():
             chosen.setdefault(slot, value)
-    return [window for window, filling in zip(windows, fillings) if filling <= chosen.items()]
+    return support.keys() - chosen.items()
