@@ -5,6 +5,7 @@ A leaf block is a stretch of text and inline markup that no block-level tag inte
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -50,6 +51,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" and "tag-social" say nothing about what the element itself is.
+_DESCRIPTIVE = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)-\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -71,6 +74,7 @@ class _Element:
         self.landmark = tag if tag in ARTICLE_TAGS else None
         self.chars, self.holds_headline = 0, tag in ("h1", "main")
         self.inside: tuple[str, ...] = ()
+        self.group = self
         if attributes and tag not in ("html", "body"):
             self._read(attributes)
 
@@ -78,7 +82,8 @@ class _Element:
         if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
             self.unseen = True
         for name in ("role", "itemprop", "id", "class"):
-            for word in map(str.lower, _NAME_WORD.findall(attributes.get(name, ""))):
+            names = _DESCRIPTIVE.sub("", attributes[name]) if name in attributes else ""
+            for word in map(str.lower, _NAME_WORD.findall(names)):
                 self.furniture = self.furniture or _FURNITURE_OF.get(word)
                 if word in ARTICLE_WORDS:
                     self.landmark = self.landmark or "named"
@@ -150,53 +155,73 @@ def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order, references decoded and white space made one blank."""
     reader = _Reader(html)
     _inherit(reader.elements)
-
-    prose = Counter()
-    for text, link_chars, holder in reader.blocks:
-        if not holder.inside:
-            prose[_container(holder)] += len(text) - link_chars
-    in_densest = set(dict(prose.most_common(1)))
-    for element in reader.elements:
-        if element.parent in in_densest:
-            in_densest.add(element)
     landmarks = {holder.landmark for _, _, holder in reader.blocks if not holder.inside}
     best = next((name for name in (*ARTICLE_TAGS, "named") if name in landmarks), None)
 
     blocks, previous = [], None
-    for text, link_chars, holder in reader.blocks:
-        features = _features(text, link_chars, holder, best, holder in in_densest)
+    for (text, link_chars, holder), place in zip(reader.blocks, _places(reader)):
+        features = _features(text, link_chars, holder, best, place)
         in_article = best in ARTICLE_TAGS and holder.landmark == best
-        container = _container(holder)
+        container = _container(text, holder)
         blocks.append(Block(text, features, container is previous, in_article, bool(holder.inside)))
         previous = container
     return blocks
 
 
-def _container(holder: _Element) -> _Element:
+def _places(reader: _Reader) -> Iterator[str]:
+    """Where each block lies relative to the headline, and to the container with the most prose."""
+    prose, headline, by_headline = Counter(), None, set()
+    for number, (text, link_chars, holder) in enumerate(reader.blocks):
+        if not holder.inside:
+            prose[_container(text, holder)] += len(text) - link_chars
+            if holder.block.tag == "h1" and not link_chars and headline is None:
+                headline, by_headline = number, {_container(text, holder)}
+    in_densest = set(dict(prose.most_common(1)))
+    for element in reader.elements:
+        for family in (by_headline, in_densest):
+            if element.parent in family:
+                family.add(element)
+    for number, (_, _, holder) in enumerate(reader.blocks):
+        if headline is None:
+            side = "no headline"
+        else:
+            side = "before" if number < headline else "with" if holder in by_headline else "after"
+        yield f"{side}, densest" if holder in in_densest else side
+
+
+def _container(text: str, holder: _Element) -> _Element:
     """The element whose paragraphs a block belongs to."""
-    block = holder.block
-    return block.parent if block.tag in ("p", "li", "pre", *_HEADINGS) else block
+    return holder.block.group if holder.block.chars == len(text) else holder.block
 
 
 def _inherit(elements: list[_Element]) -> None:
-    """Tell every element what kinds of furniture and which landmark it lies in."""
+    """Tell every element what furniture and landmark it lies in, and its ``group``.
+
+    That is the nearest ancestor that holds other text too, however many wrappers lie between.
+    """
     page, *others = elements
     for element in reversed(others):
         element.parent.chars += element.chars
         element.parent.holds_headline |= element.holds_headline
     for element in others:
-        # What holds the headline and most of the text only wraps the page: class="has-sidebar".
-        wraps = element.holds_headline and element.tag != "header" and 2 * element.chars > page.chars
+        is_alone = element.chars == element.parent.chars
+        element.group = element.parent.group if is_alone else element.parent
+        # What holds the headline and most of the text only wraps the page, as some forms do.
+        has_most = 2 * element.chars > page.chars
+        wraps = element.holds_headline and element.tag != "header" and has_most
         element.inside = element.parent.inside
         if element.furniture and not wraps and element.furniture not in element.inside:
             element.inside += (element.furniture,)
         if element.landmark != "article" and element.parent.landmark in ARTICLE_TAGS:
             element.landmark = element.parent.landmark
         element.landmark = element.landmark or element.parent.landmark
+        # An article may have a header of its own. The headline in it is no furniture.
+        if element.tag == "h1" and element.landmark and element.inside == ("header",):
+            element.inside = ()
 
 
 def _features(
-    text: str, link_chars: int, holder: _Element, best_landmark: str | None, in_densest: bool
+    text: str, link_chars: int, holder: _Element, best_landmark: str | None, place: str
 ) -> list[str]:
     block = holder.block
     if holder.inside:
@@ -210,14 +235,13 @@ def _features(
         f"words={min((text.count(' ') + 1).bit_length(), 7)}",
         f"links={min(-(-3 * link_chars // len(text)), 3)}",
         f"sentence={text[-1] in '.!?…。'}",
-        f"densest={in_densest}",
+        f"place={place}",
     )
     return [
         "bias",
         f"zone={zone}",
         f"parent={block.parent and block.parent.block.tag}",
         f"legal={'©' in text}",
-        f"headline={block.tag == 'h1' and holder.landmark}",
         *(f"inside={kind}" for kind in holder.inside),
         *traits,
         *(f"{zone}:{trait}" for trait in traits),

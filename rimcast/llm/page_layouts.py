@@ -21,21 +21,26 @@ class _Layout:
     """One page, marked up with semantic tags, with telling class names, or with neither."""
 
     def __init__(self, random: Random):
-        self.random, self.markup = random, random.choice(["tags", "tags", "names", "names", "bare"])
+        self.random, self.markup = random, random.choice(["tags", "names", "bare"])
+        self.in_article = False
+        self.paragraphs = random.choice(["<p>{}</p>"] * 4 + ["<div>{}</div>", "<div><p>{}</div>"])
 
     def page(self) -> str:
         before = self.some(0.6, self.notice, self.header, self.menu, self.advert)
         after = self.some(0.5, self.comments, self.sidebar, self.form, self.advert, self.teaser)
+        self.in_article = True
         body = self.article() + after
+        self.in_article = False
         if self.chance(0.4):
             body = self.part("main", "content", self.some(0.3, self.menu, self.sidebar) + body)
         return f"<html><body>{before}{body}{self.footer()}{self.some(0.2, self.notice)}</body>"
 
     def article(self) -> str:
-        headline = f"<h1>{self.text(2, 12, _ARTICLE_WORD, 0.3)}</h1>"
-        if self.markup != "bare" and self.chance(0.25):
+        tag = "h1" if self.chance(0.8) else "h2"
+        headline = f"<{tag}>{self.text(2, 12, _ARTICLE_WORD, 0.3)}</{tag}>"
+        if self.markup != "bare" and tag == "h1" and self.chance(0.3):
             headline = self.part("header", "header", f"{headline}<p>{self.text(2, 6)}</p>")
-        parts = [headline, self.paragraph(40, 120)]
+        parts = [headline, self.paragraph(5, 120)]
         for _ in range(self.random.randint(0, 9)):
             parts.append(self.passage())
             if self.markup != "bare":
@@ -65,7 +70,7 @@ class _Layout:
 
     def paragraph(self, shortest: int, longest: int) -> str:
         link = f'<a href="/">{self.text(1, 6, _ARTICLE_WORD)}</a> ' if self.chance(0.25) else ""
-        return f"<p>{link}{self.text(shortest, longest, _ARTICLE_WORD, 0.85)}</p>"
+        return self.paragraphs.format(link + self.text(shortest, longest, _ARTICLE_WORD, 0.85))
 
     def menu(self) -> str:
         return self.part("nav", "menu", self.links(2))
@@ -111,7 +116,9 @@ class _Layout:
     def part(self, tag: str | None, name: str, inner: str) -> str:
         if tag and self.markup == "tags":
             return f"<{tag}>{inner}</{tag}>"
-        return f'<div class="{"" if self.markup == "bare" else name}">{inner}</div>'
+        # Around an article that is marked as one, the other parts often go by names of their own.
+        is_named = self.markup != "bare" and (self.in_article or self.chance(0.7))
+        return f'<div class="{name * is_named}">{inner}</div>'
 
     def links(self, longest: int) -> str:
         links = [self.link(longest) for _ in range(self.random.randint(2, 5))]
