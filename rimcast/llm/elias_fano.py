@@ -1,7 +1,7 @@
 """The Elias-Fano code for ascending numbers, with ``select`` for reading any of them directly.
 
-Each of n numbers up to u keeps its lowest log2(u / n) bits as they are. The bits above are stored in
-unary: number i sets bit ``i + high part`` of one bit vector. That takes less than log2(u / n) + 3
+Each of n numbers up to u keeps its lowest log2(u / n) bits as they are. The bits above are kept
+in unary: number i sets bit ``i + high part`` of one bit vector. That takes at most log2(u / n) + 2
 bits a number, and a quarter of a bit more for the samples from which ``select`` starts.
 """
 

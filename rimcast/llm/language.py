@@ -144,7 +144,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _features(texts: pa.Array) -> np.ndarray:
     """For each text, the square roots of the shares of its hashed n-grams: a vector of length 1."""
     blank, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
-    data, bounds = to_bytes(pc.binary_join_element_wise(blank, pc.utf8_lower(texts), blank, nothing))
+    padded = pc.binary_join_element_wise(blank, pc.utf8_lower(texts), blank, nothing)
+    data, bounds = to_bytes(padded)
     n_cells = len(texts) << FEATURE_BITS
     rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << FEATURE_BITS, np.diff(bounds))
     counts, grams = np.zeros(n_cells, np.float32), np.ones(len(data), np.uint32)
@@ -200,8 +201,9 @@ def _train_machines(
         weights = fit_svm(cells, values, signs, cost)
         return pa.table({"machine": examples["machine"][:1], "weights": [weights]})
 
+    fields = "lang string, draw long, cells array<short>, values array<float>"
     trained = (
-        sample.mapInArrow(_examples, "lang string, draw long, cells array<short>, values array<float>")
+        sample.mapInArrow(_examples, fields)
         .join(F.broadcast(sample.sparkSession.createDataFrame(roles)), "lang")
         .groupBy("machine")
         .applyInArrow(train, "machine long, weights array<float>")

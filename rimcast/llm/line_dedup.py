@@ -108,7 +108,9 @@ def _rolling_hashes(hashes: Column, width: int) -> Column:
         return F.shiftleft(value, back).bitwiseOR(F.shiftrightunsigned(value, 64 - back))
 
     def at(value: Column, place: Column) -> Column:
-        return reduce(lambda total, back: total.bitwiseXOR(term(place, back)), range(1, width), value)
+        for back in range(1, width):
+            value = value.bitwiseXOR(term(place, back))
+        return value
 
     return F.transform(hashes, at)
 
@@ -126,7 +128,7 @@ def _local_minima(rolling: Column, min_lines: int) -> Column:
 
 
 def _spans_between(stops: Column, restarts: Column, n_lines: Column) -> Column:
-    """The spans from line 0 to the first stop, from each restart to the next stop, and to the end."""
+    """The spans from line 0 to the first stop, and from each restart to the next or the end."""
     return F.zip_with(
         F.concat(F.array(F.lit(0)), restarts),
         F.concat(stops, F.array(n_lines)),

@@ -2,8 +2,8 @@
 
 A source first gives as many complete epochs as fit into its target. The rest is a weighted sample
 without replacement after Efraimidis and Spirakis, "Weighted random sampling with a reservoir"
-(2006): each document draws an exponential key divided by its quality weight, and documents are taken
-in the order of their keys until the budget is spent.
+(2006): each document draws an exponential key divided by its quality weight, and documents are
+taken in the order of their keys until the budget is spent.
 """
 
 from collections.abc import Mapping, Sequence
@@ -48,16 +48,18 @@ def mixing_plan(
     Documents are taken whole, so a source ends within half a document of its target. The same
     ``seed`` gives the same mix, however the input is partitioned.
 
-    The columns are ``document`` (its ``key`` and ``source``), ``copies``, ``size``, ``source_size``,
-    ``target`` and ``repeats``. Rows equal in id, text and source are the ``copies`` of one document,
-    and each is taken ``repeats`` times. Null is a source like any other, and ids may be null. A null
-    size, as of a null text, is 0. A null or lower quality counts as ``LOWEST_QUALITY``.
+    The columns are ``document`` (its ``key`` and ``source``), ``copies``, ``size``,
+    ``source_size``, ``target`` and ``repeats``. Rows equal in id, text and source are the
+    ``copies`` of one document, and each is taken ``repeats`` times. Null is a source like any
+    other, and ids may be null. A null size, as of a null text, is 0. A null or lower quality counts
+    as ``LOWEST_QUALITY``. No rows give no rows.
     """
     size = F.coalesce(word_count() if size is None else size, F.lit(0)).cast("long")
     quality = F.greatest(symbol_free_share() if quality is None else quality, F.lit(LOWEST_QUALITY))
+    facts = F.max(size).alias("size"), F.max(quality).alias("quality")
     documents = stored(
         docs.groupBy(_document())
-        .agg(F.count("*").alias("copies"), F.max(size).alias("size"), F.max(quality).alias("quality"))
+        .agg(F.count("*").alias("copies"), *facts)
         .withColumn("mass", F.col("size") * F.col("copies"))
         # Wrapped, the null source is equal to itself in joins.
         .withColumn("origin", F.struct("document.source"))
@@ -67,7 +69,8 @@ def mixing_plan(
     )
     targets = stored(_with_targets(sources, weights, total_share, max_epochs))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "document"), 12) + 0.5) / 2.0**52
-    drawn = lookup(documents, targets, "origin").withColumn("draw", -F.ln(uniform) / F.col("quality"))
+    draw = -F.ln(uniform) / F.col("quality")
+    drawn = lookup(documents, targets, "origin").withColumn("draw", draw)
 
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     budget = F.col("target") - epochs * F.col("source_size")
@@ -130,18 +133,18 @@ def _with_targets(
 
 
 def _with_mass_before(drawn: DataFrame) -> DataFrame:
-    """Add the prefix sums of ``mass`` by ``draw`` within each source, without sorting it in one task.
+    """Add the prefix sums of ``mass`` by ``draw`` in each source, which no task sorts whole.
 
     The draws are cut into slices of equal width on a log scale. Whatever the weights, the logarithm
     of a draw has a density of at most 1/e, so with a width of 1/sqrt(n) both the documents in a
     slice and the slices of a source are of the order of sqrt(n).
     """
     sliced = drawn.withColumn("slice", F.floor(F.ln("draw") * F.sqrt("n_documents")))
-    earlier_slices = Window.partitionBy("origin").orderBy("slice")
+    offset = F.sum("total").over(Window.partitionBy("origin").orderBy("slice")) - F.col("total")
     offsets = (
         sliced.groupBy("origin", "slice")
         .agg(F.sum("mass").alias("total"))
-        .select("origin", "slice", (F.sum("total").over(earlier_slices) - F.col("total")).alias("offset"))
+        .select("origin", "slice", offset.alias("offset"))
     )
     in_slice = Window.partitionBy("origin", "slice").orderBy("draw", "document")
     before = F.col("offset") + F.sum("mass").over(in_slice) - F.col("mass")

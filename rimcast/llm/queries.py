@@ -114,7 +114,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_file_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def token_file_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and list them as read back from there."""
     return written_tokens(read_table(spark, data_dir, "documents"), output_dir)
 

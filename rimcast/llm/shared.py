@@ -12,7 +12,7 @@ T = TypeVar("T")
 
 
 class PerWorker(Generic[T]):
-    """Something that each Python worker builds once, from broadcast arguments, for all its tasks."""
+    """What each Python worker builds once, from broadcast arguments, for all its tasks."""
 
     def __init__(self, spark: SparkSession, build: Callable[..., T], *arguments: object):
         self._build = build

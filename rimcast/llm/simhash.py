@@ -9,7 +9,7 @@ longer chains prune the bucket's pairs, and those left get the full Hamming chec
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import repeat
+from itertools import pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -112,7 +112,8 @@ class Chain(NamedTuple):
         """The chains of a new ring, made of the bits in which this chain's buckets still differ."""
         free = [1 << bit for bit in range(64) if not self.masks[0] >> bit & 1]
         size = min(3 * max_distance + 1, len(free))
-        ring = [sum(free[at * len(free) // size : (at + 1) * len(free) // size]) for at in range(size)]
+        edges = [segment * len(free) // size for segment in range(size + 1)]
+        ring = [sum(free[start:end]) for start, end in pairwise(edges)]
         lengths = [
             max(length for length in range(size + 1) if length * max_distance // size <= budget)
             for budget in range(max(max_distance, 1))

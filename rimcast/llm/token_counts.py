@@ -126,7 +126,8 @@ def _spliced(chunks: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("row").orderBy("number")
     tail, next_head = F.col("tail"), F.col("next_head")
     splice = F.array_min(F.array_intersect(F.map_keys(tail), F.map_keys(next_head)))
-    share = F.when(next_head.isNull(), F.col("n_tokens")).otherwise(tail[splice] - next_head[splice])
+    before_next = tail[splice] - next_head[splice]
+    share = F.when(next_head.isNull(), F.col("n_tokens")).otherwise(before_next)
     return (
         chunks.withColumn("next_head", F.lead("head").over(in_order))
         .withColumn("share", share)

@@ -35,6 +35,7 @@ from rimcast.sources.files import Location
 MAGIC = b"RIMTOK01"
 # The magic bytes, the bytes of one token id, and the first document's id.
 _HEADER = "<8sBq"
+_SHARDS_PER_TASK = 8
 
 
 def write_token_files(
@@ -42,7 +43,7 @@ def write_token_files(
 ) -> DataFrame:
     """Encode every row of ``docs``, append ``end_id``, and write all in ascending ``doc_id``.
 
-    ``folder`` must not hold a manifest yet, and must be where pyarrow can write from every executor:
+    ``folder`` must not hold a manifest yet, and must be where every executor's pyarrow can write:
     on a shared disk, HDFS, S3 or GCS. A shard is closed once it has about ``shard_tokens``; no
     document is split, however long. Returns the manifest: ``(shard, start, n_docs, n_tokens)``.
 
@@ -101,9 +102,10 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = False) -
             yield pa.record_batch(columns)
 
     fields = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    n_tasks = max(spark.sparkContext.defaultParallelism, 1)
-    manifest = spark.read.parquet(f"{folder}/manifest").repartition(n_tasks)
-    return manifest.mapInArrow(read, f"{fields}, ids array<int>" if with_ids else fields)
+    fields += ", ids array<int>" * with_ids
+    manifest = spark.read.parquet(f"{folder}/manifest")
+    n_tasks = max(spark.sparkContext.defaultParallelism, manifest.count() // _SHARDS_PER_TASK)
+    return manifest.repartition(n_tasks).mapInArrow(read, fields)
 
 
 class Shard:

@@ -141,7 +141,7 @@ class Words:
         return text_of[edges[:-1][chosen]], edges[:-1][chosen], edges[1:][chosen]
 
     def texts_without(self, text_of: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-        """The texts less some ``runs``, each with the white space after it. The rest is unchanged."""
+        """The texts less some ``runs``, each with the white space after it. The rest stays."""
         last = self._edges[1:] - 1
         cut_ends = np.minimum(np.append(self._starts, len(self._source))[ends], last[text_of])
         cuts = np.column_stack([self._starts[starts], cut_ends]).ravel()

@@ -31,7 +31,9 @@ def prose(seed: object, n_words: int, syllables: list[str] = SYLLABLES) -> str:
 def corpus(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
     """Documents from ``(doc_id, text, lang, source)``, or its first fields, with extra columns."""
     defaults = {"lang": "en", "source": "web"}
-    table = pa.Table.from_pylist([defaults | dict(zip(DOCUMENTS.names, row)) for row in rows], DOCUMENTS)
+    table = pa.Table.from_pylist(
+        [defaults | dict(zip(DOCUMENTS.names, row)) for row in rows], DOCUMENTS
+    )
     docs = spark.createDataFrame(table).repartition(partitions)
     return docs.withColumns(dict.fromkeys(CLASHING, F.lit("theirs")))
 

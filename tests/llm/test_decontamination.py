@@ -50,17 +50,28 @@ def test_items_are_found_in_any_consistent_dress_and_look_alikes_are_not(spark):
     ]
     docs = corpus(spark, enumerate(map(embedded, [*cases, *clean])))
     found = contamination(docs, benchmark(spark))
-    expected = [(True, 1, *case) for case in cases.values()] + [(False, 0, None, False)] * len(clean)
-    assert tuples(found, "doc_id", "contaminated", "n_items", "item_id", "reparameterised") == ordered(
+    expected = [
+        (True, 1, *case) for case in cases.values()
+    ] + [(False, 0, None, False)] * len(clean)
+    columns = ("doc_id", "contaminated", "n_items", "item_id", "reparameterised")
+    assert tuples(found, *columns) == ordered(
         (number, *verdict) for number, verdict in enumerate(expected)
     )
 
 
 def test_two_versions_in_one_document_are_judged_apart_and_no_window_joins_two_documents(spark):
-    versions = [QUESTION.format(*values) for values in (("Al", "Bo", 1, 2, "g"), ("Cy", "Di", 3, 4, "oz"))]
+    versions = [
+        QUESTION.format(*values) for values in (("Al", "Bo", 1, 2, "g"), ("Cy", "Di", 3, 4, "oz"))
+    ]
     words = PASSAGE.split()
-    rows = [(1, " and ".join([*versions, PASSAGE])), (2, " ".join(words[:8])), (3, " ".join(words[8:16]))]
-    found = contamination(corpus(spark, rows, partitions=1).sortWithinPartitions("doc_id"), benchmark(spark))
+    rows = [
+        (1, " and ".join([*versions, PASSAGE])),
+        (2, " ".join(words[:8])),
+        (3, " ".join(words[8:16])),
+    ]
+    found = contamination(
+        corpus(spark, rows, partitions=1).sortWithinPartitions("doc_id"), benchmark(spark)
+    )
     assert tuples(found, "doc_id", "n_items", "coverage") == [(1, 2, 1.0), (2, 0, 0.0), (3, 0, 0.0)]
 
 

@@ -53,7 +53,9 @@ def test_blocks_are_decoded_trimmed_and_free_of_what_is_not_shown():
     assert [block.text for block in leaf_blocks(html)] == ["a&b cd e 中", *"fghij", "1 < 2"]
 
 
-@pytest.mark.parametrize("junk", ["<div>x", "<b>x", "<p><b>x", "</p>", "<a href='", "<!--", "<li>x"])
+@pytest.mark.parametrize(
+    "junk", ["<div>x", "<b>x", "<p><b>x", "</p>", "<a href='", "<!--", "<li>x"]
+)
 def test_pages_full_of_unmatched_tags_take_linear_time(junk):
     started = time.monotonic()
     leaf_blocks(junk * 30_000)
@@ -72,11 +74,17 @@ def test_viterbi_and_the_marginals_equal_an_enumeration_of_all_labellings():
     ]
     chains = crf._Chains(examples)
     weights = np.random.default_rng(1).normal(size=len(chains.names) + 8)
-    model = crf.ChainModel(dict(zip(chains.names, weights.tolist())), weights[-8:].reshape(2, 2, 2).tolist())
+    model = crf.ChainModel(
+        dict(zip(chains.names, weights.tolist())), weights[-8:].reshape(2, 2, 2).tolist()
+    )
     for (features, linked, _), marginals in zip(examples, chains.marginals(weights)[0]):
         labellings = list(product([False, True], repeat=len(linked)))
         scores = [
-            sum(model.weights[name] * label for item, label in zip(features, labels) for name in item)
+            sum(
+                model.weights[name] * label
+                for item, label in zip(features, labels)
+                for name in item
+            )
             + sum(model.steps[link][a][b] for link, a, b in zip(linked[1:], labels, labels[1:]))
             for labels in labellings
         ]
@@ -104,7 +112,9 @@ def test_odd_rows_give_one_row_each(spark, model):
     texts[f"<article>{f'<p>{ONE}' * 3000}"] = "\n".join([ONE] * 3000)
     rows = [(page_id, html, None) for html in texts for page_id in (1, 1, None)]
     found = extract_main_text(pages(spark, rows), model)
-    assert tuples(found, "page_id", "url", "text") == ordered((r[0], None, texts[r[1]]) for r in rows)
+    assert tuples(found, "page_id", "url", "text") == ordered(
+        (r[0], None, texts[r[1]]) for r in rows
+    )
     assert label_by_landmarks(pages(spark, rows)).count() == 2
 
 

@@ -32,7 +32,9 @@ def library(file):
 
 def assert_encodes_like_the_library(vocabulary, file, texts):
     ids, bounds = vocabulary.encode(pa.array(texts, pa.string()))
-    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == [*map(library(file), texts)]
+    assert [
+        ids[start:end].tolist() for start, end in pairwise(bounds)
+    ] == [*map(library(file), texts)]
 
 
 @pytest.mark.parametrize("file", FILES)
@@ -49,10 +51,14 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(spark, file):
 
 
 def test_a_vocabulary_that_does_not_start_afresh_at_words_gets_whole_texts(spark, tmp_path):
-    tokenizer, file = tokenizers.Tokenizer.from_file(vocabulary_path(FILES[0])), f"{tmp_path}/own.json"
+    tokenizer, file = tokenizers.Tokenizer.from_file(
+        vocabulary_path(FILES[0])
+    ), f"{tmp_path}/own.json"
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=True)
     tokenizer.save(file)
-    assert_encodes_like_the_library(load_vocabulary(spark, file).get(), file, ["One, two.\nThree", ""])
+    assert_encodes_like_the_library(
+        load_vocabulary(spark, file).get(), file, ["One, two.\nThree", ""]
+    )
 
 
 @pytest.mark.parametrize("file", FILES)
