@@ -1,10 +1,13 @@
-"""Joins whose left side may hold one key very often."""
+"""Joins whose left side may hold one key very often, or is too heavy to shuffle."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most rows of 16 bytes that are broadcast, as ids or as the cells of a Bloom filter.
+MAX_BROADCAST_ROWS = 2**21
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -23,3 +26,34 @@ def lookup(
         .join(table.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how)
         .drop("_key_hash")
     )
+
+
+def sieved(rows: DataFrame, keys: DataFrame, on: str, name: str) -> DataFrame:
+    """Add the flag ``name`` without a shuffle: true for all rows whose key is among ``keys``.
+
+    It comes from a Bloom filter of bounded size, so it is also true for a few other keys, and for
+    more of them beyond some ten million ``keys``.
+    """
+    cell = F.pmod(F.shiftright(F.xxhash64(on), 12), F.lit(MAX_BROADCAST_ROWS)).alias("_cell")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({on}) >> {by} & 63))" for by in (0, 6)))
+    cells = F.broadcast(keys.groupBy(cell).agg(F.bit_or(bits).alias("_bits")))
+    return (
+        rows.select("*", cell)
+        .join(cells, "_cell", "left")
+        .withColumn(name, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits))
+        .drop("_cell", "_bits")
+    )
+
+
+def flagged(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """Add the flag ``name`` to heavy rows, such as pages: whether their id is among ``ids``.
+
+    ``ids`` is a stored table of one unique column. It is broadcast if it counts few enough rows.
+    Otherwise only the rows that pass its Bloom filter are shuffled.
+    """
+    [key], marks = ids.columns, ids.withColumn(name, F.lit(True))
+    if ids.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(marks), key, "left").fillna({name: False})
+    rows = sieved(rows, ids, key, name)
+    likely = rows.where(name).drop(name).join(marks, key, "left").fillna({name: False})
+    return likely.unionByName(rows.where(~F.col(name)).withColumn(name, F.lit(False)))

@@ -3,12 +3,15 @@
 A least-squares fit needs only the count, the sums and the sums of products of its columns. These
 combine map-side, so a group of any size reaches the solver as one short array, and the solver
 handles all the groups of an Arrow batch at once.
+
+Every fit is solved about the group's own mean, so a small spread is never lost beside a large mean.
+The solver moves exact sums there without error. Groups so long that their sums would be rounded
+are summed about their mean in the first place: see ``with_anchors``.
 """
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
-from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
+from rimcast.operators.joins import lookup
+from rimcast.sources.scratch import materialize
+
 # Columns are summed in hundredths. Counts and minutes are then whole numbers, whose sums are exact
 # in any order, so the fit of a few nearly collinear games does not depend on the partitioning.
 SCALE = 100
+# A double holds every whole number up to EXACT_SUM: the squares of EXACT_ROWS values up to 231.
+EXACT_SUM = 2**53
+EXACT_ROWS = 2**24
 
 FIT = (
     StructType()
@@ -48,12 +57,24 @@ class LinearModel:
         """
         terms = ["_one", *map(_term, self.columns)]
         pairs = (sorted(pair) for pair in combinations_with_replacement(terms, 2))
-        return F.expr(f"array({', '.join(f'sum({a} * {b})' for a, b in pairs)})")
-
-    def pooled(self, sums: str) -> Column:
-        """The aggregate that adds up the ``sums`` of several groups."""
-        width = comb(len(self.columns) + 2, 2)
-        return F.expr(f"array({', '.join(f'sum({sums}[{i}])' for i in range(width))})")
+        parts = [f"sum({a} * {b})" for a, b in pairs] + [f"max({_anchor(c)})" for c in self.columns]
+        return F.expr(f"array({', '.join(parts)})")
+
+    def pooled(self, groups: DataFrame, key: str) -> DataFrame:
+        """``(key, sums)``: the ``sums`` of each key's groups, moved to one anchor and added."""
+        pairs = list(combinations_with_replacement(range(len(self.columns) + 1), 2))
+        moment = {pair: F.col("sums")[place] for place, pair in enumerate(pairs)}
+        anchors = [F.col("sums")[len(pairs) + i] for i in range(len(self.columns))]
+        n, groups = moment[0, 0], materialize(groups)
+        means = (F.sum(moment[0, i] + n * a) / F.sum(n) for i, a in enumerate(anchors, start=1))
+        centres = groups.groupBy(key).agg(F.array(*map(F.rint, means)).alias("centre"))
+        shift = [F.lit(0.0), *(a - F.col("centre")[i] for i, a in enumerate(anchors))]
+        moved = (
+            F.sum(moment[i, j] + shift[i] * moment[0, j] + shift[j] * (moment[0, i] + shift[i] * n))
+            for i, j in pairs
+        )
+        sums = F.concat(F.array(*moved), F.col("centre")).alias("sums")
+        return lookup(groups, centres, key).groupBy(key, "centre").agg(sums).drop("centre")
 
     def fit(self, sums: Column | str) -> Column:
         """The fitted ``(n_train, intercept, slopes, rmse)``.
@@ -67,9 +88,10 @@ class LinearModel:
         def solve_least_squares(groups: pa.Array) -> pa.Array:
             values = np.nan_to_num(groups.flatten().to_numpy(zero_copy_only=False))
             upper = np.triu_indices(size)
+            values, anchors = np.hsplit(values.reshape(len(groups), -1), [len(upper[0])])
             moments = np.empty((len(groups), size, size), dtype=np.longdouble)
-            moments[:, *upper] = moments[:, *upper[::-1]] = values.reshape(-1, len(upper[0]))
-            n, offset, slopes, rmse = _solve(moments, intercept)
+            moments[:, *upper] = moments[:, *upper[::-1]] = values
+            n, offset, slopes, rmse = _solve(moments, anchors, intercept)
             starts = np.arange(len(groups) + 1, dtype=np.int32) * slopes.shape[1]
             slopes = pa.ListArray.from_arrays(starts, slopes.ravel())
             return pa.StructArray.from_arrays([n, offset / SCALE, slopes, rmse / SCALE], FIT.names)
@@ -87,44 +109,84 @@ def model_columns(models: Iterable[LinearModel]) -> list[str]:
     return list(dict.fromkeys(column for model in models for column in model.columns))
 
 
+def with_anchors(
+    rows: DataFrame, source: DataFrame, key: str, models: Iterable[LinearModel]
+) -> DataFrame:
+    """Give the rows of each key with more than ``EXACT_ROWS`` rows in ``source`` its means there.
+
+    ``with_training_terms`` subtracts them, which keeps the sums small. The fit is the same about
+    any anchor, so callers that know of no such key may leave this step out.
+    """
+    means = (F.rint(F.avg(name) * SCALE).alias(_anchor(name)) for name in model_columns(models))
+    anchors = source.groupBy(key).agg(F.count("*").alias("_rows"), *means)
+    anchors = materialize(anchors.where(F.col("_rows") > EXACT_ROWS).drop("_rows"))
+    return lookup(rows, anchors, key, "left")
+
+
+def anchor_columns(rows: DataFrame) -> list[str]:
+    """The columns, if any, that ``with_anchors`` added."""
+    return [name for name in rows.columns if name.startswith(_anchor(""))]
+
+
 def with_training_terms(
     rows: DataFrame, models: Iterable[LinearModel], is_training: str = "true"
 ) -> DataFrame:
     """Add the terms that ``LinearModel.sums`` adds up; they are 0 unless ``is_training`` holds."""
+    columns, present = model_columns(models), anchor_columns(rows)
+    anchors = {c: f"nvl({_anchor(c)}, 0d)" if _anchor(c) in present else "0d" for c in columns}
     # In binary floating point 35.12 * 100 falls just short of 3512; rint takes that error off.
     # With nvl Spark knows that no term is null, and drops a hundred null checks for each row.
     terms = (
-        f"if({is_training}, nvl(rint({column} * {SCALE}e9) / 1e9, 0d), 0d) AS {_term(column)}"
-        for column in model_columns(models)
+        f"if({is_training}, nvl(rint({c} * {SCALE}e9) / 1e9 - {anchors[c]}, 0d), 0d) AS {_term(c)}"
+        for c in columns
+    )
+    return rows.selectExpr(
+        *(name for name in rows.columns if name not in present),
+        *(f"{anchors[c]} AS {_anchor(c)}" for c in columns),
+        f"if({is_training}, 1d, 0d) AS _one",
+        *terms,
     )
-    return rows.selectExpr("*", f"if({is_training}, 1d, 0d) AS _one", *terms)
 
 
 def _term(column: str) -> str:
     return f"_term_{column}"
 
 
-def _relative_error(moments: np.ndarray) -> np.ndarray:
-    """How far each group's sums may be off: hardly at all if they are whole and fit a double."""
-    sums = moments.astype(float)
-    exact = ((sums == np.rint(sums)) & (np.abs(sums) < 2**50)).all(axis=(1, 2))
-    accumulated = np.finfo(float).eps * np.clip(sums[:, 0, 0], 8, 1e6)
-    return np.where(exact, 4 * np.finfo(moments.dtype).eps, accumulated)
+def _anchor(column: str) -> str:
+    return f"_anchor_{column}"
+
+
+def _rounding_error(moments: np.ndarray) -> np.ndarray:
+    """A bound on the error in each group's sums of squared features.
+
+    Only what was added as a fraction, or on top of ``EXACT_SUM``, can have been rounded.
+    """
+    squares = np.diagonal(moments, axis1=1, axis2=2)[:, 1:-1]
+    whole = (moments == np.rint(moments)).all(axis=(1, 2))
+    rounded = np.maximum(squares - EXACT_SUM * whole[:, None], 0).sum(axis=1)
+    return rounded * np.finfo(float).eps * np.clip(moments[:, 0, 0], 8, 1e6)
+
+
+def _moved(moments: np.ndarray, by: np.ndarray) -> np.ndarray:
+    """The moment matrices of the same rows with ``by`` taken off their columns."""
+    by = np.pad(by, ((0, 0), (1, 0)))
+    moments = moments - by[:, :, None] * moments[:, :1, :]
+    return moments - by[:, None, :] * moments[:, :, :1]
 
 
-def _solve(moments: np.ndarray, intercept: bool) -> tuple[np.ndarray, ...]:
+def _solve(moments: np.ndarray, anchors: np.ndarray, intercept: bool) -> tuple[np.ndarray, ...]:
     """Counts, intercepts, slopes and errors from moment matrices of (1, features, target)."""
-    counts = moments[:, 0, 0]
+    counts, error = moments[:, 0, 0], _rounding_error(moments)
     n = np.maximum(counts, 1)
+    centre = (anchors + np.rint(moments[:, 0, 1:] / n[:, None])) * intercept
+    moments = _moved(moments, centre - anchors)
     totals = moments[:, 0, 1:] * intercept
-    products = moments[:, 1:, 1:] * n[:, None, None]
-    scatter = products - totals[:, :, None] * totals[:, None, :]
+    scatter = moments[:, 1:, 1:] * n[:, None, None] - totals[:, :, None] * totals[:, None, :]
     gram, cross = scatter[:, :-1, :-1], scatter[:, :-1, -1:]
 
     # Directions that vary less than the sums can be trusted count as not varying at all.
     spread, axes = np.linalg.eigh(gram.astype(float))
-    magnitude = np.trace(products[:, :-1, :-1], axis1=1, axis2=2)
-    noise = _relative_error(moments) * magnitude + 16 * np.finfo(float).eps * spread[:, -1]
+    noise = error * n + 16 * np.finfo(float).eps * spread[:, -1]
     weights = np.divide(1, spread, out=np.zeros_like(spread), where=spread > noise[:, None])
 
     # Solving for the remaining error again wins back the digits that squaring the data costs.
@@ -134,6 +196,7 @@ def _solve(moments: np.ndarray, intercept: bool) -> tuple[np.ndarray, ...]:
         slopes += axes @ (weights[:, :, None] * (axes.swapaxes(1, 2) @ remaining))
     slopes, cross = slopes[:, :, 0], cross[:, :, 0]
 
-    offset = (totals[:, -1] - (slopes * totals[:, :-1]).sum(axis=1)) / n
+    means = centre + totals / n[:, None]
+    offset = means[:, -1] - (slopes * means[:, :-1]).sum(axis=1)
     rmse = np.sqrt(np.maximum(scatter[:, -1, -1] - (slopes * cross).sum(axis=1), 0)) / n
     return counts.astype(np.int64), offset.astype(float), slopes.astype(float), rmse.astype(float)

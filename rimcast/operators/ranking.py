@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rimcast.sources.scratch import materialize
+
 
 def top_k(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, place: str
@@ -47,11 +49,29 @@ def later_copies(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame
     return rows.join(first_ids, row_id, "left_anti")
 
 
-def with_ordered_ids(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def with_ordered_ids(
+    rows: DataFrame, order: Sequence[str], name: str, distinct: bool = False
+) -> DataFrame:
     """Put a unique id first that rises with ``order``, then with the other columns left to right.
 
-    The ids have gaps. Write the result before using it twice, since each evaluation chooses its
-    own gaps.
+    With ``distinct``, repeated rows are dropped in the same shuffle. The ids have gaps. Write the
+    result before using it twice, since each evaluation chooses its own gaps.
     """
-    ties = [column for column in rows.columns if column not in order]
-    return rows.orderBy(*order, *ties).select(F.monotonically_increasing_id().alias(name), "*")
+    order = [*order, *(column for column in rows.columns if column not in order)]
+    ranges = rows.repartitionByRange(*order)
+    ordered = (ranges.distinct() if distinct else ranges).sortWithinPartitions(*order)
+    return ordered.select(F.monotonically_increasing_id().alias(name), "*")
+
+
+def with_consecutive_ids(rows: DataFrame, order: Sequence[str], name: str, first: int) -> DataFrame:
+    """Like ``with_ordered_ids``, but counting up from ``first`` without gaps."""
+    numbered = materialize(with_ordered_ids(rows, order, name))
+    # Such an id is its partition's number, followed by 33 bits for its place there.
+    partition, place = F.shiftright(name, 33).alias("_partition"), F.col(name) % 2**33
+    before = F.sum("count").over(Window.orderBy("_partition")) - F.col("count")
+    offsets = numbered.groupBy(partition).count().select("_partition", before.alias("_before"))
+    return (
+        numbered.select("*", partition)
+        .join(F.broadcast(offsets), "_partition")
+        .select((first + F.col("_before") + place).alias(name), *rows.columns)
+    )

@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rimcast.operators.ranking import top_k
+from rimcast.sources.scratch import materialize
 
 # Keys with more rows than this are cut. The number of cuts starts at MIN_CUTS and grows with the
 # square root of the rows, so that neither the pieces nor the list of them gets large.
 FREQUENT_ROWS = 2**15
 MIN_CUTS = 12
-# Bounds on what is collected and broadcast. A key that misses the first bound runs uncut, and
-# then holds less than 1/MAX_CUT_KEYS of the rows.
-MAX_CUT_KEYS = 10_000
+# The bound on what is collected and broadcast. Half as many pieces are aimed at, and as many keys
+# are cut. So a key that is not among the largest is no longer than a piece, and needs no cut.
 MAX_CUTS = 200_000
 
 TrailingColumns = Callable[[WindowSpec], Mapping[str, Column]]
@@ -29,18 +29,23 @@ TrailingColumns = Callable[[WindowSpec], Mapping[str, Column]]
 class Sequences:
     """The rows of each ``key`` in ascending ``order``, which must be unique and never null.
 
-    Making one runs a count per key to find the frequent keys. ``rows`` is read a few more times
-    for those keys alone, so it should be a stored table or close to one.
+    Making one runs a count per key to find the frequent keys. If there are any, ``rows`` is read
+    once more for a narrow copy of their rows, so it should be a stored table or close to one.
     """
 
     def __init__(self, rows: DataFrame, key: str, order: Sequence[str]):
         self.rows, self.key, self.order = rows, key, list(order)
         counts = rows.groupBy(key).count().where(F.col("count") > FREQUENT_ROWS)
-        largest = counts.orderBy(F.desc("count")).limit(MAX_CUT_KEYS)
-        self.frequent: dict[object, int] = dict(largest.collect())
-        self._is_frequent = F.col(key).isin(list(self.frequent))
+        self._largest = counts.orderBy(F.desc("count")).limit(MAX_CUTS // 2).toArrow()
+        self.frequent: dict[object, int] = dict(zip(*self._largest.to_pydict().values()))
         growth = isqrt(sum(self.frequent.values()) // FREQUENT_ROWS)
         self._max_cuts = min(2 * MIN_CUTS * growth, MAX_CUTS)
+        self._cuts: DataFrame | None = None
+
+    def frequent_rows(self) -> DataFrame:
+        """The rows of the frequent keys."""
+        keys = self.rows.sparkSession.createDataFrame(self._largest)
+        return self.rows.join(F.broadcast(keys), self.key, "left_semi")
 
     def numbered(
         self, totals: Sequence[str] = (), trailing: TrailingColumns | None = None, reach: int = 0
@@ -48,13 +53,13 @@ class Sequences:
         """The rows with ``idx``, their place from 0, and ``n``, the number of rows of their key.
 
         Each column ``c`` of ``totals`` gains ``c_total``, its sum up to and including the row.
-        ``trailing`` receives the ordered window and returns more columns by name; their frames
-        may start up to ``reach`` rows back. The column ``piece`` is there for ``join``.
+        ``trailing`` receives the ordered window and returns more columns by name. They may read
+        the order and ``totals`` of up to ``reach`` rows back. The column ``piece`` is for ``join``.
         """
         amounts = {f"{name}_total": F.coalesce(name, F.lit(0)) for name in totals}
         amounts["_place"] = F.lit(1)
         if self.frequent:
-            rows = self._by_piece(amounts, trailing, reach)
+            rows = self._by_piece(totals, amounts, trailing, reach)
         else:
             window = Window.partitionBy(self.key).orderBy(*self.order)
             rows = _windowed(self.rows, window, amounts, trailing).withColumn("piece", F.lit(0))
@@ -67,18 +72,26 @@ class Sequences:
         """
         if not self.frequent:
             return numbered.join(table, self.key)
-        last_piece = F.when(self._is_frequent, self._max_cuts).otherwise(0)
-        copies = table.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
+        pieces = F.sequence(F.lit(0), F.coalesce(F.array_size("_cuts"), F.lit(0)))
+        copies = table.join(self._cuts, self.key, "left").select(
+            *table.columns, F.explode(pieces).alias("piece")
+        )
         return numbered.join(copies, [self.key, "piece"])
 
     def _by_piece(
-        self, amounts: Mapping[str, Column], trailing: TrailingColumns | None, reach: int
+        self,
+        totals: Sequence[str],
+        amounts: Mapping[str, Column],
+        trailing: TrailingColumns | None,
+        reach: int,
     ) -> DataFrame:
         piece = [self.key, "piece"]
-        rows = self._with_pieces().withColumn("_own", F.lit(True))
-        cut_rows = rows.where(self._is_frequent)
+        cut_rows = materialize(self.frequent_rows().select(self.key, *self.order, *totals))
+        self._cuts = F.broadcast(materialize(self._sampled_cuts(cut_rows)))
+        cut_rows = self._with_pieces(cut_rows)
+        rows = self._with_pieces(self.rows).withColumn("_own", F.lit(True))
         if reach:
-            rows = rows.unionByName(self._lead_in(cut_rows, reach))
+            rows = rows.unionByName(self._lead_in(cut_rows, reach), allowMissingColumns=True)
 
         own_amounts = {name: F.when(F.col("_own"), amount) for name, amount in amounts.items()}
         window = Window.partitionBy(*piece).orderBy(*self.order)
@@ -93,7 +106,7 @@ class Sequences:
             F.sum("_place").over(_whole(in_order)).alias("n"),
             *(F.sum(name).over(earlier).alias(name) for name in amounts),
         )
-        # One row per piece, so MAX_CUTS + MAX_CUT_KEYS at most.
+        # One row per piece, so fewer than twice MAX_CUTS.
         carry = F.broadcast(pieces.select(*piece, carried.alias("_carry")))
         whole = {name: F.col(name) + F.coalesce(f"_carry.{name}", F.lit(0)) for name in amounts}
         return (
@@ -102,18 +115,22 @@ class Sequences:
             .drop("_own", "_carry")
         )
 
-    def _with_pieces(self) -> DataFrame:
-        """Add ``piece``: how many of its key's cuts lie at or before the row."""
+    def _sampled_cuts(self, frequent_rows: DataFrame) -> DataFrame:
+        """``(key, _cuts)``: positions drawn by hash, ``MAX_CUTS`` at most for all keys together."""
         rows_per_cut = 2 * sum(self.frequent.values()) // self._max_cuts
-        position, draw = F.struct(*self.order), F.xxhash64(self.key, *self.order)
-        cuts = (
-            self.rows.where(self._is_frequent & (draw % rows_per_cut == 0))
+        draw = F.xxhash64(self.key, *self.order)
+        return (
+            frequent_rows.where(draw % rows_per_cut == 0)
             .orderBy(draw, self.key, *self.order)
             .limit(self._max_cuts)
             .groupBy(self.key)
-            .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+            .agg(F.sort_array(F.collect_list(F.struct(*self.order))).alias("_cuts"))
         )
-        rows = self.rows.join(F.broadcast(cuts), self.key, "left").withColumn("piece", F.lit(0))
+
+    def _with_pieces(self, rows: DataFrame) -> DataFrame:
+        """Add ``piece``: how many of its key's cuts lie at or before the row."""
+        position = F.struct(*self.order)
+        rows = rows.join(self._cuts, self.key, "left").withColumn("piece", F.lit(0))
         # A binary search, one projection per bit, so that it stays in generated code.
         for bit in reversed(range(self._max_cuts.bit_length())):
             further = F.col("piece") + 2**bit

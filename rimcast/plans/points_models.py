@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from rimcast.functions.scoring import position_group
 from rimcast.operators.holdout import mark_held_out
-from rimcast.operators.least_squares import with_training_terms
+from rimcast.operators.least_squares import anchor_columns, with_anchors, with_training_terms
 from rimcast.operators.sequences import Sequences
 from rimcast.plans.game_log import careers, played
-from rimcast.plans.projections import HELD_OUT_SHARE, POINTS
+from rimcast.plans.projections import HELD_OUT_SHARE, POINTS, numbered_for_fits
 from rimcast.plans.rosters import first_positions
 from rimcast.sources.scratch import materialize
 
@@ -22,7 +22,8 @@ def split_games(games: DataFrame) -> DataFrame:
 
 
 def _split(sequences: Sequences) -> DataFrame:
-    return mark_held_out(sequences.numbered(), HELD_OUT_SHARE, sequences.frequent.values())
+    numbered = numbered_for_fits(sequences, ["pts"])
+    return mark_held_out(numbered, HELD_OUT_SHARE, sequences.frequent.values())
 
 
 def _without_noise(value: Column) -> Column:
@@ -55,8 +56,8 @@ def player_coefficients(games: DataFrame) -> DataFrame:
 def holdout_errors(games: DataFrame) -> DataFrame:
     """Each model's mean absolute error on its held-out games, beside that of the training mean."""
     sequences = careers(played(games))
-    columns = ("player_name", "piece", "held_out", *POINTS.columns)
-    split = materialize(_split(sequences).select(*columns))
+    split, columns = _split(sequences), ("player_name", "piece", "held_out", *POINTS.columns)
+    split = materialize(split.select(*columns, *anchor_columns(split)))
     tested = sequences.join(split.where("held_out"), _player_fits(split))
 
     def error_of(prediction: Column) -> Column:
@@ -75,18 +76,15 @@ def position_coefficients(games: DataFrame, rosters: DataFrame) -> DataFrame:
 
     The sums are taken per player first, so the join with the roster moves no game rows.
     """
+    games = played(games)
     per_player = (
-        with_training_terms(played(games), [POINTS])
+        with_training_terms(with_anchors(games, games, "player_name", [POINTS]), [POINTS])
         .groupBy(F.col("player_name").alias("player"))
         .agg(POINTS.sums().alias("sums"))
     )
     positions = first_positions(rosters, "player")
     groups = positions.select("player", position_group(F.col("pos")).alias("pos_group")).dropna()
-    per_group = (
-        per_player.join(groups, "player")
-        .groupBy("pos_group")
-        .agg(POINTS.pooled("sums").alias("sums"))
-    )
+    per_group = POINTS.pooled(per_player.join(groups, "player").drop("player"), "pos_group")
     return per_group.withColumn("fit", POINTS.fit("sums")).select(
         "pos_group",
         F.col("fit.n_train").alias("n_rows"),

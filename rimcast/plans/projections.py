@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimcast.functions.scoring import dashboard_blend, missed_shots
+from rimcast.operators import least_squares
 from rimcast.operators.holdout import mark_held_out
 from rimcast.operators.least_squares import LinearModel, model_columns, with_training_terms
+from rimcast.operators.sequences import Sequences
 from rimcast.plans.game_log import careers, played
 from rimcast.plans.rosters import for_listed
 from rimcast.schemas import RATE_CELLS
@@ -41,6 +43,16 @@ STATS = ("pts", "trb", "ast")
 HELD_OUT_SHARE = Fraction("0.2")
 
 
+def numbered_for_fits(sequences: Sequences, measures: Sequence[str]) -> DataFrame:
+    """The numbered games of all careers, those of very long ones with anchors for their sums."""
+    numbered = sequences.numbered()
+    if max(sequences.frequent.values(), default=0) <= least_squares.EXACT_ROWS:
+        return numbered
+    games = sequences.frequent_rows().withColumns(missed_shots())
+    models = [model for measure in measures for model in MODELS[measure]]
+    return least_squares.with_anchors(numbered, games, "player_name", models)
+
+
 def project(
     numbered: DataFrame,
     keys: Sequence[str],
@@ -58,7 +70,8 @@ def project(
     models = [model for measure in measures for model in MODELS[measure]]
     columns = model_columns(models)
     derived = {name: misses for name, misses in missed_shots().items() if name in columns}
-    games = numbered.withColumns(derived).select(*keys, "idx", "n", *columns)
+    anchors = least_squares.anchor_columns(numbered)
+    games = numbered.withColumns(derived).select(*keys, "idx", "n", *columns, *anchors)
     split = mark_held_out(_in_spans(games, recent), share, lengths)
     spans = (
         with_training_terms(split, models, "NOT held_out")
@@ -109,8 +122,8 @@ def player_projections(
 ) -> DataFrame:
     """The projections of every ``player_name`` that has games with a known time played."""
     sequences = careers(played(games))
-    lengths = sequences.frequent.values()
-    return project(sequences.numbered(), ["player_name"], measures, recent, lengths=lengths)
+    numbered, lengths = numbered_for_fits(sequences, measures), sequences.frequent.values()
+    return project(numbered, ["player_name"], measures, recent, lengths=lengths)
 
 
 def fantasy_table(projected: DataFrame, rosters: DataFrame) -> DataFrame:

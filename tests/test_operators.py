@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rimcast.operators import holdout, sequences
+from rimcast.operators import holdout, joins, least_squares, sequences
 from rimcast.operators.components import component_roots
 from rimcast.operators.joins import lookup
-from rimcast.operators.least_squares import LinearModel, with_training_terms
-from rimcast.operators.ranking import with_ordered_ids
+from rimcast.operators.least_squares import LinearModel, with_anchors, with_training_terms
+from rimcast.operators.ranking import with_consecutive_ids, with_ordered_ids
 from rimcast.operators.sequences import Sequences
 from tests.support.data import assert_same_rows, frame, records
 from tests.support.plain_models import grouped, held_out, mersenne_twister
@@ -21,7 +21,7 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {"FREQUENT_ROWS": 16}, {"FREQUENT_ROWS": 16, "MAX_CUT_KEYS": 1, "MAX_CUTS": 3}],
+    [{}, {"FREQUENT_ROWS": 16}, {"FREQUENT_ROWS": 16, "MAX_CUTS": 3}],
     ids=["uncut", "cut", "bounds reached"],
 )
 def test_sequences_are_exact_wherever_the_cuts_fall(spark, monkeypatch, limits):
@@ -123,12 +123,44 @@ def test_least_squares_gives_the_smallest_norm_fit(spark, intercept):
         assert fits[key].rmse == pytest.approx(rmse, abs=1e-4)
 
 
-def test_a_few_rows_still_decide_the_fit_among_millions_of_copies(spark):
-    rows = spark.range(5_000_000).selectExpr("if(id = 0, 35.13, 35.12) a", "if(id = 1, 3, 2) b")
+@pytest.mark.parametrize("millions", [5, 30, 100])
+def test_a_few_rows_still_decide_the_fit_among_millions_of_copies(spark, millions):
+    rows = spark.range(millions * 10**6).selectExpr(
+        "if(id = 0, 35.13d, 35.12d) a", "if(id = 1, 3, 2) b"
+    )
     model = LinearModel("y", ("a", "b"))
     terms = with_training_terms(rows.selectExpr("*", "2 * a - 3 * b + 1 AS y"), [model])
     fit = terms.agg(model.sums().alias("s")).select(model.fit("s")).first()[0]
-    assert [fit.intercept, *fit.slopes] == pytest.approx([1, 2, -3], rel=1e-3)
+    assert [fit.intercept, *fit.slopes] == pytest.approx([1, 2, -3], rel=1e-9)
+
+
+def test_anchors_keep_the_fit_where_plain_sums_would_be_rounded(spark, monkeypatch):
+    monkeypatch.setattr(least_squares, "EXACT_ROWS", 1000)
+    model = LinearModel("y", ("a", "b"))
+    rows = spark.range(300_000).selectExpr(
+        "if(id < 5, 2, id % 2) key",
+        "if(id = 7, 90000.13d, 90000.12d) a",
+        "if(id IN (1, 9), 3, 2) b",
+    )
+    rows = rows.selectExpr("*", "round(2 * a - 3 * b + 1, 2) AS y")
+    terms = with_training_terms(with_anchors(rows, rows, "key", [model]), [model])
+    sums = terms.groupBy("key").agg(model.sums().alias("sums"), F.lit(0).alias("all"))
+    for group in (sums.where("key = 1"), model.pooled(sums, "all")):
+        fit = group.select(model.fit("sums")).first()[0]
+        assert [fit.intercept, *fit.slopes] == pytest.approx([1, 2, -3], rel=1e-6)
+
+
+@pytest.mark.parametrize("limit", [joins.MAX_BROADCAST_ROWS, 8], ids=["broadcast", "sieve"])
+def test_exactly_the_listed_ids_are_flagged(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    found = joins.flagged(spark.range(2000), spark.range(0, 3000, 7), "listed").collect()
+    assert sorted(map(tuple, found)) == [(number, number % 7 == 0) for number in range(2000)]
+
+
+def test_consecutive_ids_have_no_gaps_between_partitions(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    numbered = with_consecutive_ids(spark.range(500).selectExpr("-id AS x"), ["x"], "id", first=7)
+    assert sorted(map(tuple, numbered.collect())) == list(enumerate(range(-499, 1), start=7))
 
 
 def test_components_join_long_chains_and_large_hubs(spark):
