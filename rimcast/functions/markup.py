@@ -22,8 +22,6 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 
 # Classes of the rows that repeat or group a table's headings and hold no data.
 HEADING_ROW_CLASSES = {"over_header", "thead"}
-# The widest colspan that the HTML standard honours.
-MAX_COLSPAN = 1000
 
 _FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
 _NOT_MARKUP = re.compile(
@@ -45,10 +43,14 @@ _ANCHOR = re.compile(r"<a[\s/]([^<>]*)>", _FLAGS)
 _TABLE_EDGE = re.compile(r"<(/?)table(?=[\s/>])([^<>]*)>", _FLAGS)
 _ROW_EDGE = re.compile(r"<(/?t(?:r|head|body|foot))(?=[\s/>])([^<>]*)>", _FLAGS)
 _CELL_EDGE = re.compile(r"<(/?t(?:[dhr]|head|body|foot|able))(?=[\s/>])([^<>]*)>", _FLAGS)
-_CELL = re.compile(r"<t[dh](?=[\s/>])([^<>]*)>([^<]*+(?:<(?!/?t[dh][\s/>])[^<]*+)*+)", _FLAGS)
+_CELL = re.compile(
+    r"(?:<t[dh](?=[\s/>])([^<>]*)>|\0)([^<]*+(?:<(?!/?t[dh][\s/>])[^<]*+)*+)", _FLAGS
+)
+_POSITIVE = re.compile(r"\s*\+?0*([1-9][0-9]{0,9})\s*", _FLAGS)
 
 # Most cells follow each other with just these tags between them. Marking such seams with a single
-# character lets a whole run of cells be read at once, which is several times faster.
+# character lets a whole run of cells be read at once, which is several times faster. Outside a
+# cell, the mark starts one.
 _SEAM, _SEAM_MARK = "</td><td>", "\0"
 
 _TEXTS = ArrayType(StringType())
@@ -59,16 +61,18 @@ def links(html: Column) -> Column:
     return _per_page(_links, _TEXTS, html)
 
 
-def tables(html: Column, id_pattern: str = ".+") -> Column:
+def tables(html: Column, id_pattern: str = ".+", cells_read: int | None = None) -> Column:
     """A map from table id to ``(headings, rows)``, for the ids that match ``id_pattern`` in full.
 
     Of several tables with one id the first counts. ``headings`` is the last row of the table's
     head. ``rows`` holds the other rows, footer included, without those that repeat headings. A
-    cell that spans n columns appears n times and an empty cell is null.
+    cell that spans n columns appears n times and an empty cell is null. A caller that reads only
+    a row's first ``cells_read`` cells and its last may say so, and is spared the copies between.
     """
     wanted = re.compile(id_pattern, re.DOTALL)
     table = StructType().add("headings", _TEXTS).add("rows", ArrayType(_TEXTS))
-    return _per_page(lambda page: _tables(page, wanted), MapType(StringType(), table), html)
+    by_id = MapType(StringType(), table)
+    return _per_page(lambda page: _tables(page, wanted, cells_read), by_id, html)
 
 
 def cells_of_class(html: Column, name: str) -> Column:
@@ -79,7 +83,12 @@ def cells_of_class(html: Column, name: str) -> Column:
 
 def section(html: Column, selector: str) -> Column:
     """The markup inside the element that a chain such as "#content .filter" leads to, or null."""
-    return _per_page(lambda page: _section(page, selector.split()), StringType(), html)
+    return _per_page(lambda page: section_of(page, selector), StringType(), html)
+
+
+def section_of(page: str, selector: str) -> str | None:
+    """The ``section`` of one page. An empty selector stands for the whole page."""
+    return _section(page, selector.split())
 
 
 def has_content(html: Column) -> Column:
@@ -142,7 +151,7 @@ def _edges(pattern: re.Pattern, markup: str) -> zip:
     return zip(map(str.lower, parts[1::3]), parts[2::3], parts[3::3])
 
 
-def _tables(page: str, wanted: re.Pattern) -> list[tuple[str, dict]]:
+def _tables(page: str, wanted: re.Pattern, cells_read: int | None) -> list[tuple[str, dict]]:
     page = _markup(page.replace(_SEAM_MARK, "").replace(_SEAM, _SEAM_MARK))
     closed, still_open = [], []
     for place, (closing, attributes, following) in enumerate(_edges(_TABLE_EDGE, page)):
@@ -156,11 +165,11 @@ def _tables(page: str, wanted: re.Pattern) -> list[tuple[str, dict]]:
     found = {}
     for _, table_id, content in sorted(closed):
         if table_id not in found and wanted.fullmatch(table_id):
-            found[table_id] = _table("".join(content))
+            found[table_id] = _table("".join(content), cells_read)
     return list(found.items())
 
 
-def _table(content: str) -> dict:
+def _table(content: str, cells_read: int | None) -> dict:
     heading, rows, in_head = None, [], False
     for tag, attributes, following in _edges(_ROW_EDGE, content):
         if tag not in ("tr", "/tr"):
@@ -168,20 +177,26 @@ def _table(content: str) -> dict:
         elif tag == "tr" and in_head:
             heading = following
         elif tag == "tr" and HEADING_ROW_CLASSES.isdisjoint(_classes(attributes)):
-            rows.append(_row(following))
-    return {"headings": None if heading is None else _row(heading), "rows": rows}
+            rows.append(_row(following, cells_read))
+    return {"headings": None if heading is None else _row(heading, cells_read), "rows": rows}
 
 
-def _row(content: str) -> list[str | None]:
+def _row(content: str, cells_read: int | None) -> list[str | None]:
     values = []
     for attributes, inner in _CELL.findall(content):
         run = _text(inner).split(_SEAM_MARK)
-        if attributes and (span := _attribute(attributes, "colspan").strip()).isdecimal():
-            values += run[:1] * (int(min(float(span), MAX_COLSPAN)) - 1)
+        if attributes and (span := _colspan(attributes)) > 1:
+            values += run[:1] * (min(span, cells_read or span) - 1)
         values += run
     return [value.strip() or None for value in values]
 
 
+def _colspan(attributes: str) -> int:
+    """The columns that a cell spans: one, unless it names a positive integer of 32 bits."""
+    span = _POSITIVE.fullmatch(_attribute(attributes, "colspan"))
+    return int(span[1]) if span and int(span[1]) < 2**31 else 1
+
+
 def _classes(attributes: str) -> list[str]:
     return _attribute(attributes, "class").split()
 
@@ -206,9 +221,9 @@ def _section(page: str, steps: list[str]) -> str | None:
     if not steps:
         return page
     blanked = _NOT_MARKUP.sub(_blanks, page)
-    attribute = {"#": "id", ".": "class"}[steps[0][0]]
+    by_id, wanted = steps[0].startswith("#"), steps[0][1:]
     for start in _START_TAG.finditer(blanked):
-        if steps[0][1:] in _attribute(start[2], attribute).split():
+        if wanted in ([_attribute(start[2], "id")] if by_id else _classes(start[2])):
             edges, depth = re.compile(rf"<(/?){re.escape(start[1])}[\s/>]", _FLAGS), 1
             for edge in edges.finditer(blanked, start.end()):
                 depth += -1 if edge[1] else 1

@@ -17,11 +17,11 @@ TEAM_TABLES = {
 
 def audit(team_pages: DataFrame) -> DataFrame:
     """The team pages with their ``tables``, and a ``status`` that tells if there is a roster."""
-    has_roster = F.map_contains_key("tables", "roster")
+    has_roster, widest = F.map_contains_key("tables", "roster"), len(TEAM_TABLES["roster"])
     return (
         team_pages.withColumn("file_name", file_name(F.col("path")))
         .where(F.col("file_name").endswith(".html"))
-        .withColumn("tables", markup.tables(F.col("html"), "|".join(TEAM_TABLES)))
+        .withColumn("tables", markup.tables(F.col("html"), "|".join(TEAM_TABLES), widest))
         .withColumn("status", F.when(has_roster, "ok").otherwise("no_roster"))
         .withColumn("html", F.when(~has_roster, F.col("html")))
     )

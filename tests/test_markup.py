@@ -39,10 +39,21 @@ def test_only_wanted_and_closed_tables_are_read(spark):
     assert rows_by_table(spark, html, id_pattern="a|b") == {"a": [["1"]]}
 
 
-def test_colspans_that_make_no_sense_cannot_blow_up_a_row(spark):
-    rows = "".join(f'<tr><td colspan="{span}">x</td><td>y' for span in ("0", "-2", "a", "9" * 30))
+def test_every_colspan_that_is_a_positive_integer_is_honoured(spark):
+    spans = {"0": 1, "-2": 1, "a": 1, "9" * 30: 1, str(2**31): 1, " +03 ": 3, "1500": 1500}
+    rows = "".join(f'<tr><td colspan="{span}">x</td><td>y' for span in spans)
     found = rows_by_table(spark, f"<table id=t>{rows}</table>")["t"]
-    assert [len(row) for row in found] == [2, 2, 2, markup.MAX_COLSPAN + 1]
+    assert found == [["x"] * width + ["y"] for width in spans.values()]
+
+
+def test_a_reader_of_the_first_and_last_cells_is_spared_a_huge_colspan(spark):
+    html = "<table id=t><tr><td>a<td colspan=2000000000>x<td>y</table>"
+    assert rows_by_table(spark, html, cells_read=3) == {"t": [["a", "x", "x", "x", "y"]]}
+
+
+def test_a_stray_end_tag_loses_no_cell(spark):
+    html = "<table id=t><tr><th>a</th></td><td>b</td><td>c</td><tr></td><td>d</table>"
+    assert rows_by_table(spark, html) == {"t": [["a", "b", "c"], ["d"]]}
 
 
 def test_a_section_is_cut_out_with_its_nested_elements(spark):
@@ -68,7 +79,7 @@ CELLS = st.builds(
     st.sampled_from(["td", "td", "th", "TD"]),
     st.sampled_from(["", "", " colspan=2", " class='x left'", ' title="a>b" class="lefty"']),
     st.lists(st.sampled_from(CONTENTS)).map("".join),
-    st.sampled_from(["</td>", "</td>", "", "</td> "]),
+    st.sampled_from(["</td>", "</td>", "", "</td> ", "</td></td>"]),
 )
 ROWS = st.builds(
     "{}{}{}".format,
