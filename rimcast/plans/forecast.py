@@ -27,8 +27,6 @@ FEATURES = {
 }
 # An opponent's record is shrunk towards 0 as if it had this many more average rows.
 OPPONENT_PRIOR_ROWS = 50
-# No name weighs more than this many games in training, so a placeholder cannot dominate it.
-MAX_CAREER_WEIGHT = 200
 PENALTY = 0.01
 
 
@@ -47,7 +45,6 @@ def examples(games: DataFrame) -> DataFrame:
             "fantasy_all AS baseline",
             "fantasy - fantasy_all AS surprise",
             "idx = n - 1 AS is_target",
-            f"least(1d, {MAX_CAREER_WEIGHT} / n) AS weight",
             *(f"float({formula}) AS {name}" for name, formula in FEATURES.items()),
         )
     )
@@ -68,12 +65,10 @@ def _opponent_records(rows: DataFrame) -> DataFrame:
 
 def train(examples: DataFrame) -> LinearRegressionModel | None:
     """Fit on the examples that are history. None if there are none."""
-    history = examples.where("NOT is_target").select("features", "surprise", "weight")
+    history = examples.where("NOT is_target").select("features", "surprise")
     if history.isEmpty():
         return None
-    return LinearRegression(
-        labelCol="surprise", weightCol="weight", regParam=PENALTY, solver="normal"
-    ).fit(history)
+    return LinearRegression(labelCol="surprise", regParam=PENALTY, solver="normal").fit(history)
 
 
 def forecasts(examples: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
