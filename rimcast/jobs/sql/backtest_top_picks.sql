@@ -9,19 +9,16 @@ WITH options AS (
     WINDOW career AS (PARTITION BY player_name ORDER BY game_no)
     QUALIFY lag(game_date) OVER career < game_date
 ),
-ranked AS (
-    SELECT
-        *,
-        row_number() OVER (PARTITION BY game_date ORDER BY expected DESC, player_name) <= 10
-            AS picked,
-        row_number() OVER (PARTITION BY game_date ORDER BY fantasy DESC, player_name) <= 10 AS best
-    FROM options
+picked AS (
+    SELECT * FROM options
+    QUALIFY row_number() OVER (PARTITION BY game_date ORDER BY expected DESC, player_name) <= 10
 )
 SELECT
     game_date,
-    count(*) FILTER (picked) AS n_picks,
-    count(*) FILTER (picked AND best) AS n_hits,
-    avg(fantasy) FILTER (picked) AS picked_mean,
-    avg(fantasy) FILTER (best) AS best_mean
-FROM ranked
+    count(picked.fantasy) AS n_picks,
+    count(picked.fantasy + best.place) AS n_hits,
+    avg(picked.fantasy) AS picked_mean,
+    avg(best.fantasy) AS best_mean
+FROM picked
+FULL JOIN ($stream_daily_leaders) AS best USING (game_date, player_name)
 GROUP BY game_date

@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 
 from rimcast.functions.scoring import against_defence, backtest_blend, strict_position_group
 from rimcast.operators.holdout import long_lengths
-from rimcast.operators.joins import lookup
+from rimcast.operators.joins import lookup, sieved
 from rimcast.plans import defence
 from rimcast.plans.game_log import GAME_ORDER, MEASURES, careers, latest_date, played
-from rimcast.plans.projections import STATS, project
+from rimcast.plans.projections import STATS, numbered_for_fits, project
 from rimcast.plans.rosters import first_positions, for_listed
 from rimcast.sources.scratch import materialize
 
 # History is shorter than the log, so less of it is held out than for the dashboard.
 HELD_OUT_SHARE = Fraction("0.15")
 
+# Of most dates, this many last rows hold all that the defence ratings will use.
+SHORTLIST_ROWS = 8 * defence.ROWS_PER_DATE
+
 _CANDIDATE = ["player_name", "eval_date"]
 
 
@@ -77,17 +80,39 @@ class Replay:
         """The set-aside games on the evaluation dates, with projections if there is history."""
         targets = self._last_games.where("game_date = eval_date")
         sizes = targets.select(*_CANDIDATE, "n")
-        sequences = careers(self._games)
-        history = sequences.join(sequences.numbered().drop("n"), sizes).where("idx < n")
+        sequences = careers(sieved(self._games, targets, "player_name", "wanted").where("wanted"))
+        numbered = numbered_for_fits(sequences, measures).drop("n")
+        history = sequences.join(numbered, sizes).where("idx < n")
         lengths = long_lengths(sizes) if sequences.frequent else []
         projected = project(history, _CANDIDATE, measures, share=HELD_OUT_SHARE, lengths=lengths)
         return targets.join(projected, _CANDIDATE, "left")
 
+    def _contenders(self) -> DataFrame:
+        """The rows that can be among the last history rows of their day, flagged if ``set_aside``.
+
+        A day's shortlist is cut in the tasks that read the log. It is enough wherever it holds as
+        many rows that are never set aside as the ratings take. Only the other days, on which
+        nearly everyone played a last game, are looked up in full.
+        """
+        last_games = self._last_games.selectExpr(*_CANDIDATE, "row_id AS last_id", "next_period")
+        rows = self._by_period.select(*_CANDIDATE, *GAME_ORDER, "opponent", "mp", *MEASURES)
+
+        def flagged(some: DataFrame) -> DataFrame:
+            is_last = F.col("row_id") == F.col("last_id")
+            return lookup(some, last_games, _CANDIDATE).withColumn("set_aside", is_last)
+
+        shortlists = materialize(flagged(defence.last_rows_of_dates(rows, SHORTLIST_ROWS)))
+        is_thin = (F.count("*") == SHORTLIST_ROWS) & (
+            F.count_if(~F.col("set_aside")) < defence.ROWS_PER_DATE
+        )
+        days = shortlists.groupBy("game_date").agg(is_thin.alias("is_thin")).where("is_thin")
+        on_thin_day = F.col("game_date").isin([day.game_date for day in days.collect()])
+        return shortlists.where(~on_thin_day).unionByName(flagged(rows.where(on_thin_day)))
+
     def impact(self, rosters: DataFrame) -> DataFrame:
         """The defence ratings on each evaluation date, from the last history rows of each day."""
-        set_aside = self._last_games.select("row_id", "next_period", F.lit(True).alias("is_last"))
-        since = F.when(F.col("is_last"), F.col("next_period")).otherwise(F.col("eval_date"))
-        history = self._by_period.join(set_aside, "row_id", "left").withColumn("eval_date", since)
+        since = F.when(F.col("set_aside"), F.col("next_period")).otherwise(F.col("eval_date"))
+        history = self._contenders().withColumn("eval_date", since)
 
         def last_of_days(rows: DataFrame) -> DataFrame:
             return defence.last_rows_of_dates(rows, defence.ROWS_PER_DATE, by=["eval_date"])

@@ -7,7 +7,7 @@ from rimcast.functions.scoring import RANK_DECIMALS, backtest_blend, dashboard_b
 from rimcast.operators.least_squares import LinearModel, with_training_terms
 from rimcast.operators.ranking import top_k
 from rimcast.plans.game_log import careers
-from rimcast.plans.player_stats import variation
+from rimcast.plans.player_stats import daily_leaders, variation
 from rimcast.sources.scratch import materialize
 
 RECENT = (10, 5)
@@ -84,27 +84,27 @@ def baseline_errors(games: DataFrame) -> DataFrame:
 def pick_results(games: DataFrame, k: int) -> DataFrame:
     """For each date, how the ``k`` players in best form did, beside the ``k`` who really did best.
 
-    Players without an earlier game cannot be picked. Of a name's rows on one date the first
-    counts, so its form holds nothing of that date.
+    Players without an earlier game cannot be picked, but can be among the best. A pick scores
+    what the name's first row of the date does, so its form holds nothing of that date. It is a
+    hit if the name is among the date's leaders.
     """
     expected = F.round(dashboard_blend(*map(F.col, BLEND.features)), RANK_DECIMALS)
-    options = materialize(
+    options = (
         before_each_game(games, "fantasy")
         .where("previous_date < game_date")
         .select("game_date", "player_name", "fantasy", expected.alias("expected"))
     )
+    picks = top_k(options, ["game_date"], [F.desc("expected"), "player_name"], k, "place")
     picked, best = (
-        top_k(options, ["game_date"], [F.desc(score), "player_name"], k, "place").select(
-            "game_date", "player_name", F.col("fantasy").alias(name)
-        )
-        for name, score in (("picked", "expected"), ("best", "fantasy"))
+        rows.select("game_date", "player_name", F.col("fantasy").alias(name))
+        for name, rows in (("picked", picks), ("best", daily_leaders(games, k)))
     )
     return (
         picked.join(best, ["game_date", "player_name"], "full")
         .groupBy("game_date")
         .agg(
             F.count("picked").alias("n_picks"),
-            F.count_if(F.col("picked") == F.col("best")).alias("n_hits"),
+            F.expr("count(picked, best) AS n_hits"),
             F.avg("picked").alias("picked_mean"),
             F.avg("best").alias("best_mean"),
         )
