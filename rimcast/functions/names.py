@@ -1,5 +1,7 @@
 """One spelling per player, so that box scores, rosters and injury reports join by name."""
 
+import unicodedata
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -35,6 +37,13 @@ def plain_spelling(names: pa.Array) -> pa.Array:
     return plain
 
 
+@F.arrow_udf(StringType())
+def composed(names: pa.Array) -> pa.Array:
+    """A name in Unicode's composed form, which is the same however its accents were typed."""
+    forms = [name and unicodedata.normalize("NFC", name) for name in names.to_pylist()]
+    return pa.array(forms, pa.string())
+
+
 def without_two_way_suffix(name: Column) -> Column:
     """A roster name without its final "(TW)"."""
     return F.regexp_replace(name, TWO_WAY_SUFFIX, "")

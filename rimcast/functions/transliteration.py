@@ -1,30 +1,31 @@
 """ASCII spellings of names in any script.
 
-Cyrillic and Greek follow the spellings that are usual in sports reporting. Other alphabets and
-syllabaries are read from the Unicode names of their characters, which gives a stable and roughly
-phonetic form. A letter whose name holds no sound, such as a Chinese character, is written as its
-code point, so that different players never fall together as an empty name.
+Latin, Cyrillic and Greek are written letter for letter from fixed tables. Everything else gets a
+fallback form, which is stable but seldom the spelling that box scores use. Other alphabets and
+syllabaries are read from the Unicode names of their characters. A letter whose name holds no sound,
+such as a Chinese character, is written as its code point, so that players never fall together.
 """
 
 import re
 import unicodedata
 
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from rimcast.functions.names import PLAIN_LETTERS
+from rimcast.functions.names import PLAIN_LETTERS, plain_spelling
 
-# Lower-case letters and punctuation, each followed by its usual ASCII form.
+# Letters and punctuation, each followed by its ASCII form. Capitals follow their small letters.
 _LATIN = "œ:oe þ:th ð:d ı:i ħ:h ŋ:ng ə:a"
 _CYRILLIC = (
-    "а:a б:b в:v г:g д:d е:e ё:e ж:zh з:z и:i й:i к:k л:l м:m н:n о:o п:p р:r с:s т:t у:u ф:f "
-    "х:kh ц:ts ч:ch ш:sh щ:shch ъ: ы:y ь: э:e ю:yu я:ya ђ:dj є:ye і:i ї:yi ј:j љ:lj њ:nj ћ:c "
-    "џ:dz ґ:g"
+    "а:a б:b в:v г:g д:d е:e ж:zh з:z и:i й:i к:k л:l м:m н:n о:o п:p р:r с:s т:t у:u ф:f х:kh "
+    "ц:ts ч:ch ш:sh щ:shch ъ:' ы:y ь:' э:e ю:iu я:ia ѐ:ie ё:io ђ:dj ѓ:gj є:ie ѕ:dz і:i ї:yi ј:j "
+    "љ:lj њ:nj ћ:tsh ќ:kj џ:dzh ґ:g'"
 )
 _GREEK = (
-    "α:a β:v γ:g δ:d ε:e ζ:z η:i θ:th ι:i κ:k λ:l μ:m ν:n ξ:x ο:o π:p ρ:r ς:s σ:s τ:t υ:u φ:f "
-    "χ:ch ψ:ps ω:o"
+    "α:a β:b γ:g δ:d ε:e ζ:z η:e θ:th ι:i κ:k λ:l μ:m ν:n Ξ:Ks ξ:x ο:o π:p ρ:r ς:s σ:s τ:t υ:u "
+    "φ:ph χ:kh ψ:ps ω:o"
 )
 _PUNCTUATION = "ʻ:' ʼ:' ‐:- –:- —:- ‘:' ’:' “:\" ”:\""
 _FORMS = PLAIN_LETTERS | dict(
@@ -50,10 +51,10 @@ def _sound(character: str) -> str:
 def _ascii_form(character: str) -> str:
     if character.isascii():
         return character
-    if character.lower() != character:
-        return "".join(map(_ascii_form, character.lower())).capitalize()
     if character in _FORMS:
         return _FORMS[character]
+    if character.lower() != character:
+        return "".join(map(_ascii_form, character.lower())).capitalize()
     is_syllable = unicodedata.name(character, "").startswith(_SYLLABARIES)
     if unicodedata.decomposition(character) and not is_syllable:
         return "".join(map(_ascii_form, unicodedata.normalize("NFKD", character)))
@@ -70,4 +71,10 @@ def ascii_spelling(names: pd.Series) -> pd.Series:
     """A name in ASCII. It equals the plain spelling wherever that is ASCII already."""
     names = names.astype("string").str.normalize("NFC")
     forms = {character: _ascii_form(character) for character in set(names.str.cat())}
-    return names.str.translate(str.maketrans(forms | PLAIN_LETTERS))
+    return names.str.translate(str.maketrans(forms))
+
+
+def needs_fallback(name: Column) -> Column:
+    """Whether a name has a letter that the tables lack, so that its ASCII spelling is a guess."""
+    known = "".join(letter + letter.upper() for letter in _FORMS if letter.isalpha())
+    return plain_spelling(name).rlike(rf"[\p{{L}}&&[^A-Za-z{known}]]")

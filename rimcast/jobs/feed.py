@@ -53,15 +53,23 @@ def player_absences(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.absences(Inputs(spark, data_dir).table("box_lines"))
 
 
-def _feed_names(inputs: Inputs) -> DataFrame:
-    return spellings.raw_names(inputs.table("box_lines"), inputs.table("injury_reports"))
+def _feed_names(inputs: Inputs) -> list[DataFrame]:
+    columns = {"box_lines": "player_name", "injury_reports": "player"}
+    return [inputs.table(name).select(column) for name, column in columns.items()]
 
 
 def name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a name in the feeds, its form without accents, and how many share that."""
-    return spellings.plain_forms(_feed_names(Inputs(spark, data_dir)))
+    return spellings.plain_forms(spellings.raw_names(*_feed_names(Inputs(spark, data_dir))))
 
 
 def transliterate_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every name in the feeds, in whatever script, with an ASCII form to match it by."""
-    return spellings.ascii_forms(_feed_names(Inputs(spark, data_dir)))
+    """Every name in the feeds, in whatever script, with an ASCII form to match it by.
+
+    The feeds from abroad, ``native_names``, and both tables of aliases are used if they are there.
+    The names whose ``method`` is "fallback" are the ones that someone should enter an alias for.
+    """
+    inputs = Inputs(spark, data_dir)
+    from_abroad = inputs.optional("native_names").select("player_name")
+    names = spellings.raw_names(*_feed_names(inputs), from_abroad)
+    return spellings.ascii_forms(names, *map(inputs.optional, ("native_aliases", "name_aliases")))

@@ -1,35 +1,57 @@
 """How names are spelled across the tables, which decides every join of players."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimcast.functions.names import loose_spelling, plain_spelling
-from rimcast.functions.transliteration import ascii_spelling
+from rimcast.functions.names import composed, loose_spelling, plain_spelling
+from rimcast.functions.transliteration import ascii_spelling, needs_fallback
 from rimcast.operators.joins import lookup
 from rimcast.sources.scratch import materialize
 
 
-def raw_names(box_lines: DataFrame, injury_reports: DataFrame) -> DataFrame:
-    """Each spelling that occurs in the feeds, with its number of rows."""
-    names = box_lines.select("player_name").union(injury_reports.select("player")).toDF("raw_name")
+def raw_names(*mentions: DataFrame) -> DataFrame:
+    """Each spelling that occurs in some tables of one column, with its number of rows."""
+    names = reduce(DataFrame.union, mentions).toDF("raw_name")
     return names.dropna().groupBy("raw_name").agg(F.count("*").alias("n_rows"))
 
 
 def plain_forms(names: DataFrame) -> DataFrame:
     """Raw names with their form without accents."""
-    return _respelled(names, "plain_name", plain_spelling("raw_name"))
+    return _with_spellings(names.withColumn("plain_name", plain_spelling("raw_name")), "plain_name")
+
+
+def ascii_forms(names: DataFrame, native_aliases: DataFrame, name_aliases: DataFrame) -> DataFrame:
+    """Raw names with their form in ASCII, whatever their script, and the ``method`` that gave it.
+
+    That is "alias" for a hand-kept fix of the name or of its ASCII form, "letters" where the tables
+    of letters were enough, and "fallback" for a guess, which wants an alias. Native aliases match
+    whatever the case and the blanks; of two for one name, the later entry counts.
+    """
+    entries = native_aliases.withColumn("key", _alias_key(F.col("native_name")))
+    by_native = entries.groupBy("key").agg(F.max_by("log_name", "alias_id").alias("native_alias"))
+    raw = F.col("raw_name")
+    spelled = names.withColumns({"key": _alias_key(raw), "roster_name": ascii_spelling(raw)})
+    fixed = lookup(lookup(spelled, by_native, "key", "left"), name_aliases, "roster_name", "left")
+    alias = F.coalesce("native_alias", "log_name")
+    method = F.when(alias.isNotNull(), "alias").when(needs_fallback(raw), "fallback")
+    forms = {
+        "ascii_name": F.coalesce(ascii_spelling(alias), "roster_name"),
+        "method": method.otherwise("letters"),
+    }
+    return _with_spellings(fixed.withColumns(forms), "ascii_name", "method")
 
 
-def ascii_forms(names: DataFrame) -> DataFrame:
-    """Raw names with their form in ASCII, whatever their script."""
-    return _respelled(names, "ascii_name", ascii_spelling("raw_name"))
+def _alias_key(name: Column) -> Column:
+    return F.upper(F.trim(F.regexp_replace(composed(name), r"[\s\p{Z}]+", " ")))
 
 
-def _respelled(names: DataFrame, form: str, spelling: Column) -> DataFrame:
-    """Add the column ``form``, and ``n_spellings``: how many raw names fall together in it."""
-    spelled = materialize(names.withColumn(form, spelling))
+def _with_spellings(names: DataFrame, form: str, *others: str) -> DataFrame:
+    """Add ``n_spellings``: how many raw names fall together in the column ``form``."""
+    spelled = materialize(names.select("raw_name", form, "n_rows", *others))
     shared = spelled.groupBy(form).agg(F.count("*").alias("n_spellings"))
-    return lookup(spelled, shared, form).select("raw_name", form, "n_rows", "n_spellings")
+    return lookup(spelled, shared, form).select("raw_name", form, "n_rows", "n_spellings", *others)
 
 
 def unmatched(games: DataFrame, rosters: DataFrame) -> DataFrame:

@@ -71,6 +71,9 @@ INPUTS = {
         description=TEXT,
         received_at=TIME,
     ),
+    "site_responses": _schema(response_id=LONG, url=TEXT, try_no=INT, html=TEXT),
+    "native_names": _schema(name_id=LONG, source=TEXT, team_code=TEXT, player_name=TEXT),
+    "native_aliases": _schema(alias_id=LONG, native_name=TEXT, log_name=TEXT),
     "rosters": _schema(roster_id=LONG, player=TEXT, pos=TEXT, team=TEXT),
     "player_games": StructType([StructField("row_id", LONG), *GAME_LOG.fields]),
 }

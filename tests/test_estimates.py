@@ -52,8 +52,39 @@ def test_a_large_distinct_count_is_close_and_ignores_repeats(spark):
 
 
 def test_names_that_are_plain_in_ascii_transliterate_to_that_form(spark, data_dir):
-    plain_forms = stated(data_dir, "name_spellings").rename_columns({"plain_name": "ascii_name"})
-    assert_same_rows(feed.transliterate_names(spark, data_dir), plain_forms.to_pylist())
+    found = {row["raw_name"]: row for row in records(feed.transliterate_names(spark, data_dir))}
+    assert all(row["ascii_name"].isascii() for row in found.values())
+    tables = (rows_of(data_dir, name) for name in ("name_aliases", "native_aliases"))
+    fixes = {row["log_name"] for rows in tables for row in rows}
+    for plain in stated(data_dir, "name_spellings").to_pylist():
+        row = found[plain["raw_name"]]
+        assert row["ascii_name"] in {
+            "alias": fixes, "letters": {plain["plain_name"]}
+        }[row["method"]]
+
+
+def test_aliases_override_transliteration_and_guesses_are_flagged(spark, tmp_path):
+    expected = {
+        "姚明": ("Yao Ming", 2, 2, "alias"),
+        "Yao Ming": ("Yao Ming", 1, 2, "letters"),
+        "王": ("u738b", 1, 1, "fallback"),
+        "わた Jr.": ("wata Jr.", 1, 1, "fallback"),
+        "СЕРГЕИ\u0306\xa0Ким ": ("Sergey Kim", 1, 1, "alias"),
+        "Йован Ćosić": ("Iovan Cosic", 1, 1, "letters"),
+        "Лука": ("Lukas", 1, 1, "alias"),
+    }
+    fixes = [("姚明", "Old Entry"), ("姚明", "Yao Ming"), ("Сергей Ким", "Sergey Kim")]
+    data_dir = write_tables(
+        tmp_path,
+        native_names=[dict(player_name=name) for name in [*expected, "姚明", None]],
+        native_aliases=[
+            dict(alias_id=n, native_name=a, log_name=b) for n, (a, b) in enumerate(fixes)
+        ],
+        name_aliases=[dict(roster_name="Luka", log_name="Lukas")],
+    )
+    assert {
+        row[0]: row[1:] for row in feed.transliterate_names(spark, data_dir).collect()
+    } == expected
 
 
 def test_every_player_with_history_gets_a_forecast(spark, data_dir):

@@ -55,7 +55,8 @@ CASES = {
     ascii_spelling: {
         "Søren S\u030carić Æbel": "Soren Saric AEbel",
         "Тимофей Жуков": "Timofei Zhukov",
-        "Γιάννης Θεός": "Giannis Theos",
+        "Ёж Щукин Љубић ЮЛЯ Її": "Iozh Shchukin Ljubitsh IuLIa Yiyi",
+        "Γιάννης Θεός Ξάνθος ψυχή": "Giannes Theos Ksanthos psukhe",
         "Þór Işık O’Neal": "Thor Isik O'Neal",
         "김민수": "gimminsu",
         "わたなべ": "watanabe",
