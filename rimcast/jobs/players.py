@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rimcast.plans import form, player_stats
+from rimcast.plans import form, player_stats, teammates
 from rimcast.plans.game_log import recent_games
 from rimcast.sources.inputs import Inputs
 from rimcast.sources.tables import Warehouse
@@ -41,3 +41,8 @@ def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_and_rest_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each player does at home and away, rested and on the second day of a back-to-back."""
     return player_stats.situation_splits(Inputs(spark, data_dir).table("player_games"))
+
+
+def teammate_absence_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's fantasy score with and without each teammate: who gains when someone is out."""
+    return teammates.absence_effects(Inputs(spark, data_dir).table("player_games"))

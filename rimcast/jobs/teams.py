@@ -1,12 +1,17 @@
-"""Ratings of each team's defence."""
+"""Each team's record, and ratings of its defence."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rimcast.plans import defence
+from rimcast.plans import defence, standings
 from rimcast.sources.inputs import Inputs
 from rimcast.sources.tables import Warehouse
 
 
+def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's season record: wins, losses, points scored and conceded, and recent form."""
+    return standings.standings(Inputs(spark, data_dir).table("player_games"))
+
+
 def team_impact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store how much each team concedes to guards, forwards and centers, compared with the rest."""
     inputs = Inputs(spark, data_dir)
