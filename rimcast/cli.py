@@ -16,6 +16,8 @@ from rimcast.sources.tables import Warehouse
 
 Job = Callable[..., DataFrame]
 
+_OPTION_TYPES = {date: {"type": date.fromisoformat}, Sequence[int]: {"type": int, "nargs": "+"}}
+
 
 def all_jobs() -> dict[str, Job]:
     """The functions in ``jobs`` and ``streaming`` that take a session and a data folder."""
@@ -47,9 +49,9 @@ def build_parser() -> argparse.ArgumentParser:
             if option.kind is option.KEYWORD_ONLY:
                 command.add_argument(
                     f"--{option.name.replace('_', '-')}",
-                    type=date.fromisoformat if option.annotation is date else option.annotation,
                     default=option.default,
                     help=f"default: {option.default}" if option.default else None,
+                    **_OPTION_TYPES.get(option.annotation, {"type": option.annotation}),
                 )
     return parser
 

@@ -5,12 +5,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimcast.jobs import evaluation, pages
-from rimcast.plans import defence, player_stats, projections
+from rimcast.jobs import pages
+from rimcast.plans import backtest, defence, player_stats, projections
 from rimcast.plans.game_log import MEASURES
 from rimcast.plans.headings import HEADINGS, under_headings
 from rimcast.session import concurrently
-from rimcast.sources.inputs import Inputs
+from rimcast.sources.inputs import Inputs, spread
 from rimcast.sources.scratch import materialize
 from rimcast.sources.sheets import Sheet
 from rimcast.sources.tables import Warehouse
@@ -26,8 +26,15 @@ def kpi_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     inputs = Inputs(spark, data_dir)
     games, rosters = inputs.table("player_games"), inputs.table("rosters")
+    stored = _store_figures(games, rosters, Warehouse(spark, output_dir))
+    return reduce(DataFrame.union, (_control_totals(name, rows) for name, rows in stored.items()))
+
+
+def _store_figures(
+    games: DataFrame, rosters: DataFrame, warehouse: Warehouse
+) -> dict[str, DataFrame]:
     projected = materialize(projections.player_projections(games, MEASURES))
-    stored = Warehouse(spark, output_dir).replace_together(
+    return warehouse.replace_together(
         {
             "player_deviations": player_stats.listed_deviations(games, rosters),
             "fantasy_projections": projections.fantasy_table(projected, rosters),
@@ -35,7 +42,6 @@ def kpi_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = Non
             "team_impact": defence.impact(games, rosters),
         }
     )
-    return reduce(DataFrame.union, (_control_totals(name, rows) for name, rows in stored.items()))
 
 
 def _control_totals(name: str, rows: DataFrame) -> DataFrame:
@@ -65,23 +71,30 @@ def dashboard_sheets(
 ) -> DataFrame:
     """Export all the dashboard's tables as text under its own headings, and list what was written.
 
-    The tables are taken from the output folder, after running the jobs for any that it lacks. If
-    it has no game log, the one among the inputs is exported.
+    Calendar, roster, injuries and evaluation log are taken from the output folder, or built if it
+    lacks them. If it has no game log, the one among the inputs is used. The figures are worked out
+    anew from that log and that roster, so the sheets always agree with each other.
     """
     warehouse = Warehouse(spark, output_dir)
     makers = {
         "calendar": pages.build_calendar,
         "rosters": pages.build_roster,
         "injuries": pages.build_injuries,
-        "evaluation_log": evaluation.backtest_mae,
-        **dict.fromkeys(KPI_TABLES, kpi_refresh),
     }
-    needed = {job for name, job in makers.items() if not warehouse.table(name).exists()}
+    needed = [job for name, job in makers.items() if not warehouse.table(name).exists()]
     concurrently(spark, *(partial(job, spark, data_dir, warehouse.root) for job in needed))
+    has_log = warehouse.table("player_games").exists()
+    games = Inputs(spark, warehouse.root if has_log else data_dir).table("player_games")
+    rosters, evaluations = warehouse.table("rosters").read(), warehouse.table("evaluation_log")
+
+    def evaluate() -> None:
+        if not evaluations.exists():
+            evaluations.append(backtest.Replay(games, [backtest.last_date(games)]).scores(rosters))
+
+    concurrently(spark, evaluate, partial(_store_figures, games, rosters, warehouse))
 
     def export(name: str) -> DataFrame:
-        table = warehouse.table(name)
-        rows = table.read() if table.exists() else Inputs(spark, data_dir).spread(name)
+        rows = spread(games) if name == "player_games" else warehouse.table(name).read()
         sheet = Sheet(spark, warehouse.path(f"sheets/dashboard/{name}"))
         exported = sheet.replace(under_headings(rows, name))
         return exported.agg(

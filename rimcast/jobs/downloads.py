@@ -1,25 +1,29 @@
 """Planning downloads, fetching pages and landing them."""
 
+import math
+from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimcast.functions import markup
 from rimcast.functions.scoring import CURRENT_SEASON
-from rimcast.plans import fetch_lists
+from rimcast.plans import fetch_lists, game_pages, schedules
 from rimcast.plans.fetch_lists import BASE_URL
+from rimcast.session import concurrently
 from rimcast.sources.inputs import Inputs
 from rimcast.sources.scratch import materialize
 from rimcast.sources.tables import Warehouse
-from rimcast.sources.web import Site
+from rimcast.sources.web import Recording, Site
 
 # The part of each kind of page that is saved. Team pages are saved whole.
 SAVED_SECTIONS = {
     "season_pages": "#content .filter",
     "schedule_pages": "#all_schedule",
     "game_pages": "#content",
+    "team_pages": "",
 }
 
 
@@ -68,6 +72,50 @@ def team_fetch_list(
     return Warehouse(spark, output_dir).table("team_fetch_list").replace(downloads)
 
 
+def season_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seasons: Sequence[int] = (CURRENT_SEASON - 1, CURRENT_SEASON),
+    base_url: str = BASE_URL,
+) -> DataFrame:
+    """Plan the downloads and build the calendar of several seasons, keeping those of all others.
+
+    The month pages to fetch, the missing game pages and the calendar are stored below ``seasons/``.
+    Every stored row is returned, with its ``season`` and the kind of ``item`` that it is.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    leagues, months = inputs.table("season_pages"), inputs.spread("schedule_pages")
+    saved = materialize(fetch_lists.saved_names(inputs.table("game_pages")))
+
+    def by_season(plan: partial[DataFrame]) -> DataFrame:
+        rows = (plan(season=season).withColumn("season", F.lit(season)) for season in set(seasons))
+        return reduce(DataFrame.union, rows)
+
+    audited = materialize(by_season(partial(schedules.audit, months)))
+    results = {
+        "seasons/schedule_fetch_list": by_season(
+            partial(fetch_lists.schedule_downloads, leagues, base_url=base_url)
+        ),
+        "seasons/game_fetch_list": by_season(
+            partial(fetch_lists.game_downloads, months, saved, base_url=base_url)
+        ),
+        "seasons/calendar": schedules.calendar(audited, "season"),
+        "quarantine/seasons": game_pages.rejected(audited, "season"),
+    }
+    redone = spark.range(1).select(F.explode(F.lit(list(seasons))).alias("season"))
+    tables = [warehouse.table(name) for name in results]
+    upserts = zip(tables, results.values())
+    concurrently(spark, *(partial(table.upsert, rows, clear=redone) for table, rows in upserts))
+    items = (
+        table.read().withColumn("item", F.lit(item))
+        for table, item in zip(tables, ("schedule_page", "game_page", "calendar"))
+    )
+    stored = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), items)
+    return stored.select("season", "item", "file_name", "url", "game_date", "away", "home", "arena")
+
+
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link of arbitrary web pages, with its absolute address and its file name."""
     return fetch_lists.numbered_links(Inputs(spark, data_dir).table("pages"))
@@ -90,7 +138,7 @@ def land_game_pages(
     if not store.exists():
         backlog = fetches.where(F.to_date("fetched_at") < backfill_before)
         store.append(fetch_lists.first_fetches(backlog).withColumn("landed_run", F.lit(1)))
-    new = fetch_lists.first_fetches(fetches).join(store.read(), "file_name", "left_anti")
+    new = fetch_lists.first_fetches(fetches, taken=store.read())
     store.append(new.withColumn("landed_run", F.lit(len(store.commits()) + 1)))
     html_bytes = F.octet_length("html").cast("long").alias("html_bytes")
     return store.read().select("file_name", "page_id", html_bytes, "landed_run")
@@ -109,13 +157,19 @@ def fetch_pages(
 ) -> DataFrame:
     """Download a season's league, schedule, game and team pages, and report on each address.
 
-    Each page gets up to three tries with growing pauses, from ``connections`` tasks at once.
+    Each page gets up to three tries with growing pauses, from ``connections`` tasks at once. If
+    ``data_dir`` has the table ``site_responses``, the answers are taken from there instead. Pages
+    are committed as they come, so a stop loses little.
+
     ``leagues`` is a comma-separated list of league codes; by default the leagues of the saved
     season pages are followed. Game pages that ``data_dir`` or the output already holds are
     skipped. Other pages replace their earlier copy, which stays if they fail.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    site = Site(base_url, pause_seconds=pause_seconds, connections=connections)
+    if inputs.has("site_responses"):
+        site = Recording(inputs.table("site_responses"))
+    else:
+        site = Site(base_url, pause_seconds=pause_seconds, connections=connections)
     crawl = _Crawl(site, inputs, warehouse)
     if leagues:
         followed = spark.createDataFrame([(code,) for code in leagues.split(",")], "league string")
@@ -129,13 +183,13 @@ def fetch_pages(
     games = fetch_lists.game_downloads(crawl.saved("schedule_pages"), have, season, base_url)
     crawl.fetch("game_pages", games)
     crawl.fetch("team_pages", fetch_lists.team_downloads(inputs.table("teams"), season, base_url))
-    return warehouse.table("fetch_log").append(reduce(DataFrame.union, crawl.reports))
+    return reduce(DataFrame.union, crawl.reports)
 
 
 class _Crawl:
     """The downloads of one run of ``fetch_pages``."""
 
-    def __init__(self, site: Site, inputs: Inputs, warehouse: Warehouse):
+    def __init__(self, site: Site | Recording, inputs: Inputs, warehouse: Warehouse):
         self.site, self.inputs, self.warehouse = site, inputs, warehouse
         self.reports: list[DataFrame] = []
 
@@ -145,10 +199,15 @@ class _Crawl:
         return self.inputs.optional(kind).union(fetched.optional(kind))
 
     def fetch(self, kind: str, fetch_list: DataFrame) -> None:
-        """Download a list, and store the pages that have content under new page ids."""
-        pages = self.site.download(fetch_list)
-        if kind in SAVED_SECTIONS:
-            pages = pages.withColumn("html", markup.section(F.col("html"), SAVED_SECTIONS[kind]))
+        """Download a list, one part after another."""
+        fetch_list = materialize(fetch_list)
+        n_parts = max(math.ceil(fetch_list.count() / self.site.pages_per_commit), 1)
+        for number in range(n_parts):
+            part = fetch_list.where(F.pmod(F.xxhash64("url"), n_parts) == number)
+            self._store(kind, self.site.download(part, SAVED_SECTIONS[kind]))
+
+    def _store(self, kind: str, pages: DataFrame) -> None:
+        """Commit the pages that have content under new page ids, and log all of them."""
         last_id = F.coalesce(self.saved(kind).select(F.max("page_id")).scalar(), F.lit(0))
         page_id = last_id + 1 + F.monotonically_increasing_id()
         pages = materialize(pages.withColumn("page_id", page_id))
@@ -169,14 +228,13 @@ class _Crawl:
             store.append(landed)
 
         status = F.when(has_content, "saved").when(F.col("error").isNull(), "empty")
-        self.reports.append(
-            pages.select(
-                F.lit(kind).alias("kind"),
-                "file_name",
-                "url",
-                status.otherwise("failed").alias("status"),
-                "tries",
-                F.octet_length("html").alias("html_bytes"),
-                "error",
-            )
+        report = pages.select(
+            F.lit(kind).alias("kind"),
+            "file_name",
+            "url",
+            status.otherwise("failed").alias("status"),
+            "tries",
+            F.octet_length("html").alias("html_bytes"),
+            "error",
         )
+        self.reports.append(self.warehouse.table("fetch_log").append(report))

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from rimcast.functions.scoring import CURRENT_SEASON
 from rimcast.jobs.feed import feed_game_log
 from rimcast.jobs.pages import build_game_log
-from rimcast.operators.joins import lookup
+from rimcast.operators.joins import lookup, sieved
 from rimcast.plans import injuries, projections, rosters
-from rimcast.plans.game_log import consolidated, played
+from rimcast.plans.game_log import consolidated, numbered_after
 from rimcast.session import concurrently
 from rimcast.sources.inputs import Inputs
 from rimcast.sources.scratch import materialize
-from rimcast.sources.tables import Table, Warehouse
+from rimcast.sources.tables import Warehouse
 
 
 def game_log_upsert(
@@ -31,18 +31,23 @@ def game_log_upsert(
 ) -> DataFrame:
     """Merge the feed's games into a stored copy of the game log, and return the whole log.
 
-    A game in the feed replaces all stored rows of that game. Rows from the feed have no row id.
+    A game in the feed replaces all stored rows of that game. The feed's rows are numbered, in game
+    order, after all rows of the input log and of earlier merges that stay.
     """
-    warehouse = Warehouse(spark, output_dir)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     log = warehouse.table("merged_game_log")
 
     def start_from_input() -> None:
         if not log.exists():
-            log.replace(Inputs(spark, data_dir).spread("player_games"))
+            log.replace(inputs.spread("player_games"))
 
     clean_feed = partial(feed_game_log, spark, data_dir, warehouse.root, season=season)
     _, batch = concurrently(spark, start_from_input, clean_feed)
-    log.upsert(batch.select(F.lit(None).cast("long").alias("row_id"), "*"))
+    ids = inputs.table("player_games").select("row_id")
+    from_input = F.col("row_id") <= ids.select(F.max("row_id")).scalar()
+    merged = log.read().where(~F.coalesce(from_input, F.lit(False)))
+    staying = lookup(merged, batch, "game_id", "left_anti").select("row_id")
+    log.upsert(numbered_after(ids.union(staying), batch))
     return log.read()
 
 
@@ -65,7 +70,7 @@ def consolidated_game_log(
     )
     from_feed, from_pages = concurrently(spark, *routes)
     log = consolidated(Inputs(spark, data_dir).spread("player_games"), from_feed, from_pages)
-    return warehouse.table("player_games").replace(log).drop("row_id")
+    return warehouse.table("player_games").replace(log)
 
 
 def roster_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,65 +90,81 @@ def roster_merge(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return changes
 
 
-def _load_captures(history: Table, captures: DataFrame, load_id: str) -> None:
-    fresh = injuries.sightings(captures)
-    merged = injuries.merged_sightings(history.read(), fresh) if history.exists() else fresh
-    history.upsert(merged, tag=load_id)
-
-
 def injury_history(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     backfill_before: date = date(2023, 12, 1),
-    delivery: str = "first",
 ) -> DataFrame:
     """Fold captured injury tables into a stored history in which every report appears once.
 
-    The captures received before ``backfill_before`` are loaded first, then the rest. ``delivery``
-    names the set of captures in ``data_dir``: a name is counted only once, however often the job
-    is started, so each new set needs a new one.
+    A capture is known by its ``report_id`` and counts once, so deliveries may grow, overlap or be
+    repeated. A new history is first filled with what was received before ``backfill_before``.
     """
     captures = Inputs(spark, data_dir).table("injury_reports")
-    history = Warehouse(spark, output_dir).table("injury_history")
-    is_backlog = F.to_date("received_at") < backfill_before
-    _load_captures(history, captures.where(is_backlog), f"{delivery}-backlog")
-    _load_captures(history, captures.where(~is_backlog), f"{delivery}-rest")
+    warehouse = Warehouse(spark, output_dir)
+    loads, history = warehouse.table("injury_captures"), warehouse.table("injury_history")
+    if not loads.exists():
+        loads.append(captures.where(F.to_date("received_at") < backfill_before))
+    loads.append(captures.join(loads.read(), "report_id", "left_anti"))
+
+    # A load is stored before it is merged, so one that a stop left unmerged is made up for here.
+    merged = {commit.tag for commit in history.commits()}
+    for load in loads.commits():
+        if (tag := f"load-{load.number}") not in merged:
+            seen = injuries.sightings(loads.scan([load]))
+            if history.exists():
+                seen = injuries.merged_sightings(history.read(), seen)
+            history.upsert(seen, tag)
     return injuries.history(history.read())
 
 
 def projections_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refit only the players who have played since the stored fantasy projections were made.
+    """Refit only the roster rows whose stored fantasy projections no longer follow from the log.
 
-    A new table is first filled from the games before the log's latest date. ``action`` tells
-    whether that date's games "inserted", "updated" or "kept" a row. A game that arrives late or a
-    new roster row counts from that player's next game on; ``fantasy_projections`` refits everyone.
+    Each projection is stored with a count and a checksum of its games, so new, late, corrected and
+    withdrawn games all show, as do changes to the roster. A new table is first filled from the
+    games before the log's latest date. ``action`` tells whether the last run that changed anything
+    "inserted", "updated" or "kept" a row.
     """
     inputs = Inputs(spark, data_dir)
-    games, listed = inputs.table("player_games"), inputs.table("rosters")
+    log = inputs.table("player_games")
+    games = projections.model_inputs(log)
+    listed = inputs.table("rosters").select("roster_id", "player")
     table = Warehouse(spark, output_dir).table("incremental_projections")
-    today = F.lit(games.agg(F.max("game_date")).first()[0]).cast("date")
 
-    def fitted(some_games: DataFrame) -> DataFrame:
-        projected = projections.player_projections(some_games, ["fantasy"])
-        return projections.fantasy_table(projected, listed)
+    def with_checksums(some_games: DataFrame) -> DataFrame:
+        checksum = F.bit_xor(F.xxhash64(*games.columns)).alias("checksum")
+        summary = F.struct(F.count("*").alias("n"), checksum).alias("games")
+        return rosters.for_listed(listed, some_games.groupBy("player_name").agg(summary))
+
+    def fitted(rows: DataFrame, some_games: DataFrame) -> DataFrame:
+        projected = projections.player_projections(some_games, ["fantasy"]).selectExpr(
+            "player_name", "fantasy_full AS proj_full", "fantasy_last10 AS proj_last10"
+        )
+        return rosters.for_listed(rows, projected).withColumn("run", F.lit(len(table.commits())))
 
     if not table.exists():
-        first = fitted(games.where(F.col("game_date") < today))
-        table.replace(first.withColumns({"action": F.lit("inserted"), "as_of": today - 1}))
-
-    stored = table.read()
-    is_known = F.col("game_date") <= stored.select(F.max("as_of")).scalar()
-    active = played(games).where(~F.coalesce(is_known, F.lit(False))).select("player_name")
-    active = materialize(active.distinct())
-    their_games = lookup(projections.model_inputs(games), active, "player_name", "left_semi")
-    refit = fitted(materialize(their_games)).join(
-        stored.select("roster_id", F.lit("updated").alias("action")), "roster_id", "left"
+        earlier = games.where(F.col("game_date") < F.lit(log.agg(F.max("game_date")).first()[0]))
+        table.replace(fitted(with_checksums(earlier).withColumn("action", F.lit("kept")), earlier))
+
+    stored = table.read().select("roster_id", F.col("games").alias("fitted_games"))
+    changes = materialize(
+        with_checksums(games)
+        .join(stored, "roster_id", "full")
+        .where("games IS DISTINCT FROM fitted_games")
+        .withColumn("action", F.expr("if(fitted_games IS NULL, 'inserted', 'updated')"))
+        .drop("fitted_games")
     )
-    table.upsert(refit.fillna({"action": "inserted"}).withColumn("as_of", today))
-
-    action = F.when(F.col("as_of") == today, F.col("action")).otherwise("kept")
-    return table.read().withColumn("action", action).drop("as_of")
+    stale = changes.where("games IS NOT NULL")
+    names = stale.select(F.col("player").alias("player_name"))
+    their_games = sieved(games, names, "player_name", "is_stale").where("is_stale")
+    table.upsert(fitted(stale, their_games), clear=changes.where("games IS NULL"))
+
+    current = table.read()
+    is_latest = F.col("run") == current.select(F.max("run")).scalar()
+    action = F.when(is_latest, F.col("action")).otherwise("kept").alias("action")
+    return current.select("roster_id", "player", "proj_full", "proj_last10", action)

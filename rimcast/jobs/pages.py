@@ -7,8 +7,10 @@ goes to a quarantine with the reason.
 from pyspark.sql import DataFrame, SparkSession
 
 from rimcast.functions.scoring import CURRENT_SEASON
+from rimcast.operators.joins import flagged
 from rimcast.operators.ranking import with_ordered_ids
 from rimcast.plans import game_pages, injuries, rosters, schedules
+from rimcast.plans.game_log import LOG_ORDER
 from rimcast.sources.inputs import Inputs, spread
 from rimcast.sources.scratch import materialize
 from rimcast.sources.tables import Warehouse
@@ -24,7 +26,7 @@ def _store(
 
 def _audited_game_pages(inputs: Inputs) -> DataFrame:
     pages = inputs.table("game_pages")
-    return game_pages.audit(spread(pages).join(game_pages.repeats(pages), "page_id", "left"))
+    return game_pages.audit(flagged(spread(pages), game_pages.repeats(pages), "is_repeat"))
 
 
 def game_page_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,7 +52,7 @@ def build_game_log(
     warehouse = Warehouse(spark, output_dir)
     audited = materialize(_audited_game_pages(Inputs(spark, data_dir)))
     log = game_pages.game_log(audited, season, footer_rows)
-    numbered = with_ordered_ids(log, ["game_id", "team"], "row_id")
+    numbered = with_ordered_ids(log, LOG_ORDER, "row_id", distinct=True)
     return _store(warehouse, "player_games", numbered, "game_pages", audited).drop("row_id")
 
 
@@ -66,7 +68,10 @@ def build_calendar(
     *,
     season: int = CURRENT_SEASON,
 ) -> DataFrame:
-    """Rebuild a season's ``calendar`` of played and coming games from its schedule pages."""
+    """Rebuild a season's ``calendar`` of played and coming games from its schedule pages.
+
+    To keep several seasons side by side, use ``season_backfill``.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     audited = materialize(schedules.audit(inputs.spread("schedule_pages"), season))
     return _store(warehouse, "calendar", schedules.calendar(audited), "schedule_pages", audited)
@@ -77,14 +82,29 @@ def build_roster(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     It is stored as ``rosters`` with ids in team order, ready for the jobs that read it.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    inputs = Inputs(spark, data_dir)
+    audited = materialize(rosters.audit(inputs.table("team_pages")))
+    return _store_roster(audited, inputs, Warehouse(spark, output_dir))
+
+
+def build_injuries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild ``injuries`` from the team pages, with descriptions split into type and details."""
+    audited = rosters.audit(Inputs(spark, data_dir).table("team_pages"))
+    return _store_injuries(audited, Warehouse(spark, output_dir))
+
+
+def store_team_tables(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Do ``build_roster`` and ``build_injuries`` with one reading of the team pages."""
     audited = materialize(rosters.audit(inputs.table("team_pages")))
+    _store_roster(audited, inputs, warehouse)
+    _store_injuries(audited, warehouse)
+
+
+def _store_roster(audited: DataFrame, inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     roster = rosters.roster(audited, inputs.table("name_aliases"))
     numbered = with_ordered_ids(roster, ["team", "pos"], "roster_id")
     return _store(warehouse, "rosters", numbered, "team_pages", audited).drop("roster_id")
 
 
-def build_injuries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild ``injuries`` from the team pages, with descriptions split into type and details."""
-    report = injuries.injury_report(rosters.audit(Inputs(spark, data_dir).table("team_pages")))
-    return Warehouse(spark, output_dir).table("injuries").replace(report)
+def _store_injuries(audited: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return warehouse.table("injuries").replace(injuries.injury_report(audited))

@@ -13,6 +13,7 @@ from rimcast.plans.fetch_lists import BASE_URL
 from rimcast.plans.rosters import for_listed
 from rimcast.session import concurrently
 from rimcast.sources.files import Location
+from rimcast.sources.inputs import Inputs
 from rimcast.sources.tables import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -35,13 +36,13 @@ class _Run:
     def _marker(self, name: str) -> Location:
         return Location(self._warehouse.spark, self._warehouse.path(f"runs/{self.id}/{name}"))
 
-    def stage(self, job: Callable[..., DataFrame], data_dir: str, **options) -> Callable[[], None]:
-        """An action that runs a job into the output folder, unless this run has done so before."""
+    def stage(self, job: Callable[..., object], *arguments, **options) -> Callable[[], None]:
+        """An action that runs a job, unless this run has done so before."""
 
         def once() -> None:
             done = self._marker(job.__name__)
             if not done.exists():
-                job(self._warehouse.spark, data_dir, self._warehouse.root, **options)
+                job(*arguments, **options)
                 done.touch()
 
         return once
@@ -63,18 +64,17 @@ def full_refresh(
     backtest then run on the new game log and roster.
     """
     warehouse = Warehouse(spark, output_dir)
-    run = _Run(warehouse, "full_refresh")
+    run, root = _Run(warehouse, "full_refresh"), warehouse.root
     concurrently(
         spark,
-        run.stage(pages.build_game_log, data_dir, season=season),
-        run.stage(pages.build_calendar, data_dir, season=season),
-        run.stage(pages.build_roster, data_dir),
-        run.stage(pages.build_injuries, data_dir),
+        run.stage(pages.build_game_log, spark, data_dir, root, season=season),
+        run.stage(pages.build_calendar, spark, data_dir, root, season=season),
+        run.stage(pages.store_team_tables, Inputs(spark, data_dir), warehouse),
     )
     concurrently(
         spark,
-        run.stage(dashboard.kpi_refresh, warehouse.root),
-        run.stage(evaluation.backtest_mae, warehouse.root, run_id=run.id),
+        run.stage(dashboard.kpi_refresh, spark, root, root),
+        run.stage(evaluation.backtest_mae, spark, root, root, run_id=run.id),
     )
     figures = _player_figures(warehouse)
     run.finish()

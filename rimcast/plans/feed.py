@@ -46,8 +46,8 @@ def without_result(rows: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def game_log(clean_lines: DataFrame, results: DataFrame, season: int) -> DataFrame:
-    """The game log rows of the clean box score lines whose game has a result."""
-    return scored_log(lookup(clean_lines, results, "game_id"), season)
+    """The distinct game log rows of the clean box score lines whose game has a result."""
+    return scored_log(lookup(clean_lines, results, "game_id"), season).distinct()
 
 
 def absences(box_lines: DataFrame) -> DataFrame:

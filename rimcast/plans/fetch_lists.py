@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rimcast.functions import markup
 from rimcast.functions.paths import absolute_url, file_name, last_segment
-from rimcast.operators.joins import lookup
-from rimcast.operators.ranking import first_rows
+from rimcast.operators.joins import flagged, lookup
+from rimcast.sources.scratch import materialize
 
 BASE_URL = "https://stats.example"
 
@@ -70,8 +70,8 @@ def game_downloads(
 
 def unsaved_box_scores(schedule_pages: DataFrame, saved: DataFrame, base_url: str) -> DataFrame:
     """Each distinct box score address, of any season, whose file name is not ``saved``."""
-    linked = box_score_links(schedule_pages, base_url).distinct()
-    return lookup(linked, saved, "file_name", "left_anti").select("url", "file_name")
+    linked = box_score_links(schedule_pages, base_url)
+    return lookup(linked, saved, "file_name", "left_anti").select("url", "file_name").distinct()
 
 
 def team_downloads(teams: DataFrame, season: int, base_url: str) -> DataFrame:
@@ -85,11 +85,18 @@ def team_downloads(teams: DataFrame, season: int, base_url: str) -> DataFrame:
     )
 
 
-def first_fetches(pages: DataFrame) -> DataFrame:
-    """The earliest fetch of each ``file_name`` that brought something back."""
-    fetched = pages.where(markup.has_content(F.col("html")))
-    named = fetched.withColumn("file_name", file_name(F.col("path")))
-    return first_rows(named, ["file_name"], ["fetched_at", "page_id"])
+def first_fetches(pages: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """The earliest fetch that brought something back, of each ``file_name`` that is not ``taken``.
+
+    These are chosen by names and ids, so that the other pages never leave the task that reads them.
+    """
+    named = pages.withColumn("file_name", file_name(F.col("path")))
+    earliest = F.min(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id")
+    firsts = named.where(markup.has_content(F.col("html"))).groupBy("file_name").agg(earliest)
+    if taken is not None:
+        firsts = firsts.join(taken, "file_name", "left_anti")
+    chosen = flagged(named, materialize(firsts.select("page_id")), "is_first")
+    return chosen.where("is_first").select(*named.columns)
 
 
 def numbered_links(pages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from rimcast.functions import cells
 from rimcast.functions.names import plain_spelling
 from rimcast.functions.scoring import by_side, fantasy_scores, season_of
 from rimcast.operators.joins import lookup
-from rimcast.operators.ranking import top_k, with_ordered_ids
+from rimcast.operators.ranking import top_k, with_consecutive_ids
 from rimcast.operators.sequences import Sequences
 from rimcast.schemas import BOX_CELLS, GAME_LOG, RATE_CELLS
 from rimcast.sources.scratch import materialize
@@ -20,6 +20,8 @@ from rimcast.sources.scratch import materialize
 GAME_ORDER = ("game_date", "row_id")
 # The figures that are projected and rated.
 MEASURES = ("fantasy", "pts", "trb", "ast")
+# New rows of the log are numbered in this order, and then in that of their other columns.
+LOG_ORDER = ("game_id", "team")
 
 
 def has_name() -> Column:
@@ -44,13 +46,13 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 
 def scored_log(lines: DataFrame, season: int) -> DataFrame:
-    """Distinct game log rows from clean lines that carry their game's date, sides and scores."""
+    """Game log rows from clean lines that carry their game's date, sides and scores."""
     derived = {
         "opponent": by_side(if_away="home", if_home="away"),
         "season": season_of(F.col("game_date"), season),
         **fantasy_scores(),
     }
-    return lines.withColumns(derived).select(*GAME_LOG.names).distinct()
+    return lines.withColumns(derived).select(*GAME_LOG.names)
 
 
 def played(games: DataFrame) -> DataFrame:
@@ -73,6 +75,12 @@ def recent_games(games: DataFrame, k: int) -> DataFrame:
     return top_k(games, ["player_name"], [F.desc(column) for column in GAME_ORDER], k, "recency")
 
 
+def numbered_after(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The ``fresh`` rows with the row ids that follow the greatest ``stored`` one, or 0."""
+    greatest = stored.agg(F.max("row_id")).first()[0] or 0
+    return with_consecutive_ids(fresh, LOG_ORDER, "row_id", greatest + 1)
+
+
 def consolidated(stored: DataFrame, from_feed: DataFrame, from_pages: DataFrame) -> DataFrame:
     """One log in which each game comes whole from the latest ``source`` that has it.
 
@@ -87,8 +95,6 @@ def consolidated(stored: DataFrame, from_feed: DataFrame, from_pages: DataFrame)
     fresh = from_pages.withColumn("source", F.lit("pages")).unionByName(
         except_games(from_feed, from_pages).withColumn("source", F.lit("feed"))
     )
-    first_free = stored.select(F.coalesce(F.max("row_id") + 1, F.lit(0))).scalar()
-    numbered = with_ordered_ids(fresh, ["game_id", "team"], "row_id")
-    return numbered.withColumn("row_id", F.col("row_id") + first_free).unionByName(
+    return numbered_after(stored, fresh).unionByName(
         except_games(stored, fresh).withColumn("source", F.lit("log"))
     )

@@ -32,14 +32,12 @@ def _contenders(pages: DataFrame) -> DataFrame:
 
 
 def repeats(pages: DataFrame) -> DataFrame:
-    """``(page_id, is_repeat)`` of the pages that lose to another fetch of the same file.
+    """The stored ``page_id`` of the pages that lose to another fetch of the same file.
 
-    The pages are scanned once. The result is stored, so that Spark sees whether it is small enough
-    to broadcast, and then marks the pages without shuffling them.
+    This is settled on names and ids alone, from one scan of the pages.
     """
     names = materialize(_contenders(pages).select("page_id", "file_name"))
-    losers = later_copies(names, ["file_name"], "page_id")
-    return materialize(losers.select("page_id", F.lit(True).alias("is_repeat")))
+    return materialize(later_copies(names, ["file_name"], "page_id").select("page_id"))
 
 
 def standing_pages(pages: DataFrame, stood: DataFrame | None) -> DataFrame:
@@ -72,11 +70,12 @@ def audit(pages: DataFrame) -> DataFrame:
         .when(F.col("game_date").isNull(), "bad_date")
     )
     to_parse = F.when(F.col("status").isNull(), html)
+    table_ids = f"{LINE_SCORE}|{BOX_SCORE % '.+'}"
     parsed = (
         with_file_names(pages)
         .withColumns({"game_id": stem(name), "game_date": cells.leading_date(name)})
         .withColumn("status", before_parsing)
-        .withColumn("tables", markup.tables(to_parse, f"{LINE_SCORE}|{BOX_SCORE % '.+'}"))
+        .withColumn("tables", markup.tables(to_parse, table_ids, 1 + len(BOX_CELLS)))
         .withColumn("line_score", _rows_of(F.lit(LINE_SCORE)))
     )
     for place, side in enumerate(SIDES):
@@ -106,14 +105,14 @@ def _any_null(*columns: str) -> Column:
     return F.expr(" OR ".join(f"{column} IS NULL" for column in columns))
 
 
-def rejected(audited: DataFrame) -> DataFrame:
+def rejected(audited: DataFrame, *more_columns: str) -> DataFrame:
     """Audited pages of any kind that were not accepted, as a quarantine keeps them."""
     columns = ("page_id", "path", "file_name", "fetched_at", "status", "html")
-    return audited.where("status != 'ok'").select(*columns)
+    return audited.where("status != 'ok'").select(*columns, *more_columns)
 
 
 def game_log(audited: DataFrame, season: int, footer_rows: int = FOOTER_ROWS) -> DataFrame:
-    """The game log rows of the accepted pages."""
+    """The game log rows of the accepted pages. A line that a page repeats is there twice."""
     boxes = F.expr("stack(2, away, away_rows, home, home_rows) AS (team, rows)")
     players = F.slice("rows", 1, F.greatest(F.size("rows") - footer_rows, F.lit(0)))
     by_position = (

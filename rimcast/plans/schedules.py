@@ -31,14 +31,15 @@ def audit(schedule_pages: DataFrame, season: int) -> DataFrame:
     )
 
 
-def calendar(audited: DataFrame) -> DataFrame:
+def calendar(audited: DataFrame, *more_columns: str) -> DataFrame:
     """One row per game on the accepted pages. A game that is listed twice appears twice."""
     dates = F.when(F.col("status") == "ok", F.col("cells.th"))
-    games = audited.select("cells.td", F.posexplode(dates).alias("place", "date"))
+    games = audited.select("cells.td", *more_columns, F.posexplode(dates).alias("place", "date"))
     first = F.col("place") * len(GAME_CELLS)
     return games.select(
         cells.short_date(F.col("date")).alias("game_date"),
         *(F.get("td", first + offset).alias(name) for offset, name in enumerate(GAME_CELLS)),
+        *more_columns,
     ).drop("note")
 
 

@@ -1,6 +1,7 @@
 """Listing and marking files through Hadoop, so that any location Spark can read will do."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -29,6 +30,27 @@ class Location:
         """The bytes of all files at or below the path."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def stamp(self) -> str:
+        """A text that changes when the path is written anew, or files below it come, go or grow."""
+        summary = self._fs.getContentSummary(self._path)
+        changed = self._fs.getFileStatus(self._path).getModificationTime()
+        return f"{changed}-{summary.getFileCount()}-{summary.getLength()}"
+
     def touch(self) -> None:
         """Create an empty file, and the folders above it, unless it exists."""
         self._fs.createNewFile(self._path)
+
+
+def count_files(scan: DataFrame) -> int:
+    """How many files Spark listed for a scan."""
+    return len(scan._jdf.inputFiles())
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark listed for a scan, also of those that it skips."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = spark._jsparkSession.createDataset(uris, as_text).toDF()
+    decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    return DataFrame(listed, spark).select(F.regexp_replace(decoded, ":///", ":/").alias("path"))

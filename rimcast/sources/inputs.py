@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rimcast.operators.ranking import with_ordered_ids
 from rimcast.schemas import INPUTS, SAVED_PAGES
-from rimcast.sources.files import Location
+from rimcast.sources.files import Location, count_files, listed_files
 from rimcast.sources.scratch import materialize
 from rimcast.sources.tables import Warehouse
 
@@ -30,8 +30,10 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         schema, path = INPUTS[name], self.parquet_path(name)
         if Location(self.spark, path).exists():
-            _require(self.spark.read.parquet(path), name)
-            return self.spark.read.schema(schema).parquet(path)
+            rows = self.spark.read.schema(schema).parquet(path)
+            if count_files(rows):
+                _require(self.spark.read.parquet(path), name)
+            return rows
         written = Warehouse(self.spark, self.root).table(name)
         if written.exists():
             return _require(written.read(), name).to(schema)
@@ -40,6 +42,11 @@ class Inputs:
             return read_page_files(self.spark, written.path)
         raise FileNotFoundError(f"There is no table {name} in {self.root}.")
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a table of this name, in any form."""
+        paths = self.parquet_path(name), f"{self.root}/{name}"
+        return any(Location(self.spark, path).exists() for path in paths)
+
     def optional(self, name: str) -> DataFrame:
         """A table that need not exist yet, in which case it has no rows."""
         try:
@@ -72,8 +79,9 @@ def spread(rows: DataFrame) -> DataFrame:
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """All files below ``folder`` as saved pages, numbered in the order in which they were saved.
 
-    A file that has vanished, cannot be read or is not UTF-8 becomes an empty page, so it ends up
-    in a quarantine and does not stop the job. Spark passes over files of zero bytes.
+    A file that has no bytes, has vanished, cannot be read or is not UTF-8 becomes an empty page,
+    so it ends up in a quarantine and does not stop the job. Each file is opened once. Later passes
+    read a Parquet copy, and no page is shuffled.
     """
     files = spark.read.load(
         folder,
@@ -82,9 +90,13 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
         ignoreMissingFiles=True,
         ignoreCorruptFiles=True,
     )
-    saved_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
-    listing = files.select("path", saved_at.alias("fetched_at"))
-    numbered = materialize(with_ordered_ids(listing, ["fetched_at"], "page_id"))
-    html = F.try_validate_utf8(F.col("content").cast("string"))
-    contents = files.select("path", html.alias("html"))
-    return numbered.join(contents, "path", "left").select(*SAVED_PAGES.names)
+    saved_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("fetched_at")
+    html = F.try_validate_utf8(F.col("content").cast("string")).alias("html")
+    read = materialize(files.select("path", saved_at, html))
+    unread = materialize(listed_files(files).join(read, "path", "left_anti"))
+    pages = read.unionByName(unread, allowMissingColumns=True)
+    pages = pages.withColumn("file", F.xxhash64("path"))
+    numbered = with_ordered_ids(pages.drop("html"), ["fetched_at"], "page_id")
+    # Sixteen bytes a file: far less than the listing that Spark holds in memory to plan the scan.
+    ids = F.broadcast(materialize(numbered.select("file", "page_id")))
+    return pages.join(ids, "file").select(*SAVED_PAGES.names)

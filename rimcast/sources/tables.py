@@ -9,9 +9,10 @@ which is what lets jobs resume. Nothing is ever deleted, and a table has one wri
 import re
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,8 +41,10 @@ UPSERT_KEYS = {
     "live/recent_projections": ["player_name"],
     "live/injury_status": ["team_code", "player"],
     "live/daily_leaders": ["game_date"],
-    "streams/game_log/standing_pages": ["file_name"],
-    "streams/recent_projections/last_games": ["player_name"],
+    "seasons/schedule_fetch_list": ["season"],
+    "seasons/game_fetch_list": ["season"],
+    "seasons/calendar": ["season"],
+    "quarantine/seasons": ["season"],
 }
 
 
@@ -100,22 +103,28 @@ class Versioned:
 
 
 class Table(Versioned):
-    """A table that can be replaced, appended to or, if it has a ``key``, upserted."""
+    """A table that can be replaced, appended to or, if it has a ``key``, upserted.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    With a ``part``, each commit has a folder for each of its values, and reading the keys of some
+    rows opens only theirs. It must follow from the key, and be a whole number with few values.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), part: Column | None = None
+    ):
         super().__init__(spark, path)
-        self.key = list(key)
+        self.key, self.part = list(key), part
         self._schema: StructType | None = None
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._scan([self._commit(rows, "snapshot", tag)])
+        return self.scan([self._commit(rows, "snapshot", tag)])
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add ``rows`` to a table without a key, creating it if need be; return them as stored."""
         if self.key:
             raise ValueError(f"{self.path} has a key, so it takes upserts and not appends.")
-        return self._scan([self._commit(rows, "append", tag)])
+        return self.scan([self._commit(rows, "append", tag)])
 
     def upsert(
         self, rows: DataFrame, tag: str | None = None, clear: DataFrame | None = None
@@ -131,15 +140,21 @@ class Table(Versioned):
         if clear is not None:
             cleared = clear.select(*self.key, F.lit(True).alias("_cleared"))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        stored = self._scan([self._commit(changes, "upsert", tag)])
+        stored = self.scan([self._commit(changes, "upsert", tag)])
         return stored.where("NOT _cleared").select(*rows.columns)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table as it stands, or ``only`` the keys of some rows. Later writes do not show."""
+        """The table as it stands. Later writes do not show.
+
+        With ``only``, just the keys of those rows are read or, without a key, just their parts.
+        """
+        parts = None
+        if only is not None and self.part is not None:
+            parts = [row[0] for row in only.select(self.part).distinct().collect()]
 
         def scan(commits: Sequence[Commit]) -> DataFrame:
-            rows = self._scan(commits)
-            if only is None:
+            rows = self.scan(commits, parts)
+            if only is None or not self.key:
                 return rows
             return lookup(rows, only.select(*self.key).distinct(), self.key, "left_semi")
 
@@ -164,7 +179,13 @@ class Table(Versioned):
         self._schema = rows.drop("_cleared").schema
         if kind == "upsert":
             rows = rows.withColumn("_commit", F.lit(commit.number))
-        rows.write.parquet(commit.folder)
+        if self.part is None:
+            rows.write.parquet(commit.folder)
+        else:
+            # An empty file keeps the schema, for a commit or a read that has no part.
+            rows.limit(0).write.parquet(f"{commit.folder}/empty")
+            parted = rows.withColumn("part", self.part).hint("rebalance", "part")
+            parted.write.parquet(f"{commit.folder}/parts", partitionBy="part")
         return commit
 
     def _commit(self, rows: DataFrame, kind: str, tag: str | None) -> Commit:
@@ -183,14 +204,19 @@ class Table(Versioned):
         base, *changes = (Location(self.spark, commit.folder).size() for commit in commits)
         return sum(changes) > base
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+    def scan(self, commits: Sequence[Commit], parts: Sequence[int] | None = None) -> DataFrame:
+        """The rows that some commits of one kind wrote, to all parts or to the given ones."""
         folders = [commit.folder for commit in commits]
+        if self.part is not None:
+            wanted = "*" if parts is None else f"{{{','.join(map(str, parts))}}}"
+            found = (Location(self.spark, f"{f}/parts/part={wanted}").matches() for f in folders)
+            folders = [*chain(*found), f"{folders[-1]}/empty"]
         if self._schema is None:
             self._schema = self.spark.read.parquet(folders[-1]).drop("_commit", "_cleared").schema
         schema = StructType(list(self._schema))
         if commits[0].kind == "upsert":
             schema.add("_cleared", "boolean").add("_commit", "integer")
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
 class Warehouse:

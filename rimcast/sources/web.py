@@ -1,4 +1,8 @@
-"""Downloading a list of pages from the executors."""
+"""Getting a list of pages: from the site itself, or from a recording of what it answered.
+
+Either way a try succeeds if it brings a page that has the wanted section, and the result has one
+row of ``DOWNLOADS`` for each listed address.
+"""
 
 import time
 from collections.abc import Iterator
@@ -9,10 +13,18 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rimcast.functions import markup
+from rimcast.operators.joins import flagged, lookup
 from rimcast.schemas import INT, TEXT, TIME
+from rimcast.sources.scratch import materialize
+
+TRIES = 3
+NO_SECTION = "The page lacks the wanted section."
+NO_ANSWER = "The site did not answer."
 
 DOWNLOADS = (
     StructType()
@@ -34,13 +46,14 @@ class Site:
     """
 
     base_url: str
-    tries: int = 3
+    tries: int = TRIES
     pause_seconds: float = 5.0
     timeout_seconds: float = 30.0
     connections: int = 8
+    pages_per_commit: int = 1000
 
-    def fetch(self, url: str) -> dict:
-        """The page at ``url`` or the last error. Addresses that lead off the site are refused."""
+    def fetch(self, url: str, selector: str = "") -> dict:
+        """A section of the page at ``url``, or the last error. Other sites are refused."""
         if not url.startswith(f"{self.base_url}/") or "/../" in url:
             return {"tries": 0, "error": "The address is not on the site."}
         error = None
@@ -49,21 +62,64 @@ class Site:
             try:
                 with urlopen(url, timeout=self.timeout_seconds) as response:
                     charset = response.headers.get_content_charset("utf-8")
-                    return {"tries": attempt, "html": response.read().decode(charset, "replace")}
+                    html = markup.section_of(response.read().decode(charset, "replace"), selector)
+                if html is not None:
+                    return {"tries": attempt, "html": html}
+                error = NO_SECTION
             except (OSError, HTTPException, LookupError, ValueError) as failure:
                 error = f"{type(failure).__name__}: {failure}"
         return {"tries": self.tries, "error": error}
 
-    def download(self, fetch_list: DataFrame) -> DataFrame:
+    def download(self, fetch_list: DataFrame, selector: str) -> DataFrame:
         """Fetch every ``(url, file_name)``. Store the result, as each evaluation fetches anew."""
         arrow_schema = to_arrow_schema(DOWNLOADS)
 
         def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for item in batch.to_pylist():
-                    item |= self.fetch(item["url"])
+                    item |= self.fetch(item["url"], selector)
                     item["fetched_at"] = datetime.now(UTC).replace(tzinfo=None)
                     yield pa.RecordBatch.from_pylist([item], arrow_schema)
 
         dealt_out = fetch_list.select("url", "file_name").repartition(self.connections, "url")
         return dealt_out.mapInArrow(fetch_all, DOWNLOADS)
+
+
+@dataclass(frozen=True)
+class Recording:
+    """The table ``site_responses``, which a crawler or proxy wrote: what each try brought back.
+
+    A try without a row or without html timed out. Of a try recorded twice, the first row counts.
+    Nobody is kept waiting, so there are no pauses and all the cluster's tasks take part.
+    """
+
+    responses: DataFrame
+    tries: int = TRIES
+    pages_per_commit: int = 10_000_000
+
+    def download(self, fetch_list: DataFrame, selector: str) -> DataFrame:
+        """What fetching every ``(url, file_name)`` brought. Only the pages of those tries move."""
+        fetch_list = fetch_list.select("url", "file_name")
+        in_time = self.responses.where(F.col("try_no").between(1, self.tries))
+        counted = (
+            lookup(in_time, fetch_list, "url", "left_semi")
+            .groupBy("url", "try_no")
+            .agg(F.min("response_id").alias("response_id"))
+        )
+        answers = flagged(in_time, materialize(counted.select("response_id")), "counts")
+        sections = answers.where("counts AND html IS NOT NULL").withColumn(
+            "html", markup.section(F.col("html"), selector)
+        )
+        success = F.when(F.col("html").isNotNull(), F.struct("try_no", "html"))
+        outcomes = sections.groupBy("url").agg(
+            F.min(success).alias("success"), F.lit(NO_SECTION).alias("error")
+        )
+        error = F.when(F.col("success").isNull(), F.coalesce("error", F.lit(NO_ANSWER)))
+        return fetch_list.join(outcomes, "url", "left").select(
+            "url",
+            "file_name",
+            "success.html",
+            F.coalesce("success.try_no", F.lit(self.tries)).alias("tries"),
+            error.alias("error"),
+            F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("fetched_at"),
+        )

@@ -4,4 +4,5 @@ Each job works through whatever has arrived since it last ran, in several batche
 returns its table, so it can be scheduled as often as needed. Results do not depend on the order
 of arrival or on how the input falls into batches, and nothing is dropped for being late. Every
 write is tagged with its batch, so a batch that is replayed after a stop changes nothing twice.
+If an input is replaced rather than added to, the next run starts over.
 """

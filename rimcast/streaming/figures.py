@@ -1,12 +1,16 @@
 """Streams that keep player and team figures current as game log rows land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rimcast.plans import defence, player_stats, projections
 from rimcast.plans.game_log import GAME_ORDER, MEASURES, played, recent_games
 from rimcast.sources.tables import Table
 from rimcast.streaming.runner import LiveTable
 
+# State by player is spread over this many folders, of which a batch opens those of its players.
+NAME_BUCKETS = 32
+
 
 def _with_stored(batch: DataFrame, table: Table) -> DataFrame:
     """The batch together with the stored rows of the keys that it touches."""
@@ -19,9 +23,9 @@ def stream_deviations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep every player's variation figures current. The state is a few sums per player."""
-    live = LiveTable(spark, data_dir, output_dir, "deviations")
+    live = LiveTable(spark, data_dir, output_dir, "deviations", ["player_games"])
     games = live.source("player_games", "player_name", *MEASURES)
-    return live.upsert_changes(player_stats.deviations(games))
+    return live.write_changes(player_stats.deviations(games))
 
 
 def stream_team_impact(
@@ -32,7 +36,7 @@ def stream_team_impact(
     The state is the totals conceded by each team to each position. Every rating depends on all
     teams, so each batch refreshes the whole table from those totals.
     """
-    live = LiveTable(spark, data_dir, output_dir, "team_impact")
+    live = LiveTable(spark, data_dir, output_dir, "team_impact", ["player_games"], ["rosters"])
     rosters, totals = live.inputs.table("rosters"), live.state("totals")
 
     def refresh(games: DataFrame, tag: str) -> None:
@@ -52,8 +56,8 @@ def stream_recent_projections(
 
     The state is those ten games. Only the players in a batch are refitted.
     """
-    live = LiveTable(spark, data_dir, output_dir, "recent_projections")
-    windows = live.state("last_games")
+    live = LiveTable(spark, data_dir, output_dir, "recent_projections", ["player_games"])
+    windows = live.state("last_games", ["player_name"], F.pmod(F.hash("player_name"), NAME_BUCKETS))
     columns = ("player_name", *GAME_ORDER, "fantasy", *projections.POINTS.columns)
 
     def refit(games: DataFrame, tag: str) -> None:
@@ -70,7 +74,7 @@ def stream_daily_leaders(
 
     A player's best score on a date can only rise, so the stored leaders are all the state needed.
     """
-    live = LiveTable(spark, data_dir, output_dir, "daily_leaders")
+    live = LiveTable(spark, data_dir, output_dir, "daily_leaders", ["player_games"])
 
     def update(scores: DataFrame, tag: str) -> None:
         live.table.upsert(player_stats.daily_leaders(_with_stored(scores, live.table), 10), tag)

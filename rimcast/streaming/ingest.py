@@ -1,6 +1,6 @@
 """Streams that turn landing pages and feed rows into the download queue, game log and injuries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimcast.functions.cells import leading_date
@@ -16,20 +16,22 @@ from rimcast.sources.scratch import materialize
 from rimcast.streaming.runner import LiveTable
 
 
+def _game_day(name: str) -> Column:
+    """The part of the state that a game id or file name belongs to: its date, or 0 without one."""
+    return F.coalesce(F.unix_date(leading_date(F.col(name))), F.lit(0))
+
+
 def stream_game_links(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, base_url: str = BASE_URL
 ) -> DataFrame:
-    """Queue each missing box score page once, as the schedule pages that link to it land."""
-    live = LiveTable(spark, data_dir, output_dir, "download_queue")
-    saved = materialize(fetch_lists.saved_names(live.inputs.table("game_pages")))
+    """Queue each missing box score page once, as the schedule pages that link to it land.
 
-    def enqueue(pages: DataFrame, tag: str) -> None:
-        links = fetch_lists.unsaved_box_scores(pages, saved, base_url)
-        if live.table.exists():
-            links = links.join(live.table.read(), "url", "left_anti")
-        live.table.append(links, tag)
-
-    return live.run(live.source("schedule_pages"), enqueue)
+    The addresses seen so far are in Spark's state store, so no batch reads the queue.
+    """
+    live = LiveTable(spark, data_dir, output_dir, "download_queue", ["schedule_pages"])
+    saved = materialize(fetch_lists.saved_names(live.inputs.table("game_pages")))
+    pages = live.source("schedule_pages")
+    return live.write_changes(fetch_lists.unsaved_box_scores(pages, saved, base_url))
 
 
 def stream_game_log(
@@ -41,11 +43,12 @@ def stream_game_log(
 ) -> DataFrame:
     """Keep the game log current as game pages land, parsing each page only once.
 
-    The stream remembers which page stands for each game. If a page with a lower id turns up
-    later, it takes over, and the game's rows are replaced or withdrawn.
+    The stream remembers, by game date, which page stands for each game. If one with a lower id
+    turns up later, it takes over, and the game's rows are replaced or withdrawn.
     """
-    live = LiveTable(spark, data_dir, output_dir, "game_log")
-    standing, quarantine = live.state("standing_pages"), live.warehouse.quarantine("live_pages")
+    live = LiveTable(spark, data_dir, output_dir, "game_log", ["game_pages"])
+    standing = live.state("standing_pages", ["file_name"], _game_day("file_name"))
+    quarantine = live.output("quarantine/live_pages")
 
     def merge(pages: DataFrame, tag: str) -> None:
         stood = standing.read(only=game_pages.with_file_names(pages)) if standing.exists() else None
@@ -59,9 +62,10 @@ def stream_game_log(
         )
         withdrawn = displaced.select(stem(F.col("file_name")).alias("game_id"))
         rejected = game_pages.rejected(audited).unionByName(displaced, allowMissingColumns=True)
+        log = game_pages.game_log(audited, season).distinct()
         concurrently(
             pages.sparkSession,
-            lambda: live.table.upsert(game_pages.game_log(audited, season), tag, clear=withdrawn),
+            lambda: live.table.upsert(log, tag, clear=withdrawn),
             lambda: quarantine.append(rejected, tag),
         )
 
@@ -78,20 +82,16 @@ def stream_feed_game_log(
     """Join box score rows to line scores as both stream in, whichever comes first.
 
     A later line score may contradict an earlier one, and a join of two streams cannot take rows
-    back. So what arrives is kept, and each batch rebuilds just the games that it touches.
+    back. So what arrives is kept by game date, and each batch rebuilds just the games it touches.
     """
-    live = LiveTable(spark, data_dir, output_dir, "feed_game_log")
-    received = live.state("received")
+    live = LiveTable(spark, data_dir, output_dir, "feed_game_log", ["box_lines", "line_scores"])
+    received = live.state("received", part=_game_day("game_id"))
     box_lines = live.source("box_lines").withColumn("is_score", F.lit(False))
     line_scores = live.source("line_scores").withColumn("is_score", F.lit(True))
 
     def rebuild_games(rows: DataFrame, tag: str) -> None:
-        arrived = received.append(rows.withColumn("day", leading_date(F.col("game_id"))), tag)
-        touched = arrived.select("game_id").distinct()
-        # Naming the batch's few dates lets Parquet skip the files of most earlier batches.
-        days = [row.day for row in arrived.select("day").dropna().distinct().collect()]
-        nearby = received.read().where(F.col("day").isin(days))
-        known = lookup(nearby, touched, "game_id", "left_semi")
+        touched = materialize(received.append(rows, tag).select("game_id").distinct())
+        known = lookup(received.read(only=touched), touched, "game_id", "left_semi")
         results = materialize(feed.game_results(known.where("is_score"), season))
         log = feed.game_log(clean_lines(known.where("NOT is_score")), results, season)
         live.table.upsert(log, tag, clear=touched)
@@ -103,5 +103,5 @@ def stream_injury_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each player's latest injury report current; an old one never overwrites a newer one."""
-    live = LiveTable(spark, data_dir, output_dir, "injury_status")
-    return live.upsert_changes(injuries.latest_reports(live.source("injury_reports")))
+    live = LiveTable(spark, data_dir, output_dir, "injury_status", ["injury_reports"])
+    return live.write_changes(injuries.latest_reports(live.source("injury_reports")))

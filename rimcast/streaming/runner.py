@@ -1,11 +1,12 @@
 """Opening input tables as streams, and running a stream to the end of its input."""
 
+import hashlib
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from rimcast.sources.files import Location
+from rimcast.sources.files import Location, count_files
 from rimcast.sources.inputs import Inputs, spread
 from rimcast.sources.tables import Table, Versioned, Warehouse
 
@@ -17,44 +18,86 @@ MAX_FILE_AGE = "36500d"
 
 
 class LiveTable:
-    """The table ``live/<name>``, with the checkpoint and the state of the stream that feeds it."""
+    """The table ``live/<name>``, with the checkpoint and the state of the stream that feeds it.
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, name: str):
-        self.spark, self.name = spark, name
+    A stream can follow its ``streamed`` inputs while rows are only added to them. Once one is
+    replaced, or one of the ``fixed`` inputs changes at all, nothing worked out so far holds. The
+    next run then starts a new generation: it empties the table and reads its inputs from the start.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None,
+        name: str,
+        streamed: Sequence[str],
+        fixed: Sequence[str] = (),
+    ):
+        self.spark = spark
         self.inputs, self.warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-        self.table = self.warehouse.table(f"live/{name}")
+        self._origins = {source: self._origin(source) for source in streamed}
+        versions = [version for version, _ in self._origins.values()]
+        versions += [self._location(source).stamp() for source in fixed]
+        self._generation = self._generation_of(name, versions)
+        self._folder = self.warehouse.path(f"streams/{name}/generation-{self._generation}")
+        self.table = self.output(f"live/{name}")
+
+    def output(self, name: str) -> Table:
+        """A table that the stream writes for others, without what earlier generations put there."""
+        table, ours = self.warehouse.table(name), f"{self._generation}-"
+        commits = table.commits()
+        if commits and not any(commit.tag.startswith(ours) for commit in commits):
+            table.replace(table.read().limit(0), f"{ours}start")
+        return table
 
-    def state(self, name: str) -> Table:
+    def state(self, name: str, key: Sequence[str] = (), part: Column | None = None) -> Table:
         """A table in which the stream remembers something from batch to batch."""
-        return self.warehouse.table(f"streams/{self.name}/{name}")
+        return Table(self.spark, f"{self._folder}/{name}", key, part)
 
     def source(self, name: str, *columns: str) -> DataFrame:
         """An input table, or some of its columns, as a stream of files with the declared schema."""
         table = self.inputs.table(name)
         table = table.select(*columns) if columns else table
-        folders = self._landing_folders(name) or self._backfill_folder(table, name)
-        files = self.spark.read.schema(table.schema).parquet(folders).inputFiles()
+        folders = self._origins[name][1] or self._backfill_folder(table, name)
+        n_files = count_files(self.spark.read.schema(table.schema).parquet(folders))
         return self.spark.readStream.load(
             folders,
             format="parquet",
             schema=table.schema,
-            maxFilesPerTrigger=min(math.ceil(len(files) / BATCHES), MAX_FILES_PER_BATCH),
+            maxFilesPerTrigger=min(math.ceil(n_files / BATCHES), MAX_FILES_PER_BATCH),
             maxFileAge=MAX_FILE_AGE,
         )
 
-    def _landing_folders(self, name: str) -> str | None:
-        """Where new files of a growing table turn up: its folder, or the commits that add to it."""
-        folder = self.inputs.parquet_path(name)
-        if Location(self.spark, folder).exists():
-            return folder if Location(self.spark, folder).is_folder() else None
+    def _location(self, name: str) -> Location:
+        plain = Location(self.spark, self.inputs.parquet_path(name))
+        return plain if plain.exists() else Location(self.spark, f"{self.inputs.root}/{name}")
+
+    def _origin(self, name: str) -> tuple[str, str | None]:
+        """A version of an input that lasts while it only grows, and where its new files land."""
+        path = self.inputs.parquet_path(name)
+        plain = Location(self.spark, path)
         written = Warehouse(self.spark, self.inputs.root).table(name)
-        additions = [commit.folder for commit in written.commits() if commit.kind != "snapshot"]
-        names = ",".join(folder.rpartition("/")[2] for folder in additions)
-        return f"{written.path}/{{{names}}}" if additions else None
+        if plain.is_folder():
+            return ("landing", path) if count_files(self.inputs.table(name)) else ("empty", None)
+        if plain.exists() or not written.exists():
+            return self._location(name).stamp(), None
+        commits = written.current()
+        if any(commit.kind == "upsert" for commit in commits):
+            return f"commit-{commits[-1].number}", None
+        folders = ",".join(commit.folder.rpartition("/")[2] for commit in commits)
+        return f"commit-{commits[0].number}", f"{written.path}/{{{folders}}}"
+
+    def _generation_of(self, name: str, versions: Sequence[str]) -> int:
+        generations = Versioned(self.spark, self.warehouse.path(f"streams/{name}/generations"))
+        tag = hashlib.sha256(" ".join(versions).encode()).hexdigest()[:16]
+        if not generations.exists() or generations.current()[0].tag != tag:
+            generations.finish(generations.begin(tag=tag))
+        return generations.current()[0].number
 
     def _backfill_folder(self, table: DataFrame, name: str) -> str:
-        """A table that does not grow, such as a single file, is split into deliveries once."""
-        inbox = Versioned(self.spark, self.warehouse.path(f"streams/{self.name}/inbox/{name}"))
+        """A table that cannot grow, such as a single file, is split into deliveries once."""
+        inbox = Versioned(self.spark, f"{self._folder}/inbox/{name}")
         if not inbox.exists():
             n_files = BATCHES * self.spark.sparkContext.defaultParallelism
             commit, per_file = inbox.begin(), math.ceil(table.count() / n_files)
@@ -68,22 +111,23 @@ class LiveTable:
         """Call ``apply`` with each batch and the tag for its writes, then return the table."""
         query = (
             stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", self.warehouse.path(f"streams/{self.name}/checkpoint"))
-            .foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
+            .option("checkpointLocation", f"{self._folder}/checkpoint")
+            .foreachBatch(lambda batch, number: apply(batch, f"{self._generation}-batch-{number}"))
             .trigger(availableNow=True)
             .start()
         )
         query.awaitTermination()
         return self.table.read()
 
-    def upsert_changes(self, aggregate: DataFrame) -> DataFrame:
-        """Keep the table equal to a streaming aggregate, writing only the rows that changed."""
+    def write_changes(self, stateful: DataFrame) -> DataFrame:
+        """Store what a stream with Spark's own state puts out: by upsert if the table has a key."""
+        write = self.table.upsert if self.table.key else self.table.append
 
-        def upsert(changed: DataFrame, tag: str) -> None:
+        def store(changed: DataFrame, tag: str) -> None:
             if self.table.tagged(tag):
                 # Spark commits a batch's state only when the batch is evaluated.
                 changed.write.format("noop").mode("append").save()
             else:
-                self.table.upsert(changed, tag)
+                write(changed, tag)
 
-        return self.run(aggregate, upsert, mode="update")
+        return self.run(stateful, store, mode="update")

@@ -438,9 +438,13 @@ def consolidated_game_log(data_dir):
         "pages": plain_pages.build_game_log(data_dir),
     }
     last_route = {row["game_id"]: source for source, rows in routes.items() for row in rows}
-    return [
-        {name: value for name, value in row.items() if name != "row_id"} | {"source": source}
+    kept = [
+        row | {"source": source}
         for source, rows in routes.items()
         for row in rows
         if last_route[row["game_id"]] == source
     ]
+    first = max((row["row_id"] for row in routes["log"]), default=0) + 1
+    fresh = numbered([row for row in kept if row["source"] != "log"], ["game_id", "team"], "place")
+    stored = [row for row in kept if row["source"] == "log"]
+    return stored + [{"row_id": first + row.pop("place")} | row for row in fresh]

@@ -106,11 +106,11 @@ def saved(data_dir, table):
     ]
 
 
-def _fetch_list(data_dir, table, wanted):
+def _fetch_list(data_dir, table, wanted, season):
     urls = {
         BASE + href
         for page in saved(data_dir, table)
-        if "2024" in page["name"]
+        if str(season) in page["name"]
         for href in page["page"].links
         if wanted(href)
     }
@@ -118,7 +118,7 @@ def _fetch_list(data_dir, table, wanted):
     return [{"file_name": name, "url": url} for name, url in smallest.items()]
 
 
-def _is_box_score(href):
+def is_box_score(href):
     return "boxscores" in href and ".html" in href
 
 
@@ -130,18 +130,18 @@ def _schedule_links(data_dir):
     return {href for page in saved(data_dir, "schedule_pages") for href in page["page"].links}
 
 
-def schedule_fetch_list(data_dir):
-    return _fetch_list(data_dir, "season_pages", bool)
+def schedule_fetch_list(data_dir, season=2024):
+    return _fetch_list(data_dir, "season_pages", bool, season)
 
 
-def game_fetch_list(data_dir):
-    linked, have = _fetch_list(data_dir, "schedule_pages", _is_box_score), _have(data_dir)
+def game_fetch_list(data_dir, season=2024):
+    linked, have = _fetch_list(data_dir, "schedule_pages", is_box_score, season), _have(data_dir)
     return [row for row in linked if row["file_name"] not in have]
 
 
 def stream_game_links(data_dir):
     have = _have(data_dir)
-    urls = [BASE + href for href in _schedule_links(data_dir) if _is_box_score(href)]
+    urls = [BASE + href for href in _schedule_links(data_dir) if is_box_score(href)]
     queue = [{"url": url, "file_name": url.split("/")[-1]} for url in urls]
     return [row for row in queue if row["file_name"] not in have]
 
@@ -265,15 +265,30 @@ def build_game_log(data_dir):
 stream_game_log = build_game_log
 
 
-def build_calendar(data_dir):
+def build_calendar(data_dir, season=2024):
     for page in saved(data_dir, "schedule_pages"):
         dates, others = page["page"].left["th"], page["page"].left["td"]
-        if "2024" in page["name"] and len(others) == 4 * len(dates):
+        if str(season) in page["name"] and len(others) == 4 * len(dates):
             for text, away, home, arena in zip(dates, others[::4], others[1::4], others[2::4]):
                 day = parsed_date(text, "%a, %b %d, %Y")
                 yield {"game_date": day, "away": away, "home": home, "arena": arena}
 
 
+def season_backfill(data_dir):
+    jobs = {
+        "schedule_page": schedule_fetch_list,
+        "game_page": game_fetch_list,
+        "calendar": build_calendar,
+    }
+    nothing = dict.fromkeys(("file_name", "url", "game_date", "away", "home", "arena"))
+    return [
+        {"season": season, "item": item} | nothing | row
+        for season in (2023, 2024)
+        for item, job in jobs.items()
+        for row in job(data_dir, season)
+    ]
+
+
 def _team_rows(data_dir, table_id, width):
     pages = [page for page in saved(data_dir, "team_pages") if page["name"].endswith(".html")]
     for page in sorted(pages, key=lambda page: page["name"]):

@@ -16,9 +16,9 @@ def parsed(*arguments):
 def test_keyword_parameters_become_typed_options():
     options = parsed("injury_history", "--data=in", "--output=out", "--backfill-before=2024-01-05")
     assert options.pop("job").__name__ == "injury_history"
-    assert options == dict(
-        data_dir="in", output_dir="out", backfill_before=date(2024, 1, 5), delivery="first"
-    )
+    assert options == dict(data_dir="in", output_dir="out", backfill_before=date(2024, 1, 5))
+    options = parsed("season_backfill", "--data=in", "--output=out", "--seasons", "2021", "2022")
+    assert options["seasons"] == [2021, 2022]
 
 
 def test_the_help_lists_every_job():

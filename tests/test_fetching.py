@@ -1,14 +1,17 @@
-"""Downloads, from a made-up site of files on disk."""
+"""Downloads, from a made-up site of files on disk and from recorded answers."""
 
+import os
 import random
+from functools import partial
 
 import pytest
 
 from rimcast.jobs import downloads, pages
+from rimcast.schemas import INPUTS
 from rimcast.sources import web
 from rimcast.sources.inputs import Inputs
-from tests.support import awkward
-from tests.support.data import records, write_rows
+from tests.support import awkward, plain_pages
+from tests.support.data import frame, records, stated, write_rows, write_tables
 
 
 @pytest.fixture
@@ -59,7 +62,7 @@ def test_a_second_crawl_fetches_only_the_games_that_are_missing(spark, site, tmp
         "AA_2024_games.html": ("saved", 1),
         "AA_2024_games-may.html": ("saved", 1),
         "x": ("failed", 0),
-        "202405020BEE.html": ("empty", 1),
+        "202405020BEE.html": ("failed", 3),
         "202405030BEE.html": ("failed", 3),
         "ANT.html": ("saved", 1),
     }
@@ -69,3 +72,69 @@ def test_a_second_crawl_fetches_only_the_games_that_are_missing(spark, site, tmp
     saved = Inputs(spark, output_dir)
     assert ["Søren" in page["html"] for page in records(saved.table("team_pages"))] == [True]
     assert [page["status"] for page in records(pages.game_page_audit(spark, output_dir))] == ["ok"]
+
+
+def test_a_stopped_crawl_keeps_the_pages_that_it_has(spark, tmp_path, monkeypatch, stopped_at):
+    monkeypatch.setattr(downloads, "Recording", partial(web.Recording, pages_per_commit=5))
+    hrefs = [f"/boxscores/{number}.html" for number in range(10)]
+    schedule = "".join(f'<a href="{href}">' for href in hrefs)
+    data_dir = write_tables(
+        tmp_path,
+        schedule_pages=awkward.saved([("AA_2024_games-may.html", schedule)]),
+        site_responses=[
+            dict(response_id=n, url=plain_pages.BASE + href, try_no=1, html="<p id=content>x</p>")
+            for n, href in enumerate(hrefs)
+        ],
+    )
+    with stopped_at("game_pages/000002"):
+        downloads.fetch_pages(spark, data_dir, f"{tmp_path}/out")
+    kept = Inputs(spark, f"{tmp_path}/out").table("game_pages").count()
+    assert 0 < kept < 10
+    assert downloads.fetch_pages(spark, data_dir, f"{tmp_path}/out").count() == 10 - kept
+
+
+def test_the_first_recorded_try_with_the_section_counts(spark):
+    good, late = "<p id=content>good</p>", "<p id=content>late</p>"
+    notice = "<p id='content x'>Too many requests</p>"
+    answers = {
+        "at once": [(1, good), (2, late)],
+        "third": [(1, None), (2, notice), (3, good)],
+        "recorded twice": [(1, None), (1, late), (2, good)],
+        "empty": [(1, "<p id=content></p>"), (2, late)],
+        "fourth": [(2, notice), (4, late)],
+        "unlisted": [(1, good)],
+    }
+    rows = enumerate((url, *answer) for url in answers for answer in answers[url])
+    responses = spark.createDataFrame([(n, *row) for n, row in rows], INPUTS["site_responses"])
+    listed = frame(spark, [dict(url=url, file_name=url) for url in [*list(answers)[:-1], "silent"]])
+    found = web.Recording(responses).download(listed, "#content").collect()
+    assert {row.url: (row.html, row.tries, row.error) for row in found} == {
+        "at once": ("good", 1, None),
+        "third": ("good", 3, None),
+        "recorded twice": ("good", 2, None),
+        "empty": ("", 1, None),
+        "fourth": (None, 3, web.NO_SECTION),
+        "silent": (None, 3, web.NO_ANSWER),
+    }
+
+
+def test_exactly_the_listed_pages_are_tried(spark, output_dir):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    report = records(downloads.fetch_pages(spark, data_dir, output_dir))
+
+    def tried(kind):
+        return sorted(row["url"] for row in report if row["kind"] == kind)
+
+    fetched = records(Inputs(spark, output_dir).table("schedule_pages"))
+    links = {href for page in fetched for href in plain_pages.Page(page["html"]).links}
+    have = {
+        f"/boxscores/{page['name']}"
+        for page in plain_pages.saved(data_dir, "game_pages")
+        if page["html"]
+    }
+    new_games = {plain_pages.BASE + href for href in links - have if plain_pages.is_box_score(href)}
+    known_games = {row["url"] for row in plain_pages.game_fetch_list(data_dir)}
+    assert tried("game_pages") == sorted(known_games | new_games) != sorted(known_games)
+    months = plain_pages.schedule_fetch_list(data_dir)
+    assert {row["url"] for row in months} <= set(tried("schedule_pages"))
+    assert tried("team_pages") == sorted(stated(data_dir, "team_fetch_list")["url"].to_pylist())

@@ -1,11 +1,15 @@
 """What the batch jobs store, and how they behave when they are repeated or stopped."""
 
+import csv
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from rimcast.jobs import dashboard, downloads, evaluation, feed, merges, pages, quality, runs
+from rimcast.plans import backtest, defence
+from rimcast.plans.headings import HEADINGS
 from rimcast.schemas import INPUTS
 from rimcast.sources.inputs import Inputs
 from rimcast.sources.tables import Warehouse
@@ -99,16 +103,96 @@ def test_the_roster_merge_is_applied_once(spark, awkward_dir, warehouse):
         assert_same_rows(warehouse.table("player_list").read(), expected)
 
 
-def test_a_delivery_of_injury_captures_counts_once(spark, awkward_dir, output_dir, stopped_at):
+def test_a_later_feed_gets_row_ids_of_its_own(spark, tmp_path, output_dir):
+    lines = awkward.tables()["box_lines"]
+    game_ids = sorted({line["game_id"] for line in lines})
+    for half in (0, 1):
+        delivered = [line for line in lines if line["game_id"] in game_ids[half::2]]
+        data_dir = changed_tables(tmp_path / str(half), box_lines=delivered)
+        ids = [
+            row["row_id"] for row in records(merges.game_log_upsert(spark, data_dir, output_dir))
+        ]
+    assert len(set(ids)) == len(
+        stated(changed_tables(tmp_path / "all"), "game_log_upsert")
+    ) == len(ids)
+
+
+def test_a_stopped_or_repeated_load_of_captures_counts_once(
+    spark, awkward_dir, output_dir, stopped_at
+):
     expected = stated(awkward_dir, "injury_history").to_pylist()
-    with stopped_at("first-rest"):
+    with stopped_at("load-2"):
         merges.injury_history(spark, awkward_dir, output_dir)
     for _ in range(2):
         assert_same_rows(merges.injury_history(spark, awkward_dir, output_dir), expected)
-    again = merges.injury_history(
-        spark, awkward_dir, output_dir, delivery="second", backfill_before=date(2023, 11, 5)
+
+
+def test_overlapping_and_grown_deliveries_of_captures_equal_a_rebuild(spark, tmp_path, output_dir):
+    captures = awkward.tables()["injury_reports"]
+    for start, end in ((0, 30), (20, 50), (0, len(captures))):
+        delivery = write_tables(tmp_path / f"delivery-{end}", injury_reports=captures[start:end])
+        so_far = write_tables(tmp_path / f"so-far-{end}", injury_reports=captures[:end])
+        history = merges.injury_history(spark, delivery, output_dir)
+        assert_same_rows(history, stated(so_far, "injury_history").to_pylist())
+
+
+def test_incremental_projections_follow_every_kind_of_change(
+    spark, awkward_dir, tmp_path, output_dir
+):
+    games, listed = awkward.tables()["player_games"], awkward.tables()["rosters"]
+
+    def comes_later(game):
+        second_part = game["game_date"] == awkward.LAST_DAY and game["team"] == "BEE"
+        is_late = game["player_name"] == "Ant Player1" and game["game_date"].day < 5
+        return second_part or is_late
+
+    earlier = changed_tables(
+        tmp_path,
+        player_games=[
+            game | {"fantasy_plus": 0} if game["player_name"] == "Played 4" else game
+            for game in games
+            if not comes_later(game)
+        ],
+        rosters=[row | {"roster_id": -1} if row["player"] == "Played 5" else row for row in listed],
     )
-    assert_same_rows(again, [row | {"n_captures": 2 * row["n_captures"]} for row in expected])
+    merges.projections_incremental(spark, earlier, output_dir)
+    stored = merges.projections_incremental(spark, awkward_dir, output_dir)
+    assert_same_rows(stored.drop("action"), plain_models.fantasy_projections(awkward_dir))
+    actions = dict(stored.select("player", "action").collect())
+    names = ("Ant Player1", "Played 4", "Played 5", "Played 6")
+    assert [actions[name] for name in names] == ["updated", "updated", "inserted", "kept"]
+
+
+def test_redoing_one_season_keeps_the_others(spark, awkward_dir, empty_dir, warehouse):
+    expected = plain_pages.season_backfill(awkward_dir)
+    downloads.season_backfill(spark, awkward_dir, warehouse.root)
+    again = downloads.season_backfill(spark, awkward_dir, warehouse.root, seasons=[2023])
+    assert_same_rows(again, expected)
+    emptied = downloads.season_backfill(spark, empty_dir, warehouse.root, seasons=[2023])
+    assert_same_rows(emptied, [row for row in expected if row["season"] == 2024])
+    assert {row["page_id"] for row in records(warehouse.quarantine("seasons").read())} == {2, 3}
+
+
+def test_short_shortlists_change_no_backtest(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(defence, "ROWS_PER_DATE", 5)
+    games, listed = map(Inputs(spark, awkward_dir).table, ("player_games", "rosters"))
+    replay = backtest.Replay(games, backtest.month_ends(games))
+    expected = records(replay.impact(listed))
+    monkeypatch.setattr(backtest, "SHORTLIST_ROWS", 7)
+    assert_same_rows(replay.impact(listed), expected)
+
+
+def test_a_debut_can_be_among_the_best_but_cannot_be_picked(spark, tmp_path):
+    scores = {1: dict(Al=30, Bo=20, Cy=10), 2: dict(Al=5, Bo=25, Cy=15, New=40)}
+    lines = [(date(2024, 1, day), *line) for day in scores for line in scores[day].items()]
+    games = [
+        dict(zip(("game_date", "player_name", "fantasy"), line), row_id=n)
+        for n, line in enumerate(lines)
+    ]
+    found = evaluation.backtest_top_picks(
+        spark, write_tables(tmp_path, player_games=games), picks_per_date=2
+    )
+    assert [row[1:] for row in sorted(found.collect())] == [(0, 0, None, 25.0), (2, 1, 15.0, 32.5)]
 
 
 def test_incremental_projections_write_only_who_played(spark, awkward_dir, warehouse):
@@ -190,20 +274,36 @@ def test_the_consolidated_log_can_be_read_by_the_other_jobs(spark, awkward_dir,
     assert len(set(ids) - {None}) == len(plain_models.consolidated_game_log(awkward_dir))
 
 
-def test_the_dashboard_gets_every_table_under_its_own_headings(spark, awkward_dir, output_dir):
+def test_the_dashboard_sheets_all_follow_from_one_roster(spark, awkward_dir, tmp_path, output_dir):
     listed = dashboard.dashboard_sheets(spark, awkward_dir, output_dir).collect()
+    roster = list(plain_pages.build_roster(awkward_dir))
+    numbered = plain_models.numbered(roster, ["team", "pos"], "roster_id")
+    with_roster = changed_tables(tmp_path / "expected", rosters=numbered)
     tables = {
         "player_games": awkward.tables()["player_games"],
-        "calendar": plain_pages.build_calendar(awkward_dir),
-        "rosters": plain_pages.build_roster(awkward_dir),
-        "injuries": plain_pages.build_injuries(awkward_dir),
-        "player_deviations": stated(awkward_dir, "player_deviations").to_pylist(),
-        "fantasy_projections": plain_models.fantasy_projections(awkward_dir),
-        "stat_projections": plain_models.stat_projections(awkward_dir),
-        "team_impact": stated(awkward_dir, "team_impact").to_pylist(),
-        "evaluation_log": plain_models.backtest_mae(awkward_dir),
+        "calendar": list(plain_pages.build_calendar(awkward_dir)),
+        "rosters": roster,
+        "injuries": list(plain_pages.build_injuries(awkward_dir)),
+        "player_deviations": stated(with_roster, "player_deviations").to_pylist(),
+        "fantasy_projections": list(plain_models.fantasy_projections(with_roster)),
+        "stat_projections": list(plain_models.stat_projections(with_roster)),
+        "team_impact": stated(with_roster, "team_impact").to_pylist(),
+        "evaluation_log": plain_models.backtest_mae(with_roster),
     }
-    assert {row.sheet: row.n_rows for row in listed} == {n: len([*t]) for n, t in tables.items()}
+    assert {row.sheet: row.n_rows for row in listed} == {n: len(t) for n, t in tables.items()}
     assert {row.sheet: row.headings for row in listed}["calendar"] == "Date,Away,Home,Arena"
-    [file] = Path(output_dir).glob("sheets/dashboard/evaluation_log/*/*.csv")
-    assert file.read_text().startswith('"Date","MAE"\n"2023-10-06",')
+
+    def cell(value):
+        text = "" if value is None else str(value)
+        return f"{float(text) + 1e-9:.6f}" if re.fullmatch(r"-?[\d.]+([eE]-?\d+)?", text) else text
+
+    for name, rows in tables.items():
+        cells = []
+        for path in Path(output_dir).glob(f"sheets/dashboard/{name}/*/*.csv"):
+            with path.open(newline="") as file:
+                headings, *lines = csv.reader(file)
+            assert headings == list(HEADINGS[name].values())
+            cells += [list(map(cell, line)) for line in lines]
+        assert sorted(cells) == sorted(
+            [cell(row.get(column)) for column in HEADINGS[name]] for row in rows
+        )

@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rimcast.cli import all_jobs
-from rimcast.jobs import models, outlook, players, teams
+from rimcast.jobs import downloads, evaluation, models, outlook, pages, players, teams
 from rimcast.operators import sequences
 
 
@@ -13,6 +14,31 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(rows):
+    """The description and the columns of every shuffle in a plan."""
+    nodes, found = [rows._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            found.append((node.toString(), set(node.schema().fieldNames())))
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return found
+
+
+@pytest.fixture
+def shuffles(configure, monkeypatch):
+    """The shuffles behind everything that is written, when Spark broadcasts nothing by itself."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    found, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        found.extend(shuffles_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return found
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -50,3 +76,38 @@ def test_all_projection_models_share_one_pass_over_the_log(spark, awkward_dir):
 
 def test_names_are_spelled_once(spark, awkward_dir):
     assert plan_of(outlook.roster_availability(spark, awkward_dir)).count("ArrowEvalPython") == 1
+
+
+def test_a_folder_of_pages_is_never_shuffled_and_its_log_once(
+    spark, tmp_path, shuffles, monkeypatch
+):
+    # Only an input too small to keep the cores busy is dealt out.
+    monkeypatch.setattr(pages, "spread", lambda rows: rows)
+    (tmp_path / "game_pages").mkdir()
+    (tmp_path / "game_pages/202401010BEE.html").write_text("<p>")
+    (tmp_path / "game_pages/202401020BEE.html").touch()
+    pages.build_game_log(spark, str(tmp_path))
+    assert not any({"html", "content"} & columns for _, columns in shuffles)
+    assert sum("fantasy" in columns for _, columns in shuffles) == 1
+    audit = pages.game_page_audit(spark, str(tmp_path)).orderBy("file_name").collect()
+    assert [row.status for row in audit] == ["no_line_score", "empty"]
+
+
+def test_landing_shuffles_no_page(spark, awkward_dir, shuffles):
+    downloads.land_game_pages(spark, awkward_dir)
+    assert shuffles and not any("html" in columns or "min_by" in plan for plan, columns in shuffles)
+
+
+def test_the_backtest_never_shuffles_the_log_by_row_id(spark, awkward_dir, shuffles):
+    evaluation.backtest_mae(spark, awkward_dir)
+    assert shuffles and not any("hashpartitioning(row_id" in plan for plan, _ in shuffles)
+
+
+@pytest.mark.parametrize("job", [players.rolling_form, models.blended_projections])
+def test_a_frequent_name_adds_no_scan_of_the_log_to_the_plan(
+    spark, awkward_dir, monkeypatch, configure, job
+):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    monkeypatch.setattr(sequences, "FREQUENT_ROWS", 100)
+    plan = plan_of(job(spark, awkward_dir))
+    assert "_cuts" in plan and plan.count("player_games.parquet") == 1
