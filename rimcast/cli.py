@@ -4,9 +4,10 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +21,16 @@ _OPTION_TYPES = {date: {"type": date.fromisoformat}, Sequence[int]: {"type": int
 
 
 def all_jobs() -> dict[str, Job]:
-    """The functions in ``jobs`` and ``streaming`` that take a session and a data folder."""
-    modules = (
+    """The jobs of the packages ``jobs`` and ``streaming``, by name."""
+    return jobs_in(
         import_module(found.name)
         for package in (jobs, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The functions in some modules that take a session and a data folder."""
     return {
         name: function
         for module in modules
@@ -34,11 +39,11 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(known: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One command per job, with the job's keyword parameters as its options."""
     parser = argparse.ArgumentParser(prog="rimcast", description="Run one job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((known or all_jobs()).items()):
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -64,8 +69,8 @@ def run(spark: SparkSession, job: Job, data_dir: str, output_dir: str, **options
     return Warehouse(spark, output_dir).table(job.__name__).replace(result)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, known: Mapping[str, Job] | None = None) -> None:
+    options = vars(build_parser(known).parse_args(argv))
     rows_to_show = options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     result = run(build_session(), **options)

@@ -15,12 +15,13 @@ def new_folder(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root and not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    return f"{root or _local_root()}/rimcast-{context.applicationId}/{uuid.uuid4().hex}"
+    return f"{root or _local_root().name}/rimcast-{context.applicationId}/{uuid.uuid4().hex}"
 
 
 @cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="rimcast-")
+def _local_root() -> tempfile.TemporaryDirectory:
+    """For local mode without the setting: a folder of our own, removed when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="rimcast-", ignore_cleanup_errors=True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
