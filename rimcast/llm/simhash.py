@@ -7,7 +7,8 @@ first segments of such a chain have a budget of zero, so they serve as the key o
 longer chains prune the bucket's pairs, and those left get the full Hamming check.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import pairwise, repeat
 from typing import NamedTuple
@@ -40,7 +41,8 @@ def near_duplicate_groups(
 
     A text with fewer words than a shingle is one shingle. Null and wordless texts have the
     fingerprint 0, and so form a group. Texts of any length are read whole. Rows with null or
-    repeated ids take part like any other; a group whose ids are all null has a null id.
+    repeated ids take part like any other; a group whose ids are all null has a null id. Other
+    columns are ignored, and no rows give no rows.
     """
     rows = stored(fingerprints(docs, shingle_words))
     return lookup(rows, _keepers(rows, max_distance, max_bucket), "fingerprint").select(
@@ -132,29 +134,37 @@ def close_fingerprints(distinct: DataFrame, max_distance: int, max_bucket: int)
     """
     # With no more free bits than may differ, a ring has no segment that must agree.
     max_bucket = max(max_bucket, 1 << max_distance)
-    members, crowded = distinct.withColumn("parent", F.lit(0)), {0: Chain((0,))}
+    members, crowded = distinct.withColumn("chain", F.lit(0)), {0: Chain((0,))}
     links = []
     while crowded:
-        parents, chains = zip(
-            *((at, branch) for at in crowded for branch in crowded[at].branches(max_distance))
-        )
-        entries = _bucketed(members, parents, chains)
+        entries, chains = _bucketed(members, crowded, max_distance)
         sizes = entries.groupBy("chain", "bucket").count().where("count > 1")
         entries = stored(lookup(entries, sizes, ["chain", "bucket"]))
         fits = F.col("count") <= max_bucket
         links.append(_links_in_buckets(entries.where(fits), chains, max_distance))
-        members = entries.where(~fits).select("fingerprint", F.col("chain").alias("parent"))
-        crowded = {at: chains[at] for (at,) in members.select("parent").distinct().collect()}
+        members = entries.where(~fits)
+        crowded = {at: chains[at] for at in members.agg(F.collect_set("chain")).first()[0]}
     return reduce(DataFrame.union, links)
 
 
-def _bucketed(members: DataFrame, parents: Sequence[int], chains: Sequence[Chain]) -> DataFrame:
-    masks = np.array([chain.masks[0] for chain in chains], np.uint64).view(np.int64)
-    table = pa.table({"parent": parents, "chain": range(len(chains)), "mask": masks})
+def _bucketed(
+    members: DataFrame, crowded: Mapping[int, Chain], max_distance: int
+) -> tuple[DataFrame, list[Chain]]:
+    """Put each member into a bucket of every branch of its chain, and list the branches by number.
+
+    There are ``3 * max_distance + 1`` of them to a chain, so their number is bounded at any size.
+    """
+    chains, rings = [], {}
+    for parent in sorted(crowded):
+        for branch in crowded[parent].branches(max_distance):
+            mask = int(np.uint64(branch.masks[0]).view(np.int64))
+            rings.setdefault(parent, []).append({"chain": len(chains), "mask": mask})
+            chains.append(branch)
+    ring_type = "array<struct<chain: int, mask: long>>"
+    by_parent = F.from_json(F.lit(json.dumps(rings)), f"map<string, {ring_type}>")
     bucket = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bucket")
-    # The number of chains depends on the distance alone, not on the data.
-    rings = F.broadcast(members.sparkSession.createDataFrame(table))
-    return members.join(rings, "parent").select("chain", bucket, "fingerprint")
+    branched = members.select("fingerprint", F.inline(by_parent[F.col("chain").cast("string")]))
+    return branched.select("chain", bucket, "fingerprint"), chains
 
 
 def _links_in_buckets(entries: DataFrame, chains: Sequence[Chain], max_distance: int) -> DataFrame:
@@ -173,8 +183,9 @@ def _links_in_buckets(entries: DataFrame, chains: Sequence[Chain], max_distance:
                 moved = roots != np.arange(len(values))
                 yield pa.record_batch({"left": values[moved], "right": values[roots[moved]]})
 
-    buckets = entries.groupBy("chain", "bucket").agg(F.collect_list("fingerprint").alias("members"))
-    return buckets.mapInArrow(link, "left long, right long")
+    # Sorted, so that a task that is run again picks the same links.
+    members = F.sort_array(F.collect_list("fingerprint")).alias("members")
+    return entries.groupBy("chain", "bucket").agg(members).mapInArrow(link, "left long, right long")
 
 
 def _close_pairs(
