@@ -12,7 +12,7 @@ them, so that they are never shuffled. Hashes only route and prune: the trees co
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +38,11 @@ from rimcast.llm.words import (
 from rimcast.operators.joins import lookup
 
 _LEAF = np.dtype([("doc_id", "<i8"), ("text_hash", "<i8"), ("start", "<i4")])
+# These balance the work, and have no effect on the result.
 _PREFIXES_PER_GROUP = 8
 _SAMPLES_PER_PREFIX = 32
-_BATCHES_COMBINED = 32
+_SCOUT_EVERY = 64
+_MAX_FREQUENT = 1 << 16
 _BLOCK_BYTES = 4 << 20
 
 
@@ -54,6 +56,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, group_size: int = 1 <<
 
     A null text counts as empty, and texts of any length are read whole. Repeats within a document,
     or between rows with equal ids, stay. A row with a null id neither loses nor removes words.
+    Other columns are ignored, and no rows give no rows.
     """
 
     def cut(batches: Batches) -> Batches:
@@ -118,34 +121,39 @@ def _anchors(words: Words, depth: int) -> tuple[np.ndarray, np.ndarray]:
     for step in range(1, depth - width + 1):
         np.minimum(lowest[:-step], halves[step:], out=lowest[:-step])
     starts = np.flatnonzero(remaining(words.bounds) >= depth)
-    return starts, lowest[starts].view(np.int64)
+    return starts, scrambled(lowest[starts]).view(np.int64)
 
 
 def _shared_anchors(texts: DataFrame, depth: int) -> DataFrame:
-    """``(doc_id, anchors)``: the anchors that a document shares with any other."""
-
-    def distinct(batch: pa.RecordBatch) -> np.ndarray:
-        words = Words(batch["text"])
-        starts, anchors = _anchors(words, depth)
-        doc_ids = batch["doc_id"].to_numpy()[owners(words.bounds)[starts]]
-        return np.stack([anchors, doc_ids])[:, run_starts(anchors, doc_ids)]
-
-    def combine(batches: Batches) -> Batches:
-        found = map(distinct, small_batches(batches))
-        while some := list(islice(found, _BATCHES_COMBINED)):
-            pairs = np.hstack(some)
-            pairs = pairs[:, np.lexsort(pairs[::-1])]
-            anchors, doc_ids = pairs[:, run_starts(*pairs)]
-            # Two documents prove an anchor shared. Any more are dealt out by their ids instead.
-            salts = np.zeros(len(anchors), np.int64)
-            salts[2:] = np.where(anchors[2:] == anchors[:-2], doc_ids[2:] | 1, 0)
-            yield pa.record_batch({"anchor": anchors, "salt": salts, "doc_id": doc_ids})
+    """``(doc_id, anchors)``: all anchors that a document shares with another, and a few more.
+
+    The most frequent anchors would crowd a task each. They show in any small part of the corpus,
+    and are passed as shared without being gathered. One that is missed is found like the rest.
+    """
+
+    def anchors_of(some: DataFrame, frequent: HashSieve | None = None) -> DataFrame:
+        def find(batches: Batches) -> Batches:
+            for batch in small_batches(batches):
+                words = Words(batch["text"])
+                starts, anchors = _anchors(words, depth)
+                doc_ids = batch["doc_id"].to_numpy()[owners(words.bounds)[starts]]
+                changes = run_starts(anchors, doc_ids)
+                anchors, doc_ids = anchors[changes], doc_ids[changes]
+                is_frequent = frequent is not None and frequent.may_hold(anchors.view(np.uint64))
+                salts = (doc_ids | 1) * is_frequent
+                yield pa.record_batch({"anchor": anchors, "salt": salts, "doc_id": doc_ids})
+
+        fields = "anchor long, salt long, doc_id long"
+        return some.select("key.doc_id", "text").mapInArrow(find, fields)
+
+    scouted = anchors_of(texts.where(F.xxhash64("key.doc_id") % _SCOUT_EVERY == 0))
+    counts = scouted.groupBy("anchor").count().where("count > 2")
+    frequent = HashSieve(counts.orderBy(F.desc("count")).limit(_MAX_FREQUENT), "anchor")
 
     holders = Window.partitionBy("anchor", "salt")
     in_several = F.min("doc_id").over(holders) < F.max("doc_id").over(holders)
     return stored(
-        texts.select("key.doc_id", "text")
-        .mapInArrow(combine, "anchor long, salt long, doc_id long")
+        anchors_of(texts, frequent)
         .withColumn("shared", (F.col("salt") != 0) | in_several)
         .where("shared")
         .groupBy("doc_id")

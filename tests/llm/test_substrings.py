@@ -44,7 +44,8 @@ def overlapping_rows():
 
 
 @pytest.mark.parametrize(("width", "group_size"), [(13, 1 << 16), (13, 40), (2, 64)])
-def test_removed_words_are_those_of_windows_in_earlier_documents(spark, width, group_size):
+def test_removed_words_are_those_of_earlier_windows(spark, monkeypatch, width, group_size):
+    monkeypatch.setattr(substrings, "_SCOUT_EVERY", 4)
     result = remove_repeats(corpus(spark, overlapping_rows()), width, group_size).collect()
     found = [
         (row.doc_id, words_of(row.text), row.n_words, [at for r in row.repeats for at in range(*r)])
