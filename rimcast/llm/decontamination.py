@@ -89,6 +89,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules())
     Case, punctuation and white space do not matter. Null and empty texts match nothing on either
     side. Each row is judged by its whole text alone, so ids may be null or repeated. A repeated
     item counts once, and of items covered equally well the one with the highest id is named.
+    Other columns are ignored. No documents give no rows, and with no items all are clean.
     """
     best = F.max(F.struct("coverage", "verbatim", "item_id")).alias("best")
     found = leaks(docs, benchmark, rules).groupBy("key").agg(F.count("*").alias("n_items"), best)

@@ -32,7 +32,8 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     The text is the blocks that the model takes for the article, in page order, one on each line.
     Scripts, styles, comments and hidden elements hold no blocks. Null or empty html, or a page
     without an article, gives an empty text. Pages of any length are read whole, also if their tags
-    do not match. Each row is handled alone, so ids and addresses may be null or repeated.
+    do not match. Each row is handled alone, so ids and addresses may be null or repeated. Other
+    columns are ignored, and no rows give no rows.
     """
 
     def extract(batches: Batches) -> Batches:

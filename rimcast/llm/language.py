@@ -111,7 +111,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score, from 0 to 1, is the product of the confidence in both steps. A text that is null or
     has no letter gets ``und``, no family and 0, as does every text if the model knows no language.
-    Ties go to the first label in code point order. Ids may be null or repeated.
+    Ties go to the first label in code point order. Ids may be null or repeated. Other columns are
+    ignored, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(
         (tuple(model.families), {name: tuple(own) for name, own in model.languages.items()})

@@ -52,7 +52,8 @@ def mixing_plan(
     ``source_size``, ``target`` and ``repeats``. Rows equal in id, text and source are the
     ``copies`` of one document, and each is taken ``repeats`` times. Null is a source like any
     other, and ids may be null. A null size, as of a null text, is 0. A null or lower quality counts
-    as ``LOWEST_QUALITY``. No rows give no rows.
+    as ``LOWEST_QUALITY``. Equal draws go by id. Other columns are ignored, unless ``size`` or
+    ``quality`` reads them, and no rows give no rows.
     """
     size = F.coalesce(word_count() if size is None else size, F.lit(0)).cast("long")
     quality = F.greatest(symbol_free_share() if quality is None else quality, F.lit(LOWEST_QUALITY))
@@ -97,7 +98,7 @@ def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
 
 
 def _document() -> Column:
-    return F.struct(row_key(), F.col("source").alias("source")).alias("document")
+    return F.struct(row_key(), F.col("source").cast("string").alias("source")).alias("document")
 
 
 def _with_targets(

@@ -76,7 +76,8 @@ def assess_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     A null text counts as empty: it has zero counts and null measures, and fails the base rules.
     Documents without a language are compared with each other, by script. Texts of any length are
-    read whole. Ids may be null or repeated, and every row counts towards the medians.
+    read whole. Ids may be null or repeated, and every row counts towards the medians. A figure on
+    the edge of a band passes. Other columns are ignored, and no rows give no rows.
     """
     verdict = ("base_failed", F.col("reason").isNull().alias("kept"), "reason")
     return _judged(docs, rules).select("key.doc_id", *_COUNTS, *verdict, "script", *_MEASURES)

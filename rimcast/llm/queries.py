@@ -38,8 +38,9 @@ END_ID = 2
 REPEATED_WINDOWS_SQL = (files(__package__) / "sql/repeated_windows.sql").read_text(encoding="utf-8")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of the folder, with whatever columns it has."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

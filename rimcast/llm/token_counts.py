@@ -35,7 +35,8 @@ def count_tokens(
     The count is the library's for the whole text, without added special tokens. A text of more
     than ``chunk_chars`` bytes goes in chunks of that many characters and ``overlap`` more on either
     side; neither number changes the count. A text that is one endless word ends up as one chunk.
-    A null text counts as empty. Each row is counted alone, so ids may be null or repeated.
+    A null text counts as empty. Each row is counted alone, so ids may be null or repeated. Other
+    columns are ignored, and no rows give no rows.
     """
     if overlap <= EDGE_CHARS:
         raise ValueError(f"The overlap must be more than {EDGE_CHARS} characters.")

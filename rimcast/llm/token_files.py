@@ -48,7 +48,8 @@ def write_token_files(
     document is split, however long. Returns the manifest: ``(shard, start, n_docs, n_tokens)``.
 
     A null text counts as empty, and so is ``end_id`` alone. Repeated rows are all written, rows of
-    one id in the order of their texts' hashes, and null ids last. No rows give no shards.
+    one id in the order of their texts' hashes, and null ids last. Other columns are ignored, and
+    no rows give no shards.
     """
     spark = docs.sparkSession
     if Location(spark, f"{folder}/manifest").exists():
