@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimcast.llm.documents import KEY_FIELD, keyed, row_key, stored, without
+from rimcast.llm.documents import KEY_FIELD, beside_texts, keyed, row_key, stored, without
 from rimcast.llm.shared import HashSieve, PerWorker
 from rimcast.llm.words import (
     Batches,
@@ -34,6 +34,8 @@ from rimcast.llm.words import (
 )
 from rimcast.operators.joins import lookup
 
+MAX_BROADCAST_KEYS = 1 << 19
+
 # A token is the 64-bit hash of its text, with its kind in the two lowest bits.
 PLAIN, NUMBER, UNIT, NAME = range(4)
 _KIND = 3
@@ -108,8 +110,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules())
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``contamination`` finds clean."""
-    return without(docs, leaks(docs, benchmark, rules))
+    """The rows of ``docs``, with all their columns, that ``contamination`` finds clean.
+
+    Few documents are contaminated as a rule, and then the texts are not shuffled.
+    """
+    keys = leaks(docs, benchmark, rules).select("key")
+    are_few = keys.count() <= MAX_BROADCAST_KEYS
+    return without(docs, F.broadcast(keys) if are_few else beside_texts(keys))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:

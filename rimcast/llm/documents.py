@@ -39,9 +39,18 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), F.struct("*").alias("row"))
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose key is not in ``rejected``."""
-    return packed(docs).join(rejected.select("key"), "key", "left_anti").select("row.*")
+def beside_texts(facts: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus, for a join to the texts.
+
+    Each task then holds its share of the table and streams the texts past it. So they are never
+    sorted, and the table is never broadcast because its compressed files look small.
+    """
+    return facts.hint("shuffle_hash")
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose ``key`` is not among ``keys``."""
+    return packed(docs).join(keys, "key", "left_anti").select("row.*")
 
 
 def stored(rows: DataFrame) -> DataFrame:

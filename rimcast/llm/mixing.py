@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimcast.llm.documents import row_key, stored
+from rimcast.llm.documents import beside_texts, row_key, stored
 from rimcast.llm.words import WORD
 from rimcast.operators.joins import lookup
 
@@ -88,7 +88,8 @@ def mixing_plan(
 
 def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     """Every row of ``docs``, with all its columns, as often as ``mixing_plan`` takes it."""
-    taken = mixing_plan(docs, weights, **options).where("repeats > 0").select("document", "repeats")
+    plan = mixing_plan(docs, weights, **options)
+    taken = beside_texts(stored(plan.where("repeats > 0").select("document", "repeats")))
     return (
         docs.select(_document(), F.struct("*").alias("row"))
         .join(taken, "document")

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimcast.llm.documents import KEY_FIELD, readable, row_key, stored, without
+from rimcast.llm.documents import KEY_FIELD, beside_texts, readable, row_key, stored, without
 from rimcast.llm.vocabulary import Vocabulary, load_vocabulary
 from rimcast.llm.words import (
     Batches,
@@ -88,7 +88,8 @@ def drop_low_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     Rows equal in id and text go together, also if their languages differ and only one is rejected.
     """
-    return without(docs, _judged(docs, rules).where("reason IS NOT NULL"))
+    rejected = _judged(docs, rules).where("reason IS NOT NULL").select("key").distinct()
+    return without(docs, beside_texts(stored(rejected)))
 
 
 def _judged(docs: DataFrame, rules: Rules) -> DataFrame:

@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimcast.llm.documents import KEY_FIELD, keyed, stored
+from rimcast.llm.documents import KEY_FIELD, beside_texts, keyed, stored
 from rimcast.llm.shared import HashSieve
 from rimcast.llm.words import (
     Batches,
@@ -84,7 +84,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, group_size: int = 1 <<
     texts = keyed(docs)
     spans = _repeated_spans(texts.where("key.doc_id IS NOT NULL"), min_words, group_size)
     fields = "doc_id long, text string, n_words long, n_removed long"
-    return texts.join(spans, "key", "left").mapInArrow(
+    return texts.join(beside_texts(spans), "key", "left").mapInArrow(
         cut, f"{fields}, repeats array<struct<start: int, end: int>>"
     )
 
@@ -183,7 +183,7 @@ def _candidate_passages(texts: DataFrame, depth: int) -> DataFrame:
 
     return (
         texts.withColumn("doc_id", F.col("key.doc_id"))
-        .join(_shared_anchors(texts, depth), "doc_id")
+        .join(beside_texts(_shared_anchors(texts, depth)), "doc_id")
         .mapInArrow(extract, f"{KEY_FIELD}, start int, n_words int, text string")
     )
 
