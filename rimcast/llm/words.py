@@ -156,7 +156,8 @@ class Memo:
     """Applies a costly function from a word to numbers, once per distinct word.
 
     The first ``capacity`` short words are remembered from batch to batch. Frequent words come
-    early, so those few account for most of any corpus.
+    early, so those few account for most of any corpus. If they stop being of use, as when the
+    language changes, they are forgotten.
     """
 
     def __init__(self, function: Callable[[str], bytes], dtype: type, capacity: int = 1 << 19):
@@ -167,10 +168,12 @@ class Memo:
         """The numbers of all words in a row, and ``bounds`` as offsets into them."""
         coded = words.cast(pa.binary()).dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        results = [
-            self._compute(word) if known is None else known
-            for word, known in zip(distinct, map(self._known.get, distinct))
-        ]
+        results = list(map(self._known.get, distinct))
+        missing = [place for place, result in enumerate(results) if result is None]
+        if len(self._known) >= self._capacity and len(missing) > 0.8 * len(results) > 1000:
+            self._known.clear()
+        for place in missing:
+            results[place] = self._compute(distinct[place])
         data, offsets = to_bytes(pa.array(results, pa.large_binary()).take(coded.indices))
         return data.view(self._dtype), offsets[bounds] // self._dtype.itemsize
 
