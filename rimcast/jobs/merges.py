@@ -17,6 +17,7 @@ from rimcast.operators.joins import lookup, sieved
 from rimcast.plans import injuries, projections, rosters
 from rimcast.plans.game_log import consolidated, numbered_after
 from rimcast.session import concurrently
+from rimcast.sources.files import Location
 from rimcast.sources.inputs import Inputs
 from rimcast.sources.scratch import materialize
 from rimcast.sources.tables import Warehouse
@@ -110,13 +111,14 @@ def injury_history(
     loads.append(captures.join(loads.read(), "report_id", "left_anti"))
 
     # A load is stored before it is merged, so one that a stop left unmerged is made up for here.
-    merged = {commit.tag for commit in history.commits()}
     for load in loads.commits():
-        if (tag := f"load-{load.number}") not in merged:
+        merged = Location(spark, f"{load.folder}/_MERGED")
+        if not merged.exists():
             seen = injuries.sightings(loads.scan([load]))
             if history.exists():
                 seen = injuries.merged_sightings(history.read(), seen)
-            history.upsert(seen, tag)
+            history.upsert(seen, tag=f"load-{load.number}")
+            merged.touch()
     return injuries.history(history.read())
 
 

@@ -45,10 +45,11 @@ class LiveTable:
 
     def output(self, name: str) -> Table:
         """A table that the stream writes for others, without what earlier generations put there."""
-        table, ours = self.warehouse.table(name), f"{self._generation}-"
-        commits = table.commits()
-        if commits and not any(commit.tag.startswith(ours) for commit in commits):
-            table.replace(table.read().limit(0), f"{ours}start")
+        table, started = self.warehouse.table(name), Location(self.spark, f"{self._folder}/{name}")
+        if not started.exists():
+            if table.exists():
+                table.replace(table.read().limit(0))
+            started.touch()
         return table
 
     def state(self, name: str, key: Sequence[str] = (), part: Column | None = None) -> Table:
