@@ -1,9 +1,10 @@
 """Looking ahead: coming games, who is available, and whom to pick."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rimcast.functions.scoring import CURRENT_SEASON, PICKS_PER_DATE
-from rimcast.plans import defence, injuries, picks, projections, schedules
+from rimcast.plans import defence, injuries, picks, projections, schedules, teammates
 from rimcast.plans.game_log import MEASURES
 from rimcast.sources.inputs import Inputs
 
@@ -38,6 +39,16 @@ def roster_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.drop("pos")
 
 
+def injury_beneficiaries(
+    spark: SparkSession, data_dir: str, *, season: int = CURRENT_SEASON, min_games: int = 2
+) -> DataFrame:
+    """The available players who have scored more this season without a teammate who is out now."""
+    inputs = Inputs(spark, data_dir)
+    listed = injuries.availability(inputs.table("rosters"), inputs.table("injury_reports"))
+    games = inputs.table("player_games").where(F.col("season") == season)
+    return teammates.beneficiaries(games, listed, min_games)
+
+
 def next_game_projections(
     spark: SparkSession, data_dir: str, *, season: int = CURRENT_SEASON
 ) -> DataFrame:

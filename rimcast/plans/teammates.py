@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rimcast.functions.scoring import RANK_DECIMALS
 from rimcast.operators.joins import lookup
+from rimcast.operators.ranking import top_k
 from rimcast.plans.game_log import played
 from rimcast.sources.scratch import materialize
 
@@ -50,3 +52,22 @@ def absence_effects(games: DataFrame) -> DataFrame:
         )
         .withColumn("gain", F.col("fantasy_without") - F.col("fantasy_with"))
     )
+
+
+def beneficiaries(games: DataFrame, availability: DataFrame, min_games: int) -> DataFrame:
+    """For each available player, the teammate now out whose absence has helped that player most.
+
+    ``games`` is one season. A gain counts if it rests on ``min_games`` with and without. Only the
+    teams that have someone out are looked at.
+    """
+    listed = materialize(availability.select("team", "player", "is_out").distinct())
+    out = listed.where("is_out").select("team", F.col("player").alias("teammate"))
+    effects = absence_effects(lookup(games, out, "team", "left_semi"))
+    gain = F.round("gain", RANK_DECIMALS)
+    helped = (
+        effects.where((F.least("n_with", "n_without") >= min_games) & (gain > 0))
+        .join(out, ["team", "teammate"], "left_semi")
+        .join(listed.where("NOT is_out"), ["team", "player"], "left_semi")
+    )
+    best = top_k(helped, ["team", "player"], [gain.desc(), "teammate"], 1, "place")
+    return best.select(*effects.drop("season").columns)
