@@ -59,14 +59,18 @@ UNITS = frozenset(
     for plural in ("", "s")
 }
 SENTENCE_OPENERS = frozenset(
-    """a after an and are as at before but by calculate can did do does each find for from given he
+    """a after and are as at before but by calculate can did do does each find for from given
     how i if in is it let of on she so suppose that the then there they this to we what when where
     which while who why with you""".split()
 )
 
+# Words that change along with a name or a number, and the word that stands for them.
+AGREEING_WORDS = dict(he="she", him="her", his="her", hers="her", himself="herself", an="a")
+
 # Kana and Han are written without blanks, so each character is a token.
 _UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
 _TOKEN = re.compile(rf"[^\W\d_{_UNSPACED}]+|\d+(?:[.,:/]\d+)*|[%°$€£¥{_UNSPACED}]")
+_PRICE = re.compile(r"([$€£¥])(\d+(?:[.,]\d+)*)")
 _WINDOW_FIELDS = f"{KEY_FIELD}, place int, n_tokens int, template long, tokens array<long>"
 
 
@@ -197,9 +201,11 @@ def _document_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
 
 
 def _tokens(word: str) -> bytes:
-    tokens = array("Q")
-    for token in _TOKEN.findall(unicodedata.normalize("NFKC", word)):
+    # A price is read as it is spoken, so that "$5" fills the same slots as "5 dollars".
+    tokens, word = array("Q"), _PRICE.sub(r"\2\1", unicodedata.normalize("NFKC", word))
+    for token in _TOKEN.findall(word):
         folded = token.casefold()
+        folded = AGREEING_WORDS.get(folded, folded)
         if token[0].isdigit() or folded in NUMBER_WORDS:
             kind = NUMBER
         elif folded in UNITS:

@@ -16,6 +16,7 @@ ITEMS = [
     (4, "Yes or no?"),
     (5, None),
     (6, ""),
+    (7, "Nina earns $12 an hour and saves half of her pay. What has she saved by May?"),
     (None, "一个水池有两个进水管同时打开需要多久"),
 ]
 
@@ -38,6 +39,7 @@ def test_items_are_found_in_any_consistent_dress_and_look_alikes_are_not(spark):
         " ".join(words[20:34]): (2, False),
         " ".join([*words[:10], "edited", "twice", *words[11:22]]): (2, False),
         "who painted the Night Watch": (3, False),
+        "Ali earns 90 euros a day and saves half of his pay. What has he saved by June?": (7, True),
         "问题：一个水池有两个进水管同时打开需要多久？": (None, False),
     }
     clean = [
