@@ -80,7 +80,7 @@ def train_extractor(
 ) -> ChainModel:
     """Fit a model to ``(html, labels)``, with one label for each of a page's ``leaf_blocks``.
 
-    At most ``max_chains`` chains of these, chosen by hash, reach the driver. They are joined by
+    At most ``max_chains`` chains of these, chosen by hash, are gathered for the fit. With them go
     ``layout_pages`` built-in pages in common layouts, so even no rows give a usable model. Rows
     with a null, or whose labels are too many or too few, are left out.
     """

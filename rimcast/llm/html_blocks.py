@@ -161,7 +161,7 @@ def leaf_blocks(html: str) -> list[Block]:
     blocks, previous = [], None
     for (text, link_chars, holder), place in zip(reader.blocks, _places(reader)):
         features = _features(text, link_chars, holder, best, place)
-        in_article = best in ARTICLE_TAGS and holder.landmark == best
+        in_article = best in ARTICLE_TAGS and holder.landmark == best and place != "after"
         container = _container(text, holder)
         blocks.append(Block(text, features, container is previous, in_article, bool(holder.inside)))
         previous = container

@@ -27,27 +27,30 @@ class _Layout:
 
     def page(self) -> str:
         before = self.some(0.6, self.notice, self.header, self.menu, self.advert)
-        after = self.some(0.5, self.comments, self.sidebar, self.form, self.advert, self.teaser)
-        self.in_article = True
-        body = self.article() + after
-        self.in_article = False
-        if self.chance(0.4):
-            body = self.part("main", "content", self.some(0.3, self.menu, self.sidebar) + body)
+        after = self.some(0.5, self.comments, self.sidebar, self.form, self.advert, self.teasers)
+        has_main = self.chance(0.4)
+        body = self.article(is_marked=not has_main or self.chance(0.6)) + after
+        if has_main:
+            body = self.landmark("main", self.some(0.3, self.menu, self.sidebar) + body)
         return f"<html><body>{before}{body}{self.footer()}{self.some(0.2, self.notice)}</body>"
 
-    def article(self) -> str:
-        tag = "h1" if self.chance(0.8) else "h2"
+    def article(self, is_marked: bool) -> str:
+        self.in_article, tag = True, "h1" if self.chance(0.75) else "h2"
         headline = f"<{tag}>{self.text(2, 12, _ARTICLE_WORD, 0.3)}</{tag}>"
-        if self.markup != "bare" and tag == "h1" and self.chance(0.3):
+        stands_apart = tag == "h1" and self.chance(0.15)
+        if self.markup != "bare" and tag == "h1" and not stands_apart and self.chance(0.3):
             headline = self.part("header", "header", f"{headline}<p>{self.text(2, 6)}</p>")
-        parts = [headline, self.paragraph(5, 120)]
+        parts = [headline * (not stands_apart), self.paragraph(5, 120)]
         for _ in range(self.random.randint(0, 9)):
             parts.append(self.passage())
             if self.markup != "bare":
                 parts.append(self.some(0.04, self.advert, self.sidebar, self.form, self.notice))
+        parts.append(self.links(8) * self.chance(0.2))
         if self.markup != "bare":
             parts.append(self.some(0.2, self.sharing, self.footer, self.comments))
-        return self.part(self.random.choice(["article", "article", "main"]), "post", "".join(parts))
+        self.in_article, inner = False, "".join(parts)
+        whole = self.landmark("article", inner) if is_marked else f"<div>{inner}</div>"
+        return headline * stands_apart + whole
 
     def passage(self) -> str:
         def items(tag: str, longest: int) -> str:
@@ -82,15 +85,16 @@ class _Layout:
 
     def footer(self) -> str:
         legal = f"{'© ' * self.chance(0.7)}{self.text(3, 20, stop=0.6)}"
-        legal = f"<p>{legal}</p>" if self.chance(0.5) else legal
+        legal = self.random.choice(["{}", "<p>{}</p>", "<table><tr><td>{}</table>"]).format(legal)
         return self.part("footer", "footer", (self.links(2) if self.chance(0.4) else "") + legal)
 
     def sidebar(self) -> str:
         about = f"<p>{self.text(8, 70, stop=0.9)}</p>" if self.chance(0.5) else ""
         return self.part("aside", "sidebar", f"<h3>{self.text(1, 3)}</h3>{about}{self.links(8)}")
 
-    def teaser(self) -> str:
-        return f"<div><h3>{self.link(8)}</h3>{self.links(9)}</div>"
+    def teasers(self) -> str:
+        teasers = (f"<h3>{self.link(8)}</h3><p>{self.text(8, 30, stop=0.8)}</p>" for _ in range(2))
+        return "".join(self.landmark("article", teaser) for teaser in teasers)
 
     def notice(self) -> str:
         button = f"<button>{self.text(1, 2)}</button>" if self.chance(0.5) else ""
@@ -113,6 +117,11 @@ class _Layout:
         )
         return self.part(None, "comments", f"<h2>{self.text(1, 2)}</h2>{''.join(remarks)}")
 
+    def landmark(self, name: str, inner: str) -> str:
+        if self.markup == "tags":
+            return f"<{name}>{inner}</{name}>"
+        return f'<div class="{name * (self.markup == "names")}">{inner}</div>'
+
     def part(self, tag: str | None, name: str, inner: str) -> str:
         if tag and self.markup == "tags":
             return f"<{tag}>{inner}</{tag}>"

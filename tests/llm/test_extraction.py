@@ -29,6 +29,9 @@ PAGES = {
         <div class="layout with-sidebar"><div class="entry-content"><h1>Head</h1><p>{ONE}</p>
         <h2>Part</h2><p>Ok.</p><ul><li>first</li><li>second</li></ul><p>{TWO}</p></div>
         <div class="sidebar"><p>{OTHER}</p></div></div><div id="footer">© The Site</div>""",
+    "teasers": f"""<main><article><h1>Head</h1><p>{ONE}</p><h2>Part</h2><p>Ok.</p>
+        <ul><li>first</li><li>second</li></ul><p>{TWO}</p>{MENU}</article>
+        <article><h3><a href="/next">Next</a></h3><p>{prose(3, 20)}.</p></article></main>""",
     "no hints": f"""<div>{MENU}</div><div><h1>Head</h1><p>{ONE}</p><h2>Part</h2><p>Ok.</p>
         <ul><li>first</li><li>second</li></ul><p>{TWO}</p></div>
         <div><h3>More</h3>{MENU}</div><div>© 2020 The Site</div>""",
