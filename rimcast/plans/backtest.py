@@ -19,6 +19,7 @@ from rimcast.plans import defence
 from rimcast.plans.game_log import GAME_ORDER, MEASURES, careers, latest_date, played
 from rimcast.plans.projections import STATS, numbered_for_fits, project
 from rimcast.plans.rosters import first_positions, for_listed
+from rimcast.session import concurrently
 from rimcast.sources.scratch import materialize
 
 # History is shorter than the log, so less of it is held out than for the dashboard.
@@ -131,8 +132,11 @@ class Replay:
             strict_position_group(F.col("pos")).alias("pos_group"),
         )
         matchup = ["eval_date", "pos_group", "opponent"]
-        impact = self.impact(rosters).select(*matchup, "fantasy_impact")
-        candidates = self.candidates(["fantasy"]).join(groups, "player_name")
+        impact, candidates = concurrently(
+            rosters.sparkSession,
+            lambda: self.impact(rosters).select(*matchup, "fantasy_impact"),
+            lambda: self.candidates(["fantasy"]).join(groups, "player_name"),
+        )
         blend = backtest_blend(F.col("fantasy_full"), F.col("fantasy_last10"))
         status = (
             F.when(F.col("fantasy_full").isNull(), "no_history")
