@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimcast.llm.documents import key_order, row_key, stored
+from rimcast.llm.documents import beside_texts, key_order, row_key, stored
 from rimcast.llm.words import WORD
 from rimcast.operators.joins import lookup
 
@@ -139,7 +139,7 @@ def _spans_between(stops: Column, restarts: Column, n_lines: Column) -> Column:
 
 def _spans_by_document(chunks: DataFrame) -> DataFrame:
     spans = F.sort_array(F.collect_set(F.struct("first", "n_lines")))
-    return chunks.groupBy("key").agg(spans.alias("spans"))
+    return beside_texts(chunks.groupBy("key").agg(spans.alias("spans")))
 
 
 def _lines_outside(lines: Column, spans: Column) -> Column:
