@@ -36,6 +36,7 @@ from rimcast.llm.words import (
     window_hashes,
 )
 from rimcast.operators.joins import lookup
+from rimcast.session import SHUFFLE_PARTITIONS
 
 _LEAF = np.dtype([("doc_id", "<i8"), ("text_hash", "<i8"), ("start", "<i4")])
 # These balance the work, and have no effect on the result.
@@ -233,8 +234,11 @@ def _repeated_leaves(passages: DataFrame, depth: int, group_size: int) -> DataFr
         key = pa.StructArray.from_arrays([later[name].copy() for name in names], names)
         return pa.table({"key": key, "start": later["start"].copy()})
 
-    blocks = passages.mapInArrow(deal, "group long, leaves binary, suffixes binary")
-    return blocks.groupBy("group").applyInArrow(search, f"{KEY_FIELD}, start int")
+    # Groups are dealt to the tasks in turn. By hash, some tasks would get twice their share.
+    n_tasks = min(n_groups, int(passages.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
+    blocks = passages.mapInArrow(deal, "group int, leaves binary, suffixes binary")
+    groups = blocks.repartitionById(n_tasks, "group").groupBy("group")
+    return groups.applyInArrow(search, f"{KEY_FIELD}, start int")
 
 
 def _blocks(batch: pa.RecordBatch, depth: int, crowded: HashSieve, n_groups: int) -> pa.RecordBatch:
@@ -261,7 +265,7 @@ def _blocks(batch: pa.RecordBatch, depth: int, crowded: HashSieve, n_groups: int
         sent, prefixes = np.append(sent, earliest), np.append(prefixes, prefixes[earliest])
         prefixes[growing] += leaves["text_hash"][:1].astype(np.uint64)
 
-    groups = (prefixes % n_groups).view(np.int64)
+    groups = (prefixes % n_groups).astype(np.int32)
     order = np.argsort(groups, kind="stable")
     firsts = np.flatnonzero(run_starts(groups[order]))
     members = [sent[order[start:end]] for start, end in pairwise([*firsts, len(order)])]
