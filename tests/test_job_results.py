@@ -4,6 +4,7 @@ import pytest
 
 from rimcast import statements
 from rimcast.cli import all_jobs
+from rimcast.operators import least_squares, sequences
 from tests.support import plain_models, plain_pages
 from tests.support.data import assert_same_rows, stated
 
@@ -26,3 +27,10 @@ def test_job_equals_its_statement(spark, data_dir, name):
 @pytest.mark.parametrize("name", PLAIN)
 def test_job_equals_its_plain_version(spark, data_dir, name):
     assert_same_rows(JOBS[name](spark, data_dir), PLAIN[name](data_dir))
+
+
+@pytest.mark.parametrize("name", ["backtest_mae", "model_holdout_errors", "position_points_model"])
+def test_anchors_for_long_careers_change_no_result(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(sequences, "FREQUENT_ROWS", 16)
+    monkeypatch.setattr(least_squares, "EXACT_ROWS", 18)
+    assert_same_rows(JOBS[name](spark, awkward_dir), PLAIN[name](awkward_dir))
