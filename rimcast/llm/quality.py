@@ -152,6 +152,7 @@ def _base_counts(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _repeated_words(words: Words) -> np.ndarray:
+    """Windows are told apart by 64-bit hashes, which need to differ within one batch only."""
     in_own_text = scrambled((owners(words.bounds) << 32 | words.ids()).view(np.uint64))
     starts = np.flatnonzero(remaining(words.bounds) >= REPEAT_WORDS)
     windows = window_hashes(in_own_text, REPEAT_WORDS)[starts]

@@ -8,7 +8,8 @@ depth changes what is removed, so suffixes are cut off there, and the leaves of
 suffixes are chained into maximal repeats.
 
 Most suffixes end in a leaf of their own well above that depth. A cheap first pass proves this for
-them, so that they are never shuffled. Hashes only route and prune: the trees compare real words.
+them, so that they are never shuffled. Short hashes only route and prune: the trees compare real
+words, and whole passages count as copies of each other by their SHA-256.
 """
 
 from collections.abc import Iterable, Iterator
