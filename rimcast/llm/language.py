@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimcast.llm.documents import readable, stored
+from rimcast.llm.documents import readable
 from rimcast.llm.words import Batches, Words, bounds_of, small_batches, to_bytes
 from rimcast.operators.ranking import top_k
 
@@ -85,18 +85,17 @@ def train_language_model(
         F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)
     )
     usable = usable.withColumn("draw", F.xxhash64("text"))
-    draws = usable.select("lang", "draw").distinct()
-    chosen = stored(top_k(draws, ["lang"], ["draw"], docs_per_language, "place"))
-    languages = sorted(row.lang for row in chosen.where("place = 1").take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
+    counted = usable.groupBy("lang").agg(F.approx_count_distinct("draw"))
+    sizes = dict(counted.take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
     members: dict[str, list[str]] = {}
-    for language in languages:
+    for language in sorted(sizes):
         members.setdefault(family_of.get(language, language), []).append(language)
 
     sides = [(members[one], members[other]) for one, other in combinations(members, 2)]
     sides += [([one], [other]) for own in members.values() for one, other in combinations(own, 2)]
-    sample = usable.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
+    sample = _sample(usable, sizes, docs_per_language)
     machines = iter(_train_machines(sample, sides, cost) if sides else [])
 
     def contest(labels: Sequence[str]) -> Contest:
@@ -142,6 +141,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _sample(texts: DataFrame, sizes: Mapping[str, int], per_language: int) -> DataFrame:
+    """The texts of each language with the lowest draws. Only about twice as many are shuffled."""
+    shares = (F.when(F.col("lang") == lang, 2 * per_language / n) for lang, n in sizes.items())
+    likely = texts.where(F.col("draw") / 2.0**64 + 0.5 < F.coalesce(*shares, F.lit(0.0)))
+    return top_k(likely.distinct(), ["lang"], ["draw"], per_language, "place")
+
+
 def _features(texts: pa.Array) -> np.ndarray:
     """For each text, the square roots of the shares of its hashed n-grams: a vector of length 1."""
     blank, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
