@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rimcast.sources.scratch import materialize
 
-KEY_FIELD = "key struct<doc_id: long, text_hash: long>"
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+KEY_FIELD = f"key {KEY_TYPE}"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -36,7 +37,8 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def packed(docs: DataFrame) -> DataFrame:
     """``(key, row)``. Inside ``row``, no column of the caller can clash with one of ours."""
-    return docs.select(row_key(), F.struct("*").alias("row"))
+    # With the very type of a stored key, rows that are grouped by it need no new shuffle to join.
+    return docs.select(row_key().cast(KEY_TYPE).alias("key"), F.struct("*").alias("row"))
 
 
 def beside_texts(facts: DataFrame) -> DataFrame:
