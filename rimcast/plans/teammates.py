@@ -24,6 +24,9 @@ def absence_effects(games: DataFrame) -> DataFrame:
         played(games)
         .groupBy(*_SQUAD, "game_id", F.col("player_name").alias("player"))
         .agg(*(F.min_by(name, "row_id").alias(name) for name in ("game_date", "fantasy")))
+        # Stored squad by squad, the games of a pair are totalled before any shuffle.
+        .hint("rebalance", *_SQUAD)
+        .sortWithinPartitions(_SQUAD)
     )
     teammates = lines.withColumnRenamed("player", "teammate")
     spans = teammates.groupBy(*_SQUAD, "teammate").agg(
