@@ -11,7 +11,11 @@ from rimcast.sources.scratch import materialize
 
 KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 KEY_FIELD = f"key {KEY_TYPE}"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held outside the heap and again by Python, and neither gives that memory back.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def row_key() -> Column:
@@ -62,9 +66,11 @@ def stored(rows: DataFrame) -> DataFrame:
     collection. This way a job needs the disk of its largest step and not that of all its steps.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)

@@ -160,7 +160,7 @@ class Memo:
     language changes, they are forgotten.
     """
 
-    def __init__(self, function: Callable[[str], bytes], dtype: type, capacity: int = 1 << 19):
+    def __init__(self, function: Callable[[str], bytes], dtype: type, capacity: int = 1 << 18):
         self._function, self._dtype, self._capacity = function, np.dtype(dtype), capacity
         self._known: dict[bytes, bytes] = {}
 
