@@ -5,6 +5,10 @@ Both sides are reduced to templates: "Tom buys 3 kg" and "Mary Ann buys twelve p
 line up form an occurrence of an item, whose slots must be filled consistently: whoever stands for
 Tom once must do so throughout. Everything is also matched with no slots at all, which finds copies
 that lost their capitals.
+
+Many items and many documents may share a phrase, and two steps keep them from being paired in full.
+Documents that share the same windows with the benchmark are judged once for all, and an item's most
+widespread windows are looked up only where one of its others was found. Neither changes the result.
 """
 
 import re
@@ -17,10 +21,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimcast.llm.documents import KEY_FIELD, beside_texts, keyed, row_key, stored, without
+from rimcast.llm.documents import KEY_FIELD, KEY_TYPE, beside_texts, keyed, row_key, stored, without
 from rimcast.llm.shared import HashSieve, PerWorker
 from rimcast.llm.words import (
     Batches,
@@ -97,11 +101,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules())
     item counts once, and of items covered equally well the one with the highest id is named.
     Other columns are ignored. No documents give no rows, and with no items all are clean.
     """
-    best = F.max(F.struct("coverage", "verbatim", "item_id")).alias("best")
-    found = leaks(docs, benchmark, rules).groupBy("key").agg(F.count("*").alias("n_items"), best)
     return (
         docs.select(row_key())
-        .join(found, "key", "left")
+        .join(leaks(docs, benchmark, rules), "key", "left")
         .select(
             "key.doc_id",
             F.col("n_items").isNotNull().alias("contaminated"),
@@ -124,23 +126,95 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rule
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """``(key, item_id, coverage, verbatim)`` for every item that a document holds.
+    """``(key, n_items, best)`` of each contaminated document.
 
+    ``best`` holds the ``coverage``, ``verbatim`` and ``item_id`` of the item covered best.
     Only the windows that pass a Bloom filter of the benchmark's leave the task that reads them.
     The filter has a fixed size and the join is Spark's, so the benchmark may be of any size.
     """
     item_windows = stored(_item_windows(benchmark, rules))
+    excerpts = stored(_excerpts(docs, item_windows))
+    hits = _hits(excerpts, stored(_with_leads(item_windows, rules)))
+    best = F.max(F.struct("coverage", "verbatim", F.col("item.doc_id").alias("item_id")))
+    verdicts = (
+        _judged(hits, rules)
+        .groupBy("excerpt", "item")
+        .agg(best.alias("best"))
+        .groupBy("excerpt")
+        .agg(F.count("*").alias("n_items"), F.max("best").alias("best"))
+    )
+    return stored(lookup(excerpts.drop("windows"), verdicts, "excerpt").drop("excerpt"))
+
+
+def _excerpts(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """``(key, windows, excerpt)``: what each document shares with the benchmark, and its SHA-256.
+
+    Places count from the first such window, so the text around them makes no difference.
+    """
+    templates = item_windows.select("template", "has_slots").distinct()
+    has_slots, place = F.col("has_slots"), F.col("place")
+
+    def moved(window: Column) -> Column:
+        first = F.when(window["has_slots"], F.col("first_slotted")).otherwise(F.col("first_plain"))
+        return window.withField("place", window["place"] - first).dropFields("has_slots")
+
+    return (
+        lookup(_document_windows(docs, item_windows), templates, "template")
+        .groupBy("key")
+        .agg(
+            F.collect_set(F.struct(has_slots, place, "template", "tokens")).alias("windows"),
+            F.min(F.when(has_slots, place)).alias("first_slotted"),
+            F.min(F.when(~has_slots, place)).alias("first_plain"),
+        )
+        .select("key", F.transform(F.sort_array("windows"), moved).alias("windows"))
+        .withColumn("excerpt", F.unhex(F.sha2(F.col("windows").cast("string"), 256)))
+    )
+
+
+def _may_suffice(n_covered: Column, rules: Rules) -> Column:
+    """Whether this many of an item's tokens could meet the rules."""
+    whole = n_covered / F.col("n_tokens") >= rules.min_coverage
+    return whole | (n_covered >= rules.passage_words)
+
+
+def _with_leads(item_windows: DataFrame, rules: Rules) -> DataFrame:
+    """Add ``leads``, which is true for some window of every occurrence that meets the rules.
+
+    Each item sets aside its most widespread windows, as many as cannot meet the rules together.
+    """
+    shared = item_windows.groupBy("template").count().where("count > 1")
+    # Each window covers a token of its own, so this frame holds all that can be set aside.
+    so_far = (
+        Window.partitionBy("key", "has_slots")
+        .orderBy(F.desc_nulls_last("count"), "place")
+        .rowsBetween(-rules.passage_words, 0)
+    )
+    places = F.sequence("place", F.col("place") + F.size("tokens") - 1)
+    n_covered = F.size(F.array_distinct(F.flatten(F.collect_list(places).over(so_far))))
+    leads = F.col("count").isNull() | _may_suffice(n_covered, rules)
+    return lookup(item_windows, shared, "template", "left").withColumn("leads", leads).drop("count")
+
+
+def _hits(excerpts: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """All matching windows of each distinct excerpt and each item that a window leads it to."""
+    windows = excerpts.select("excerpt", F.inline("windows")).distinct()
     items = item_windows.withColumnsRenamed(
         {"key": "item", "place": "item_place", "tokens": "item_tokens"}
     )
-    hits = lookup(_document_windows(docs, item_windows).drop("n_tokens"), items, "template")
+    leading = stored(lookup(windows, items.where("leads"), "template"))
+    pairs = leading.select("excerpt", "item", "has_slots").distinct()
+    set_aside = lookup(pairs, items.where("NOT leads"), ["item", "has_slots"])
+    return leading.unionByName(set_aside.join(windows, ["excerpt", "template"]))
+
+
+def _judged(hits: DataFrame, rules: Rules) -> DataFrame:
+    """``(excerpt, item, coverage, verbatim)`` of each reading of an item that meets the rules."""
     shift = (F.col("place") - F.col("item_place")).alias("shift")
-    windows = F.collect_set(F.struct(shift, "item_place", "item_tokens", "tokens"))
-    enough = F.least(F.col("n_tokens") * rules.min_coverage, F.lit(rules.passage_words))
+    windows = F.collect_list(F.struct(shift, "item_place", "item_tokens", "tokens"))
     candidates = (
-        hits.groupBy("key", "item", "has_slots", "n_tokens")
+        hits.groupBy("excerpt", "item", "has_slots", "n_tokens")
         .agg(F.sort_array(windows).alias("windows"))
-        .where(F.size("windows") * rules.window >= enough)
+        .where(_may_suffice(F.size("windows") * rules.window, rules))
     )
 
     def judge(batches: Batches) -> Batches:
@@ -148,17 +222,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> Data
             pairs = zip(batch["windows"], batch["n_tokens"].to_pylist())
             found = [_best_occurrence(windows.as_py(), size, rules) for windows, size in pairs]
             coverage, verbatim = map(pa.array, zip(*found))
-            columns = [batch["key"], batch["item"], coverage, verbatim]
-            yield pa.record_batch(columns, ["key", "item", "coverage", "verbatim"])
-
-    fields = f"{KEY_FIELD}, {KEY_FIELD.replace('key', 'item')}, coverage double, verbatim boolean"
-    return stored(
-        candidates.mapInArrow(judge, fields)
-        .where("coverage > 0")
-        .groupBy("key", "item")
-        .agg(F.max(F.struct("coverage", "verbatim")).alias("best"))
-        .select("key", F.col("item.doc_id").alias("item_id"), "best.*")
-    )
+            columns = [batch["excerpt"], batch["item"], coverage, verbatim]
+            yield pa.record_batch(columns, ["excerpt", "item", "coverage", "verbatim"])
+
+    fields = f"excerpt binary, item {KEY_TYPE}, coverage double, verbatim boolean"
+    return candidates.mapInArrow(judge, fields).where("coverage > 0")
 
 
 def _item_windows(benchmark: DataFrame, rules: Rules) -> DataFrame:

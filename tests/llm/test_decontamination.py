@@ -1,5 +1,11 @@
 """Benchmark items are found as they are and re-parameterised. The questions are made up."""
 
+from random import Random
+
+import pytest
+from pyspark.sql import functions as F
+
+from rimcast.llm import decontamination
 from rimcast.llm.decontamination import contamination, drop_contaminated
 from tests.llm.support import corpus, odd_rows, ordered, prose, tuples
 
@@ -29,6 +35,19 @@ def benchmark(spark, items=ITEMS):
     return corpus(spark, items).withColumnRenamed("doc_id", "item_id")
 
 
+@pytest.fixture
+def judged_pairs(monkeypatch):
+    """For each run, how many pairs of an excerpt and an item the join gave."""
+    counts, judged = [], decontamination._judged
+
+    def counting(hits, rules):
+        counts.append(hits.select("excerpt", "item").distinct().count())
+        return judged(hits, rules)
+
+    monkeypatch.setattr(decontamination, "_judged", counting)
+    return counts
+
+
 def test_items_are_found_in_any_consistent_dress_and_look_alikes_are_not(spark):
     words = PASSAGE.split()
     cases = {
@@ -77,6 +96,43 @@ def test_two_versions_in_one_document_are_judged_apart_and_no_window_joins_two_d
     assert tuples(found, "doc_id", "n_items", "coverage") == [(1, 2, 1.0), (2, 0, 0.0), (3, 0, 0.0)]
 
 
+def test_a_stock_phrase_pairs_no_document_with_an_item_yet_counts_towards_it(spark, judged_pairs):
+    phrase = "which of the following best describes the"
+    items = [(n, f"{phrase} {prose(n, 5, ['ka', 'ko', 'ku', 'mi', 'mo'])}") for n in range(100)]
+    items.append((100, f"{phrase} tides near a rocky coast"))
+    rows = [(n, f"{phrase} {prose(n, n + 1)} {phrase}") for n in range(100)]
+    docs = corpus(spark, [*rows, (100, embedded(items[100][1]))])
+    found = contamination(docs, benchmark(spark, items)).where("contaminated")
+    assert tuples(found, "doc_id", "item_id", "coverage") == [(100, 100, 1.0)]
+    assert judged_pairs == [1]
+
+
+def test_documents_that_share_a_passage_with_all_items_are_judged_once(spark, judged_pairs):
+    instruction = prose("instruction", 20)
+    items = [(n, f"{instruction} question {prose(('item', n), 9)}") for n in range(50)]
+    rows = [(n, f"{prose(n, n)} {instruction} {prose(-n, 9)}") for n in range(200)]
+    found = contamination(corpus(spark, rows), benchmark(spark, items))
+    assert tuples(found, "n_items") == [(50,)] * 200
+    assert judged_pairs == [50]
+
+
+def test_setting_windows_aside_changes_no_verdict(spark, monkeypatch):
+    random = Random(3)
+    phrases = [prose(n, random.randint(3, 9)) for n in range(20)] + ["Tom has 3 kg", "Al has 9 oz"]
+
+    def patchwork(count, longest):
+        lengths = (random.randint(1, longest) for _ in range(count))
+        return list(enumerate(" ".join(random.choices(phrases, k=n)) for n in lengths))
+
+    docs, items = corpus(spark, patchwork(150, 6)), benchmark(spark, patchwork(40, 4))
+    found = contamination(docs, items)
+    assert 20 < found.where("contaminated").count() < 130
+    monkeypatch.setattr(
+        decontamination, "_with_leads", lambda windows, _: windows.withColumn("leads", F.lit(True))
+    )
+    assert tuples(contamination(docs, items), "*") == tuples(found, "*")
+
+
 def test_odd_rows_are_kept_unchanged_unless_they_hold_an_item(spark):
     leaking = [(9006, PASSAGE), (None, ORIGINAL), (1, f"{prose(1, 40_000)} {PASSAGE}")] * 2
     docs = corpus(spark, odd_rows() + leaking)
