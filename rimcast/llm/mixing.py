@@ -7,6 +7,7 @@ taken in the order of their keys until the budget is spent.
 """
 
 from collections.abc import Mapping, Sequence
+from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from rimcast.llm.documents import beside_texts, row_key, stored
 from rimcast.llm.words import WORD
 from rimcast.operators.joins import lookup
+from rimcast.operators.ranking import with_consecutive_ids
 
 Weights = Mapping[str | None, float] | Sequence[float]
 LOWEST_QUALITY = 1e-3
@@ -45,8 +47,8 @@ def mixing_plan(
     The sources share ``total_share`` of all sizes by ``weights``: a weight for each source (others
     get 0), or a list that is dealt out over and over to the sources in code point order, null last.
     No target exceeds ``max_epochs`` times its source's size; the others share the excess by weight.
-    Documents are taken whole, so a source ends within half a document of its target. The same
-    ``seed`` gives the same mix, however the input is partitioned.
+    Documents are taken whole and with all their copies, so a source ends within half of that from
+    its target. The same ``seed`` gives the same mix, however the input is partitioned.
 
     The columns are ``document`` (its ``key`` and ``source``), ``copies``, ``size``,
     ``source_size``, ``target`` and ``repeats``. Rows equal in id, text and source are the
@@ -55,6 +57,9 @@ def mixing_plan(
     as ``LOWEST_QUALITY``. Equal draws go by id. Other columns are ignored, unless ``size`` or
     ``quality`` reads them, and no rows give no rows.
     """
+    shares = list(weights.values() if isinstance(weights, Mapping) else weights)
+    if not shares or not all(0 <= share < inf for share in (*shares, total_share)):
+        raise ValueError("A mix needs weights and a total share that are finite and not negative.")
     size = F.coalesce(word_count() if size is None else size, F.lit(0)).cast("long")
     quality = F.greatest(symbol_free_share() if quality is None else quality, F.lit(LOWEST_QUALITY))
     facts = F.max(size).alias("size"), F.max(quality).alias("quality")
@@ -68,7 +73,7 @@ def mixing_plan(
     sources = documents.groupBy("origin").agg(
         F.sum("mass").alias("source_size"), F.count("*").alias("n_documents")
     )
-    targets = stored(_with_targets(sources, weights, total_share, max_epochs))
+    targets = _with_targets(stored(_with_weights(sources, weights)), total_share, max_epochs)
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "document"), 12) + 0.5) / 2.0**52
     draw = -F.ln(uniform) / F.col("quality")
     drawn = lookup(documents, targets, "origin").withColumn("draw", draw)
@@ -102,36 +107,32 @@ def _document() -> Column:
     return F.struct(row_key(), F.col("source").cast("string").alias("source")).alias("document")
 
 
-def _with_targets(
-    sources: DataFrame, weights: Weights, total_share: float, max_epochs: int
-) -> DataFrame:
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    source = F.col("origin.source")
+    if isinstance(weights, Mapping):
+        named = (F.when(source.eqNullSafe(name), float(weights[name])) for name in weights)
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    sources = sources.withColumn("unnamed", source.isNull())
+    numbered = with_consecutive_ids(sources, ["unnamed", "origin"], "place", 0)
+    dealt = F.lit([float(value) for value in weights])[F.col("place") % len(weights)]
+    return numbered.withColumn("weight", dealt).drop("place", "unnamed")
+
+
+def _with_targets(sources: DataFrame, total_share: float, max_epochs: int) -> DataFrame:
     """Fill all sources to one level per unit of weight, each up to its cap.
 
-    Suppose that the sources that fill up first, up to any one, are full and the others share the
-    rest. Every such guess gives too low a level except the right one, so that is the highest.
-    The windows see one row per source.
+    A pass is one aggregation, so the sources may be as many as the hosts of a crawl. It shares
+    what the full sources leave among the others, which raises the level but never too far. Every
+    pass halves either the excess or the weight that still shares it, so few are needed.
     """
-    if isinstance(weights, Mapping):
-        source = F.col("origin.source")
-        named = (F.when(source.eqNullSafe(name), float(weights[name])) for name in weights)
-        weight = F.coalesce(*named, F.lit(0.0))
-    else:
-        place = F.row_number().over(Window.orderBy(F.asc_nulls_last("origin.source"))) - 1
-        weight = F.lit([float(value) for value in weights])[place % len(weights)]
-    cap, everything = F.col("source_size") * max_epochs, Window.partitionBy()
-    filling = Window.orderBy(F.try_divide(cap, F.col("weight")), "origin")
-    full = F.sum(F.when(F.col("weight") > 0, cap)).over(
-        filling.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    rest = F.sum("source_size").over(everything) * total_share - F.coalesce(full, F.lit(0))
-    sharing = F.sum("weight").over(everything) - F.sum("weight").over(filling) + F.col("weight")
-    level = F.coalesce(F.max("guess").over(everything), F.lit(0.0))
-    return (
-        sources.withColumn("weight", weight)
-        .withColumn("guess", F.try_divide(rest, sharing))
-        .withColumn("target", F.least(cap.cast("double"), level * F.col("weight")))
-        .drop("weight", "guess")
-    )
+    cap, weight, level = F.col("source_size") * max_epochs, F.col("weight"), 0.0
+    while True:
+        full = cap <= level * weight
+        rest = F.sum("source_size") * total_share - F.sum(F.when(full, cap).otherwise(0))
+        [raised] = sources.agg(F.try_divide(rest, F.sum(F.when(~full, weight)))).first()
+        if raised is None or raised <= level:
+            return sources.withColumn("target", F.least(cap.cast("double"), level * weight))
+        level = raised
 
 
 def _with_mass_before(drawn: DataFrame) -> DataFrame:

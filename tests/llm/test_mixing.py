@@ -57,6 +57,23 @@ def test_sources_get_their_targets_in_complete_epochs_and_one_partial(spark, wei
         assert {row.repeats for row in own} <= {epochs, min(epochs + 1, 3)}
 
 
+def test_thousands_of_sources_are_weighed_and_filled_across_partitions(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    random, names = Random(2), [*sorted(f"host{number}" for number in range(3000)), None]
+    sizes = {name: int(2 ** random.uniform(0, 9)) for name in names}
+    docs = corpus(spark, [(n, "word " * sizes[name], "en", name) for n, name in enumerate(names)])
+    weights = {name: place % 3 + 1 for place, name in enumerate(names)}
+    plan = mixing_plan(docs, (1, 2, 3), total_share=2.5)
+    expected = reshared(sizes, weights, 2.5 * sum(sizes.values()))
+    assert dict(tuples(plan, "document.source", "target")) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("weights", [(), (1, -1), {"web": float("nan")}])
+def test_unusable_weights_are_refused(spark, weights):
+    with pytest.raises(ValueError, match="weights"):
+        mixing_plan(corpus(spark, []), weights)
+
+
 def test_chances_follow_the_quality_weights_as_exponential_keys_do(spark):
     docs = spark.range(30_000).selectExpr("id AS doc_id", "'word' AS text", "'web' AS source")
     quality = F.col("doc_id") % 2 * 3.0 + 1
