@@ -42,7 +42,8 @@ _ENDS |= dict.fromkeys(_CELLS, _CELLS) | dict.fromkeys(_HEADINGS, _HEADINGS)
 # Whatever is left open runs to the end of the page, as in a browser, so one scan is enough.
 _MARKUP = re.compile(
     r"""<(?:
-        !-- .*? (?:-->|\Z)
+        !-- (?: -?> | .*? (?:--!?>|\Z) )
+        | (?:style|title) \s*+ />
         | (script|style|textarea|title)[\s/>] .*? (?:</\1[^>]*+>?|\Z)
         | (/?) ([a-z][^\s/>]*+) ((?: [^>=]++ | =\s*+(?:"[^"]*+"?|'[^']*+'?)? )*+) >?
         | [!?/] [^>]*+ >?
@@ -50,6 +51,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Python refuses to read thousands of digits, and eight are already beyond any character.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" and "tag-social" say nothing about what the element itself is.
 _DESCRIPTIVE = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)-\S*")
@@ -137,6 +140,8 @@ class _Reader:
         element = self._current
         if element.unseen:
             return
+        if "&#" in text:
+            text = _DECIMAL_REFERENCE.sub(r"&#\1", text)
         self._pieces.append(unescape(text))
         if visible := self._pieces[-1].strip():
             self._link_chars += len(visible) * element.in_link

@@ -125,3 +125,17 @@ def test_no_rows_still_give_a_model(spark):
     model = train_extractor(label_by_landmarks(pages(spark, [])))
     assert main_text(PAGES["landmarks"], model) == ARTICLE
     assert extract_main_text(pages(spark, []), model).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("html", "texts"),
+    [
+        # Made up for the test: references far longer than any real one.
+        (f"<p>&#{'0' * 5000}65; &#{'7' * 5000}; &#233;</p>", ["A \ufffd é"]),
+        ("<svg><title/><style /></svg><p>after an icon</p>", ["after an icon"]),
+        ("<!--><p>one</p><!---><p>two</p><!-- gone --!><p>three</p>", ["one", "two", "three"]),
+    ],
+    ids=["long references", "empty icon parts", "odd comments"],
+)
+def test_rare_markup_costs_no_text(html, texts):
+    assert [block.text for block in leaf_blocks(html)] == texts
