@@ -7,15 +7,19 @@ Tom once must do so throughout. Everything is also matched with no slots at all,
 that lost their capitals.
 
 Many items and many documents may share a phrase, and two steps keep them from being paired in full.
-Documents that share the same windows with the benchmark are judged once for all, and an item's most
-widespread windows are looked up only where one of its others was found. Neither changes the result.
+Documents that share the same windows with the benchmark are judged once for all, and those windows
+of an item that are widespread or nearly all slots are looked up only where one of its others was
+found. Neither changes the result.
 """
 
 import re
 import unicodedata
 from array import array
+from bisect import bisect_left, bisect_right
 from collections import ChainMap, Counter
 from collections.abc import Iterator, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -134,7 +138,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> Data
     """
     item_windows = stored(_item_windows(benchmark, rules))
     excerpts = stored(_excerpts(docs, item_windows))
-    hits = _hits(excerpts, stored(_with_leads(item_windows, rules)))
+    hits = _hits(excerpts, stored(_with_leads(item_windows, rules)), rules)
     best = F.max(F.struct("coverage", "verbatim", F.col("item.doc_id").alias("item_id")))
     verdicts = (
         _judged(hits, rules)
@@ -171,50 +175,73 @@ def _excerpts(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
     )
 
 
-def _may_suffice(n_covered: Column, rules: Rules) -> Column:
-    """Whether this many of an item's tokens could meet the rules."""
-    whole = n_covered / F.col("n_tokens") >= rules.min_coverage
-    return whole | (n_covered >= rules.passage_words)
+def _may_suffice(n_covered: Column, n_words: Column, rules: Rules) -> Column:
+    """Whether this many of an item's tokens, ``n_words`` outside slots, could meet the rules."""
+    whole = (n_covered / F.col("n_tokens") >= rules.min_coverage) & (n_words >= rules.min_words)
+    return whole | (n_words >= rules.passage_words)
 
 
 def _with_leads(item_windows: DataFrame, rules: Rules) -> DataFrame:
     """Add ``leads``, which is true for some window of every occurrence that meets the rules.
 
-    Each item sets aside its most widespread windows, as many as cannot meet the rules together.
+    Each item sets aside its windows with no word, those with one, and then its most widespread,
+    as many as cannot meet the rules together.
     """
     shared = item_windows.groupBy("template").count().where("count > 1")
-    # Each window covers a token of its own, so this frame holds all that can be set aside.
-    so_far = (
-        Window.partitionBy("key", "has_slots")
-        .orderBy(F.desc_nulls_last("count"), "place")
-        .rowsBetween(-rules.passage_words, 0)
+    in_turn = (F.least("n_words", F.lit(2)), F.desc_nulls_last("count"), "place")
+    of_token = Window.partitionBy("key", "has_slots", F.col("place") + F.col("offset"))
+    so_far = Window.partitionBy("key", "has_slots").orderBy(*in_turn)
+    is_new, is_word = F.col("is_new"), F.col("token").bitwiseAND(_KIND) == PLAIN
+    n_covered, n_words = (F.count_if(some).over(so_far) for some in (is_new, is_new & is_word))
+    is_distinctive = F.col("count").isNull() & (F.col("n_words") >= 2)
+    return (
+        lookup(item_windows, shared, "template", "left")
+        .repartition("key", "has_slots")
+        .select("*", F.posexplode("tokens").alias("offset", "token"))
+        .withColumn("is_new", F.row_number().over(of_token.orderBy(*in_turn)) == 1)
+        .withColumn("leads", is_distinctive | _may_suffice(n_covered, n_words, rules))
+        .where(F.col("offset") == 0)
+        .select(*item_windows.columns, "leads")
     )
-    places = F.sequence("place", F.col("place") + F.size("tokens") - 1)
-    n_covered = F.size(F.array_distinct(F.flatten(F.collect_list(places).over(so_far))))
-    leads = F.col("count").isNull() | _may_suffice(n_covered, rules)
-    return lookup(item_windows, shared, "template", "left").withColumn("leads", leads).drop("count")
 
 
-def _hits(excerpts: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """All matching windows of each distinct excerpt and each item that a window leads it to."""
+def _hits(excerpts: DataFrame, item_windows: DataFrame, rules: Rules) -> DataFrame:
+    """The matching windows of each distinct excerpt and each item that a window leads it to.
+
+    A window of slots alone would match all along a table. It is looked up by place, wherever it
+    can be part of one of the ``_occurrences``.
+    """
     windows = excerpts.select("excerpt", F.inline("windows")).distinct()
     items = item_windows.withColumnsRenamed(
         {"key": "item", "place": "item_place", "tokens": "item_tokens"}
     )
+    reading = ["item", "has_slots"]
     leading = stored(lookup(windows, items.where("leads"), "template"))
-    pairs = leading.select("excerpt", "item", "has_slots").distinct()
-    set_aside = lookup(pairs, items.where("NOT leads"), ["item", "has_slots"])
-    return leading.unionByName(set_aside.join(windows, ["excerpt", "template"]))
+    pairs = leading.select("excerpt", *reading).distinct()
+    set_aside = lookup(pairs, items.where("NOT leads AND n_words > 0"), reading)
+    hits = leading.unionByName(set_aside.join(windows, ["excerpt", "template"]))
+
+    wordless = items.where("NOT leads AND n_words = 0")
+    shift, reach = F.col("place") - F.col("item_place"), rules.window - 1
+    nearby = F.explode(F.sequence(shift - reach, shift + reach)).alias("shift")
+    beside = lookup(hits, wordless.select(*reading).distinct(), reading, "left_semi")
+    wanted = (
+        lookup(beside.select("excerpt", *reading, nearby).distinct(), wordless, reading)
+        .withColumn("place", F.col("item_place") + F.col("shift"))
+        .drop("shift")
+    )
+    return hits.unionByName(wanted.join(windows, ["excerpt", "template", "place"]))
 
 
 def _judged(hits: DataFrame, rules: Rules) -> DataFrame:
     """``(excerpt, item, coverage, verbatim)`` of each reading of an item that meets the rules."""
     shift = (F.col("place") - F.col("item_place")).alias("shift")
     windows = F.collect_list(F.struct(shift, "item_place", "item_tokens", "tokens"))
+    at_most = F.size("windows") * rules.window
     candidates = (
         hits.groupBy("excerpt", "item", "has_slots", "n_tokens")
         .agg(F.sort_array(windows).alias("windows"))
-        .where(_may_suffice(F.size("windows") * rules.window, rules))
+        .where(_may_suffice(at_most, at_most, rules))
     )
 
     def judge(batches: Batches) -> Batches:
@@ -230,7 +257,7 @@ def _judged(hits: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, rules: Rules) -> DataFrame:
-    """Every window of every item that is more than slots. A short item is one window."""
+    """Every window of every item, and its ``n_words`` outside slots. A short item is one window."""
 
     def cut(batches: Batches) -> Batches:
         memo = Memo(_tokens, np.uint64)
@@ -241,13 +268,13 @@ def _item_windows(benchmark: DataFrame, rules: Rules) -> DataFrame:
                 fits = remaining(reading.bounds) >= widths
                 for width in range(min(rules.min_words, rules.window), rules.window + 1):
                     starts = np.flatnonzero(fits & (widths == width))
-                    starts = starts[plain[starts + width] - plain[starts] >= min(2, width)]
+                    counts = pa.array(plain[starts + width] - plain[starts], pa.int32())
                     windows = reading.windows(batch["key"], reading.hashes(width), starts, width)
                     flags = pa.repeat(reading.has_slots, len(starts))
-                    yield windows.append_column("has_slots", flags)
+                    yield windows.append_column("has_slots", flags).append_column("n_words", counts)
 
     items = keyed(benchmark.select(F.col("item_id").alias("doc_id"), "text")).distinct()
-    return items.mapInArrow(cut, f"{_WINDOW_FIELDS}, has_slots boolean")
+    return items.mapInArrow(cut, f"{_WINDOW_FIELDS}, has_slots boolean, n_words int")
 
 
 def _document_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
@@ -335,11 +362,8 @@ def _readings(memo: Memo, texts: pa.Array) -> Iterator[_Reading]:
 def _best_occurrence(windows: Sequence[dict], n_tokens: int, rules: Rules) -> tuple[float, bool]:
     """The best coverage of an occurrence that meets the rules, or 0, and whether it is verbatim."""
     best = (0.0, False)
-    for occurrence in _occurrences(windows, rules.window):
-        aligned = [
-            dict(enumerate(zip(window["item_tokens"], window["tokens"]), window["item_place"]))
-            for window in occurrence
-        ]
+    for occurrence in _occurrences(windows, n_tokens, rules.window):
+        aligned = _aligned(occurrence)
         conflicts = _conflicts(aligned)
         matched = dict(ChainMap(*(one for one in aligned if conflicts.isdisjoint(one.values()))))
         coverage = len(matched) / n_tokens
@@ -351,15 +375,58 @@ def _best_occurrence(windows: Sequence[dict], n_tokens: int, rules: Rules) -> tu
     return best
 
 
-def _occurrences(windows: Sequence[dict], tolerance: int) -> Iterator[Sequence[dict]]:
-    """Group windows, sorted by shift, that put the item at nearly the same place in a document."""
+def _occurrences(windows: Sequence[dict], n_tokens: int, width: int) -> Iterator[Sequence[dict]]:
+    """Group windows, sorted by shift, that put the item at nearly the same place in a document.
+
+    Words fix that place, since slots alone fit anywhere in a list. A copy of the whole template
+    is also an occurrence by itself, whatever stands next to it. So are the wordier windows of an
+    edited copy, since the template does not tell where in a list an entry came or went.
+    """
+    shift = itemgetter("shift")
+    fixed = sorted({shift(window) for window in windows if _n_words(window)})
     start = 0
-    for end in range(1, len(windows) + 1):
-        if end == len(windows) or windows[end]["shift"] - windows[end - 1]["shift"] >= tolerance:
-            yield windows[start:end]
+    for end in range(1, len(fixed) + 1):
+        if end == len(fixed) or fixed[end] - fixed[end - 1] >= width:
+            first = bisect_right(windows, fixed[start] - width, key=shift)
+            group = windows[first : bisect_left(windows, fixed[end - 1] + width, key=shift)]
+            yield group
+            in_line = (list(some) for _, some in groupby(group, shift))
+            yield from (some for some in in_line if n_tokens - width < len(some) < len(group))
+            if end - start > 1:
+                yield [window for window in group if _n_words(window) >= 2]
             start = end
 
 
+def _n_words(window: dict) -> int:
+    return sum(token & _KIND == PLAIN for token in window["item_tokens"])
+
+
+def _aligned(occurrence: Sequence[dict]) -> list[dict[int, tuple[int, int]]]:
+    """For each window of the item, its tokens and the document's by their place in the item.
+
+    A list also matches itself a few entries further on. So unbroken runs of windows go first if
+    they have words, then by length, and no window of the item or slot of either is paired twice.
+    """
+    unbroken = groupby(enumerate(occurrence), lambda w: (w[1]["shift"], w[1]["item_place"] - w[0]))
+    runs = [[window for _, window in run] for _, run in unbroken]
+    runs.sort(key=lambda run: (any(map(_n_words, run)), len(run)), reverse=True)
+    aligned, item_shifts, text_shifts = {}, {}, {}
+    for window in chain(*runs):
+        shift, start = window["shift"], window["item_place"]
+        if start in aligned:
+            continue
+        pairs = {}
+        for place, pair in enumerate(zip(window["item_tokens"], window["tokens"]), start):
+            if pair[0] & _KIND == PLAIN:
+                pairs[place] = pair
+            elif item_shifts.get(place, shift) == shift == text_shifts.get(place + shift, shift):
+                item_shifts[place] = text_shifts[place + shift] = shift
+                pairs[place] = pair
+        if pairs:
+            aligned[start] = pairs
+    return list(aligned.values())
+
+
 def _conflicts(aligned: Sequence[dict[int, tuple[int, int]]]) -> set[tuple[int, int]]:
     """The ``(slot, value)`` that go against the best supported way of filling the item's slots.
 

@@ -25,6 +25,12 @@ ITEMS = [
     (7, "Nina earns $12 an hour and saves half of her pay. What has she saved by May?"),
     (None, "一个水池有两个进水管同时打开需要多久"),
 ]
+RUNS = "{} ran {} km, {} {} km, {} {} km and {} {} km. How far did they run in total?"
+MEAN = "Find the mean of the numbers {}."
+
+
+def listed(values):
+    return ", ".join(map(str, values))
 
 
 def embedded(text):
@@ -96,6 +102,84 @@ def test_two_versions_in_one_document_are_judged_apart_and_no_window_joins_two_d
     assert tuples(found, "doc_id", "n_items", "coverage") == [(1, 2, 1.0), (2, 0, 0.0), (3, 0, 0.0)]
 
 
+def test_questions_that_are_mostly_slots_are_found_in_full_with_other_values(spark):
+    # No window of this one has two words.
+    sparse = "Add {0} to {0} then {0} minus {0} plus {0}."
+    items = [
+        RUNS.format("Tom", 5, "Ann", 7, "Bob", 3, "Sue", 9),
+        MEAN.format(listed([12, 15, 18, 22, 30, 41, 7, 9, 3, 14])),
+        sparse.format(listed(range(7))).lower(),
+    ]
+    copies = [
+        RUNS.format("Kim", 8, "Joe", 2, "Eve", 6, "Max", 4),
+        MEAN.format(listed(range(50, 60))),
+        sparse.format(listed(range(20, 27))).lower(),
+    ]
+    clean = [
+        RUNS.format("Kim", 8, "Joe", 2, "Joe", 6, "Max", 4),
+        f"The winning tickets were {listed(range(50, 60))}.",
+    ]
+    docs = corpus(spark, enumerate(map(embedded, copies + clean)))
+    found = contamination(docs, benchmark(spark, list(enumerate(items))))
+    assert tuples(found, "doc_id", "item_id", "coverage", "reparameterised") == [
+        *((n, n, 1.0, True) for n in range(3)),
+        *((n, None, 0.0, False) for n in (3, 4)),
+    ]
+
+
+def test_a_list_that_also_matches_itself_further_on_is_lined_up_once(spark):
+    def race(names, first):
+        legs = (f"{name} {n} km" for n, name in enumerate(names.split(), first))
+        return f"They ran: {' and '.join(legs)}. Who won?"
+
+    def sorting(values):
+        return f"Can you sort {listed(values)} by size?"
+
+    def mode(values):
+        return f"Name the mode of these: {listed(values)}. Then say how often it comes up."
+
+    draws = [16, 29, 1, 48, 55, 23, 29, 27, 55, 28, 55, 4]
+    items = [
+        (1, race("Tom Ann Bob Sue Pat", 1)),
+        (2, sorting(range(15))),
+        (3, f"Work out by hand and write down the exact sum of {listed(range(8))}."),
+        (4, mode(draws)),
+    ]
+    mixed_up, copy = race("Kim Joe Kim Max Joe", 10), race("Kim Joe Eve Max Lou", 20)
+    cases = {
+        copy: 1.0,
+        mixed_up: 0.0,
+        f"{mixed_up} {copy}": 1.0,
+        sorting(range(100, 117)): 1.0,
+        sorting(range(100, 113)): 0.9,
+        sorting(range(100, 106)): 0.0,
+        f"Work out by hand and write down the exact total sum of {listed(range(20, 28))}.": 1.0,
+        mode(100 + draw for draw in draws[:10] + draws[11:]): 19 / 24,
+    }
+    found = contamination(corpus(spark, enumerate(map(embedded, cases))), benchmark(spark, items))
+    assert tuples(found, "doc_id", "coverage") == list(enumerate(cases.values()))
+
+
+def test_a_table_of_numbers_is_joined_only_beside_the_words_of_an_item(spark, monkeypatch):
+    counts, judged = [], decontamination._judged
+
+    def counting(hits, rules):
+        counts.append(hits.count())
+        return judged(hits, rules)
+
+    monkeypatch.setattr(decontamination, "_judged", counting)
+    table = listed(range(100, 1100))
+    docs = corpus(spark, [(1, table), (2, f"{MEAN.format(listed(range(50, 80)))} See {table}")])
+    items = benchmark(spark, [(1, MEAN.format(listed(range(30))))])
+    found = contamination(docs, items)
+    assert tuples(found, "doc_id", "coverage") == [(1, 0.0), (2, 1.0)]
+    monkeypatch.setattr(
+        decontamination, "_with_leads", lambda windows, _: windows.withColumn("leads", F.lit(True))
+    )
+    assert tuples(contamination(docs, items), "*") == tuples(found, "*")
+    assert counts[0] * 100 < counts[1]
+
+
 def test_a_stock_phrase_pairs_no_document_with_an_item_yet_counts_towards_it(spark, judged_pairs):
     phrase = "which of the following best describes the"
     items = [(n, f"{phrase} {prose(n, 5, ['ka', 'ko', 'ku', 'mi', 'mo'])}") for n in range(100)]
