@@ -1,6 +1,6 @@
 """Who scores more when a teammate is out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimcast.functions.scoring import RANK_DECIMALS
@@ -17,35 +17,21 @@ def absence_effects(games: DataFrame) -> DataFrame:
     """Each player's mean fantasy score with and without each teammate of one season and team.
 
     Only games between the teammate's first and last count, so the time before joining and after
-    leaving is no absence. The games missed are never listed: they are the player's games in that
-    span less those that both played, and both are totalled by the tasks that pair them.
+    leaving is no absence. Whole seasons are paired and totalled on the spot, so the log is
+    shuffled once and no pair of players ever is.
     """
-    lines = materialize(
-        played(games)
-        .groupBy(*_SQUAD, "game_id", F.col("player_name").alias("player"))
-        .agg(*(F.min_by(name, "row_id").alias(name) for name in ("game_date", "fantasy")))
-        # Stored squad by squad, the games of a pair are totalled before any shuffle.
-        .hint("rebalance", *_SQUAD)
-        .sortWithinPartitions(_SQUAD)
-    )
-    teammates = lines.withColumnRenamed("player", "teammate")
-    spans = teammates.groupBy(*_SQUAD, "teammate").agg(
-        F.min("game_date").alias("joined"), F.max("game_date").alias("left")
+    seasons = materialize(_player_seasons(games))
+    teammates = seasons.select(
+        *_SQUAD,
+        F.col("player").alias("teammate"),
+        F.array_min("games.game_date").alias("joined"),
+        F.array_max("games.game_date").alias("left"),
+        F.array_compact("games.game_id").alias("appearances"),
     )
-    appearances = lookup(teammates.drop("game_date", "fantasy"), spans, [*_SQUAD, "teammate"])
-
-    def totals(pairs: DataFrame, name: str) -> DataFrame:
-        in_span = F.col("game_date").between(F.col("joined"), F.col("left"))
-        return (
-            pairs.where(in_span & (F.col("player") != F.col("teammate")))
-            .groupBy(_PAIR)
-            .agg(F.count("*").alias(f"n_{name}"), F.sum("fantasy").alias(f"total_{name}"))
-        )
-
+    pairs = lookup(seasons, teammates, _SQUAD).where("player != teammate")
     return (
-        totals(lookup(lines, spans, _SQUAD), "span")
-        .join(totals(lookup(lines, appearances, [*_SQUAD, "game_id"]), "with"), _PAIR)
-        .where("n_span > n_with")
+        _pair_totals(pairs)
+        .where("n_with > 0 AND n_span > n_with")
         .selectExpr(
             *_PAIR,
             "n_with",
@@ -57,6 +43,53 @@ def absence_effects(games: DataFrame) -> DataFrame:
     )
 
 
+def _player_seasons(games: DataFrame) -> DataFrame:
+    """One row per season, team and player, with the ``games`` played, each once, ordered by id."""
+    keys = [*_SQUAD, "player"]
+    line = F.struct("game_id", "game_date", "fantasy")
+    return (
+        played(games)
+        .select(*_SQUAD, "player_name", "game_id", "game_date", "fantasy", "row_id")
+        .withColumnRenamed("player_name", "player")
+        # One shuffle serves both groupings.
+        .repartition(*keys)
+        .groupBy(*keys, "game_id")
+        .agg(*(F.min_by(name, "row_id").alias(name) for name in ("game_date", "fantasy")))
+        .groupBy(keys)
+        .agg(F.sort_array(F.collect_list(line)).alias("games"))
+    )
+
+
+def _pair_totals(pairs: DataFrame) -> DataFrame:
+    """Count and total the player's games in the teammate's span, and those that both played."""
+
+    def plus(total: Column, game: Column) -> Column:
+        return F.coalesce(total + game.fantasy, total, game.fantasy)
+
+    def plus_if_shared(so_far: Column, game: Column) -> Column:
+        # Both lists are ordered by id, so a game can only be the next shared one.
+        is_shared = game.game_id == F.get("shared", so_far.n)
+        added = F.struct((so_far.n + 1).alias("n"), plus(so_far.total, game).alias("total"))
+        return F.when(is_shared, added).otherwise(so_far)
+
+    in_span = F.filter("games", lambda game: game.game_date.between(pairs.joined, pairs.left))
+    shared = F.sort_array(F.array_intersect("in_span.game_id", "appearances"))
+    no_total = F.lit(None).cast("long")
+    start = F.struct(F.lit(0).alias("n"), no_total.alias("total"))
+    totals = F.struct(
+        F.size("in_span").cast("long").alias("n_span"),
+        F.size("shared").cast("long").alias("n_with"),
+        F.aggregate("in_span", no_total, plus).alias("total_span"),
+        F.aggregate("in_span", start, plus_if_shared).total.alias("total_with"),
+    )
+    return (
+        pairs.withColumn("in_span", in_span)
+        .withColumn("shared", shared)
+        # Coming from a generator, the totals are not worked out again by each filter on them.
+        .select(*_PAIR, F.inline(F.array(totals)))
+    )
+
+
 def beneficiaries(games: DataFrame, availability: DataFrame, min_games: int) -> DataFrame:
     """For each available player, the teammate now out whose absence has helped that player most.
 

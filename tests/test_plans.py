@@ -103,6 +103,13 @@ def test_the_backtest_never_shuffles_the_log_by_row_id(spark, awkward_dir, shuff
     assert shuffles and not any("hashpartitioning(row_id" in plan for plan, _ in shuffles)
 
 
+def test_absence_effects_shuffle_the_log_once_and_no_pair(spark, awkward_dir, shuffles):
+    effects = players.teammate_absence_effects(spark, awkward_dir)
+    shuffled = [columns for _, columns in shuffles + shuffles_of(effects)]
+    assert sum("game_id" in columns for columns in shuffled) == 1
+    assert not any({"player", "teammate"} <= columns for columns in shuffled)
+
+
 @pytest.mark.parametrize("job", [players.rolling_form, models.blended_projections])
 def test_a_frequent_name_adds_no_scan_of_the_log_to_the_plan(
     spark, awkward_dir, monkeypatch, configure, job
