@@ -1,7 +1,8 @@
 """Starting a Spark session, and keeping its cluster busy."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH_BYTES = 4 * 2**20
 SETTINGS = {
     # Recording the call site of every column expression costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -41,6 +44,21 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send heavy rows, such as pages, to Python a few megabytes at a time in the actions inside.
+
+    A worker keeps the memory of its largest batches. The limit holds for the whole session, so
+    actions that use it side by side must be inside one more such block.
+    """
+    before = spark.conf.get(ARROW_BATCH_BYTES)
+    spark.conf.set(ARROW_BATCH_BYTES, min(spark._jconf.arrowMaxBytesPerBatch(), SMALL_BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(ARROW_BATCH_BYTES, before)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together, so that one fills the cores another leaves idle.
 

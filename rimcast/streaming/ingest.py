@@ -10,7 +10,7 @@ from rimcast.operators.joins import lookup
 from rimcast.plans import feed, fetch_lists, game_pages, injuries
 from rimcast.plans.fetch_lists import BASE_URL
 from rimcast.plans.game_log import clean_lines
-from rimcast.session import concurrently
+from rimcast.session import concurrently, small_batches
 from rimcast.sources.inputs import spread
 from rimcast.sources.scratch import materialize
 from rimcast.streaming.runner import LiveTable
@@ -55,7 +55,8 @@ def stream_game_log(
         stands = standing.upsert(game_pages.standing_pages(pages, stood), tag)
         winners = stands.select("stands.page_id", F.lit(False).alias("is_repeat"))
         marked = spread(pages).join(winners, "page_id", "left").fillna({"is_repeat": True})
-        audited = materialize(game_pages.audit(marked))
+        with small_batches(pages.sparkSession):
+            audited = materialize(game_pages.audit(marked))
 
         displaced = stands.where("displaced IS NOT NULL").select(
             "file_name", "displaced.*", F.lit("repeat").alias("status")
