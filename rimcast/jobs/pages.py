@@ -11,6 +11,7 @@ from rimcast.operators.joins import flagged
 from rimcast.operators.ranking import with_ordered_ids
 from rimcast.plans import game_pages, injuries, rosters, schedules
 from rimcast.plans.game_log import LOG_ORDER
+from rimcast.session import small_batches
 from rimcast.sources.inputs import Inputs, spread
 from rimcast.sources.scratch import materialize
 from rimcast.sources.tables import Warehouse
@@ -32,7 +33,8 @@ def _audited_game_pages(inputs: Inputs) -> DataFrame:
 def game_page_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store for every saved game page whether it can enter the game log, and if not, why."""
     audited = _audited_game_pages(Inputs(spark, data_dir))
-    audited = materialize(audited.drop("away_rows", "home_rows"))
+    with small_batches(spark):
+        audited = materialize(audited.drop("away_rows", "home_rows"))
     verdicts = audited.select("page_id", "file_name", "status")
     return _store(Warehouse(spark, output_dir), "game_page_audit", verdicts, "game_pages", audited)
 
