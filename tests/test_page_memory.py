@@ -74,3 +74,8 @@ def test_the_live_game_log_holds_few_pages_of_a_batch(spark, tmp_path):
 def test_the_audit_holds_few_pages(spark, tmp_path):
     data_dir = with_long_pages(tmp_path, "game_pages")
     assert_same_rows(pages.game_page_audit(spark, data_dir), plain_pages.game_page_audit(data_dir))
+
+
+def test_building_the_game_log_holds_few_pages(spark, tmp_path):
+    data_dir = with_long_pages(tmp_path, "game_pages")
+    assert_same_rows(pages.build_game_log(spark, data_dir), plain_pages.build_game_log(data_dir))
