@@ -14,6 +14,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A cell may hold line breaks, so a file cannot be split and one task reads all of it. This many
+# rows of the game log are about 20 MB.
+MAX_FILE_ROWS = 100_000
 
 
 def as_text(rows: DataFrame) -> DataFrame:
@@ -27,7 +30,8 @@ class Sheet(Versioned):
     def replace(self, rows: DataFrame) -> DataFrame:
         """Export ``rows`` in place of any earlier export, and return what the files hold."""
         text, commit = as_text(rows), self.begin()
-        text.write.csv(commit.folder, quoteAll=True, **CSV_OPTIONS)
+        writer = text.write.option("maxRecordsPerFile", MAX_FILE_ROWS)
+        writer.csv(commit.folder, quoteAll=True, **CSV_OPTIONS)
         self.finish(commit)
         return self.spark.read.csv(
             commit.folder,
