@@ -11,7 +11,7 @@ from rimcast.functions.scoring import CURRENT_SEASON
 from rimcast.jobs import dashboard, downloads, evaluation, pages
 from rimcast.plans.fetch_lists import BASE_URL
 from rimcast.plans.rosters import for_listed
-from rimcast.session import concurrently
+from rimcast.session import concurrently, small_batches
 from rimcast.sources.files import Location
 from rimcast.sources.inputs import Inputs
 from rimcast.sources.tables import Warehouse
@@ -65,17 +65,18 @@ def full_refresh(
     """
     warehouse = Warehouse(spark, output_dir)
     run, root = _Run(warehouse, "full_refresh"), warehouse.root
-    concurrently(
-        spark,
-        run.stage(pages.build_game_log, spark, data_dir, root, season=season),
-        run.stage(pages.build_calendar, spark, data_dir, root, season=season),
-        run.stage(pages.store_team_tables, Inputs(spark, data_dir), warehouse),
-    )
-    concurrently(
-        spark,
-        run.stage(dashboard.kpi_refresh, spark, root, root),
-        run.stage(evaluation.backtest_mae, spark, root, root, run_id=run.id),
-    )
+    with small_batches(spark):
+        concurrently(
+            spark,
+            run.stage(pages.build_game_log, spark, data_dir, root, season=season),
+            run.stage(pages.build_calendar, spark, data_dir, root, season=season),
+            run.stage(pages.store_team_tables, Inputs(spark, data_dir), warehouse),
+        )
+        concurrently(
+            spark,
+            run.stage(dashboard.kpi_refresh, spark, root, root),
+            run.stage(evaluation.backtest_mae, spark, root, root, run_id=run.id),
+        )
     figures = _player_figures(warehouse)
     run.finish()
     return figures

@@ -2,7 +2,7 @@
 
 A least-squares fit needs only the count, the sums and the sums of products of its columns. These
 combine map-side, so a group of any size reaches the solver as one short array, and the solver
-handles all the groups of an Arrow batch at once.
+handles some hundred groups at once.
 
 Every fit is solved about the group's own mean, so a small spread is never lost beside a large mean.
 The solver moves exact sums there without error. Groups so long that their sums would be rounded
@@ -28,6 +28,8 @@ SCALE = 100
 # A double holds every whole number up to EXACT_SUM: the squares of EXACT_ROWS values up to 231.
 EXACT_SUM = 2**53
 EXACT_ROWS = 2**24
+# The solver's matrices take many times the room of a group's sums.
+GROUPS_AT_ONCE = 512
 
 FIT = (
     StructType()
@@ -84,8 +86,7 @@ class LinearModel:
         """
         size, intercept = len(self.columns) + 1, self.intercept
 
-        @F.arrow_udf(FIT)
-        def solve_least_squares(groups: pa.Array) -> pa.Array:
+        def solved(groups: pa.Array) -> pa.Array:
             values = np.nan_to_num(groups.flatten().to_numpy(zero_copy_only=False))
             upper = np.triu_indices(size)
             values, anchors = np.hsplit(values.reshape(len(groups), -1), [len(upper[0])])
@@ -96,6 +97,11 @@ class LinearModel:
             slopes = pa.ListArray.from_arrays(starts, slopes.ravel())
             return pa.StructArray.from_arrays([n, offset / SCALE, slopes, rmse / SCALE], FIT.names)
 
+        @F.arrow_udf(FIT)
+        def solve_least_squares(groups: pa.Array) -> pa.Array:
+            starts = range(0, len(groups), GROUPS_AT_ONCE)
+            return pa.concat_arrays([solved(groups.slice(at, GROUPS_AT_ONCE)) for at in starts])
+
         return solve_least_squares(sums)
 
     def predict(self, fit: str, values: Sequence[str] | None = None) -> Column:

@@ -172,3 +172,20 @@ def test_components_join_long_chains_and_large_hubs(spark):
     assert {row["node"]: row["root"] for row in records(roots)} == {
         node: min(part) for part in (chain, spokes, pair) for node in part if node != min(part)
     }
+
+
+def test_many_groups_in_one_task_are_solved_a_few_at_a_time(spark, monkeypatch):
+    solve = least_squares._solve
+
+    def solve_if_few(moments, *more):
+        if len(moments) > 1000:
+            raise MemoryError(f"{len(moments)} groups are solved at once.")
+        return solve(moments, *more)
+
+    monkeypatch.setattr(least_squares, "_solve", solve_if_few)
+    model = least_squares.LinearModel("y", ("x",))
+    rows = spark.range(9000).coalesce(1).selectExpr("id div 3 AS key", "id % 3 AS x")
+    terms = least_squares.with_training_terms(rows.withColumn("y", rows.key * rows.x), [model])
+    fits = terms.groupBy("key").agg(model.sums().alias("sums")).select("key", model.fit("sums"))
+    slopes = {key: fit.slopes[0] for key, fit in fits.collect()}
+    assert slopes == pytest.approx({key: key for key in range(3000)})

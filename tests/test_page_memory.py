@@ -5,11 +5,11 @@ import weakref
 import pytest
 
 from rimcast.functions import markup
-from rimcast.jobs import pages
+from rimcast.jobs import pages, runs
 from rimcast.session import ARROW_BATCH_BYTES, SMALL_BATCH_BYTES, small_batches
 from rimcast.sources import inputs
 from rimcast.streaming import ingest
-from tests.support import awkward, plain_pages
+from tests.support import awkward, plain_models, plain_pages
 from tests.support.data import assert_same_rows, write_tables
 
 TABLE_CHARS = 24_000_000
@@ -79,3 +79,10 @@ def test_the_audit_holds_few_pages(spark, tmp_path):
 def test_building_the_game_log_holds_few_pages(spark, tmp_path):
     data_dir = with_long_pages(tmp_path, "game_pages")
     assert_same_rows(pages.build_game_log(spark, data_dir), plain_pages.build_game_log(data_dir))
+
+
+def test_a_full_refresh_holds_few_pages_of_any_kind(spark, tmp_path):
+    data_dir = with_long_pages(tmp_path, "game_pages", "schedule_pages", "team_pages")
+    before = spark.conf.get(ARROW_BATCH_BYTES)
+    assert_same_rows(runs.full_refresh(spark, data_dir), plain_models.full_refresh(data_dir))
+    assert spark.conf.get(ARROW_BATCH_BYTES) == before
