@@ -6,6 +6,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from rimcast.jobs import dashboard, downloads, evaluation, feed, merges, pages, quality, runs
 from rimcast.plans import backtest, defence
@@ -274,6 +275,24 @@ def test_the_consolidated_log_can_be_read_by_the_other_jobs(spark, awkward_dir,
     assert len(set(ids) - {None}) == len(plain_models.consolidated_game_log(awkward_dir))
 
 
+def test_a_long_dashboard_sheet_is_whole_in_several_files(
+    spark, awkward_dir, output_dir, monkeypatch
+):
+    def long_log_in_one_task(games):
+        return spark.range(150_000, numPartitions=1).crossJoin(F.broadcast(games.limit(1)))
+
+    monkeypatch.setattr(dashboard, "spread", long_log_in_one_task)
+    listed = dashboard.dashboard_sheets(spark, awkward_dir, output_dir).collect()
+    assert {row.sheet: row.n_rows for row in listed}["player_games"] == 150_000
+    lengths = []
+    for path in Path(output_dir).glob("sheets/dashboard/player_games/*/*.csv"):
+        with path.open(newline="") as file:
+            headings, *lines = csv.reader(file)
+        assert headings == list(HEADINGS["player_games"].values())
+        lengths.append(len(lines))
+    assert sorted(lengths) == [50_000, 100_000]
+
+
 def test_the_dashboard_sheets_all_follow_from_one_roster(spark, awkward_dir, tmp_path, output_dir):
     listed = dashboard.dashboard_sheets(spark, awkward_dir, output_dir).collect()
     roster = list(plain_pages.build_roster(awkward_dir))
