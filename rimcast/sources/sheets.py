@@ -1,6 +1,6 @@
 """Comma-separated text exports for spreadsheets and dashboards."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimcast.sources.tables import Versioned
@@ -17,6 +17,9 @@ CSV_OPTIONS = {
 # A cell may hold line breaks, so a file cannot be split and one task reads all of it. This many
 # rows of the game log are about 20 MB.
 MAX_FILE_ROWS = 100_000
+# Numbers and dates are short, but names and descriptions can have any length, so their bytes are
+# limited too. A row that has more by itself gets a file of its own.
+MAX_FILE_TEXT_BYTES = 32 * 2**20
 
 
 def as_text(rows: DataFrame) -> DataFrame:
@@ -24,18 +27,33 @@ def as_text(rows: DataFrame) -> DataFrame:
     return rows.select(*(F.col(f"`{name}`").cast("string") for name in rows.columns)).fillna("")
 
 
+def _rows_per_file(rows: DataFrame) -> Column:
+    """How many rows with as much text as this one go into a file, in steps of a factor of ten."""
+    texts = (F.col(f"`{name}`") for name, kind in rows.dtypes if kind == "string")
+    size = sum((F.coalesce(F.octet_length(t), F.lit(0)) for t in texts), F.lit(0).cast("long"))
+    steps = (MAX_FILE_ROWS // 10**power for power in range(5))
+    return F.coalesce(*(F.when(size <= MAX_FILE_TEXT_BYTES // n, n) for n in steps), F.lit(1))
+
+
 class Sheet(Versioned):
     """An export whose newest commit holds the CSV files, each with a heading row."""
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Export ``rows`` in place of any earlier export, and return what the files hold."""
-        text, commit = as_text(rows), self.begin()
-        writer = text.write.option("maxRecordsPerFile", MAX_FILE_ROWS)
-        writer.csv(commit.folder, quoteAll=True, **CSV_OPTIONS)
+        """Export ``rows`` in place of any earlier export, and return what the files hold.
+
+        Rows with long text are written apart, fewer to a file, so that they do not shorten the
+        files of all others. ``rows`` is read more than once, so it should be a stored table or
+        close to one.
+        """
+        per_file, commit = _rows_per_file(rows), self.begin()
+        limits = [row[0] for row in rows.select(per_file).distinct().collect()]
+        for limit in limits or [MAX_FILE_ROWS]:
+            writer = as_text(rows.where(per_file == limit)).write.option("maxRecordsPerFile", limit)
+            writer.csv(commit.folder, mode="append", quoteAll=True, **CSV_OPTIONS)
         self.finish(commit)
         return self.spark.read.csv(
             commit.folder,
-            schema=text.schema,
+            schema=as_text(rows).schema,
             enforceSchema=False,
             multiLine=True,
             mode="FAILFAST",
