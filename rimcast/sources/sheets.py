@@ -1,6 +1,6 @@
 """Comma-separated text exports for spreadsheets and dashboards."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rimcast.sources.tables import Versioned
@@ -42,14 +42,21 @@ class Sheet(Versioned):
         """Export ``rows`` in place of any earlier export, and return what the files hold.
 
         Rows with long text are written apart, fewer to a file, so that they do not shorten the
-        files of all others. ``rows`` is read more than once, so it should be a stored table or
-        close to one.
+        files of all others. ``rows`` is read once, and again for each step of long text that
+        occurs in it, so it should be a stored table or close to one.
         """
         per_file, commit = _rows_per_file(rows), self.begin()
-        limits = [row[0] for row in rows.select(per_file).distinct().collect()]
-        for limit in limits or [MAX_FILE_ROWS]:
-            writer = as_text(rows.where(per_file == limit)).write.option("maxRecordsPerFile", limit)
+
+        def write(source: DataFrame, limit: int) -> None:
+            cells = as_text(source.where(per_file == limit))
+            writer = cells.write.option("maxRecordsPerFile", limit)
             writer.csv(commit.folder, mode="append", quoteAll=True, **CSV_OPTIONS)
+
+        # Writing the ordinary rows also finds out which limits the others need.
+        seen = Observation()
+        write(rows.observe(seen, F.collect_set(per_file).alias("limits")), MAX_FILE_ROWS)
+        for limit in set(seen.get["limits"]) - {MAX_FILE_ROWS}:
+            write(rows, limit)
         self.finish(commit)
         return self.spark.read.csv(
             commit.folder,
