Drop old games before the shuffle in team_impact_last_12

Symptom: team_impact_last_12 shuffled every season's long outings just to keep each opponent's last twelve games.
Evidence: On 2,080,556 log rows, the log's side of that join was 929,669 rows and 43 of the 66 MB shuffled.
Fix: The scan now drops rows dated before an opponent's chosen games, using a broadcast of at most 65,536 start dates; the exact join still decides what is kept.
Effect: at 1 GB of input CPU 296 -> 262 s, shuffle 0.63 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 207 -> 206 MB; at 6 GB of input CPU 679 -> 581 s, shuffle 4.28 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 279 -> 377 MB; with hot keys, at 1 GB of input CPU 318 -> 267 s, shuffle 0.63 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -21,6 +21,8 @@ MIN_MINUTES = 25
 ROWS_PER_DATE = 45
 # A team's current defence is rated from this many games.
 CURRENT_GAMES = 12
+# Opponents share this many start dates, which bounds their broadcast. It must be a power of two.
+OPPONENT_BUCKETS = 2**16
 ADJUSTMENT_PASSES = 10
 # Passes in one plan share their shuffles of the totals; storing the effects keeps the plan short.
 PASSES_PER_PLAN = 5
@@ -44,7 +46,21 @@ def last_games_of_opponents(games: DataFrame, k: int) -> DataFrame:
     game = ["opponent", "game_date", "game_id"]
     order = [F.desc("game_date"), F.desc("game_id")]
     latest = top_k(games.select(*game).distinct(), ["opponent"], order, k, "place")
-    return lookup(games, latest, game, "left_semi")
+    # A missing opponent matches no row. Saying so here lets both joins share one ranking.
+    latest = latest.where(F.col("opponent").isNotNull())
+    return lookup(_not_before(games, latest), latest, game, "left_semi")
+
+
+def _not_before(games: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Drop rows from before their opponent's ``chosen`` games, without shuffling the log.
+
+    Opponents in one bucket share the earliest start, so some older rows may stay, but no row of a
+    chosen game is lost.
+    """
+    bucket = F.xxhash64("opponent").bitwiseAND(OPPONENT_BUCKETS - 1)
+    starts = chosen.groupBy(bucket.alias("_bucket")).agg(F.min("game_date").alias("_start"))
+    is_recent = (bucket == F.col("_bucket")) & (F.col("game_date") >= F.col("_start"))
+    return games.join(F.broadcast(starts), is_recent, "left_semi")
 
 
 def conceded(games: DataFrame, rosters: DataFrame, by: Sequence[str] = ()) -> DataFrame:

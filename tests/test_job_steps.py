@@ -15,7 +15,7 @@ from rimcast.schemas import INPUTS
 from rimcast.sources.inputs import Inputs
 from rimcast.sources.tables import Warehouse
 from tests.support import awkward, plain_models, plain_pages
-from tests.support.data import assert_same_rows, records, stated, write_tables
+from tests.support.data import assert_same_rows, frame, records, stated, write_tables
 
 
 @pytest.fixture
@@ -183,6 +183,23 @@ def test_short_shortlists_change_no_backtest(spark, awkward_dir, monkeypatch):
     assert_same_rows(replay.impact(listed), expected)
 
 
+@pytest.mark.parametrize("buckets", [1, 2, 2**16])
+def test_the_last_games_of_opponents_are_exact_on_odd_rows(spark, monkeypatch, buckets):
+    monkeypatch.setattr(defence, "OPPONENT_BUCKETS", buckets)
+
+    def row(opponent, day, game_id):
+        return dict(opponent=opponent, game_date=day and date(2024, 1, day), game_id=game_id)
+
+    kept = [row("A", 9, "c"), row("A", 9, "c"), row("A", 9, "b"), row("B", 1, "a")]
+    dropped = [row("A", 9, "a"), row("A", 2, "z"), row("B", None, "b"), row(None, 9, "a")]
+    # A game without an id takes a place but keeps no row.
+    kept += [row("C", 5, "a"), row("", 3, "")]
+    dropped += [row("C", 6, None), row("C", 4, "b"), row("D", None, "a")]
+    games = frame(spark, kept + dropped)
+    assert_same_rows(defence.last_games_of_opponents(games, 2), kept)
+    assert defence.last_games_of_opponents(games.limit(0), 2).collect() == []
+
+
 def test_a_debut_can_be_among_the_best_but_cannot_be_picked(spark, tmp_path):
     scores = {1: dict(Al=30, Bo=20, Cy=10), 2: dict(Al=5, Bo=25, Cy=15, New=40)}
     lines = [(date(2024, 1, day), *line) for day in scores for line in scores[day].items()]

@@ -8,23 +8,30 @@ from pyspark.sql import DataFrameWriter
 from rimcast.cli import all_jobs
 from rimcast.jobs import downloads, evaluation, models, outlook, pages, players, teams
 from rimcast.operators import sequences
+from rimcast.plans import defence
 
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffles_of(rows):
-    """The description and the columns of every shuffle in a plan."""
+def nodes_of(rows, name):
+    """The steps of one kind in a plan."""
     nodes, found = [rows._jdf.queryExecution().executedPlan()], []
     while nodes:
         node = nodes.pop()
-        if node.nodeName() == "Exchange":
-            found.append((node.toString(), set(node.schema().fieldNames())))
+        if node.nodeName().strip() == name:
+            found.append(node)
         nodes += [node.children().apply(place) for place in range(node.children().size())]
     return found
 
 
+def shuffles_of(rows):
+    """The description and the columns of every shuffle in a plan."""
+    exchanges = nodes_of(rows, "Exchange")
+    return [(node.toString(), set(node.schema().fieldNames())) for node in exchanges]
+
+
 @pytest.fixture
 def shuffles(configure, monkeypatch):
     """The shuffles behind everything that is written, when Spark broadcasts nothing by itself."""
@@ -68,6 +75,27 @@ def test_the_last_games_are_limited_before_the_shuffle(spark, awkward_dir):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+@pytest.mark.parametrize(("buckets", "days_apart"), [(2**16, 100), (4, 0)])
+def test_older_games_of_opponents_are_not_shuffled(
+    spark, configure, monkeypatch, tmp_path, buckets, days_apart
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(defence, "OPPONENT_BUCKETS", buckets)
+    spark.range(20 * 50).selectExpr(
+        "string(id % 20) AS opponent",
+        f"date_add(DATE '2000-01-01', int(id % 20 * {days_apart} + id div 20)) AS game_date",
+        "string(id) AS game_id",
+        "id AS fantasy",
+    ).write.parquet(str(tmp_path / "log"))
+    kept = defence.last_games_of_opponents(spark.read.parquet(str(tmp_path / "log")), 12)
+    assert len(kept.collect()) == 20 * 12
+    [log] = (node for node in nodes_of(kept, "Exchange") if "fantasy" in node.schema().fieldNames())
+    assert log.metrics().apply("shuffleRecordsWritten").value() == 20 * 12
+    [starts] = nodes_of(kept, "BroadcastExchange")
+    assert starts.metrics().apply("numOutputRows").value() <= buckets
+    assert len(nodes_of(kept, "Scan parquet")) == 2
+
+
 def test_all_projection_models_share_one_pass_over_the_log(spark, awkward_dir):
     plan = plan_of(models.blended_projections(spark, awkward_dir))
     assert len(re.findall(r"FileScan parquet \[row_id", plan)) == 1
