@@ -30,7 +30,11 @@ def approx_fantasy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_ten_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's ten most recent games, the window behind recent form."""
     columns = "player_name recency row_id game_id game_date opponent mp pts trb ast fantasy"
-    return recent_games(Inputs(spark, data_dir).table("player_games"), 10).select(columns.split())
+    # A task seldom reads more than ten games of a player, so most rows reach the shuffle. They
+    # compress better there with the columns that repeat from row to row side by side.
+    shuffled = "row_id mp pts trb ast fantasy game_date game_id opponent player_name"
+    games = Inputs(spark, data_dir).table("player_games")
+    return recent_games(games.select(shuffled.split()), 10).select(columns.split())
 
 
 def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rimcast.jobs import dashboard, downloads, evaluation, feed, merges, pages, quality, runs
+from rimcast.jobs.players import last_ten_games
 from rimcast.plans import backtest, defence
 from rimcast.plans.headings import HEADINGS
 from rimcast.schemas import INPUTS
@@ -200,6 +201,22 @@ def test_the_last_games_of_opponents_are_exact_on_odd_rows(spark, monkeypatch, b
     assert defence.last_games_of_opponents(games.limit(0), 2).collect() == []
 
 
+def test_the_last_ten_games_count_repeated_rows_and_missing_values(spark, tmp_path):
+    def row(name, row_id, day):
+        return dict(player_name=name, row_id=row_id, game_date=day and date(2024, 1, day))
+
+    games = [row(name, day, day) for name in ("A", None) for day in (*range(1, 13), 12)]
+    games += [row("A", 99, None), row("", 2, None), row("", 1, 1)]
+    found = records(last_ten_games(spark, write_tables(tmp_path, player_games=games)))
+    newest = [12, 12, 11, 10, 9, 8, 7, 6, 5, 4]
+    assert len(found) == 22
+    assert {(game["player_name"], game["recency"]): game["row_id"] for game in found} == {
+        (name, recency): row_id
+        for name, ids in {"A": newest, None: newest, "": [1, 2]}.items()
+        for recency, row_id in enumerate(ids, 1)
+    }
+
+
 def test_a_debut_can_be_among_the_best_but_cannot_be_picked(spark, tmp_path):
     scores = {1: dict(Al=30, Bo=20, Cy=10), 2: dict(Al=5, Bo=25, Cy=15, New=40)}
     lines = [(date(2024, 1, day), *line) for day in scores for line in scores[day].items()]

@@ -75,6 +75,18 @@ def test_the_last_games_are_limited_before_the_shuffle(spark, awkward_dir):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_the_last_games_are_shuffled_once_with_repeating_columns_together(
+    spark, awkward_dir, configure
+):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    recent = players.last_ten_games(spark, awkward_dir)
+    [shuffle] = nodes_of(recent, "Exchange")
+    columns = list(shuffle.schema().fieldNames())
+    assert columns[-4:] == ["game_date", "game_id", "opponent", "player_name"]
+    assert {*columns, "recency"} == set(recent.columns)
+    assert len(nodes_of(recent, "Scan parquet")) == 1
+
+
 @pytest.mark.parametrize(("buckets", "days_apart"), [(2**16, 100), (4, 0)])
 def test_older_games_of_opponents_are_not_shuffled(
     spark, configure, monkeypatch, tmp_path, buckets, days_apart
