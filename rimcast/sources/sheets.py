@@ -46,17 +46,14 @@ class Sheet(Versioned):
         occurs in it, so it should be a stored table or close to one.
         """
         per_file, commit = _rows_per_file(rows), self.begin()
-
-        def write(source: DataFrame, limit: int) -> None:
-            cells = as_text(source.where(per_file == limit))
+        limit = MAX_FILE_ROWS
+        while limit:
+            # Each write also finds the next smaller limit that any row needs.
+            seen, smaller = Observation(), F.max(F.when(per_file < limit, per_file))
+            cells = as_text(rows.observe(seen, smaller.alias("limit")).where(per_file == limit))
             writer = cells.write.option("maxRecordsPerFile", limit)
             writer.csv(commit.folder, mode="append", quoteAll=True, **CSV_OPTIONS)
-
-        # Writing the ordinary rows also finds out which limits the others need.
-        seen = Observation()
-        write(rows.observe(seen, F.collect_set(per_file).alias("limits")), MAX_FILE_ROWS)
-        for limit in set(seen.get["limits"]) - {MAX_FILE_ROWS}:
-            write(rows, limit)
+            limit = seen.get["limit"]
         self.finish(commit)
         return self.spark.read.csv(
             commit.folder,
